@@ -65,7 +65,7 @@ def _frequent_phrase_pairs(rows: DataFrame, stop: TermSet, min_rows: int) -> tup
     phrases = measure(usage.where(F.col("n_rows") >= min_rows))
     held = TermSet.from_table(phrases.rows, "bigram").keep(with_tokens(rows, stop), ngrams("tokens"), "held")
     pairs = (
-        count_pairs(held.select(F.array_distinct("held").alias("held")), "held")
+        count_pairs(held, F.array_distinct("held"))
         .toDF("bigram_a", "bigram_b", "n_both")
         .where(F.col("n_both") >= min_rows)
         .join(phrases.join_side().toDF("bigram_a", "n_a"), "bigram_a")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions.ratings import STARS
 from starphrase.functions.text import ngrams
-from starphrase.operators.phrases import count_phrases, with_tokens
+from starphrase.operators.phrases import phrase_mentions, with_tokens
+from starphrase.operators.products import count_pairs
 from starphrase.operators.ranking import top_k
 from starphrase.operators.reviews import rated
 from starphrase.operators.terms import TermSet
@@ -21,27 +22,24 @@ SCHEMA = "bigram string, n_rows bigint, effect double"
 def rating_effects(reviews: DataFrame, stop: TermSet, n_features: int = 200, penalty: float = 1.0) -> DataFrame:
     """Ridge regression of the stars on the presence of the ``n_features`` most widely used bigrams.
 
-    It minimizes the sum of squared errors plus ``penalty`` times the sum of squared effects. The normal
-    equations are summed over the cluster in one pass and solved exactly.
+    It minimizes the sum of squared errors plus ``penalty`` times the sum of squared effects, the intercept
+    going free. With features of 0 and 1 the normal equations are just counts of reviews. The cluster counts
+    them, and what is left to solve has ``n_features + 1`` unknowns however many reviews there are.
     """
     rows = rated(reviews, STARS)
-    n_rows, mean, deviation = rows.agg(F.count("*"), F.avg("rating"), F.stddev_pop("rating")).first()
-    if not n_rows:
+    sums = [F.count("*").alias("n_rows"), F.sum("rating").alias("stars")]
+    intercept = rows.agg(F.lit(INTERCEPT).alias("bigram"), *sums).first()
+    if not intercept.n_rows:
         return reviews.sparkSession.createDataFrame([], SCHEMA)
-    usage = count_phrases(rows, stop, [], once_per_row=True, out="n_rows")
-    features = dict(top_k(usage, [F.desc("n_rows"), "bigram"], n_features).collect())
-
-    # A phrase that every review holds explains nothing that the intercept does not.
-    varying = [bigram for bigram, n_holding in features.items() if n_holding < n_rows]
-    effects = {INTERCEPT: mean}
-    if varying and deviation > 0:
-        phrased = with_tokens(rows, stop).select("rating", ngrams("tokens").alias("phrases"))
-        vectorizer = CountVectorizerModel.from_vocabulary(varying, "phrases", "features", binary=True)
-        # MLlib averages the errors and divides the penalty by the label's deviation; this undoes both.
-        ridge = LinearRegression(
-            labelCol="rating", solver="normal", standardization=False, regParam=penalty * deviation / n_rows
-        )
-        fit = ridge.fit(vectorizer.transform(phrased))
-        effects = {INTERCEPT: fit.intercept, **dict(zip(varying, fit.coefficients.toArray().tolist()))}
-    table = [(name, n, effects.get(name, 0.0)) for name, n in {INTERCEPT: n_rows, **features}.items()]
-    return reviews.sparkSession.createDataFrame(table, SCHEMA)
+    usage = phrase_mentions(rows, stop, ["rating"], once_per_row=True).groupBy("bigram").agg(*sums)
+    names, n_rows, stars = zip(intercept, *top_k(usage, [F.desc("n_rows"), "bigram"], n_features).collect())
+
+    gram = np.diag(np.array(n_rows) + float(penalty))
+    gram[0, :] = gram[:, 0] = n_rows
+    place = {name: index for index, name in enumerate(names)}
+    held = TermSet(names[1:]).keep(with_tokens(rows, stop), ngrams("tokens"), "held")
+    for first, second, n_both in count_pairs(held, F.array_distinct("held")).collect():
+        gram[place[first], place[second]] = gram[place[second], place[first]] = n_both
+
+    effects = pa.table({"bigram": names, "n_rows": n_rows, "effect": np.linalg.solve(gram, stars)})
+    return reviews.sparkSession.createDataFrame(effects, SCHEMA)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from starphrase.analyses.counts import APP_GROUP
 from starphrase.functions.ratings import STARS
 from starphrase.functions.text import tokenize
-from starphrase.operators.joins import measure
+from starphrase.operators.joins import Measured, measure
 from starphrase.operators.phrases import phrase_mentions
 from starphrase.operators.reviews import complaints, rated
 from starphrase.operators.terms import TermSet
+from starphrase.settings import scoped_settings, unless_set
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -29,17 +30,19 @@ COUNT_MIN_BITS = 16
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 APPS_PER_TILE = 48
+# By default a task keeps only 128 sketches in memory and sorts all its rows once it meets more groups.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
 def distinct_phrase_estimates(reviews: DataFrame, stop: TermSet) -> DataFrame:
     """The number of different bigrams per app and rating, per app and overall, from one pass."""
-    sketches = (
+    sketches = _build_sketches(
         phrase_mentions(rated(reviews), stop, APP_GROUP)
         .groupBy(*APP_GROUP)
         .agg(F.count("*").alias("count"), F.hll_sketch_agg("bigram", HLL_PRECISION).alias("sketch"))
     )
     level = F.when(F.grouping("app_name") == 1, "all").when(F.grouping("rating") == 1, "app")
-    merged = sketches.rollup(*APP_GROUP).agg(
+    merged = sketches.rows.rollup(*APP_GROUP).agg(
         level.otherwise("app_rating").alias("level"),
         F.sum("count").alias("n_occurrences"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_bigrams"),
@@ -104,7 +107,7 @@ def length_quantiles(reviews: DataFrame) -> DataFrame:
         F.max("words").alias("max_words"),
     )
     quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return summary.select(*APP_GROUP, "n_rows", *quantiles, "max_words")
+    return _build_sketches(summary).rows.select(*APP_GROUP, "n_rows", *quantiles, "max_words")
 
 
 def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
@@ -114,7 +117,7 @@ def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
     is sent to the tiles of its row and column, so the work is even and nothing is broadcast.
     """
     mentions = phrase_mentions(complaints(reviews, required=["app_name"]), stop, ["app_name"])
-    sketches = measure(mentions.groupBy("app_name").agg(F.theta_sketch_agg("bigram", THETA_PRECISION)))
+    sketches = _build_sketches(mentions.groupBy("app_name").agg(F.theta_sketch_agg("bigram", THETA_PRECISION)))
     n_bands = max(1, math.ceil(sketches.n_rows / APPS_PER_TILE))
 
     def side(own: str, other: str) -> DataFrame:
@@ -130,3 +133,9 @@ def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
     n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_PRECISION + 2))
     n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select("app_a", "app_b", (n_both / n_either).alias("est_jaccard"))
+
+
+def _build_sketches(aggregate: DataFrame) -> Measured:
+    spark = aggregate.sparkSession
+    with scoped_settings(spark, unless_set(spark, SKETCH_SETTINGS)):
+        return measure(aggregate)

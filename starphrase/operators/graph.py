@@ -1,16 +1,20 @@
-"""Graph algorithms on tables of edges. Every iteration is materialized, so lineage stays short."""
+"""Graph algorithms on tables of edges. They checkpoint as they iterate, so lineage stays short."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
+from starphrase.operators.joins import join_lookup, measure
 from starphrase.workspace import materialize
 
+LINKS_PER_BLOCK = 100_000
+CHECKPOINT_INTERVAL = 5
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each ``source`` to ``target`` edge, and the same edge reversed."""
@@ -23,48 +27,77 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per linked ``node``, with a ``component`` that is equal exactly for connected nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the neighbour that
-    comes first in a pseudo-random order, which shrinks the graph by a constant factor. The number of
-    iterations grows with the logarithm of a component's size, not with the length of its chains.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the node that comes
+    first, in a pseudo-random order, among those that it is seen to be connected to. That shrinks the graph
+    by a constant factor or more, so the iterations grow with the logarithm of a component's size and not
+    with the length of its chains.
+
+    Args:
+        edges: string columns ``source`` and ``target``.
     """
-    links = measure(both_directions(edges.select("source", "target")))
     moves = []
     for iteration in count():
-        ends = [
-            F.struct(F.xxhash64(F.lit(iteration), end).alias("order"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        ]
-        move = materialize(
-            links.rows.groupBy("source").agg(
-                F.min(F.least(*ends))["node"].alias("component"), F.count("*").alias("degree")
-            )
+        stars = materialize(_link_to_batch_leaders(edges, seed=iteration))
+        move = materialize(stars.groupBy("node").agg(F.min_by("leader", "order").alias("component")))
+        moves.append(move)
+        contracted = measure(
+            stars.join(move.toDF("node", "source"), "node")
+            .join(move.toDF("leader", "target"), "leader")
+            .where(F.col("source") != F.col("target"))
+            .select("source", "target")
+            .distinct()
         )
-        moves.append(move.select(F.col("source").alias("node"), "component"))
-        contracted = _move_and_turn(_move_and_turn(links.rows, move), move)
-        links = measure(contracted.where(F.col("source") != F.col("target")).distinct())
-        if not links.n_rows:
+        if not contracted.n_rows:
             break
+        edges = contracted.rows
 
     components = moves.pop()
     for move in reversed(moves):
-        onward = broadcast_if_small(components.toDF("component", "final"))
-        components = move.join(onward, "component", "left").select(
+        sizes = move.groupBy("component").count()
+        onward = sizes.join(components.toDF("component", "final"), "component", "left")
+        components = join_lookup(move, onward, ["component"], "count").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
 
-def _move_and_turn(links: DataFrame, move: DataFrame) -> DataFrame:
-    """Relabel each link's source and reverse the link. Doing so twice relabels both ends."""
-    moved = join_lookup(links, move, ["source"], "degree")
-    return moved.select(F.col("target").alias("source"), F.col("component").alias("target"))
+def _link_to_batch_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace each Arrow batch of edges by one link from every node to the ``leader`` of its piece.
+
+    This keeps what is connected, and leaves even the busiest node with a single row per batch.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def leader_of(node: tuple[int, str]) -> tuple[int, str]:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents: dict[tuple[int, str], tuple[int, str]] = {}
+            for edge in zip(*batch.to_pydict().values()):
+                first, second = sorted([leader_of(edge[:2]), leader_of(edge[2:])])
+                parents[second] = first
+            orders, leaders = zip(*map(leader_of, parents))
+            yield pa.record_batch({"node": [name for _, name in parents], "leader": leaders, "order": orders})
+
+    ordered = edges.select(F.xxhash64(F.lit(seed), "source"), "source", F.xxhash64(F.lit(seed), "target"), "target")
+    return ordered.mapInArrow(contract, "node string, leader string, order bigint")
 
 
 def weighted_centrality(
-    edges: DataFrame, keys: Sequence[str], iterations: int, damping: float = 0.85
+    edges: DataFrame,
+    keys: Sequence[str],
+    iterations: int,
+    damping: float = 0.85,
+    links_per_block: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
     """PageRank on undirected, weighted graphs, one graph per value of ``keys``. It averages 1 per graph.
 
+    The links are partitioned once and stay put; an iteration moves only the nodes' values and partial sums.
+    A hub's links are split into blocks, each of which gets its own copy of the hub's value.
+
     Args:
         edges: ``keys``, ``source``, ``target`` and ``weight``. Edges between the same two nodes add up.
 
@@ -74,13 +107,32 @@ def weighted_centrality(
     links = materialize(
         both_directions(edges).groupBy(*keys, "source", "target").agg(F.sum("weight").alias("weight"))
     )
-    node = [*keys, F.col("target").alias("source")]
-    degrees = [F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")]
-    received = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
-    updated = (1 - damping + damping * received).alias("centrality")
-
-    nodes = links.groupBy(*node).agg(*degrees, F.lit(1.0).alias("centrality"))
-    for _ in range(iterations):
-        offers = join_lookup(links, nodes, [*keys, "source"], "n_neighbours")
-        nodes = offers.groupBy(*node).agg(*degrees, updated)
-    return nodes.select(*keys, F.col("source").alias("node"), "n_neighbours", "centrality")
+    nodes = measure(
+        links.groupBy(*keys, F.col("source").alias("node"))
+        .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    n_blocks = F.ceil(F.col("n_neighbours") / links_per_block)
+
+    def with_node(rows: DataFrame, end: str) -> DataFrame:
+        return join_lookup(rows.withColumnRenamed(end, "node"), nodes, [*keys, "node"], "n_neighbours")
+
+    aimed = with_node(links, "target").select(*keys, "source", "weight", F.col("id").alias("target_id"))
+    blocks = with_node(aimed, "source").select(
+        "id",
+        F.pmod(F.hash("target_id"), n_blocks).alias("block"),
+        "target_id",
+        (F.col("weight") / F.col("strength")).alias("share"),
+    )
+    blocks = blocks.repartition("id", "block").persist()
+
+    values = nodes.rows.select("id", "n_neighbours", F.lit(1.0).alias("centrality"))
+    updated = (1 - damping + damping * F.sum(F.col("centrality") * F.col("share"))).alias("centrality")
+    each_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    for iteration in range(1, iterations + 1):
+        offers = blocks.join(values.withColumn("block", each_block).hint("shuffle_hash"), ["id", "block"])
+        values = offers.groupBy(F.col("target_id").alias("id")).agg(F.count("*").alias("n_neighbours"), updated)
+        if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
+            values = materialize(values)
+    blocks.unpersist()
+    return nodes.rows.join(values.drop("n_neighbours"), "id").select(*keys, "node", "n_neighbours", "centrality")

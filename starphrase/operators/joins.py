@@ -18,6 +18,7 @@ from starphrase.workspace import materialize, materialize_with_totals
 
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
+VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 HOT_KEYS = 50_000
 
 
@@ -41,8 +42,14 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize a table, counting its rows and bytes on the way."""
-    stored, size = materialize_with_totals(rows, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(rows.schema)))
-    return Measured(stored, size["n_rows"], size["n_bytes"] or 0)
+    stored, size = materialize_with_totals(rows, **_size_totals(rows.schema))
+    return Measured(stored, **size)
+
+
+def with_key_side(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialize a table; also return its key columns as a join side, broadcast only if they are small."""
+    stored, size = materialize_with_totals(rows, **_size_totals(rows.select(*keys).schema))
+    return stored, Measured(stored.select(*keys), **size).join_side()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:
     """Inner-join a large table to a lookup table that has one row per key, however skewed the keys are.
 
@@ -62,7 +69,7 @@ def join_lookup(
         weight: a column of ``lookup`` that grows with the number of facts that have the key.
     """
     keys = list(keys)
-    table = measure(lookup)
+    table = lookup if isinstance(lookup, Measured) else measure(lookup)
     if table.is_small:
         return facts.join(table.join_side(), keys)
     head = F.broadcast(materialize(table.rows.orderBy(F.desc(weight), *keys).limit(hot_keys)))
@@ -80,12 +87,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)).cast("bigint")
+def _size_totals(schema: T.StructType) -> dict[str, Column]:
+    sizes = [f"{ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)} * count(*)"]
     for field in schema:
-        value = F.col(field.name)
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(value), F.lit(0))
-    return size
+        if isinstance(field.dataType, VARIABLE_WIDTH):
+            sizes.append(f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)")
+    return {"n_rows": F.count("*"), "n_bytes": F.expr(" + ".join(sizes))}

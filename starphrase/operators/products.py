@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starphrase.functions import ColumnOrName, as_column
+
 SLICE_BYTES = 32 * 2**20
 OUTPUT_ROWS = 250_000
 TILE_ITEMS = 2048
@@ -29,9 +31,9 @@ PARTIAL_SUMS = "item_a string, item_b string, n_both bigint, dot bigint"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_pairs(baskets: DataFrame, items: str) -> DataFrame:
+def count_pairs(baskets: DataFrame, items: ColumnOrName) -> DataFrame:
     """For ``item_a < item_b``, the number of rows (``n_both``) whose array of distinct items holds both."""
-    return _multiply(baskets.select(F.col(items).alias("left")), ordered=True).drop("dot")
+    return _multiply(baskets.select(as_column(items).alias("left")), ordered=True).drop("dot")
 
 
 def count_cross_pairs(baskets: DataFrame, left: str, right: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Stop lists: Spark's English one, and domain words that say nothing about an app's quality."""
+"""Stop lists, kept as a table of ``word`` and ``list_name``."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.operators.terms import TermSet
@@ -13,14 +14,41 @@ from starphrase.operators.terms import TermSet
 # The list whose words are noise across apps but worth seeing in the report of a single app.
 GLOBAL_ONLY = "global_only"
 
-
-def english_stop_words(extra: Iterable[str] = ()) -> TermSet:
-    """Spark's English stop words plus ``extra``, in any case. Needs an active session."""
-    return TermSet(word.lower() for word in [*StopWordsRemover.loadDefaultStopWords("english"), *extra])
+# Words that are common in app-store reviews and say nothing about an app's quality, by kind.
+APP_REVIEW_WORDS = {
+    "brands": (
+        "box candy crush doc document docx dropbox facebook fb file flip flipboard ig insta instagram king line "
+        "lineapp lite message messaging messenger meta microsoft office powerpoint ppt pptx reel reels saga "
+        "slide slides whatsapp word"
+    ),
+    "devices": "android apk app application apps cell device google ios mobile phone play screen store tablet",
+    "usage": (
+        "account connection data download downloading install installed internet load loading log login open "
+        "opening sign start uninstall update updated updating use used user using version wifi working works"
+    ),
+    "filler": (
+        "also back bit even first get getting got just know little lot made make making many much one really "
+        "said say still stuff thing things think tried try trying two very want wanted wants way well"
+    ),
+    "time": (
+        "ago day days hour hours long minute minutes month months now since time times today tomorrow week "
+        "weeks year years yesterday"
+    ),
+    "courtesy": "fix fixed fixing help issue please pls plz problem thank thanks thx",
+    GLOBAL_ONLY: "subway surfer",
+}
+
+
+def default_stop_lists(spark: SparkSession, extra: Iterable[str] = ()) -> DataFrame:
+    """Stop lists for teams that keep none: Spark's English words, the app-review words and ``extra``."""
+    lists = {name: words.split() for name, words in APP_REVIEW_WORDS.items()}
+    lists |= {"english": StopWordsRemover.loadDefaultStopWords("english"), "extra": list(extra)}
+    rows = [{"word": word, "list_name": name} for name, words in lists.items() for word in words]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def global_stop_words(lists: DataFrame) -> TermSet:
-    """Every word of a table of ``word`` and ``list_name``, in any case."""
+    """The words of all the lists, in any case."""
     return TermSet.from_table(lists, F.lower("word"))
 
 

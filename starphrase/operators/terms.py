@@ -5,16 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions import ColumnOrName, as_column
 from starphrase.functions.fields import matches
-from starphrase.operators.joins import Measured, measure
+from starphrase.operators.joins import Measured, broadcast_if_small, measure
+from starphrase.operators.ranking import top_k
 from starphrase.settings import inline_limit
 
 # What text can be reduced to. Entries of any other shape, such as "don't", can never match.
 TERM_PATTERN = "[a-z ]+"
+MAX_INLINE_CHARS = 1000
 
 
 class TermSet:
@@ -30,12 +32,12 @@ class TermSet:
 
     @classmethod
     def from_table(cls, rows: DataFrame, term: ColumnOrName) -> TermSet:
-        """The set of a column's values. They leave the cluster only if they fit the inline limit."""
+        """The set of a column's values. Only up to the inline limit of them ever leave the cluster."""
         terms = rows.select(as_column(term).alias("_term")).where(matches("_term", TERM_PATTERN))
-        table = measure(terms)
-        if table.n_bytes > inline_limit(rows.sparkSession):
-            return cls(table=table)
-        return cls(row[0] for row in table.rows.collect())
+        limit = inline_limit(rows.sparkSession)
+        if_short = F.when(F.octet_length("_term") <= MAX_INLINE_CHARS, F.col("_term")).alias("_term")
+        first = [row[0] for row in top_k(terms.select(if_short), ["_term"], limit + 1).collect()]
+        return cls(first) if len(first) <= limit and None not in first else cls(table=measure(terms))
 
     def keep(self, rows: DataFrame, items: ColumnOrName, out: str) -> DataFrame:
         """Add the array ``out``: the items that are in the set, in order, repeats kept."""
@@ -72,9 +74,9 @@ class TermSet:
             .groupBy("_digest")
             .agg(F.collect_list("_term").alias("_members"))
         )
-        found = measure(members).join_side()
+        found = broadcast_if_small(members)
         return rows.withColumn("_digest", _digest("_items")).join(found, "_digest", "left").drop("_digest")
 
 
-def _digest(items: str):
+def _digest(items: str) -> Column:
     return F.unhex(F.sha2(F.array_join(items, "|"), 256))

@@ -6,6 +6,7 @@ A replay shows what a job would have produced, without touching the folders of a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ BATCHES = 3
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
+# How to set up each job on the feed, given the tables that it consults and the folder that it works in.
+FEED_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
+    "global_top_phrases": lambda tables, folder: GlobalTopPhrases(tables.spark, folder, tables.stop_words()),
+    "app_top_phrases": lambda tables, folder: AppTopPhrases(tables.spark, folder, tables.app_stop_words()),
+    "daily_ratings": lambda tables, folder: DailyRatings(tables.spark, folder),
+    "complaint_alerts": lambda tables, folder: ComplaintAlerts(tables.spark, folder, tables.read("reviews")),
+    "complaint_bursts": lambda tables, folder: ComplaintBursts(tables.spark, folder, tables.stop_words()),
+    "rating_changes": lambda tables, folder: RatingChanges(tables.spark, folder),
+    "issue_routing": lambda tables, folder: IssueRouting(
+        tables.spark, folder, tables.read("watchlist"), tables.read("issue_terms")
+    ),
+    "new_complaints": lambda tables, folder: NewComplaints(tables.spark, folder, tables.reviews(), tables.stop_words()),
+}
+
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Land a feed as files, let a job work them off in several batches, and return what it has stored."""
@@ -52,54 +67,44 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_global_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 most frequent pairs of rating and bigram, kept current over the feed."""
-    tables = Tables(spark, data_dir)
-    job = GlobalTopPhrases(spark, new_folder(spark, "stream_global_top_phrases"), tables.stop_words())
-    return replay_feed(job, tables.read("review_feed"))
+    return _replay("global_top_phrases", Tables(spark, data_dir))
 
 
 def stream_app_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's top ten bigrams per rating over the feed, an edit replacing its earlier version."""
-    tables = Tables(spark, data_dir)
-    job = AppTopPhrases(spark, new_folder(spark, "stream_app_top_phrases"), tables.app_stop_words())
-    return replay_feed(job, tables.read("review_feed"))
+    return _replay("app_top_phrases", Tables(spark, data_dir))
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and ratings per app and day of posting, past days corrected by late arrivals."""
-    job = DailyRatings(spark, new_folder(spark, "stream_daily_ratings"))
-    return replay_feed(job, Tables(spark, data_dir).read("review_feed"))
+    return _replay("daily_ratings", Tables(spark, data_dir))
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding days in which an app's one-star share runs well above that of its stored reviews."""
-    tables = Tables(spark, data_dir)
-    job = ComplaintAlerts(spark, new_folder(spark, "stream_complaint_alerts"), tables.read("reviews"))
-    return replay_feed(job, tables.read("review_feed"))
+    return _replay("complaint_alerts", Tables(spark, data_dir))
 
 
 def stream_complaint_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes, with a start and an end, in which the feed repeats a complaint about an app."""
-    tables = Tables(spark, data_dir)
-    job = ComplaintBursts(spark, new_folder(spark, "stream_complaint_bursts"), tables.stop_words())
-    return replay_feed(job, tables.read("review_feed"))
+    return _replay("complaint_bursts", Tables(spark, data_dir))
 
 
 def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews in the feed whose stars went up or down between their first and last version."""
-    job = RatingChanges(spark, new_folder(spark, "stream_rating_changes"))
-    return replay_feed(job, Tables(spark, data_dir).read("review_feed"))
+    return _replay("rating_changes", Tables(spark, data_dir))
 
 
 def stream_issue_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-star deliveries about watched apps, routed to a queue for each issue theme that they mention."""
-    tables = Tables(spark, data_dir)
-    folder = new_folder(spark, "stream_issue_routing")
-    job = IssueRouting(spark, folder, tables.read("watchlist"), tables.read("issue_terms"))
-    return replay_feed(job, tables.read("review_feed"))
+    return _replay("issue_routing", Tables(spark, data_dir))
 
 
 def stream_new_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints in the feed that an app's stored one-star reviews have never made."""
-    tables = Tables(spark, data_dir)
-    job = NewComplaints(spark, new_folder(spark, "stream_new_complaints"), tables.reviews(), tables.stop_words())
+    return _replay("new_complaints", Tables(spark, data_dir))
+
+
+def _replay(name: str, tables: Tables) -> DataFrame:
+    job = FEED_JOBS[name](tables, new_folder(tables.spark, f"stream_{name}"))
     return replay_feed(job, tables.read("review_feed"))

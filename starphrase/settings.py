@@ -1,11 +1,14 @@
-"""Session settings that the library reads, and a session builder for the command line."""
+"""Session settings that the library reads, and those that it changes for the length of one step."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starphrase.broadcastBytes"
-INLINE_BYTES = "spark.starphrase.inlineBytes"
+INLINE_TERMS = "spark.starphrase.inlineTerms"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -14,10 +17,26 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def inline_limit(spark: SparkSession) -> int:
-    """Largest size, in bytes, of a word list that may be written into a query as literals."""
-    return int(spark.conf.get(INLINE_BYTES, str(512 * 2**10)))
-
-
-def build_session(name: str) -> SparkSession:
-    """Start a session in UTC. The master and all sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    """Largest number of words or phrases that may be written into a query as literals."""
+    return int(spark.conf.get(INLINE_TERMS, "20000"))
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings within a ``with`` block, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

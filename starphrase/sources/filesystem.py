@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from starphrase.settings import unless_set
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -14,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def listing_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings to list many paths with a few tasks per core, where Spark would start a task for each path."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def escape_glob(path: str) -> str:
     """Quote a path so that Spark does not read its brackets and stars as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -18,12 +18,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starphrase.operators.distribution import spread
-from starphrase.operators.joins import broadcast_if_small, join_null_safe
+from starphrase.operators.joins import join_null_safe, with_key_side
 from starphrase.operators.ranking import first_per_group
 from starphrase.sources import filesystem
-from starphrase.workspace import materialize
 
 DELETED = "is_deleted"
 
@@ -46,6 +45,7 @@ class KeyedTable:
         self._path = path
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._schema: T.StructType | None = None
         self._written: list[_Version] = []
 
     def latest_version(self) -> int | None:
@@ -65,20 +65,16 @@ class KeyedTable:
 
     def written_at(self, version: int) -> DataFrame:
         """The rows that one finished version wrote: its changes or, for a full version, the whole table."""
-        return spread(self._spark.read.parquet(self._chain(version)[-1].folder))
+        return self._scan(self._chain(version)[-1]).drop(DELETED)
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``.
+    def with_stored(self, rows: DataFrame, out: str) -> DataFrame:
+        """Add the struct ``out``: the stored row with the same key, or null if there is none.
 
-        As long as those keys are few enough to broadcast, the table is scanned but not shuffled.
+        As long as the keys of ``rows`` are few enough to broadcast, the table is scanned but not shuffled.
         """
-        return join_null_safe(self.read(), broadcast_if_small(rows.select(*self._keys)), self._keys, "left_semi")
-
-    def with_stored(self, rows: DataFrame, out: str) -> DataFrame:
-        """Add the struct ``out``: the stored row with the same key, or null if there is none."""
-        rows = materialize(rows)
-        stored = self.lookup(rows).select(*self._keys, F.struct("*").alias(out))
-        return join_null_safe(rows, stored, self._keys, "left")
+        rows, wanted = with_key_side(rows, self._keys)
+        stored = join_null_safe(self.read(), wanted, self._keys, "left_semi")
+        return join_null_safe(rows, stored.select(*self._keys, F.struct("*").alias(out)), self._keys, "left")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table at ``version``, unless that version is finished already."""
@@ -120,15 +116,17 @@ class KeyedTable:
                     return chain
         return []
 
+    def _scan(self, version: _Version) -> DataFrame:
+        if self._schema is None:
+            self._schema = self._spark.read.parquet(version.folder).drop(DELETED).schema
+        flag = [] if version.is_full else [T.StructField(DELETED, T.BooleanType())]
+        return self._spark.read.schema(T.StructType([*self._schema, *flag])).parquet(version.folder)
+
     def _merge(self, chain: list[_Version]) -> DataFrame:
-        base = self._spark.read.parquet(chain[0].folder)
-        if len(chain) == 1:
+        base = self._scan(chain[0])
+        updates = [self._scan(version).withColumn("version", F.lit(version.number)) for version in chain[1:]]
+        if not updates:
             return base
-        schema = base.withColumn(DELETED, F.lit(False)).schema
-        updates = [
-            self._spark.read.schema(schema).parquet(folder).withColumn("version", F.lit(number))
-            for number, _, folder in chain[1:]
-        ]
         changes = reduce(DataFrame.unionByName, updates)
         if len(updates) > 1:
             changes = first_per_group(changes, self._keys, [F.desc("version")])
@@ -142,6 +140,7 @@ class KeyedTable:
         folder = f"{self._path}/{number:08d}-{'full' if is_full else 'changes'}"
         rows.write.mode("overwrite").parquet(folder)
         filesystem.mark_finished(self._spark, folder)
+        self._schema = rows.drop(DELETED).schema
         self._written.append(_Version(number, is_full, folder))
         self._discard_superseded()
 

@@ -39,8 +39,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table. The declared schema saves the job that would infer it."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """Scan a table."""
+        return read_table(self.spark, name, self.path(name))
 
     def reviews(self) -> DataFrame:
         """The stored reviews, in enough partitions to keep every core busy with text work."""
@@ -55,6 +55,11 @@ class Tables:
         return per_app_stop_words(self.read("stop_words"))
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Scan one of the known tables at any path. The declared schema saves the job that would infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_reviews(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Scan some columns of a Parquet review dataset, whichever types it was stored with."""
     return spark.read.parquet(path).select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.operators.joins import broadcast_if_small
@@ -15,6 +15,7 @@ from starphrase.streaming.job import BatchwiseJob, TableJob, once_per_delivery,
 from starphrase.workspace import materialize
 
 EPISODE_GAP = "INTERVAL 24 HOURS"
+SPAN = "struct<first_at: timestamp_ntz, last_at: timestamp_ntz, n_rows: bigint>"
 
 
 class ComplaintBursts(TableJob):
@@ -43,35 +44,31 @@ class ComplaintBursts(TableJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         spans = (
             phrase_mentions(batch, self._stop, ["app_name", "posted_at"], once_per_row=True)
-            .groupBy(*self.keys, F.to_date("posted_at").alias("day"))
-            .agg(
-                F.min("posted_at").alias("first_at"),
-                F.max("posted_at").alias("last_at"),
-                F.count("*").alias("n_rows"),
-            )
-            .drop("day")
+            .groupBy(*self.keys, F.to_date("posted_at"))
+            .agg(F.struct(F.min("posted_at"), F.max("posted_at"), F.count("*")).cast(SPAN).alias("span"))
         )
+        rows = spans.groupBy(*self.keys).agg(F.collect_list("span").alias("spans"))
         if self.table.latest_version() is not None:
-            spans = materialize(spans)
-            spans = spans.unionByName(self.table.lookup(spans).select(*self.keys, F.inline("episodes")))
-        self.table.upsert(self._merge_spans(spans), batch_id)
-
-    def _merge_spans(self, spans: DataFrame) -> DataFrame:
-        """One row per phrase with its ``episodes``, of which there is at most one for each day."""
-        in_time = Window.partitionBy(*self.keys).orderBy("first_at", "last_at")
-        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        episodes = (
-            spans.withColumn("after_gap", F.col("first_at") > reached + F.expr(EPISODE_GAP))
-            .withColumn("episode", F.count_if("after_gap").over(in_time))
-            .groupBy(*self.keys, "episode")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("n_rows").alias("n_rows"),
-            )
+            earlier = F.coalesce("stored.episodes", F.array())
+            rows = self.table.with_stored(rows, "stored").withColumn("spans", F.concat("spans", earlier))
+        self.table.upsert(rows.select(*self.keys, _merge_spans("spans").alias("episodes")), batch_id)
+
+
+def _merge_spans(spans: str) -> Column:
+    """Join the spans that overlap or lie within the gap of each other. At most one per day remains."""
+
+    def absorb(episodes: Column, span: Column) -> Column:
+        last = F.try_element_at(episodes, F.lit(-1))
+        grown = F.struct(
+            last["first_at"].alias("first_at"),
+            F.greatest(last["last_at"], span["last_at"]).alias("last_at"),
+            (last["n_rows"] + span["n_rows"]).alias("n_rows"),
         )
-        episode = F.struct("first_at", "last_at", "n_rows")
-        return episodes.groupBy(*self.keys).agg(F.collect_list(episode).alias("episodes"))
+        is_near = span["first_at"] <= last["last_at"] + F.expr(EPISODE_GAP)
+        others = F.slice(episodes, 1, F.size(episodes) - 1)
+        return F.when(is_near, F.array_append(others, grown)).otherwise(F.array_append(episodes, span))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(f"array<{SPAN}>"), absorb)
 
 
 class NewComplaints(TableJob):

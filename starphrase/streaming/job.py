@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starphrase.settings import scoped_settings, unless_set
+from starphrase.sources.filesystem import listing_settings
 from starphrase.sources.keyed_table import KeyedTable
 
 # Without a watermark the state grows with the feed, so it is kept on disk and not on the executors' heaps.
@@ -20,6 +21,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class StreamJob(ABC):
@@ -39,12 +41,12 @@ class StreamJob(ABC):
                 what has arrived and then stops.
             state_partitions: the job's shuffle width, which its first start fixes for good.
         """
-        settings = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        settings = unless_set(self.spark, STATE_DEFAULTS) | listing_settings(self.spark)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _settings(self.spark, settings):
+        with scoped_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -76,7 +78,9 @@ class BatchwiseJob(StreamJob):
         # Computing the batch in full commits its state, even if it turns out to be stored already.
         batch.persist().count()
         try:
-            self._store(batch, batch_id)
+            # A stateful stream turns adaptive execution off, but the batch code counts on it for skew.
+            with scoped_settings(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)}):
+                self._store(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -106,19 +110,3 @@ def with_first_sightings(rows: DataFrame, keys: Sequence[str], flag: str) -> Dat
     instead of a set per group, while minima and maxima still see every row.
     """
     return rows.withColumn(flag, F.lit(False)).unionByName(rows.dropDuplicates(list(keys)).withColumn(flag, F.lit(True)))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings just long enough for a starting query to take its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
