@@ -56,7 +56,7 @@ def empty_dir(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def stop() -> TermSet:
-    return TermSet(["a", "and", "app", "fix", "is", "it", "no", "not", "please", "t", "the"])
+    return TermSet(["a", "and", "app", "fix", "is", "it", "no", "not", "please", "s", "t", "the"])
 
 
 @pytest.fixture
