@@ -79,8 +79,8 @@ def word_sets(
 ) -> DataFrame:
     """Sets of tokens that many one-star reviews hold, and the share of one-star among all their reviews.
 
-    Sets grow by one token at a time, in sorted order. A review's set is extended only while it is
-    frequent, and only by a token that is a frequent partner of its last one.
+    Reviews with the same frequent tokens are folded into one basket. Sets then grow by one token at a time,
+    in sorted order: only while they are frequent, and only by a frequent partner of their last token.
     """
     if max_tokens < 2:
         raise ValueError(f"max_tokens must be at least 2, not {max_tokens}")
@@ -89,11 +89,13 @@ def word_sets(
     usage = token_mentions(negative, stop, [], once_per_row=True).groupBy("token").count()
     vocabulary = TermSet.from_table(usage.where(F.col("count") >= min_rows), "token")
     baskets = materialize(
-        vocabulary.keep(rated(reviews, STARS), tokenize("content"), "basket").select(
-            (F.col("rating") == NEGATIVE).alias("is_negative"), F.array_distinct("basket").alias("basket")
-        )
+        vocabulary.keep(rated(reviews, STARS), tokenize("content"), "basket")
+        .withColumn("basket", F.sort_array(F.array_distinct("basket")))
+        .groupBy("basket")
+        .agg(F.count_if(F.col("rating") == NEGATIVE).alias("n_negative"), F.count("*").alias("n_rated"))
     )
-    pairs = count_pairs(baskets.where("is_negative"), "basket").where(F.col("n_both") >= min_rows)
+    pairs = count_pairs(baskets.where(F.col("n_negative") > 0), "basket", weight="n_negative")
+    pairs = pairs.where(F.col("n_both") >= min_rows)
     partners = broadcast_if_small(pairs.select(F.col("item_a").alias("last"), F.col("item_b").alias("next")))
 
     held = baskets.withColumn("last", F.explode("basket")).withColumn("word_set", F.col("last"))
@@ -106,7 +108,7 @@ def word_sets(
             .drop("next")
         )
         tallies = grown.groupBy("word_set", F.lit(n_tokens).alias("n_tokens")).agg(
-            F.count_if("is_negative").alias("n_negative"), F.count("*").alias("n_rated")
+            F.sum("n_negative").alias("n_negative"), F.sum("n_rated").alias("n_rated")
         )
         frequent = measure(tallies.where(F.col("n_negative") >= min_rows))
         levels.append(frequent.rows)

@@ -1,9 +1,9 @@
 """Sparse matrix products, for co-occurrence counts and vector similarities.
 
 Both ask, for any two items, for a sum over the rows that hold both: the product ``A.T @ B``. A self-join
-would produce one row for every pair within every input row. Here each task multiplies its own slice of
-the matrices and emits only the slice's non-zero sums, which Spark then adds up. A long row or an item
-that is in every row costs arithmetic, but no extra shuffle and no skew.
+would produce one row for every pair within every input row. Here equal rows are folded into one, each task
+multiplies its own slice of the matrices, and only the slice's non-zero sums are emitted for Spark to add
+up. A long row, or an item that is in every row, costs arithmetic but no extra shuffle and no skew.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions import ColumnOrName, as_column
+from starphrase.functions import ColumnOrName
 
 SLICE_BYTES = 32 * 2**20
 OUTPUT_ROWS = 250_000
@@ -31,15 +31,21 @@ PARTIAL_SUMS = "item_a string, item_b string, n_both bigint, dot bigint"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_pairs(baskets: DataFrame, items: ColumnOrName) -> DataFrame:
-    """For ``item_a < item_b``, the number of rows (``n_both``) whose array of distinct items holds both."""
-    return _multiply(baskets.select(as_column(items).alias("left")), ordered=True).drop("dot")
+def count_pairs(baskets: DataFrame, items: ColumnOrName, weight: str | None = None) -> DataFrame:
+    """For ``item_a < item_b``, the number of rows (``n_both``) whose array holds both.
+
+    Args:
+        weight: a column that says how many rows each row stands for.
+    """
+    copies = F.sum(weight) if weight else F.count("*")
+    folded = baskets.select("*", _as_set(items).alias("left")).groupBy("left").agg(copies.alias("weight"))
+    return _multiply(folded, ordered=True).drop("dot")
 
 
 def count_cross_pairs(baskets: DataFrame, left: str, right: str) -> DataFrame:
     """The number of rows (``n_both``) with ``item_a`` in one array and ``item_b`` in the other."""
-    sides = baskets.select(F.col(left).alias("left"), F.col(right).alias("right"))
-    return _multiply(sides, ordered=False).drop("dot")
+    folded = baskets.groupBy(_as_set(left).alias("left"), _as_set(right).alias("right"))
+    return _multiply(folded.agg(F.count("*").alias("weight")), ordered=False).drop("dot")
 
 
 def dot_products(
@@ -68,10 +74,16 @@ def dot_products(
     if n_tiles > 1:
         against_every_tile = blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         blocks = against_every_tile.join(side("right"), [feature, "tile"])
-    return _multiply(blocks.drop(feature, "tile"), ordered=True)
+    return _multiply(blocks.drop(feature, "tile").withColumn("weight", F.lit(1).cast("bigint")), ordered=True)
+
+
+def _as_set(items: ColumnOrName) -> Column:
+    return F.sort_array(F.array_distinct(items))
 
 
 def _multiply(rows: DataFrame, ordered: bool) -> DataFrame:
+    """Multiply ``left`` by ``right``, or by itself. Cells are 1 unless a side has a ``_values`` array."""
+
     def multiply_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for matrix_slice in _slices(batches):
             yield from _slice_product(matrix_slice, ordered)
@@ -91,6 +103,12 @@ class _Matrix(NamedTuple):
     items: np.ndarray
     values: np.ndarray
 
+    def cells_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells of the given rows, one row after the other, and how many each row has."""
+        starts = self.starts[rows]
+        lengths = self.starts[rows + 1] - starts
+        return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum()), lengths
+
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
@@ -115,24 +133,27 @@ def _to_matrix(table: pa.Table, side: str, names: pa.Array) -> _Matrix:
     return _Matrix(np.concatenate([[0], np.cumsum(lengths)]), rows, items, values)
 
 
+def _sum_by(indices: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, indices, values)
+    return sums
+
+
 def _slice_product(table: pa.Table, ordered: bool) -> Iterator[pa.RecordBatch]:
     """Multiply one slice, an output row at a time. Items are numbered in sorted order of their names."""
     sides = [side for side in ("left", "right") if side in table.column_names]
     names = pc.unique(pa.concat_arrays([pc.unique(pc.list_flatten(table[side])) for side in sides])).sort()
     matrices = [_to_matrix(table, side, names) for side in sides]
-    left, right = matrices[0], matrices[-1]
+    left, right, weights = matrices[0], matrices[-1], table["weight"].to_numpy()
 
     by_item = np.argsort(left.items, kind="stable")
     present, first_cells = np.unique(left.items[by_item], return_index=True)
     pending, n_pending = [], 0
     for item, cells in zip(present, np.split(by_item, first_cells[1:])):
-        starts = right.starts[left.rows[cells]]
-        lengths = right.starts[left.rows[cells] + 1] - starts
-        beside = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        partners = right.items[beside]
-        n_both = np.bincount(partners)
-        dot = np.zeros_like(n_both)
-        np.add.at(dot, partners, right.values[beside] * np.repeat(left.values[cells], lengths))
+        beside, lengths = right.cells_of(left.rows[cells])
+        partners, copies = right.items[beside], np.repeat(weights[left.rows[cells]], lengths)
+        n_both = _sum_by(partners, copies, len(names))
+        dot = _sum_by(partners, copies * right.values[beside] * np.repeat(left.values[cells], lengths), len(names))
 
         found = np.flatnonzero(n_both)
         found = found[found > item] if ordered else found
