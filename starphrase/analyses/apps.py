@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starphrase.analyses.counts import APP_GROUP, APP_REPORT_RANKS
 from starphrase.functions.names import decode_app_name
 from starphrase.functions.numbers import exact_product
-from starphrase.functions.ratings import EXTREMES, STARS
+from starphrase.functions.ratings import EXTREMES, STARS, per_rating
 from starphrase.functions.text import bigrams
 from starphrase.operators.graph import both_directions
 from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
@@ -30,7 +30,7 @@ def distinctive_phrases(reviews: DataFrame, stop: TermSet, n: int = 10, min_coun
         count_phrases(rated(reviews, EXTREMES, required=["app_name"]), stop, APP_GROUP),
         **{f"n{rating}": F.sum(F.when(F.col("rating") == rating, F.col("count"))) for rating in EXTREMES},
     )
-    all_total = F.coalesce(*[F.when(F.col("rating") == rating, totals[f"n{rating}"] or 0) for rating in EXTREMES])
+    all_total = per_rating({rating: totals[f"n{rating}"] or 0 for rating in EXTREMES})
     app_totals = counts.groupBy(*APP_GROUP).agg(F.sum("count").alias("app_total"))
     is_repeated = F.col("count") >= min_count
     phrase_totals = (

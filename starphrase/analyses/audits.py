@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions.names import decode_app_name
-from starphrase.functions.ratings import NEGATIVE, STARS, is_star
+from starphrase.functions.ratings import NEGATIVE, STARS, is_star, stars_or_null
 from starphrase.functions.text import bigrams, tokenize
 from starphrase.operators.phrases import remove_stopwords
 from starphrase.operators.reviews import MIN_TEXT_CHARS, drop_incomplete, rated
@@ -66,7 +66,7 @@ def score_values(reviews: DataFrame) -> DataFrame:
 
 def rating_summary(reviews: DataFrame) -> DataFrame:
     """Each app's reviews per star, and the mean and one-star share of those rated 1 to 5."""
-    stars = F.when(is_star("rating"), F.col("rating"))
+    stars = stars_or_null("rating")
     return (
         rated(reviews)
         .groupBy("app_name")

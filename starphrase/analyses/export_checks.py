@@ -77,7 +77,9 @@ def file_verdicts(records: DataFrame) -> DataFrame:
 
 def column_types(records: DataFrame) -> DataFrame:
     """The narrowest type of each column in each loadable file, and over all files (null ``file_path``)."""
-    cells = [F.struct(F.lit(name).alias("column_name"), F.col(f"fields.{name}").alias("value")) for name in EXPORT_COLUMNS]
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(f"fields.{name}").alias("value")) for name in EXPORT_COLUMNS
+    ]
     per_file = (
         _with_fields(records.where(F.col("reason").isNull()))
         .select("file_path", F.inline(F.array(*cells)))

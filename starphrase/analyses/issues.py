@@ -1,4 +1,4 @@
-"""Sorting complaints into themes with a hand-kept list of issue terms, and growing that list."""
+"""What a product team should work on: complaints sorted into themes by a list of issue terms, and requests."""
 
 from __future__ import annotations
 
@@ -7,14 +7,24 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starphrase.functions.ratings import STARS, stars_or_null
 from starphrase.operators.joins import measure
 from starphrase.operators.matching import match_terms
 from starphrase.operators.phrases import token_mentions, with_tokens
 from starphrase.operators.products import count_cross_pairs
-from starphrase.operators.reviews import complaints
+from starphrase.operators.ranking import top_n_per_group
+from starphrase.operators.reviews import complaints, rated
 from starphrase.operators.terms import TermSet
 from starphrase.workspace import materialize
 
+# Wordings, as regular expressions, that introduce a request.
+REQUEST_CUES = (
+    "(?:please|pls|plz|should|can you|could you) add",
+    "bring back",
+    "wish (?:it had|there was|there were)",
+    "would (?:like|love) to (?:have|see)",
+)
+
 
 def theme_breakdown(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Per app, the one-star reviews that mention each theme, and each kind of theme (null ``theme``).
@@ -32,6 +42,45 @@ def theme_breakdown(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     return groups.join(totals, "app_name").select(*kind, "theme", "n_rows", share)
 
 
+def theme_costs(reviews: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per app and theme, the mean rating of the reviews with and without a mention of the theme.
+
+    ``stars_lost`` is how far the app's mean would rise if the former were rated like the latter, which
+    weighs how common a problem is against how much it annoys.
+    """
+    rows = rated(reviews, STARS, required=["app_name"])
+    sums = [F.count("*").alias("n_rows"), F.sum("rating").alias("stars")]
+    mentions = match_terms(rows, terms.select("term", "theme"), ["unique_id", "app_name", "rating"])
+    themes = mentions.drop("term").distinct().groupBy("app_name", "theme").agg(*sums)
+    totals = rows.groupBy("app_name").agg(*sums).toDF("app_name", "all_rows", "all_stars")
+    mean_without = F.try_divide(F.col("all_stars") - F.col("stars"), F.col("all_rows") - F.col("n_rows"))
+    return themes.join(totals, "app_name").select(
+        "app_name",
+        "theme",
+        "n_rows",
+        (F.col("stars") / F.col("n_rows")).alias("mean_with"),
+        mean_without.alias("mean_without"),
+        (mean_without - F.col("all_stars") / F.col("all_rows")).alias("stars_lost"),
+    )
+
+
+def requested_features(reviews: DataFrame, stop: TermSet, n: int = 5) -> DataFrame:
+    """Each app's ``n`` commonest requests: the tokens from a cue such as "please add" to the clause's end."""
+    clauses = F.regexp_extract_all(F.lower("content"), F.lit(rf"\b(?:{'|'.join(REQUEST_CUES)}) ([^.,;!?\n]*)"), 1)
+    asking = rated(reviews, required=["app_name"]).withColumn("clause", F.explode(clauses))
+    requests = with_tokens(asking, stop, "clause").select(
+        "unique_id", "app_name", "rating", F.array_join("tokens", " ").alias("request")
+    )
+    counts = (
+        requests.where(F.col("request") != "")
+        .distinct()
+        .groupBy("app_name", "request")
+        .agg(F.count("*").alias("n_rows"), F.avg(stars_or_null("rating")).alias("mean_rating"))
+    )
+    ranked = top_n_per_group(counts, ["app_name"], [F.desc("n_rows"), "request"], n)
+    return ranked.select("app_name", "rank", "request", "n_rows", "mean_rating")
+
+
 def expand_terms(
     reviews: DataFrame, terms: DataFrame, stop: TermSet, min_rows: int = 3, min_share: float = 0.5
 ) -> DataFrame:

@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starphrase.functions.ratings import EXTREMES, NEGATIVE
+from starphrase.functions.ratings import EXTREMES, NEGATIVE, per_rating
 from starphrase.functions.text import ngrams
-from starphrase.operators.joins import broadcast_if_small, measure
+from starphrase.operators.joins import join_lookup, measure
 from starphrase.operators.phrases import explode_phrases, with_tokens
 from starphrase.operators.reviews import rated
 from starphrase.operators.support import Support
@@ -32,9 +32,7 @@ def longest_shared_phrases(reviews: DataFrame, stop: TermSet, support: Support =
     Frequency is counted in different ``review_id`` values, so stored copies of a review add nothing.
     """
     texts, n_reviews = _weighted_texts(reviews, stop)
-    min_reviews = F.coalesce(
-        *[F.when(F.col("rating") == rating, support.rows_of(n_reviews[f"n{rating}"])) for rating in EXTREMES]
-    )
+    min_reviews = per_rating({rating: support.rows_of(n_reviews[f"n{rating}"]) for rating in EXTREMES})
     runs, longest = materialize_with_totals(_candidate_runs(texts, min_reviews), tokens=F.max("run_tokens"))
     places = runs.withColumn("n_left", F.explode(F.sequence(F.lit(2), "run_tokens"))).select(
         "rating",
@@ -66,7 +64,7 @@ def _weighted_texts(reviews: DataFrame, stop: TermSet) -> tuple[DataFrame, dict[
     )
     per_review, n_reviews = materialize_with_totals(
         versions.groupBy("rating", "owner").agg(
-            F.min("text").alias("text"), (F.min("text") != F.max("text")).alias("is_edited")
+            F.min("text").alias("text"), (F.min("text") != F.max("text")).alias("is_edited"), F.count("*").alias("n")
         ),
         **{f"n{rating}": F.count_if(F.col("rating") == rating) for rating in EXTREMES},
     )
@@ -75,9 +73,10 @@ def _weighted_texts(reviews: DataFrame, stop: TermSet) -> tuple[DataFrame, dict[
         .groupBy("rating", "text")
         .agg(F.min("owner").alias("owner"), F.count("*").alias("weight"))
     )
-    edited_ids = broadcast_if_small(per_review.where("is_edited").select("rating", "owner"))
-    edited = versions.join(edited_ids, ["rating", "owner"], "left_semi").distinct().withColumn("weight", F.lit(1))
-    return materialize(unedited.unionByName(edited).where(F.col("text").contains(" "))), n_reviews
+    edited_ids = per_review.where("is_edited").select("rating", "owner", "n")
+    edited = join_lookup(versions, edited_ids, ["rating", "owner"], "n").drop("n").distinct()
+    texts = unedited.unionByName(edited.withColumn("weight", F.lit(1)))
+    return materialize(texts.where(F.col("text").contains(" "))), n_reviews
 
 
 def _candidate_runs(texts: DataFrame, min_reviews: Column) -> DataFrame:

@@ -109,7 +109,7 @@ def split_for_training(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def classify_polarity(model: NaiveBayes, rows: DataFrame, stop: TermSet) -> DataFrame:
-    """Each review's probability of being a one-star review, judged by its text alone."""
+    """Each review's probability of being a one-star review, going by its text alone."""
     p_negative = _probability(model, NEGATIVE)
     return model.posteriors(rows, stop, ["unique_id", "rating"]).select(
         "unique_id",

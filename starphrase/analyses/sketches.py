@@ -6,8 +6,9 @@ Each task summarizes its own rows and only the summaries are shuffled and merged
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starphrase.analyses.counts import APP_GROUP
@@ -20,15 +21,14 @@ from starphrase.operators.terms import TermSet
 from starphrase.settings import scoped_settings, unless_set
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
-HLL_PRECISION = 14
+HLL_BITS = 14
 # A theta sketch of 2**13 hashes is exact for smaller sets, and else gives Jaccard within 0.006 (one sigma).
-THETA_PRECISION = 13
+THETA_BITS = 13
 # In a count-min sketch of this shape, an estimate is over by 1/10,000 of the total less than once in 1,000.
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_BITS = 16
-# Rank error of the length quantiles: 1 / accuracy.
-QUANTILE_ACCURACY = 1000
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = (50, 90, 99)
+MERGE_BRANCHES = 256
 APPS_PER_TILE = 48
 # By default a task keeps only 128 sketches in memory and sorts all its rows once it meets more groups.
 SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
@@ -36,11 +36,8 @@ SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold":
 
 def distinct_phrase_estimates(reviews: DataFrame, stop: TermSet) -> DataFrame:
     """The number of different bigrams per app and rating, per app and overall, from one pass."""
-    sketches = _build_sketches(
-        phrase_mentions(rated(reviews), stop, APP_GROUP)
-        .groupBy(*APP_GROUP)
-        .agg(F.count("*").alias("count"), F.hll_sketch_agg("bigram", HLL_PRECISION).alias("sketch"))
-    )
+    mentions = phrase_mentions(rated(reviews), stop, APP_GROUP)
+    sketches = _sketch_groups(mentions, APP_GROUP, F.hll_sketch_agg("bigram", HLL_BITS), F.hll_union_agg("sketch"))
     level = F.when(F.grouping("app_name") == 1, "all").when(F.grouping("rating") == 1, "app")
     merged = sketches.rows.rollup(*APP_GROUP).agg(
         level.otherwise("app_rating").alias("level"),
@@ -56,13 +53,15 @@ def dominant_phrases(reviews: DataFrame, stop: TermSet, one_in: int = 1000) -> D
     None of those is missed, and none with less than half that share is reported. The frequent-items sketch
     is sized to be off by less than a quarter of the share, so the line is drawn at three quarters.
     """
-    sketch = F.call_function("approx_top_k", F.col("bigram"), F.lit(2 * one_in), F.lit(12 * one_in))
-    summaries = (
-        phrase_mentions(rated(reviews, STARS), stop, ["rating"])
-        .groupBy("rating")
-        .agg(sketch.alias("leading"), F.count("*").alias("n_total"))
+    tracked = 12 * one_in
+    sketches = _sketch_groups(
+        phrase_mentions(rated(reviews, STARS), stop, ["rating"]),
+        ["rating"],
+        F.expr(f"approx_top_k_accumulate(bigram, {tracked})"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})"),
     )
-    leading = summaries.select("rating", F.inline("leading").alias("bigram", "est_count"), "n_total")
+    items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")).alias("bigram", "est_count")
+    leading = sketches.rows.select("rating", items, F.col("count").alias("n_total"))
     return leading.where(4 * one_in * F.col("est_count") >= 3 * F.col("n_total"))
 
 
@@ -99,15 +98,24 @@ def _with_cells(phrases: DataFrame) -> DataFrame:
 
 
 def length_quantiles(reviews: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile and maximum of review length in words, per app and star rating."""
-    lengths = rated(reviews, STARS, ["app_name", "content"]).withColumn("words", F.size(tokenize("content")))
-    summary = lengths.groupBy(*APP_GROUP).agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx("words", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        F.max("words").alias("max_words"),
+    """The median, 90th and 99th percentile and maximum of review length in words, per app and star rating.
+
+    Lengths are small integers, so the summary is a plain histogram: smaller than a quantile sketch, and exact.
+    """
+    histogram = (
+        rated(reviews, STARS, required=["app_name", "content"])
+        .groupBy(*APP_GROUP, F.size(tokenize("content")).alias("words"))
+        .count()
+    )
+    group = Window.partitionBy(*APP_GROUP)
+    placed = histogram.withColumns(
+        {"n_rows": F.sum("count").over(group), "n_up_to": F.sum("count").over(group.orderBy("words"))}
     )
-    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return _build_sketches(summary).rows.select(*APP_GROUP, "n_rows", *quantiles, "max_words")
+    quantiles = [
+        F.min(F.when(100 * F.col("n_up_to") >= percent * F.col("n_rows"), F.col("words"))).alias(f"p{percent}")
+        for percent in PERCENTILES
+    ]
+    return placed.groupBy(*APP_GROUP, "n_rows").agg(*quantiles, F.max("words").alias("max_words"))
 
 
 def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
@@ -117,12 +125,14 @@ def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
     is sent to the tiles of its row and column, so the work is even and nothing is broadcast.
     """
     mentions = phrase_mentions(complaints(reviews, required=["app_name"]), stop, ["app_name"])
-    sketches = _build_sketches(mentions.groupBy("app_name").agg(F.theta_sketch_agg("bigram", THETA_PRECISION)))
+    sketches = _sketch_groups(
+        mentions, ["app_name"], F.theta_sketch_agg("bigram", THETA_BITS), F.theta_union_agg("sketch", THETA_BITS)
+    )
     n_bands = max(1, math.ceil(sketches.n_rows / APPS_PER_TILE))
 
     def side(own: str, other: str) -> DataFrame:
         return (
-            sketches.rows.toDF(f"app_{own}", f"sketch_{own}")
+            sketches.rows.select(F.col("app_name").alias(f"app_{own}"), F.col("sketch").alias(f"sketch_{own}"))
             .withColumn(f"band_{own}", F.pmod(F.hash(f"app_{own}"), F.lit(n_bands)))
             .withColumn(f"band_{other}", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
             .repartition(n_bands**2, "band_a", "band_b")
@@ -130,12 +140,18 @@ def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
 
     pairs = side("a", "b").join(side("b", "a"), ["band_a", "band_b"]).where(F.col("app_a") < F.col("app_b"))
     # With room to spare the union samples at the intersection's rate, and the rate cancels out.
-    n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_PRECISION + 2))
+    n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_BITS + 2))
     n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select("app_a", "app_b", (n_both / n_either).alias("est_jaccard"))
 
 
-def _build_sketches(aggregate: DataFrame) -> Measured:
-    spark = aggregate.sparkSession
+def _sketch_groups(mentions: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> Measured:
+    """Each group's exact ``count`` of rows and its ``sketch``.
+
+    Sketches are merged in two levels, so that no task receives a group's sketch from every other task.
+    """
+    branch = (F.spark_partition_id() % MERGE_BRANCHES).alias("branch")
+    partial = mentions.select("*", branch).groupBy(*keys, "branch").agg(F.count("*").alias("n"), build.alias("sketch"))
+    spark = mentions.sparkSession
     with scoped_settings(spark, unless_set(spark, SKETCH_SETTINGS)):
-        return measure(aggregate)
+        return measure(partial.groupBy(*keys).agg(F.sum("n").alias("count"), merge.alias("sketch")))

@@ -1,64 +1,58 @@
-"""Topics of one-star reviews, found without a term list."""
+"""Topics of one-star reviews, found without a term list.
+
+A review is too short for a topic mixture of its own to be estimated, which is what makes LDA blur the
+topics of such texts. The biterm topic model (Yan, Guo, Lan and Cheng, 2013) instead explains which phrases
+occur together over the whole corpus. The cluster counts those pairs in every review. What remains to be
+fitted is a matrix whose size is set by ``vocabulary_size`` alone, so the reviews are not iterated over.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions.text import bigrams
-from starphrase.operators.phrases import with_tokens
+from starphrase.functions.text import ngrams
+from starphrase.operators.phrases import count_phrases, with_tokens
+from starphrase.operators.products import count_pairs
+from starphrase.operators.ranking import top_k
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import materialize, materialize_with_totals
+from starphrase.workspace import materialize
 
 SCHEMA = "topic int, leading_phrases string, app_name string, n_reviews bigint, share double"
-# Each update of the model sees at least this many reviews, and all updates together as many as there are.
-MIN_BATCH_REVIEWS = 2000
+# Each phrase in a review shares out this many votes among the others, so long reviews do not take over.
+VOTES_PER_PHRASE = 10_000
+STARTS = 8
+ITERATIONS = 150
+TINY = 1e-12
 
 
 def topic_shares(
-    reviews: DataFrame,
-    stop: TermSet,
-    n_topics: int = 10,
-    n_phrases: int = 8,
-    vocabulary_size: int = 2000,
-    updates: int = 30,
-    seed: int = 0,
+    reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrases: int = 8, vocabulary_size: int = 500, seed: int = 0
 ) -> DataFrame:
-    """Latent Dirichlet allocation over the bigrams of one-star reviews: one row per topic and app.
+    """One row per topic and app. Topics are numbered from the largest, and reruns give the same ones.
 
     ``leading_phrases`` are the topic's likeliest bigrams, best first. ``share`` is the topic's mean weight
     in the app's ``n_reviews`` one-star reviews that hold a phrase of the vocabulary; an app's shares add
     up to 1.
     """
-    tokenized = with_tokens(complaints(reviews, required=["app_name", "content"]), stop)
-    phrased = materialize(tokenized.select("app_name", bigrams("tokens").alias("phrases")))
-    vectorizer = CountVectorizer(
-        inputCol="phrases", outputCol="features", vocabSize=vocabulary_size, binary=True
-    ).fit(phrased.withColumn("phrases", F.array_distinct("phrases")))
-    if not vectorizer.vocabulary:
-        return reviews.sparkSession.createDataFrame([], SCHEMA)
-    vectors = vectorizer.transform(phrased).select("app_name", "features")
-    documents, size = materialize_with_totals(
-        vectors.where(F.size(F.unwrap_udt("features")["values"]) > 0), n_rows=F.count("*")
-    )
+    spark = reviews.sparkSession
+    rows = complaints(reviews, required=["app_name", "content"])
+    usage = count_phrases(rows, stop, [], once_per_row=True)
+    vocabulary = [row.bigram for row in top_k(usage, [F.desc("count"), "bigram"], vocabulary_size).collect()]
+    if not vocabulary:
+        return spark.createDataFrame([], SCHEMA)
+    held = TermSet(vocabulary).keep(with_tokens(rows, stop), ngrams("tokens"), "held")
+    folded = held.withColumn("held", F.sort_array(F.array_distinct("held"))).groupBy("app_name", "held").count()
+    baskets = materialize(folded)
 
-    batch_share = min(1.0, max(1 / updates, MIN_BATCH_REVIEWS / size["n_rows"]))
-    model = LDA(
-        k=n_topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(documents)
-    vocabulary = vectorizer.vocabulary
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(n_phrases).collect())
-    ]
-    weights = model.transform(documents).select(
-        "app_name", F.posexplode(vector_to_array("topicDistribution")).alias("index", "weight")
-    )
-    shares = weights.groupBy("index", "app_name").agg(F.count("*").alias("n_reviews"), F.avg("weight").alias("share"))
+    masses = _fit_topics(_pair_votes(baskets, vocabulary), min(n_topics, len(vocabulary)), seed)
+    leaders = np.argsort(-masses, axis=0, kind="stable")[:n_phrases].T
+    labels = [", ".join(vocabulary[index] for index in topic) for topic in leaders]
+    mixtures = pa.table({"bigram": vocabulary, "mixture": list(masses / masses.sum(axis=1, keepdims=True))})
+    shares = _app_shares(baskets, F.broadcast(spark.createDataFrame(mixtures)))
     return shares.select(
         (F.col("index") + 1).alias("topic"),
         F.get(F.lit(labels), "index").alias("leading_phrases"),
@@ -66,3 +60,57 @@ def topic_shares(
         "n_reviews",
         "share",
     )
+
+
+def _pair_votes(baskets: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The symmetric matrix of votes between phrases.
+
+    Bigrams with a token in common are mostly halves of one wording, which is no evidence of a topic. A single
+    vote of each phrase for itself keeps a phrase without company in the model.
+    """
+    company = baskets.where(F.size("held") > 1).withColumn(
+        "votes", F.col("count") * F.ceil(VOTES_PER_PHRASE / (F.size("held") - 1))
+    )
+    pairs = count_pairs(company, "held", weight="votes")
+    apart = pairs.where(~F.arrays_overlap(F.split("item_a", " "), F.split("item_b", " "))).toArrow().to_pydict()
+    place = {phrase: index for index, phrase in enumerate(vocabulary)}
+    votes = np.eye(len(vocabulary))
+    for first, second, n_votes in zip(*apart.values()):
+        votes[place[first], place[second]] = votes[place[second], place[first]] = n_votes
+    return votes
+
+
+def _fit_topics(votes: np.ndarray, n_topics: int, seed: int) -> np.ndarray:
+    """Each phrase's votes divided among the topics: the likeliest result of several runs of EM."""
+
+    def fit(masses: np.ndarray) -> tuple[float, np.ndarray]:
+        for _ in range(ITERATIONS):
+            within_topic = masses / masses.sum(axis=0)
+            expected = masses @ within_topic.T + TINY
+            masses = masses * ((votes / expected) @ within_topic) + TINY
+        return (votes * np.log(expected)).sum(), masses
+
+    starts = np.random.default_rng(seed).uniform(0.1, 1.1, (STARTS, len(votes), n_topics))
+    _, best = max(map(fit, starts), key=lambda result: result[0])
+    return best[:, np.argsort(-best.sum(axis=0), kind="stable")]
+
+
+def _app_shares(baskets: DataFrame, mixtures: DataFrame) -> DataFrame:
+    """Per app and topic ``index``, the mean over reviews of the mean mixture of their phrases."""
+    uses = (
+        baskets.select("app_name", "count", F.size("held").alias("size"), F.posexplode("held").alias("place", "bigram"))
+        .groupBy("app_name", "bigram")
+        .agg(
+            F.sum(F.col("count") / F.col("size")).alias("weight"),
+            F.sum(F.when(F.col("place") == 0, F.col("count"))).alias("n_reviews"),
+        )
+    )
+    return (
+        uses.join(mixtures, "bigram")
+        .select("app_name", "weight", "n_reviews", F.posexplode("mixture").alias("index", "part"))
+        .groupBy("index", "app_name")
+        .agg(
+            F.sum("n_reviews").alias("n_reviews"),
+            (F.sum(F.col("weight") * F.col("part")) / F.sum("weight")).alias("share"),
+        )
+    )

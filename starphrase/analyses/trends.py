@@ -9,7 +9,7 @@ from starphrase.functions.fields import VERSION, matches, parse_version
 from starphrase.functions.numbers import exact_product
 from starphrase.functions.ratings import EXTREMES, NEGATIVE, STARS
 from starphrase.functions.text import bigrams
-from starphrase.operators.joins import broadcast_if_small, join_lookup
+from starphrase.operators.joins import broadcast_if_small, join_lookup, measure, narrow_to_changes
 from starphrase.operators.phrases import count_phrases, top_phrases, top_phrases_with_share, with_tokens
 from starphrase.operators.ranking import first_per_group, top_n_per_group
 from starphrase.operators.reviews import complaints, rated
@@ -27,21 +27,21 @@ def monthly_leaders(reviews: DataFrame, stop: TermSet, n: int = 10) -> DataFrame
     group = ["month", "rating"]
     dated = rated(reviews, EXTREMES, required=["posted_at"]).withColumn("month", F.trunc("posted_at", "month"))
     counts = materialize(count_phrases(dated, stop, group))
-    leaders = broadcast_if_small(top_phrases_with_share(counts, group, n))
+    leaders = measure(top_phrases_with_share(counts, group, n))
 
     earlier = counts.select(F.add_months("month", 1).alias("month"), "rating", "bigram", "count")
-    returning = earlier.join(leaders, [*group, "bigram"], "left_semi").withColumnRenamed("count", "prev_count")
+    returning = earlier.join(leaders.join_side(), [*group, "bigram"], "left_semi")
     rivals = earlier.withColumnsRenamed({"bigram": "rival", "count": "rival_count"})
     is_not_behind = (F.col("rival_count") > F.col("prev_count")) | (
         (F.col("rival_count") == F.col("prev_count")) & (F.col("rival") <= F.col("bigram"))
     )
     previous = (
-        rivals.join(broadcast_if_small(returning), group)
+        rivals.join(broadcast_if_small(returning.withColumnRenamed("count", "prev_count")), group)
         .where(is_not_behind)
         .groupBy(*group, "bigram", "prev_count")
         .agg(F.count("*").cast("int").alias("prev_rank"))
     )
-    moved = leaders.join(previous, [*group, "bigram"], "left").fillna(0, ["prev_count"])
+    moved = leaders.rows.join(previous, [*group, "bigram"], "left").fillna(0, ["prev_count"])
     return moved.select(*group, "rank", "bigram", "count", "share", "prev_count", "prev_rank")
 
 
@@ -98,10 +98,10 @@ def edit_phrases(reviews: DataFrame, feed: DataFrame, stop: TermSet, n: int = 50
         return rated(versions, STARS).select("review_id", *columns)
 
     wanted = ["score", "content", "posted_at"]
-    fetched_again = reviews.join(broadcast_if_small(feed.select("review_id")), "review_id", "left_semi")
+    fetched_again, latest = narrow_to_changes(reviews, side(fetched_versions(feed, wanted), "new"), ["review_id"])
     edits = (
         side(stored_versions(fetched_again, wanted), "old")
-        .join(side(fetched_versions(feed, wanted), "new"), "review_id")
+        .join(latest, "review_id")
         .where((F.col("new_posted_at") > F.col("old_posted_at")) & (F.col("new_rating") != F.col("old_rating")))
     )
     for name in ("old", "new"):

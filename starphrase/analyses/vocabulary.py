@@ -9,6 +9,7 @@ from starphrase.functions.names import name_words
 from starphrase.functions.numbers import exact_product
 from starphrase.functions.ratings import NEGATIVE, POSITIVE
 from starphrase.functions.text import sliding_window, tokenize
+from starphrase.operators.joins import broadcast_if_small
 from starphrase.operators.phrases import token_mentions
 from starphrase.operators.ranking import first_per_group
 from starphrase.operators.reviews import rated
@@ -98,7 +99,7 @@ def misspellings(reviews: DataFrame, stop: TermSet, min_letters: int = 5, min_ra
     best_offers = first_per_group(offers, ["form"], by_frequency)
 
     near = common.select(F.explode(F.sequence(F.col("letters") - 1, F.col("letters") + 1)).alias("letters"))
-    probes = _at_every_place(counts.join(near.distinct(), "letters", "left_semi")).select(
+    probes = _at_every_place(counts.join(broadcast_if_small(near.distinct()), "letters", "left_semi")).select(
         F.when(F.col("place") <= F.col("letters"), replaced).otherwise(F.col("token")).alias("form"),
         F.col("token").alias("variant"),
         F.col("count").alias("variant_count"),

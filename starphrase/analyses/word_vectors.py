@@ -39,8 +39,9 @@ def learn_vectors(
         .select("source", F.explode(F.array(*following)).alias("target"))
         .where(F.col("source") != F.col("target"))
     )
-    pairs = materialize(both_directions(neighbours.groupBy("source", "target").count()))
-    pairs = pairs.withColumnsRenamed({"source": "token", "target": "context"})
+    unordered = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
+    counts = materialize(neighbours.groupBy(*unordered).count())
+    pairs = both_directions(counts).withColumnsRenamed({"source": "token", "target": "context"})
     smoothed = F.pow("total", CONTEXT_SMOOTHING)
     totals, corpus = materialize_with_totals(
         pairs.groupBy("token").agg(F.sum("count").alias("total")), mass=F.sum(smoothed)

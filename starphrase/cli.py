@@ -25,6 +25,8 @@ from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.sources import FILES_PER_BATCH, export_stream, feed_stream
 
 SHOWN_ROWS = 50
+# Let Spark remove its checkpoints once they are out of use, or a long-running stream would pile them up.
+SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV exports, one file per app and upload"},
     "--dataset": {"required": True, "help": "Parquet dataset of reviews"},
@@ -150,7 +152,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"starphrase {args.run.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"starphrase {args.run.__name__}").config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = args.run(spark, args)
         if result is not None and args.save:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def parse_rating(score: ColumnOrName) -> Column:
 def is_star(rating: ColumnOrName) -> Column:
     """Whether a rating is from 1 to 5. False, never null, for a missing one."""
     return F.coalesce(rating, F.lit(0)).isin(*STARS)
+
+
+def stars_or_null(rating: ColumnOrName) -> Column:
+    """A rating from 1 to 5, and null for any other, so that means ignore it."""
+    return F.when(is_star(rating), as_column(rating))
+
+
+def per_rating(values: Mapping[int, object]) -> Column:
+    """The constant that belongs to a row's ``rating``."""
+    return F.coalesce(*[F.when(F.col("rating") == rating, value) for rating, value in values.items()])

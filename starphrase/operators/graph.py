@@ -40,16 +40,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(_link_to_batch_leaders(edges, seed=iteration))
         move = materialize(stars.groupBy("node").agg(F.min_by("leader", "order").alias("component")))
         moves.append(move)
-        contracted = measure(
+        remaining = measure(
             stars.join(move.toDF("node", "source"), "node")
             .join(move.toDF("leader", "target"), "leader")
             .where(F.col("source") != F.col("target"))
             .select("source", "target")
             .distinct()
         )
-        if not contracted.n_rows:
+        if not remaining.n_rows:
             break
-        edges = contracted.rows
+        edges = remaining.rows
 
     components = moves.pop()
     for move in reversed(moves):
@@ -67,7 +67,7 @@ def _link_to_batch_leaders(edges: DataFrame, seed: int) -> DataFrame:
     This keeps what is connected, and leaves even the busiest node with a single row per batch.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def leader_of(node: tuple[int, str]) -> tuple[int, str]:
             while parents.setdefault(node, node) != node:
                 parents[node] = parents[parents[node]]
@@ -83,7 +83,7 @@ def _link_to_batch_leaders(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": [name for _, name in parents], "leader": leaders, "order": orders})
 
     ordered = edges.select(F.xxhash64(F.lit(seed), "source"), "source", F.xxhash64(F.lit(seed), "target"), "target")
-    return ordered.mapInArrow(contract, "node string, leader string, order bigint")
+    return ordered.mapInArrow(link_batches, "node string, leader string, order bigint")
 
 
 def weighted_centrality(

@@ -46,12 +46,6 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, **size)
 
 
-def with_key_side(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Materialize a table; also return its key columns as a join side, broadcast only if they are small."""
-    stored, size = materialize_with_totals(rows, **_size_totals(rows.select(*keys).schema))
-    return stored, Measured(stored.select(*keys), **size).join_side()
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join, and broadcast it only if it turns out to be small."""
     return measure(rows).join_side()
@@ -77,6 +71,17 @@ def join_lookup(
     return facts.join(head, keys).unionByName(tail)
 
 
+def narrow_to_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prepare a large table and a batch of changes to it for a join, and return the two.
+
+    The changes are materialized. If their keys are few enough to broadcast, the table is cut down to the
+    rows with those keys while it is scanned, so that it is not shuffled whole. Otherwise it is left as it is.
+    """
+    changes, size = materialize_with_totals(changes, **_size_totals(changes.select(*keys).schema))
+    wanted = Measured(changes.select(*keys), **size)
+    return (join_null_safe(table, wanted.join_side(), keys, "left_semi") if wanted.is_small else table), changes
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. Each key column appears once in the result."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starphrase.analyses import apps, counts, trends
+from starphrase.analyses import apps, counts, ratings, trends
 from starphrase.sources.tables import Tables
 
 
@@ -70,3 +70,13 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.compare_reports(
         counts.counts_by_rating(tables.reviews(), stop), counts.counts_by_rating(deliveries, stop)
     )
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week in which each app's mean rating turned most clearly."""
+    return ratings.turning_points(Tables(spark, data_dir).read("reviews"))
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far authors who write many reviews move each app's mean rating."""
+    return ratings.one_vote_per_author(Tables(spark, data_dir).read("reviews"))

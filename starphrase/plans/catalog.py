@@ -25,11 +25,12 @@ from starphrase.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (ingest, reports, end_to_end, audits, phrases, apps, complaints, maintenance, streams, estimates, models, steps)
+JOB_MODULES = (ingest, reports, end_to_end, maintenance, streams)
+ANALYSIS_MODULES = (audits, phrases, apps, complaints, estimates, models, steps)
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in MODULES
+    for module in JOB_MODULES + ANALYSIS_MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")

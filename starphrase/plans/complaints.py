@@ -14,6 +14,18 @@ def issue_theme_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.theme_breakdown(tables.reviews(), tables.read("issue_terms"))
 
 
+def theme_rating_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stars of its mean rating each app loses to each issue theme."""
+    tables = Tables(spark, data_dir)
+    return issues.theme_costs(tables.reviews(), tables.read("issue_terms"))
+
+
+def feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five things that each app's users most often ask for."""
+    tables = Tables(spark, data_dir)
+    return issues.requested_features(tables.reviews(), tables.stop_words())
+
+
 def expand_issue_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that mostly appear alongside a theme's words, followed until nothing new is found."""
     tables = Tables(spark, data_dir)

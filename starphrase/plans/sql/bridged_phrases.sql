@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT unique_id, generate_subscripts(tails, 1) AS place, regexp_matches(unnest(tails), '[.!?\n]') AS is_break
-    FROM (SELECT unique_id, regexp_extract_all(lower(replace(content, 'İ', 'i ')), '[a-z]+[^a-z]*') AS tails FROM stored)
+    FROM (SELECT unique_id, regexp_extract_all(lower(replace(content, 'İ', 'i ')), '[a-z]+[^a-z]*') AS tails
+        FROM stored)
 ),
 uses AS (
     SELECT rating, bigram, next_place - place AS distance, EXISTS (

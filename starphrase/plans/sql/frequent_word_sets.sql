@@ -4,7 +4,8 @@ WITH RECURSIVE held AS MATERIALIZED (
     WHERE rating BETWEEN 1 AND 5
 ),
 grown AS (
-    SELECT DISTINCT unique_id, '' AS word_set, '' AS latest, 0 AS n_tokens, 0::BIGINT AS n_negative, 0::BIGINT AS n_rated
+    SELECT DISTINCT unique_id, '' AS word_set, '' AS latest, 0 AS n_tokens, 0::BIGINT AS n_negative,
+        0::BIGINT AS n_rated
     FROM held
     UNION ALL
     SELECT unique_id, ltrim(word_set || ' ' || token), token, n_tokens + 1,

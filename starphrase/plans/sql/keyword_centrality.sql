@@ -9,7 +9,8 @@ links AS MATERIALIZED (
     GROUP BY rating, a, b
 ),
 steps AS (
-    SELECT 0 AS step, rating, b AS token, count(*) AS n_neighbours, 1::DOUBLE AS centrality FROM links GROUP BY rating, b
+    SELECT 0 AS step, rating, b AS token, count(*) AS n_neighbours, 1::DOUBLE AS centrality
+        FROM links GROUP BY rating, b
     UNION ALL
     SELECT step + 1, links.rating, b, count(*), 0.15 + 0.85 * sum(centrality * share)
     FROM steps JOIN links ON links.rating = steps.rating AND a = token

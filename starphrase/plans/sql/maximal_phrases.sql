@@ -1,5 +1,6 @@
 WITH RECURSIVE places AS MATERIALIZED (
-    SELECT rating, review_id, unique_id, token, n_all, row_number() OVER (PARTITION BY unique_id ORDER BY place) AS place
+    SELECT rating, review_id, unique_id, token, n_all,
+        row_number() OVER (PARTITION BY unique_id ORDER BY place) AS place
     FROM stored_tokens JOIN (SELECT rating, count(DISTINCT review_id) AS n_all FROM stored GROUP BY ALL) USING (rating)
     WHERE rating IN (1, 5) AND review_id IS NOT NULL
 ),

@@ -7,7 +7,8 @@ WITH halves AS (
     )
     GROUP BY ALL
 )
-SELECT app_name, rating, count(DISTINCT unique_id) AS n_rows, count(DISTINCT unique_id) FILTER (rank <= 10) AS n_covered,
+SELECT app_name, rating, count(DISTINCT unique_id) AS n_rows,
+    count(DISTINCT unique_id) FILTER (rank <= 10) AS n_covered,
     count(*) FILTER (rank <= 10) / count(*) AS top_share, n_for_half
 FROM app_bigrams JOIN app_counts USING (app_name, rating, bigram) JOIN halves USING (app_name, rating)
 WHERE origin = 'stored' AND rating BETWEEN 1 AND 5

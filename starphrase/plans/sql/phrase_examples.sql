@@ -11,7 +11,8 @@ different AS (
     QUALIFY row_number() OVER (PARTITION BY rating, bigram, content ORDER BY thumbs_up DESC NULLS LAST, unique_id) = 1
 )
 SELECT rating, rank, bigram,
-    row_number() OVER (PARTITION BY rating, bigram ORDER BY thumbs_up DESC NULLS LAST, unique_id)::INTEGER AS example_no,
+    row_number() OVER (PARTITION BY rating, bigram ORDER BY thumbs_up DESC NULLS LAST, unique_id)::INTEGER
+        AS example_no,
     unique_id, app_name, thumbs_up, content
 FROM different
 QUALIFY example_no <= 3

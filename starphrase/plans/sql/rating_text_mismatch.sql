@@ -2,7 +2,8 @@ WITH folded AS (
     SELECT *, (review_id % 5 + 5) % 5 AS own_fold FROM token_lists WHERE rating IN (1, 5) AND review_id IS NOT NULL
 ),
 training AS (FROM folded JOIN range(5) AS folds(fold) ON fold <> own_fold),
-priors AS (SELECT fold, count(*) FILTER (rating = 1) AS rows_a, count(*) FILTER (rating = 5) AS rows_b FROM training GROUP BY fold),
+priors AS (SELECT fold, count(*) FILTER (rating = 1) AS rows_a, count(*) FILTER (rating = 5) AS rows_b
+    FROM training GROUP BY fold),
 weights AS (
     SELECT fold, token, ln((a + 1) / sum(a + 1) OVER model) - ln((b + 1) / sum(b + 1) OVER model) AS weight
     FROM (

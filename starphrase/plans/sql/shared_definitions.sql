@@ -99,7 +99,6 @@ term_mentions AS (
     FROM texts
     JOIN term_words ON len(parts) > 0
         AND contains(' ' || array_to_string(words, ' ') || ' ', ' ' || array_to_string(parts, ' ') || ' ')
-    WHERE rating = 1
 ),
 
 -- Export files as numbered records of unquoted fields; line 1 is the header.

@@ -5,7 +5,8 @@ WITH mentions AS (
     WHERE app_name IS NOT NULL AND posted_at IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY app_name, bigram ORDER BY posted_at) AS episode FROM mentions
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY app_name, bigram ORDER BY posted_at) AS episode
+        FROM mentions
 )
 SELECT app_name, bigram, min(posted_at) AS first_at, max(posted_at) AS last_at, count(*) AS n_rows
 FROM numbered

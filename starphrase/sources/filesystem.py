@@ -75,7 +75,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. Callers pass only folders that they created themselves in this run."""
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+class NewFolder:
+    """A folder that this run creates, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._system, self._location = _locate(spark, path)
+        self._was_created = not self._system.exists(self._location) and self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder, unless it was there before."""
+        if self._was_created:
+            self._system.delete(self._location, True)

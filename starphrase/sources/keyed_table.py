@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starphrase.operators.joins import join_null_safe, with_key_side
+from starphrase.operators.joins import join_null_safe, narrow_to_changes
 from starphrase.operators.ranking import first_per_group
 from starphrase.sources import filesystem
 
@@ -46,7 +46,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
         self._schema: T.StructType | None = None
-        self._written: list[_Version] = []
+        self._written: list[tuple[_Version, filesystem.NewFolder]] = []
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, if there is one."""
@@ -68,12 +68,8 @@ class KeyedTable:
         return self._scan(self._chain(version)[-1]).drop(DELETED)
 
     def with_stored(self, rows: DataFrame, out: str) -> DataFrame:
-        """Add the struct ``out``: the stored row with the same key, or null if there is none.
-
-        As long as the keys of ``rows`` are few enough to broadcast, the table is scanned but not shuffled.
-        """
-        rows, wanted = with_key_side(rows, self._keys)
-        stored = join_null_safe(self.read(), wanted, self._keys, "left_semi")
+        """Add the struct ``out``: the stored row with the same key, or null if there is none."""
+        stored, rows = narrow_to_changes(self.read(), rows, self._keys)
         return join_null_safe(rows, stored.select(*self._keys, F.struct("*").alias(out)), self._keys, "left")
 
     def replace(self, rows: DataFrame, version: int) -> None:
@@ -138,14 +134,15 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
         folder = f"{self._path}/{number:08d}-{'full' if is_full else 'changes'}"
+        own = filesystem.NewFolder(self._spark, folder)
         rows.write.mode("overwrite").parquet(folder)
         filesystem.mark_finished(self._spark, folder)
         self._schema = rows.drop(DELETED).schema
-        self._written.append(_Version(number, is_full, folder))
+        self._written.append((_Version(number, is_full, folder), own))
         self._discard_superseded()
 
     def _discard_superseded(self) -> None:
         """Drop versions written by this object that two newer full versions have made obsolete."""
-        full = [version.number for version in self._written if version.is_full]
-        while len(full) >= 2 and self._written[0].number < full[-2]:
-            filesystem.remove_own_folder(self._spark, self._written.pop(0).folder)
+        while sum(version.is_full for version, _ in self._written[1:]) >= 2:
+            _, own = self._written.pop(0)
+            own.remove()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starphrase.operators.joins import broadcast_if_small, measure
+from starphrase.operators.joins import measure, narrow_to_changes
 from starphrase.operators.phrases import count_phrases
 from starphrase.operators.reviews import rated
 from starphrase.operators.terms import TermSet
@@ -47,8 +47,8 @@ class MonthlyCountStore:
         if committed:
             self._publish(committed[-1])
             counted = self._spark.read.parquet(*[f"{folder}/deliveries" for folder in committed])
-            repeats = counted.join(broadcast_if_small(feed.select("delivery_id")), "delivery_id", "left_semi")
-            deliveries = deliveries.join(repeats, "delivery_id", "left_anti")
+            counted, deliveries = narrow_to_changes(counted, deliveries, ["delivery_id"])
+            deliveries = deliveries.join(counted, "delivery_id", "left_anti")
         fresh = measure(deliveries)
         if fresh.n_rows:
             folder = f"{self._backfills_path}/{len(committed):08d}"

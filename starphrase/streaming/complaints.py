@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starphrase.operators.joins import broadcast_if_small
+from starphrase.operators.joins import broadcast_if_small, narrow_to_changes
 from starphrase.operators.matching import match_terms, match_watchlist
 from starphrase.operators.phrases import phrase_mentions
 from starphrase.operators.reviews import complaints
@@ -93,11 +93,9 @@ class NewComplaints(TableJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        # The history is far larger than a batch, so it is filtered by the batch and never shuffled whole.
-        keys = list(self.keys)
         repeated = batch.where(F.col("n_reviews") >= self._min_reviews)
-        old = self._known.join(broadcast_if_small(repeated.select(*keys)), keys, "left_semi")
-        self.table.upsert(repeated.join(old, keys, "left_anti"), batch_id)
+        known, repeated = narrow_to_changes(self._known, repeated, self.keys)
+        self.table.upsert(repeated.join(known, list(self.keys), "left_anti"), batch_id)
 
 
 class IssueRouting(BatchwiseJob):

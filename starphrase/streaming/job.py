@@ -109,4 +109,5 @@ def with_first_sightings(rows: DataFrame, keys: Sequence[str], flag: str) -> Dat
     Streams have no exact distinct count. Counting the flagged rows gives one, with a state entry per value
     instead of a set per group, while minima and maxima still see every row.
     """
-    return rows.withColumn(flag, F.lit(False)).unionByName(rows.dropDuplicates(list(keys)).withColumn(flag, F.lit(True)))
+    first = rows.dropDuplicates(list(keys))
+    return rows.withColumn(flag, F.lit(False)).unionByName(first.withColumn(flag, F.lit(True)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.functions.numbers import exact_product
-from starphrase.functions.ratings import NEGATIVE, POSITIVE, STARS, is_star
+from starphrase.functions.ratings import NEGATIVE, POSITIVE, STARS, stars_or_null
 from starphrase.operators.joins import broadcast_if_small
 from starphrase.operators.reviews import rated
 from starphrase.streaming.job import TableJob, once_per_delivery, with_first_sightings
@@ -39,7 +39,7 @@ class DailyRatings(TableJob):
                 F.count_if(F.col("rating") == NEGATIVE).alias("n_negative"),
                 F.count_if(F.col("rating") == POSITIVE).alias("n_positive"),
                 F.count_if("is_late").alias("n_late"),
-                F.avg(F.when(is_star("rating"), F.col("rating"))).alias("mean_rating"),
+                F.avg(stars_or_null("rating")).alias("mean_rating"),
             )
         )
 

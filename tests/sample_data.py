@@ -72,7 +72,10 @@ def _odd_deliveries() -> list[dict]:
     ]
     ties = [review(f"tied {word(n)}", n, [None, "Notes"][n % 2], review_id=7, posted_at=NOON) for n in range(1, 5)]
     undated = [review("time unknown", score, review_id=1000) for score in (1, None)]
-    rows = [{"delivery_id": -1 - n, "fetched_at": NOON - timedelta(hours=n)} | row for n, row in enumerate(flood + ties + undated)]
+    rows = [
+        {"delivery_id": -1 - n, "fetched_at": NOON - timedelta(hours=n)} | row
+        for n, row in enumerate(flood + ties + undated)
+    ]
     return rows + rows[::2]
 
 

@@ -99,7 +99,7 @@ def test_length_quantiles_are_within_half_a_percent_in_rank(stored, rows):
     for row in found:
         lengths = [len(rows[number]["content"].split()) for number in groups[row[:2]]]
         assert (row.n_rows, row.max_words) == (len(lengths), max(lengths))
-        for name, quantile in sketches.QUANTILES.items():
+        for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             assert row[name] in lengths
             assert sum(length < row[name] for length in lengths) <= (quantile + 0.005) * len(lengths) + 1
             assert sum(length <= row[name] for length in lengths) >= (quantile - 0.005) * len(lengths) - 1

@@ -127,10 +127,10 @@ def test_chain_gives_the_four_reports_of_the_loaded_records(spark, odd_dir):
 
 def test_restart_runs_only_the_unfinished_stages(spark, exports, odd_dir, tmp_path, monkeypatch):
     output = tmp_path / "out"
-    tables = Tables(spark, odd_dir)
+    lists = [Tables(spark, odd_dir).read(name) for name in ("stop_words", "watchlist")]
 
     def run():
-        return end_to_end.run_all_stages(spark, exports, str(output), tables.read("stop_words"), tables.read("watchlist"))
+        return end_to_end.run_all_stages(spark, exports, str(output), *lists)
 
     def stop_half_way(*_):
         write_files(output / end_to_end.PER_APP, {"part-0.csv": "half a li"})

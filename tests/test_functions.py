@@ -21,7 +21,7 @@ from starphrase.sources.tables import Tables
 from tests.sample_data import table
 
 TEXTS = st.lists(st.text(st.sampled_from("abAZ é1'\n.İ🙂") | st.characters(codec="utf-8")), min_size=60, max_size=60)
-NAME_PIECES = ["a", "+", "%", "é", "z", "%20", "%25", "%2b", "%C3", "%a9", "%E2", "%82", "%ED", "%A0", "%F0", "%9F", "%FF"]
+NAME_PIECES = "a + % é z %20 %25 %2b %C3 %a9 %E2 %82 %ED %A0 %F0 %9F %FF".split()
 NAMES = st.lists(st.lists(st.sampled_from(NAME_PIECES), max_size=6).map("".join), min_size=150, max_size=150)
 
 
@@ -46,7 +46,7 @@ def test_ngrams_are_all_runs_of_n_tokens(spark, n):
 
 
 @pytest.mark.parametrize(("min_chars", "kept"), [(2, ["ok", "x 1 y"]), (3, ["x 1 y"])])
-def test_short_text_is_judged_after_cleaning(spark, min_chars, kept):
+def test_short_text_is_measured_after_cleaning(spark, min_chars, kept):
     rows = table(spark, "content string", [(text,) for text in (None, "", "!!! 5", "k!!", "ok", "x 1 y")])
     assert [row.content for row in drop_short_text(rows, min_chars=min_chars).collect()] == kept
 

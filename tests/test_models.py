@@ -12,7 +12,7 @@ from starphrase.analyses import effects, naive_bayes, segments, topics, word_vec
 from starphrase.plans import models
 from starphrase.plans.catalog import equivalent_sql
 from starphrase.sources.tables import Tables
-from tests.comparison import connect
+from tests.comparison import assert_same_rows, connect
 from tests.sample_data import review, reviews, table, word
 
 
@@ -127,3 +127,19 @@ def test_words_used_alike_are_closest(spark, stop):
     found = word_vectors.closest_words(vectors, terms, stop, n=1).collect()
     assert sorted(row[:3] for row in found) == [("It CRASHES", 1, "freezes"), ("pricey", 1, "costly")]
     assert all(0.9 < row.similarity <= 1 for row in found)
+
+
+def test_word_vectors_match_a_dense_computation(spark, stop):
+    pick = random.Random(8)
+    texts = [[pick.randrange(8) for _ in range(pick.randrange(6))] for _ in range(80)]
+    counts = np.zeros((8, 8))
+    for text in texts:
+        for a, b in [*zip(text, text[1:]), *zip(text, text[2:])]:
+            counts[[a, b], [b, a]] += a != b
+    totals = counts.sum(axis=1)
+    weights = np.log(np.maximum(counts / totals[:, None] / (totals**0.75 / (totals**0.75).sum()), 1))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+
+    rows = reviews(spark, [review(" ".join(map(word, text))) for text in texts])
+    expected = [(word(a), word(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
+    assert_same_rows(word_vectors.learn_vectors(rows, stop, min_count=1).collect(), expected)
