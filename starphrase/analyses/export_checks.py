@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from starphrase.functions.fields import DECIMAL, INTEGER, matches, parse_time
 from starphrase.functions.ratings import is_star, parse_rating
 from starphrase.functions.text import skip
-from starphrase.sources.exports import BYTE_ORDER_MARK, EXPORT_COLUMNS, RAW_SCHEMA, SUFFIX, is_export_header
+from starphrase.sources.exports import EXPORT_COLUMNS, RAW_SCHEMA, SUFFIX, is_export_header
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quoted stretch, and a record: everything up to a line end that is not inside quotes.
 QUOTED = '"[^"]*+"'
 RECORD = rf'(?:[^"\r\n]++|{QUOTED}|"|\r(?!\n))++'

@@ -4,6 +4,9 @@ Growing phrases by one token per pass would take a thousand passes for a much-co
 tokens. Instead, every place in a review searches for the length of the longest frequent phrase that starts
 there, one digit of that length per pass, most significant digit first. Places that start with the same
 maximal phrase take the same steps, so they all probe it in the same pass and its count is complete.
+
+During the search a phrase is known by its length, its first token and a 64-bit fingerprint. The fingerprint
+is extended from hashes of blocks of tokens, so a probe costs the same however long its phrase is.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starphrase.functions.ratings import EXTREMES, NEGATIVE, per_rating
-from starphrase.functions.text import ngrams
-from starphrase.operators.joins import join_lookup, measure
+from starphrase.functions.ratings import EXTREMES, per_rating
+from starphrase.functions.text import ngrams, skip
+from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
 from starphrase.operators.phrases import explode_phrases, with_tokens
+from starphrase.operators.ranking import first_per_group
 from starphrase.operators.reviews import rated
 from starphrase.operators.support import Support
 from starphrase.operators.terms import TermSet
@@ -34,22 +38,16 @@ def longest_shared_phrases(reviews: DataFrame, stop: TermSet, support: Support =
     texts, n_reviews = _weighted_texts(reviews, stop)
     min_reviews = per_rating({rating: support.rows_of(n_reviews[f"n{rating}"]) for rating in EXTREMES})
     runs, longest = materialize_with_totals(_candidate_runs(texts, min_reviews), tokens=F.max("run_tokens"))
-    places = runs.withColumn("n_left", F.explode(F.sequence(F.lit(2), "run_tokens"))).select(
-        "rating",
-        "owner",
-        "weight",
-        F.expr("substring_index(run, ' ', -n_left)").alias("rest"),
-        "n_left",
-        F.lit(1).alias("n_known"),
-    )
+    strides = _strides(longest["tokens"] or 0)
+    places = _places(runs, strides[0])
 
     found = []
-    for stride in _strides(longest["tokens"] or 0):
+    for stride in strides:
         frequent = measure(_count_probes(places, stride).where(F.col("n_reviews") >= min_reviews))
         found.append(frequent.rows)
         if stride > 1 and frequent.n_rows:
             places = _advance(places, stride, frequent.rows)
-    return _maximal(reduce(DataFrame.unionByName, found))
+    return _maximal(_spell_out(reduce(DataFrame.unionByName, found), runs))
 
 
 def _weighted_texts(reviews: DataFrame, stop: TermSet) -> tuple[DataFrame, dict[str, int]]:
@@ -90,7 +88,7 @@ def _candidate_runs(texts: DataFrame, min_reviews: Column) -> DataFrame:
         joints.select("rating", "owner", "weight", F.array_join(cut, "").alias("cut"))
         .select("rating", "owner", "weight", F.explode(F.split("cut", ",")).alias("run"))
         .where(F.col("run").contains(" "))
-        .withColumn("run_tokens", F.size(F.split("run", " ")))
+        .withColumns({"run_tokens": F.size(F.split("run", " ")), "run_id": F.monotonically_increasing_id()})
     )
 
 
@@ -102,32 +100,68 @@ def _strides(longest_run: int) -> list[int]:
     return strides
 
 
-def _probe_lengths(stride: int) -> Column:
-    """The lengths that a place tries next, beyond the ``n_known`` tokens that it knows to be frequent."""
-    first = F.col("n_known") + stride
-    last = F.least("n_left", F.col("n_known") + (RADIX - 1) * stride)
-    return F.when(first <= last, F.sequence(first, last, F.lit(stride))).otherwise(F.array())
+def _places(runs: DataFrame, widest: int) -> DataFrame:
+    """One row per ``start`` in a run, which knows its first token and has yet to probe beyond it.
+
+    ``blocks_<w>`` holds, for every start, a hash of the ``w`` tokens from there.
+    """
+    hashed = runs.withColumn("blocks_1", F.transform(F.split("run", " "), lambda token: F.xxhash64(token)))
+    width = 1
+    while width < widest:
+        second_halves = skip(f"blocks_{width}", width)
+        first_halves = F.slice(f"blocks_{width}", 1, F.size(second_halves))
+        width *= 2
+        doubled = F.zip_with(first_halves, second_halves, lambda first, second: F.xxhash64(first, second))
+        hashed = hashed.withColumn(f"blocks_{width}", doubled)
+    first_token = F.element_at("blocks_1", F.col("start"))
+    return hashed.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("run_tokens") - 1))).withColumns(
+        {"first_token": first_token, "n_known": F.lit(1), "known": F.xxhash64("rating", first_token)}
+    )
 
 
-def _prefix(n_tokens: Column) -> Column:
-    return F.call_function("substring_index", F.col("rest"), F.lit(" "), n_tokens)
+def _probes(stride: int) -> Column:
+    """The fingerprints of a place's ``known`` phrase extended by one stride, by two, and so on."""
+    end = F.col("start") - 1 + F.col("n_known")
+    blocks = [F.get(f"blocks_{stride}", end + step * stride) for step in range(RADIX - 1)]
+    fingerprints = [F.xxhash64("known", *blocks[:steps]) for steps in range(1, RADIX)]
+    return F.slice(F.array(*fingerprints), 1, F.floor((F.col("run_tokens") - end) / stride).cast("int"))
 
 
 def _count_probes(places: DataFrame, stride: int) -> DataFrame:
-    probes = places.withColumn("n_tokens", F.explode(_probe_lengths(stride)))
-    held = probes.select("rating", _prefix(F.col("n_tokens")).alias("phrase"), "n_tokens", "owner", "weight")
-    return held.distinct().groupBy("rating", "phrase", "n_tokens").agg(F.sum("weight").alias("n_reviews"))
+    """Each probed phrase with its number of reviews, and one place (``run_id``, ``start``) that has it."""
+    phrase = ["rating", "n_tokens", "first_token", "fingerprint"]
+    one_place = [F.min("run_id").alias("run_id"), F.min_by("start", "run_id").alias("start")]
+    return (
+        places.where(F.col("run_tokens") > stride)
+        .select("*", F.posexplode(_probes(stride)).alias("step", "fingerprint"))
+        .withColumn("n_tokens", F.col("n_known") + (F.col("step") + 1) * stride)
+        .groupBy(*phrase, "owner", "weight")
+        .agg(*one_place)
+        .groupBy(*phrase)
+        .agg(F.sum("weight").alias("n_reviews"), *one_place)
+    )
 
 
 def _advance(places: DataFrame, stride: int, frequent: DataFrame) -> DataFrame:
-    """Move each place on by one stride for each of its probes that was frequent."""
+    """Move each place on to its longest probe that was frequent. All its shorter ones were, too."""
+
+    def as_term(fingerprint: Column) -> Column:
+        return F.lower(F.hex(fingerprint))
+
+    terms = TermSet.from_table(frequent, as_term(F.col("fingerprint")))
+    tried = terms.keep(places.withColumn("probes", _probes(stride)), F.transform("probes", as_term), "hits")
+    steps = F.size("hits")
+    return tried.withColumns(
+        {"n_known": F.col("n_known") + steps * stride, "known": F.coalesce(F.get("probes", steps - 1), "known")}
+    )
 
-    def with_side(phrase: Column) -> Column:
-        return F.concat(F.when(F.col("rating") == NEGATIVE, "negative ").otherwise("positive "), phrase)
 
-    probes = F.transform(_probe_lengths(stride), lambda n_tokens: with_side(_prefix(n_tokens)))
-    tried = TermSet.from_table(frequent, with_side(F.col("phrase"))).keep(places, probes, "hits")
-    return tried.withColumn("n_known", F.col("n_known") + stride * F.size("hits")).drop("hits")
+def _spell_out(frequent: DataFrame, runs: DataFrame) -> DataFrame:
+    """The text of frequent phrases. Of those that were seen at the same place, only the longest matters."""
+    longest = broadcast_if_small(first_per_group(frequent, ["run_id", "start"], [F.desc("n_tokens")]))
+    phrase = F.array_join(F.slice(F.split("run", " "), "start", "n_tokens"), " ").alias("phrase")
+    located = runs.select("run_id", "run").join(longest, "run_id")
+    return materialize(located.select("rating", phrase, "n_tokens", "n_reviews"))
 
 
 def _maximal(frequent: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from starphrase.workspace import materialize
 APPS_PER_TASK = 50_000
 MAX_ITERATIONS = 1000
 MAX_STARTS = 20
+# A centre that moves less than this has moved only by rounding error.
+TOLERANCE = 1e-12
 
 
 def segment_apps(reviews: DataFrame, stop: TermSet, k: int = 8, n_features: int = 100, seed: int = 0) -> DataFrame:
@@ -74,7 +76,7 @@ def _fit_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
     """Run k-means until nothing moves. A start that leaves a cluster empty is followed by the next seed."""
     points = profiles.select(array_to_vector("profile").alias("features"))
     for start in range(seed, seed + MAX_STARTS):
-        model = KMeans(k=k, seed=start, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+        model = KMeans(k=k, seed=start, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes):
             return [centre.tolist() for centre in model.clusterCenters()]

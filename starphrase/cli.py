@@ -17,6 +17,7 @@ from starphrase.plans import end_to_end, ingest, reports
 from starphrase.plans.catalog import QUERIES
 from starphrase.plans.streams import FEED_JOBS
 from starphrase.sources.archive import pack_files
+from starphrase.sources.filesystem import batched_listing
 from starphrase.sources.tables import SCHEMAS, Tables, read_table, replace_table
 from starphrase.stores.monthly_counts import MonthlyCountStore
 from starphrase.stores.phrase_counts import PhraseCountStore
@@ -154,12 +155,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starphrase {args.run.__name__}").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        result = args.run(spark, args)
+        with batched_listing(spark):
+            result = args.run(spark, args)
         if result is not None and args.save:
             replace_table(result, args.save)
         elif result is not None:
             result.show(SHOWN_ROWS, truncate=80)
-    except (FileNotFoundError, AnalysisException, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, AnalysisException, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_RUN = 4096
-ROWS_PER_TASK = 2_500_000
+# A task should have enough rows to be worth starting, and few enough to end soon.
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 3_000_000
 
 
-def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
+def tasks_for(spark: SparkSession, n_rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
+    """How many tasks to share a known number of rows among."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
+def spread(scan: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Repartition a file scan that would leave half the cores idle; leave any larger one alone.
 
     Filters and column pruning still reach the files. Pass only scans: counting the partitions of a plan
     that has a shuffle would run it.
+
+    Args:
+        by: a unique key to deal the rows out by, which saves the sort that dealing them in turn requires.
     """
     wanted = partitions or scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
+    return scan.repartition(wanted, *by) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
 
 
 def replication_factor(n_rows: int, target_rows: int) -> int:
@@ -41,8 +53,7 @@ def replicate_to_target(rows: DataFrame, target_rows: int, n_rows: int | None =
     factor = replication_factor(n_rows, target_rows)
     if factor == 1:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(target_rows / ROWS_PER_TASK / cores)
+    tasks = tasks_for(rows.sparkSession, n_rows * factor)
     starts = F.sequence(F.lit(0), F.lit(factor - 1), F.lit(COPIES_PER_RUN))
     runs = rows.withColumn("_run_start", F.explode(starts)).repartition(tasks)
     run_length = F.least(F.lit(COPIES_PER_RUN), factor - F.col("_run_start")).cast("int")

@@ -6,10 +6,12 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starphrase.operators.distribution import tasks_for
 from starphrase.operators.joins import join_lookup, measure
+from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
 from starphrase.workspace import materialize
 
 LINKS_PER_BLOCK = 100_000
@@ -104,35 +106,43 @@ def weighted_centrality(
     Returns:
         ``keys``, ``node``, ``n_neighbours`` and ``centrality``.
     """
-    links = materialize(
-        both_directions(edges).groupBy(*keys, "source", "target").agg(F.sum("weight").alias("weight"))
-    )
+    links = measure(both_directions(edges).groupBy(*keys, "source", "target").agg(F.sum("weight").alias("weight")))
     nodes = measure(
-        links.groupBy(*keys, F.col("source").alias("node"))
+        links.rows.groupBy(*keys, F.col("source").alias("node"))
         .agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    n_blocks = F.ceil(F.col("n_neighbours") / links_per_block)
 
     def with_node(rows: DataFrame, end: str) -> DataFrame:
         return join_lookup(rows.withColumnRenamed(end, "node"), nodes, [*keys, "node"], "n_neighbours")
 
-    aimed = with_node(links, "target").select(*keys, "source", "weight", F.col("id").alias("target_id"))
+    n_blocks = F.ceil(F.col("n_neighbours") / links_per_block)
+    aimed = with_node(links.rows, "target").select(*keys, "source", "weight", F.col("id").alias("target_id"))
     blocks = with_node(aimed, "source").select(
         "id",
         F.pmod(F.hash("target_id"), n_blocks).alias("block"),
         "target_id",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    blocks = blocks.repartition("id", "block").persist()
+    spark = edges.sparkSession
+    # Every iteration has the same, known size, so there is nothing for adaptive execution to re-plan.
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: tasks_for(spark, links.n_rows, links_per_block), ADAPTIVE: False}):
+        start = nodes.rows.select("id", "n_neighbours", F.lit(1.0).alias("centrality"))
+        values = _propagate(start, blocks, n_blocks, iterations, damping)
+    return nodes.rows.join(values.drop("n_neighbours"), "id").select(*keys, "node", "n_neighbours", "centrality")
 
-    values = nodes.rows.select("id", "n_neighbours", F.lit(1.0).alias("centrality"))
-    updated = (1 - damping + damping * F.sum(F.col("centrality") * F.col("share"))).alias("centrality")
+
+def _propagate(values: DataFrame, blocks: DataFrame, n_blocks: Column, iterations: int, damping: float) -> DataFrame:
+    """Pass each node's ``centrality`` along its blocks of links, again and again."""
+    blocks = blocks.repartition("id", "block").persist()
     each_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    for iteration in range(1, iterations + 1):
-        offers = blocks.join(values.withColumn("block", each_block).hint("shuffle_hash"), ["id", "block"])
-        values = offers.groupBy(F.col("target_id").alias("id")).agg(F.count("*").alias("n_neighbours"), updated)
-        if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
-            values = materialize(values)
-    blocks.unpersist()
-    return nodes.rows.join(values.drop("n_neighbours"), "id").select(*keys, "node", "n_neighbours", "centrality")
+    updated = (1 - damping + damping * F.sum(F.col("centrality") * F.col("share"))).alias("centrality")
+    try:
+        for iteration in range(1, iterations + 1):
+            offers = blocks.join(values.withColumn("block", each_block).hint("shuffle_hash"), ["id", "block"])
+            values = offers.groupBy(F.col("target_id").alias("id")).agg(F.count("*").alias("n_neighbours"), updated)
+            if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
+                values = materialize(values)
+        return values
+    finally:
+        blocks.unpersist()

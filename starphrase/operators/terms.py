@@ -12,10 +12,10 @@ from starphrase.functions import ColumnOrName, as_column
 from starphrase.functions.fields import matches
 from starphrase.operators.joins import Measured, broadcast_if_small, measure
 from starphrase.operators.ranking import top_k
-from starphrase.settings import inline_limit
+from starphrase.settings import INLINE_TERMS, inline_limit
 
-# What text can be reduced to. Entries of any other shape, such as "don't", can never match.
-TERM_PATTERN = "[a-z ]+"
+# The shape of words, phrases and their hashes. Entries of any other, such as "don't", can never match.
+TERM_PATTERN = "[a-z0-9 ]+"
 MAX_INLINE_CHARS = 1000
 
 
@@ -64,6 +64,8 @@ class TermSet:
 
     def _with_members(self, rows: DataFrame, items: ColumnOrName) -> DataFrame:
         """Attach each row's own members of the set. Equal arrays are looked up once."""
+        if rows.isStreaming:
+            raise ValueError(f"A stream needs its {self._table.n_rows} terms inline; raise {INLINE_TERMS}")
         rows = rows.withColumn("_items", as_column(items))
         members = (
             rows.select("_items")

@@ -11,8 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starphrase.operators.distribution import tasks_for
 from starphrase.plans.ingest import text_volume
 from starphrase.sources.archive import unpack_files
+from starphrase.sources.filesystem import batched_listing
 from starphrase.sources.tables import Tables
 from starphrase.streaming.complaints import ComplaintBursts, IssueRouting, NewComplaints
 from starphrase.streaming.ingest import ExportIngestion
@@ -23,9 +25,6 @@ from starphrase.streaming.top_phrases import AppTopPhrases, GlobalTopPhrases
 from starphrase.workspace import new_folder
 
 BATCHES = 3
-# A task should have enough rows to be worth starting, and few enough to end soon.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 2_000_000
 
 # How to set up each job on the feed, given the tables that it consults and the folder that it works in.
 FEED_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
@@ -44,9 +43,7 @@ FEED_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Land a feed as files, let a job work them off in several batches, and return what it has stored."""
-    batch_rows = feed.count() / batches
-    cores = job.spark.sparkContext.defaultParallelism
-    width = max(1, min(cores, math.ceil(batch_rows / MIN_TASK_ROWS)), math.ceil(batch_rows / MAX_TASK_ROWS))
+    width = tasks_for(job.spark, feed.count() // batches)
     inbox = f"{job.folder}/inbox"
     feed.repartition(batches * width).write.parquet(inbox)
     job.start(feed_stream(job.spark, inbox, files_per_batch=width), state_partitions=width).awaitTermination()
@@ -60,7 +57,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = unpack_files(files, f"{folder}/inbox")
     job = ExportIngestion(spark, folder, inbox)
     files_per_batch = min(FILES_PER_BATCH, max(1, math.ceil(files.count() / BATCHES)))
-    job.start(export_stream(spark, inbox, files_per_batch)).awaitTermination()
+    with batched_listing(spark):
+        job.start(export_stream(spark, inbox, files_per_batch)).awaitTermination()
     n_files = F.count_distinct("file_path").alias("n_files")
     return job.result().groupBy("app_name").agg(n_files, *[value.alias(name) for name, value in text_volume().items()])
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from starphrase.settings import unless_set
+from starphrase.settings import scoped_settings, unless_set
 
 SUCCESS_MARKER = "_SUCCESS"
+# What an unfinished write leaves in its folder: part files, partition folders and working folders.
+OUTPUT_ENTRY = r"part-.*|\w+=.*|_temporary|__magic.*|\.spark-staging-.*"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,10 +19,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings to list many paths with a few tasks per core, where Spark would start a task for each path."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists many paths with a few tasks per core, instead of one task for each path."""
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
+    return scoped_settings(spark, unless_set(spark, setting))
 
 
 def escape_glob(path: str) -> str:
@@ -40,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -65,6 +74,19 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Make sure that overwriting a path can cost nothing but an earlier output of Spark, finished or not.
+
+    Raises:
+        FileExistsError: if the path holds anything else, as a mistyped output folder would.
+    """
+    if is_finished(spark, path):
+        return
+    foreign = [name for name in child_names(spark, path) if not re.fullmatch(OUTPUT_ENTRY, name)]
+    if foreign:
+        raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is not part of an earlier output")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file."""
     system, location = _locate(spark, path)

@@ -44,7 +44,7 @@ class Tables:
 
     def reviews(self) -> DataFrame:
         """The stored reviews, in enough partitions to keep every core busy with text work."""
-        return spread(self.read("reviews"))
+        return spread(self.read("reviews"), by=["unique_id"])
 
     def stop_words(self) -> TermSet:
         """The stop words of reports across all apps."""
@@ -67,6 +67,7 @@ def read_reviews(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet in place of any earlier table at ``path``, and return the stored table."""
+    filesystem.check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     filesystem.mark_finished(rows.sparkSession, path)

@@ -39,13 +39,9 @@ class PhraseCountStore:
         """Count new and edited reviews. A version older than the counted one is ignored."""
         self._update(fetched_versions(feed, COUNTED))
 
-    def version(self) -> int | None:
-        """The number of the latest update that the counts reflect."""
-        return self._counts.latest_version()
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The counts, now or as they were after an earlier update. None of them is zero."""
-        return self._counts.read(as_of)
+    def read(self) -> DataFrame:
+        """The stored counts. None of them is zero."""
+        return self._counts.read()
 
     def _update(self, versions: DataFrame) -> None:
         self._catch_up()
@@ -67,7 +63,7 @@ class PhraseCountStore:
 
     def _catch_up(self) -> None:
         version = self._reviews.latest_version()
-        if version == self.version():
+        if version == self._counts.latest_version():
             return
         signs = {"counted": 1, "replaced": -1}
         sides = [F.struct(F.col(side).alias("row"), F.lit(sign).alias("sign")) for side, sign in signs.items()]

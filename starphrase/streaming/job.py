@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starphrase.settings import scoped_settings, unless_set
-from starphrase.sources.filesystem import listing_settings
+from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings, unless_set
 from starphrase.sources.keyed_table import KeyedTable
 
 # Without a watermark the state grows with the feed, so it is kept on disk and not on the executors' heaps.
@@ -21,7 +20,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class StreamJob(ABC):
@@ -41,9 +39,9 @@ class StreamJob(ABC):
                 what has arrived and then stops.
             state_partitions: the job's shuffle width, which its first start fixes for good.
         """
-        settings = unless_set(self.spark, STATE_DEFAULTS) | listing_settings(self.spark)
+        settings = unless_set(self.spark, STATE_DEFAULTS)
         if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            settings[SHUFFLE_PARTITIONS] = state_partitions
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with scoped_settings(self.spark, settings):

@@ -65,3 +65,8 @@ def test_missing_input_fails_and_leaves_the_output_alone(spark, tmp_path):
     assert run("sentiment-drivers", "--report", missing) == 1
     assert run("drilldown", "--report", missing, "--watch", "chess") == 1
     assert earlier.exists()
+
+
+def test_folder_that_is_not_an_earlier_output_is_never_replaced(spark, exports):
+    assert run("prepare", "--exports", exports, "--output", exports, "--target-rows", 0) == 1
+    assert (exports / "Chess Club.csv").exists()

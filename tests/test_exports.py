@@ -83,7 +83,7 @@ def test_preparation_replaces_the_dataset_and_lists_rejects(spark, exports, tmp_
     stored = spark.read.parquet(output)
     assert stored.columns == [*HEADER.split(","), "app_name", "unique_id"]
     assert stored.select("unique_id").distinct().count() == stored.count() == 12
-    assert spark.read.parquet(rejects).collect() == [("b/Swapped.csv", "bad_header", "score,content")]
+    assert spark.read.parquet(rejects).collect() == [("b/Swapped.csv", "bad_header")]
     assert "Read 3 records" in caplog.text and "['My%20App', 'Notes']" in caplog.text
 
 

@@ -11,14 +11,19 @@ from starphrase.settings import BROADCAST_BYTES, scoped_settings
 from starphrase.workspace import CHECKPOINT_DIR, new_folder, shared_root
 
 ONE_PASS = [
+    "app_distinctive_phrases",
+    "approx_app_overlap",
     "approx_frequent_phrases",
     "bridged_phrases",
     "category_top_phrases",
     "emerging_complaints",
+    "issue_theme_breakdown",
+    "monthly_phrase_trends",
     "negated_phrases",
     "phrase_cardinality",
     "phrase_rating_profile",
     "review_funnel",
+    "search_reviews",
     "stop_word_candidates",
     "stop_word_impact",
     "top_k",
@@ -27,41 +32,54 @@ ONE_PASS = [
 ]
 
 
-def executed_plan(result, capsys):
-    result.collect()
-    with scoped_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
-        result.explain()
-    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+@pytest.fixture
+def plans_of(spark, odd_dir, capsys, monkeypatch):
+    """Run a query, and give the plans that were executed for its checkpoints and for its result."""
+    executed = []
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: executed.append(rows) or checkpoint(rows))
+
+    def final_plan(rows):
+        with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+            rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    def run(query):
+        result = query(spark, odd_dir)
+        result.collect()
+        return "".join(map(final_plan, [*executed, result]))
+
+    return run
 
 
 @pytest.mark.parametrize("name", ONE_PASS)
-def test_text_is_tokenized_once_and_inside_the_jvm(spark, odd_dir, capsys, name):
-    plan = executed_plan(QUERIES[name](spark, odd_dir), capsys)
-    assert len(re.findall(r"regexp_extract_all\(lower\((?:coalesce\()?content", plan)) == 1
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+def test_text_is_tokenized_once_and_inside_the_jvm(plans_of, name):
+    plans = plans_of(QUERIES[name])
+    assert len(re.findall(r"regexp_extract_all\(lower\((?:coalesce\()?content", plans)) == 1
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
 
 
-def test_global_report_reads_two_columns_and_never_sorts_the_counts(spark, odd_dir, capsys):
-    plan = executed_plan(QUERIES["top_k"](spark, odd_dir), capsys)
-    assert "PushedFilters: [IsNotNull(content)], ReadSchema: struct<content:string,score:string>" in plan
-    assert "partial_count" in plan and "TakeOrderedAndProject" in plan and "Sort " not in plan
+def test_global_report_reads_two_columns_and_never_sorts_the_counts(plans_of):
+    plans = plans_of(QUERIES["global_top_phrases"])
+    assert "PushedFilters: [IsNotNull(content)], ReadSchema: struct<content:string,score:string>" in plans
+    assert "partial_count" in plans and "TakeOrderedAndProject" in plans and "Sort " not in plans
 
 
-def test_groups_are_cut_before_they_are_shuffled(spark, odd_dir, capsys):
-    plan = executed_plan(QUERIES["top_n_per_group"](spark, odd_dir), capsys)
-    assert re.search(r"Exchange hashpartitioning\(app_name#\d+, rating#\d+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
+def test_groups_are_cut_before_they_are_shuffled(plans_of):
+    shuffle_by_group = r"Exchange hashpartitioning\(app_name#\d+, rating#\d+, \d+\)"
+    assert re.search(rf"{shuffle_by_group}.*\n.*WindowGroupLimit.*Partial", plans_of(QUERIES["top_n_per_group"]))
 
 
-@pytest.mark.parametrize("name", ["watchlist_matches", "issue_theme_breakdown", "approx_app_overlap"])
-def test_matching_uses_equi_joins(spark, odd_dir, capsys, name):
-    assert not re.search("Cartesian|NestedLoop", executed_plan(QUERIES[name](spark, odd_dir), capsys))
+def test_watchlist_is_matched_by_an_equi_join(plans_of):
+    assert not re.search("Cartesian|NestedLoop", plans_of(QUERIES["watchlist_matches"]))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_broadcast_follows_the_measured_size(spark, capsys, limit, is_broadcast):
+def test_broadcast_follows_the_measured_size(spark, plans_of, limit, is_broadcast):
     with scoped_settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = executed_plan(spark.range(500).join(broadcast_if_small(spark.range(50)), "id"), capsys)
-    assert ("BroadcastHashJoin" in plan) == is_broadcast
+        plans = plans_of(lambda *_: spark.range(500).join(broadcast_if_small(spark.range(50)), "id"))
+    assert ("BroadcastHashJoin" in plans) == is_broadcast
 
 
 def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
