@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions.ratings import EXTREMES, NEGATIVE, POSITIVE, STARS
-from starphrase.operators.joins import broadcast_if_small, join_lookup
+from starphrase.functions.ratings import EXTREMES, NEGATIVE, POSITIVE, STARS, per_rating
+from starphrase.operators.joins import Measured, join_lookup, measure
 from starphrase.operators.phrases import count_phrases, phrase_mentions, top_phrases
 from starphrase.operators.reviews import rated
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import materialize_with_totals
+from starphrase.workspace import materialize, materialize_with_totals
 
 # The z-score beyond which a difference is significant at the 5% level.
 SIGNIFICANT_Z = 1.96
@@ -71,21 +71,34 @@ def collocations(reviews: DataFrame, stop: TermSet, min_count: int = 5) -> DataF
 def reach(reviews: DataFrame, stop: TermSet, n: int = 200) -> DataFrame:
     """The ``n`` one-star and five-star bigrams used by most different reviews, with authors, apps and votes.
 
-    Copies of a review and repetition within it add nothing. Authors, apps and votes are gathered in a
-    second pass, for the winning bigrams only.
+    Copies of a review and repetition within it add nothing. Counting different reviews shuffles every mention,
+    so it is done only for bigrams that can win: first for those with most occurrences, and then for any other
+    whose occurrences reach the ``n``-th best number of reviews among those.
     """
-    phrase = ["rating", "bigram"]
     identified = rated(reviews, EXTREMES, required=["review_id"])
-    mentions = phrase_mentions(identified, stop, ["rating", "review_id", "author_id", "app_name", "thumbs_up"])
-    users = mentions.groupBy(*phrase).agg(F.count_distinct("review_id").alias("n_reviews"))
-    leaders = mentions.join(broadcast_if_small(top_phrases(users, ["rating"], n, by="n_reviews")), phrase)
+    occurrences = materialize(count_phrases(identified, stop, ["rating"]))
+    likely = top_phrases(occurrences, ["rating"], 2 * n).drop("rank")
+    measured = materialize(_reach_of(likely, identified, stop))
+
+    last_places = top_phrases(measured, ["rating"], n, by="n_reviews").where(F.col("rank") == n)
+    bar = dict.fromkeys(EXTREMES, 0) | {row.rating: row.n_reviews for row in last_places.collect()}
+    in_reach = occurrences.where(F.col("count") >= per_rating(bar))
+    outsiders = measure(in_reach.join(measured, ["rating", "bigram"], "left_anti"))
+    if outsiders.n_rows:
+        measured = measured.unionByName(_reach_of(outsiders, identified, stop))
+    ranked = top_phrases(measured, ["rating"], n, by="n_reviews")
+    return ranked.select("rating", "rank", "bigram", "n_reviews", "n_authors", "n_apps", "votes")
 
-    ranked = ["rating", "rank", "bigram"]
+
+def _reach_of(candidates: DataFrame | Measured, reviews: DataFrame, stop: TermSet) -> DataFrame:
+    """The candidates' different reviews, authors and apps, and the votes of each review's best copy."""
+    phrase = ["rating", "bigram"]
     kinds = {"review_id": "n_reviews", "author_id": "n_authors", "app_name": "n_apps"}
-    distinct = leaders.groupingSets([[*ranked, kind] for kind in kinds], *ranked, *kinds).agg(
+    mentions = join_lookup(phrase_mentions(reviews, stop, ["rating", *kinds, "thumbs_up"]), candidates, phrase, "count")
+    distinct = mentions.groupingSets([[*phrase, kind] for kind in kinds], *phrase, *kinds).agg(
         F.max(F.coalesce("thumbs_up", F.lit(0))).alias("votes")
     )
-    return distinct.groupBy(*ranked).agg(
+    return distinct.groupBy(*phrase).agg(
         *[F.count(kind).alias(name) for kind, name in kinds.items()],
         F.sum(F.when(F.col("review_id").isNotNull(), F.col("votes"))).alias("votes"),
     )

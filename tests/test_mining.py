@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from starphrase.analyses import associations, issues, long_phrases, vocabulary
+from starphrase.analyses import associations, issues, long_phrases, phrase_stats, vocabulary
 from starphrase.operators.support import Support
 from tests.comparison import assert_same_rows
 from tests.sample_data import review, reviews, table, word
@@ -63,3 +63,9 @@ def test_only_single_edits_of_far_commoner_tokens_are_misspellings(spark, stop):
     text = "battery " * 40 + "buttery " * 20 + "batery xbattery batterx bottery battrey " + "batter " * 3 + "z" * 9000
     found = vocabulary.misspellings(reviews(spark, [review(text)]), stop).collect()
     assert sorted(found) == [(typo, "battery", 1, 40) for typo in ("batery", "batterx", "bottery", "xbattery")]
+
+
+def test_widely_used_phrase_beats_those_that_one_review_repeats(spark, stop):
+    spam = [review("buy cheap coins " * 50, review_id=1, author_id=1)] * 3
+    real = [review("slow sync", review_id=2 + n % 2, author_id=n or None, thumbs_up=n) for n in range(3)]
+    assert phrase_stats.reach(reviews(spark, spam + real), stop, n=1).collect() == [(1, 1, "slow sync", 2, 2, 1, 3)]
