@@ -30,11 +30,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def qualify(spark: SparkSession, path: str) -> tuple[str, str]:
-    """A path's file system, such as ``hdfs://namenode`` or ``file://``, and its absolute path on it."""
+def qualify(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme and authority of a path's file system, and the absolute path on it."""
     system, location = _locate(spark, path)
     uri = system.makeQualified(location).toUri()
-    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder unless the path exists, and tell whether it was created."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) and system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -102,7 +108,7 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._system, self._location = _locate(spark, path)
-        self._was_created = not self._system.exists(self._location) and self._system.mkdirs(self._location)
+        self._was_created = make_folder(spark, path)
 
     def remove(self) -> None:
         """Remove the folder, unless it was there before."""

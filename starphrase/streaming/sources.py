@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from starphrase.sources.exports import CSV_OPTIONS, LISTING_OPTIONS, RAW_SCHEMA
+from starphrase.sources.exports import CSV_OPTIONS, LINE_END_OPTIONS, LISTING_OPTIONS, RAW_SCHEMA, strip_line_ends
 from starphrase.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -20,7 +20,8 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw records of the CSV exports anywhere under a folder. Unfinished ``.csv.tmp`` uploads are ignored."""
-    return _file_reader(spark, files_per_batch).options(**CSV_OPTIONS, **LISTING_OPTIONS).csv(folder, RAW_SCHEMA)
+    reader = _file_reader(spark, files_per_batch).options(**CSV_OPTIONS, **LINE_END_OPTIONS, **LISTING_OPTIONS)
+    return strip_line_ends(reader.csv(folder, RAW_SCHEMA))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+from itertools import cycle
 
 import pytest
 from hypothesis import given
@@ -20,7 +21,8 @@ from tests.comparison import assert_same_rows, connect
 from tests.sample_data import BOM, HEADER, review, reviews, table
 
 RECORD = "1,2,slow sync,1,3,1.0.0,2024-03-01 12:00:00"
-RECORDS = st.lists(st.lists(st.text('a ,"\n\\#é\t', max_size=4), min_size=1, max_size=9), min_size=25, max_size=25)
+FIELDS = st.lists(st.sampled_from([*'a ,"\n\\#é\t', "\r\n"]), max_size=4).map("".join)
+RECORDS = st.lists(st.lists(FIELDS, min_size=1, max_size=9), min_size=25, max_size=25)
 
 
 def write_files(folder, bodies):
@@ -41,10 +43,12 @@ def exports(tmp_path):
     return write_files(tmp_path / "in box", bodies)
 
 
-@given(records=RECORDS, line_end=st.sampled_from(["\n", "\r\n"]), start=st.sampled_from(["", BOM]))
-def test_any_quoted_text_survives_both_readers(spark, tmp_path_factory, records, line_end, start):
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n\r\n", "\n\n", "\r\n"]])
+@given(records=RECORDS, start=st.sampled_from(["", BOM, "\r\n"]))
+def test_any_quoted_text_survives_both_readers(spark, tmp_path_factory, line_ends, records, start):
     body = io.StringIO()
-    csv.writer(body, lineterminator=line_end).writerows([HEADER.split(","), *records])
+    for record, line_end in zip([HEADER.split(","), *records], cycle(line_ends)):
+        csv.writer(body, lineterminator=line_end).writerow(record)
     folder = write_files(tmp_path_factory.mktemp("exports"), {"App.csv": start + body.getvalue()})
 
     padded = [[field or None for field in [*record, *[""] * 7][:7]] for record in records]
@@ -63,9 +67,9 @@ def test_file_names_become_encoded_app_names(spark, tmp_path):
 
 def test_other_layouts_can_be_inferred_but_not_mixed(spark, tmp_path):
     write_files(tmp_path, {"a.csv": 'content,score\n"two\nlines",5\n', "b.csv": "score,content\n4,x\n"})
-    assert read_review_csv(spark, f"{tmp_path}/a*", schema=None).collect() == [("two\nlines", 5)]
+    assert read_review_csv(spark, f"{tmp_path}/a*", infer_schema=True).collect() == [("two\nlines", 5)]
     with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_review_csv(spark, str(tmp_path), schema=None).collect()
+        read_review_csv(spark, str(tmp_path), infer_schema=True).collect()
 
 
 def test_archived_paths_cannot_leave_the_folder(spark, tmp_path):
