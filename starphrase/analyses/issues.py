@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starphrase.functions.ratings import STARS, stars_or_null
 from starphrase.operators.joins import measure
-from starphrase.operators.matching import match_terms
+from starphrase.operators.matching import TermMatcher
 from starphrase.operators.phrases import token_mentions, with_tokens
 from starphrase.operators.products import count_cross_pairs
 from starphrase.operators.ranking import top_n_per_group
@@ -32,7 +32,7 @@ def theme_breakdown(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     A review counts once in a group however many of its terms it mentions, but may count in several groups.
     """
     rows = complaints(reviews, required=["app_name"])
-    mentions = match_terms(rows, terms, ["unique_id", "app_name"])
+    mentions = TermMatcher(terms).match(rows, ["unique_id", "app_name"])
     kind = ["app_name", "kind"]
     groups = mentions.groupingSets([[*kind, "theme"], kind], *kind, "theme").agg(
         F.count_distinct("unique_id").alias("n_rows")
@@ -50,7 +50,7 @@ def theme_costs(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """
     rows = rated(reviews, STARS, required=["app_name"])
     sums = [F.count("*").alias("n_rows"), F.sum("rating").alias("stars")]
-    mentions = match_terms(rows, terms.select("term", "theme"), ["unique_id", "app_name", "rating"])
+    mentions = TermMatcher(terms.select("term", "theme")).match(rows, ["unique_id", "app_name", "rating"])
     themes = mentions.drop("term").distinct().groupBy("app_name", "theme").agg(*sums)
     totals = rows.groupBy("app_name").agg(*sums).toDF("app_name", "all_rows", "all_stars")
     mean_without = F.try_divide(F.col("all_stars") - F.col("stars"), F.col("all_rows") - F.col("n_rows"))

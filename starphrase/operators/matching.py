@@ -18,50 +18,48 @@ from starphrase.operators.joins import broadcast_if_small, measure
 ANCHOR_CHARS = 3
 
 
-def match_watchlist(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Pair each row with every watchlist entry whose pattern occurs in its decoded ``app_name``.
+class WatchlistMatcher:
+    """Finds a watchlist's patterns in decoded app names. Patterns are literal, and case does not matter."""
 
-    Patterns are literal and case does not matter. Adds ``display_name``, ``priority`` and ``pattern``.
-    """
-    entries = watchlist.select(
-        "priority", "pattern", F.left(F.lower("pattern"), F.lit(ANCHOR_CHARS)).alias("_anchor")
-    )
-    name = F.lower("display_name")
-    pieces = [
-        F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in range(ANCHOR_CHARS + 1)
-    ]
-    return (
-        rows.withColumn("display_name", decode_app_name("app_name"))
-        .withColumn("_anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-        .join(broadcast_if_small(entries), "_anchor")
-        .where(F.contains(name, F.lower("pattern")))
-        .drop("_anchor")
-    )
+    def __init__(self, watchlist: DataFrame):
+        anchor = F.left(F.lower("pattern"), F.lit(ANCHOR_CHARS)).alias("_anchor")
+        self._entries = broadcast_if_small(watchlist.select("priority", "pattern", anchor))
+
+    def match(self, apps: DataFrame) -> DataFrame:
+        """Each row with every entry in its ``app_name``, adding ``display_name``, ``priority`` and ``pattern``."""
+        name = F.lower("display_name")
+        substrings = [
+            F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in range(ANCHOR_CHARS + 1)
+        ]
+        return (
+            apps.withColumn("display_name", decode_app_name("app_name"))
+            .withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
+            .join(self._entries, "_anchor")
+            .where(F.contains(name, F.lower("pattern")))
+            .drop("_anchor")
+        )
 
 
-def match_terms(reviews: DataFrame, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each place where a review's content has a term's words, one after the other.
+class TermMatcher:
+    """Finds where review text has the words of a ``term``, one after the other.
 
-    Stop words count as words, and a term without words matches nothing. The result has the reviews'
-    ``keys`` and all the columns of ``terms``.
+    Stop words count as words, and a term without words matches nothing.
     """
-    term_words = tokenize("term")
-    table = measure(
-        terms.where(F.size(term_words) > 0).withColumns(
-            {
-                "_word_0": F.get(term_words, 0),
-                "_wording": F.concat(F.array_join(term_words, " "), F.lit(" ")),
-                "_n_words": F.size(term_words),
-            }
+
+    def __init__(self, terms: DataFrame):
+        words = tokenize("term")
+        wording = F.concat(F.array_join(words, " "), F.lit(" "))
+        self._columns = terms.columns
+        self._terms = measure(terms.withColumns({"_word_0": F.get(words, 0), "_wording": wording}))
+        self._longest = self._terms.rows.agg(F.max(F.size(words))).first()[0] or 1
+
+    def match(self, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per mention in ``content``, with the review's ``keys`` and all the columns of the term."""
+        window = [f"_word_{offset}" for offset in range(self._longest)]
+        return (
+            reviews.select(*keys, tokenize("content").alias("_words"))
+            .select(*keys, sliding_window("_words", window))
+            .join(self._terms.join_side(), "_word_0")
+            .where(F.startswith(F.concat_ws(" ", *window, F.lit("")), "_wording"))
+            .select(*keys, *self._columns)
         )
-    )
-    longest = table.rows.agg(F.max("_n_words")).first()[0] or 1
-    window = [f"_word_{offset}" for offset in range(longest)]
-    return (
-        reviews.select(*keys, tokenize("content").alias("_words"))
-        .select(*keys, sliding_window("_words", window))
-        .join(table.join_side(), "_word_0")
-        .where(F.startswith(F.concat_ws(" ", *window, F.lit("")), "_wording"))
-        .select(*keys, *terms.columns)
-    )

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.operators.joins import broadcast_if_small, narrow_to_changes
-from starphrase.operators.matching import match_terms, match_watchlist
+from starphrase.operators.matching import TermMatcher, WatchlistMatcher
 from starphrase.operators.phrases import phrase_mentions
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
 from starphrase.sources import filesystem
-from starphrase.streaming.job import BatchwiseJob, TableJob, once_per_delivery, with_first_sightings
+from starphrase.streaming.job import BatchwiseJob, TableJob
+from starphrase.streaming.repeats import once_per_delivery, with_first_sightings
 from starphrase.workspace import materialize
 
 EPISODE_GAP = "INTERVAL 24 HOURS"
@@ -110,8 +111,8 @@ class IssueRouting(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame, terms: DataFrame):
         super().__init__(spark, folder)
         self.queues_path = f"{folder}/queues"
-        self._watchlist = watchlist
-        self._terms = terms.select("term", "theme")
+        self._watchlist = WatchlistMatcher(watchlist)
+        self._terms = TermMatcher(terms.select("term", "theme"))
 
     def result(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.queues_path):
@@ -123,10 +124,10 @@ class IssueRouting(BatchwiseJob):
         return once_per_delivery(incoming.select("delivery_id", "review_id", "app_name", "content"))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        matches = match_watchlist(batch.select("app_name").distinct(), self._watchlist)
+        matches = self._watchlist.match(batch.select("app_name").distinct())
         watched = matches.groupBy("app_name", "display_name").agg(F.min("priority").alias("priority"))
         deliveries = batch.join(broadcast_if_small(watched), "app_name")
-        themes = match_terms(deliveries, self._terms, ["delivery_id"]).drop("term").distinct()
+        themes = self._terms.match(deliveries, ["delivery_id"]).drop("term").distinct()
         routed = deliveries.join(themes, "delivery_id").withColumns({"queue": F.col("theme"), "batch": F.lit(batch_id)})
         writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("queue", "batch").parquet(self.queues_path)

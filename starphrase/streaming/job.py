@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings, unless_set
@@ -42,10 +40,9 @@ class StreamJob(ABC):
         settings = unless_set(self.spark, STATE_DEFAULTS)
         if state_partitions:
             settings[SHUFFLE_PARTITIONS] = state_partitions
-        writer = self._writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with scoped_settings(self.spark, settings):
-            return writer.trigger(**trigger).start()
+            return self._writer(source).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -94,18 +91,3 @@ class TableJob(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def once_per_delivery(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. The state holds one id per delivery, so filter the feed first."""
-    return feed.dropDuplicates(["delivery_id"])
-
-
-def with_first_sightings(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """The rows, plus a flagged copy of the first row ever seen with each value of ``keys``.
-
-    Streams have no exact distinct count. Counting the flagged rows gives one, with a state entry per value
-    instead of a set per group, while minima and maxima still see every row.
-    """
-    first = rows.dropDuplicates(list(keys))
-    return rows.withColumn(flag, F.lit(False)).unionByName(first.withColumn(flag, F.lit(True)))

@@ -11,7 +11,8 @@ from starphrase.functions.numbers import exact_product
 from starphrase.functions.ratings import NEGATIVE, POSITIVE, STARS, stars_or_null
 from starphrase.operators.joins import broadcast_if_small
 from starphrase.operators.reviews import rated
-from starphrase.streaming.job import TableJob, once_per_delivery, with_first_sightings
+from starphrase.streaming.job import TableJob
+from starphrase.streaming.repeats import once_per_delivery, with_first_sightings
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 ALERT_WINDOW = "24 hours"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starphrase.analyses import counts
 from starphrase.operators.terms import TermSet
 from starphrase.stores.phrase_counts import PhraseCountStore
-from starphrase.streaming.job import TableJob, once_per_delivery
+from starphrase.streaming.job import TableJob
+from starphrase.streaming.repeats import once_per_delivery
 
 
 class GlobalTopPhrases(TableJob):

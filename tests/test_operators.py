@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starphrase.operators.distribution import add_row_id, replicate_to_target, spread
 from starphrase.operators.graph import connected_components, weighted_centrality
 from starphrase.operators.joins import join_lookup, join_null_safe, measure
-from starphrase.operators.matching import match_terms
+from starphrase.operators.matching import TermMatcher
 from starphrase.operators.products import count_cross_pairs, count_pairs, dot_products
 from starphrase.operators.ranking import GROUP_LIMIT_SETTING, top_n_per_group
 from starphrase.operators.support import Support
@@ -80,7 +80,7 @@ def test_terms_match_whole_consecutive_words(spark):
     texts = ["It WON'T  sync!", "won't syncing", "lags", "lag, lag", "wont sync", None]
     rows = table(spark, "id int, content string", enumerate(texts))
     terms = table(spark, "term string", [("won't sync",), ("Lag",), ("$$$",)])
-    assert_same_rows(match_terms(rows, terms, ["id"]).collect(), [(0, "won't sync"), (3, "Lag"), (3, "Lag")])
+    assert_same_rows(TermMatcher(terms).match(rows, ["id"]).collect(), [(0, "won't sync"), (3, "Lag"), (3, "Lag")])
 
 
 def test_pair_counts_match_brute_force(spark):

@@ -8,7 +8,8 @@ from starphrase.plans.streams import FEED_JOBS
 from starphrase.sources.tables import Tables
 from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.job import STATE_DEFAULTS
-from starphrase.streaming.ratings import ComplaintAlerts
+from starphrase.streaming.ratings import ComplaintAlerts, RatingChanges
+from starphrase.streaming.repeats import WIDE_STREAM_PARTITIONS
 from starphrase.streaming.sources import export_stream, feed_stream
 from tests.comparison import assert_matches_sql
 from tests.sample_data import HEADER, NOON, feed, review, reviews
@@ -38,11 +39,23 @@ def test_job_resumes_after_a_crash_with_late_and_repeated_rows(spark, odd_dir, t
     crash_after_storing(FEED_JOBS[name](tables, folder), feed_stream(spark, str(inbox)))
     pq.write_table(deliveries, inbox / "all.parquet")
     job = FEED_JOBS[name](tables, folder)
-    job.start(feed_stream(spark, str(inbox))).awaitTermination()
+    job.start(feed_stream(spark, str(inbox)), state_partitions=WIDE_STREAM_PARTITIONS).awaitTermination()
 
     assert_matches_sql(job.result(), f"stream_{name}", odd_dir)
 
 
+def test_wide_stream_thins_out_a_flood_of_copies_before_its_shuffle(spark, tmp_path):
+    versions = [review("x", score, delivery_id=score, review_id=7, posted_at=NOON) for score in (1, 5)]
+    feed(spark, versions * 500).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    job = RatingChanges(spark, str(tmp_path / "job"))
+    query = job.start(feed_stream(spark, str(tmp_path / "inbox")), state_partitions=WIDE_STREAM_PARTITIONS)
+    query.awaitTermination()
+
+    assert job.result().collect() == [(7, "Notes", 1, 5, 1, NOON)]
+    [state] = [state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_alert_is_withdrawn_when_later_reviews_dilute_it(spark, tmp_path):
     job = ComplaintAlerts(spark, str(tmp_path / "job"), reviews(spark, [review("x", 1), review("x", 5)]))
     inbox = str(tmp_path / "inbox")
