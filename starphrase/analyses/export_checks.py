@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starphrase.functions.fields import DECIMAL, INTEGER, matches, parse_time
 from starphrase.functions.ratings import is_star, parse_rating
 from starphrase.functions.text import skip
-from starphrase.sources.exports import EXPORT_COLUMNS, RAW_SCHEMA, SUFFIX, is_export_header
+from starphrase.sources.exports import EXPORT_COLUMNS, SUFFIX, is_export_header, parse_record
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quoted stretch, and a record: everything up to a line end that is not inside quotes.
@@ -104,7 +104,7 @@ def _n_fields() -> Column:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", F.from_csv("record", RAW_SCHEMA, {"escape": '"'}))
+    return records.withColumn("fields", parse_record("record"))
 
 
 def _fitting_types(value: Column) -> Column:

@@ -11,6 +11,7 @@ ADAPTIVE = "spark.sql.adaptive.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.starphrase.broadcastBytes"
 INLINE_TERMS = "spark.starphrase.inlineTerms"
+WHOLE_FILE_BYTES = "spark.starphrase.wholeFileBytes"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -23,6 +24,11 @@ def inline_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(INLINE_TERMS, "20000"))
 
 
+def whole_file_limit(spark: SparkSession) -> int:
+    """Largest size, in bytes, of a CSV export that one task reads alone."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(512 * 2**20)))
+
+
 def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
     """Those of the settings for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from starphrase.sources import filesystem
-from starphrase.sources.exports import accept_exports, find_bad_headers, tag_source_file
+from starphrase.sources.exports import accept_exports, find_bad_headers, read_lines, tag_source_file
 from starphrase.sources.tables import REVIEW_FIELDS, replace_table
 from starphrase.streaming.job import BatchwiseJob
 
@@ -41,7 +41,7 @@ class ExportIngestion(BatchwiseJob):
         # The source's limit on files per batch bounds this list.
         uris = [row.source_uri for row in batch.select("source_uri").distinct().collect()]
         if uris:
-            bad_headers = find_bad_headers(self.spark, [filesystem.escape_glob(unquote(uri)) for uri in uris])
-            loaded = accept_exports(batch, bad_headers, self._inbox)
+            lines = read_lines(self.spark, [filesystem.escape_glob(unquote(uri)) for uri in uris])
+            loaded = accept_exports(batch, find_bad_headers(lines), self._inbox)
             replace_table(loaded.rejected, f"{self.rejected_path}/batch={batch_id}")
             replace_table(loaded.records, f"{self.dataset_path}/batch={batch_id}")

@@ -14,6 +14,7 @@ from starphrase.analyses import export_checks
 from starphrase.plans import end_to_end, ingest, reports
 from starphrase.plans.audits import audit_scores
 from starphrase.plans.catalog import equivalent_sql
+from starphrase.settings import WHOLE_FILE_BYTES, scoped_settings
 from starphrase.sources.archive import pack_files, unpack_files
 from starphrase.sources.exports import load_exports, read_review_csv
 from starphrase.sources.tables import Tables
@@ -59,6 +60,20 @@ def test_any_quoted_text_survives_both_readers(spark, tmp_path_factory, line_end
     assert verdict.n_no_text == sum(record[2] is None for record in padded)
 
 
+@given(records=RECORDS, line_end=st.sampled_from(["\n", "\r\n", "\r\n\r\n"]))
+def test_large_file_gives_the_same_records_when_it_is_split(spark, tmp_path_factory, records, line_end):
+    body = io.StringIO()
+    essay = ["1", "2", 'line "one"\n\n' * 60, "5"]
+    csv.writer(body, lineterminator=line_end).writerows([HEADER.split(","), *records, essay, *records])
+    bodies = {"Big.csv": BOM + body.getvalue(), "Bad.csv": f"x{body.getvalue()}", "Small.csv": f"{HEADER}\n{RECORD}"}
+    folder = write_files(tmp_path_factory.mktemp("exports"), bodies)
+
+    whole = load_exports(spark, folder).records.collect()
+    with scoped_settings(spark, {WHOLE_FILE_BYTES: 200, "spark.sql.files.maxPartitionBytes": 200}):
+        assert_same_rows(load_exports(spark, folder).records.collect(), whole)
+    assert len(whole) == 2 * len(records) + 2
+
+
 def test_file_names_become_encoded_app_names(spark, tmp_path):
     apps = {"My App.csv": "My%20App", "A+B.csv": "A+B", "100%.csv": "100%25", "é.csv": "é", "x.csv.y.csv": "x.y"}
     folder = write_files(tmp_path, dict.fromkeys(apps, f"{HEADER}\n{RECORD}"))
