@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions.ratings import EXTREMES, NEGATIVE, POSITIVE, STARS, is_star
@@ -28,7 +28,7 @@ RESOLUTION = 2.0**-36
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A trained model.
+    """A trained model. Its table is all there is to it, so storing the table saves the model.
 
     Attributes:
         table: one row per ``token``, with its ``count`` and a ``log_p_<rating>`` for each class seen.
@@ -57,15 +57,6 @@ class NaiveBayes:
         prior = rows.sparkSession.range(1, numPartitions=1).select(F.lit(PRIOR), F.lit(n_rows), *priors)
         return cls(counts.select("token", "count", *likelihoods).union(prior))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
-        """Load a model that :meth:`save` wrote."""
-        return cls(spark.read.parquet(path))
-
-    def save(self, path: str) -> None:
-        """Store the model as Parquet, in place of any earlier one."""
-        self.table.write.mode("overwrite").parquet(path)
-
     @property
     def classes(self) -> list[int]:
         """The ratings that the model can predict, in ascending order."""

@@ -37,6 +37,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--rejects": {"help": "where to list the files that are set aside (default: beside the output)"},
     "--target-rows": {"type": int, "default": ingest.TARGET_ROWS, "help": "repeat past this many rows; 0 for never"},
+    "--infer-schema": {"action": "store_true", "help": "accept any one header, and infer the column types"},
     "--stop-words": {"help": "Parquet table of word and list_name (default: the built-in lists)"},
     "--load": {"help": "Parquet dataset of reviews to fill a new store with"},
     "--save": {"help": "store the result here as Parquet instead of printing its first rows"},
@@ -51,8 +52,11 @@ log = logging.getLogger(__name__)
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into a Parquet dataset, repeating the records for a load test."""
-    rejects = args.rejects or f"{args.output.rstrip('/')}_rejected_files"
-    ingest.prepare_dataset(spark, args.exports, args.output, rejects, args.target_rows)
+    if args.infer_schema:
+        ingest.prepare_inferred_dataset(spark, args.exports, args.output, args.target_rows)
+    else:
+        rejects = args.rejects or f"{args.output.rstrip('/')}_rejected_files"
+        ingest.prepare_dataset(spark, args.exports, args.output, rejects, args.target_rows)
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,7 +130,7 @@ def build_parser() -> ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    add(prepare, "--exports", "--output", "--rejects", "--target-rows")
+    add(prepare, "--exports", "--output", "--rejects", "--target-rows", "--infer-schema")
     add(validate, "--exports", "--output", "--save")
     add(global_report, "--dataset", "--output", "--stop-words")
     add(app_report, "--dataset", "--output", "--stop-words")

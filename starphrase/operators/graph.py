@@ -134,12 +134,14 @@ def weighted_centrality(
 
 def _propagate(values: DataFrame, blocks: DataFrame, n_blocks: Column, iterations: int, damping: float) -> DataFrame:
     """Pass each node's ``centrality`` along its blocks of links, again and again."""
-    blocks = blocks.repartition("id", "block").persist()
+    # Without a hub the values come out of each iteration already where their links are, which saves a shuffle.
+    on = ["id"] if values.where(n_blocks > 1).isEmpty() else ["id", "block"]
+    blocks = blocks.repartition(*on).persist()
     each_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
     updated = (1 - damping + damping * F.sum(F.col("centrality") * F.col("share"))).alias("centrality")
     try:
         for iteration in range(1, iterations + 1):
-            offers = blocks.join(values.withColumn("block", each_block).hint("shuffle_hash"), ["id", "block"])
+            offers = blocks.join(values.withColumn("block", each_block).hint("shuffle_hash"), on)
             values = offers.groupBy(F.col("target_id").alias("id")).agg(F.count("*").alias("n_neighbours"), updated)
             if iteration % CHECKPOINT_INTERVAL == 0 or iteration == iterations:
                 values = materialize(values)

@@ -25,7 +25,7 @@ from starphrase.functions import ColumnOrName
 SLICE_BYTES = 32 * 2**20
 OUTPUT_ROWS = 250_000
 TILE_ITEMS = 2048
-PARTIAL_SUMS = "item_a string, item_b string, n_both bigint, dot bigint"
+PARTIAL_SUMS = "item_a string, item_b string, n_both bigint, dot double"
 
 # The tasks receive this module's code with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,17 +51,17 @@ def count_cross_pairs(baskets: DataFrame, left: str, right: str) -> DataFrame:
 def dot_products(
     entries: DataFrame, item: str, feature: str, value: str, n_items: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
-    """For ``item_a < item_b``, their vectors' exact ``dot`` product and shared features (``n_both``).
+    """For ``item_a < item_b``, their vectors' ``dot`` product and shared features (``n_both``).
 
     The items are hashed into tiles, and a feature's values are gathered tile by tile, so no task ever
     holds all the items that have a feature.
 
     Args:
-        entries: one row per item and feature, with a positive integer value.
+        entries: one row per item and feature, with a non-zero value.
         n_items: roughly how many different items there are.
     """
     n_tiles = max(1, math.ceil(n_items / tile_items))
-    cells = F.collect_list(F.struct(F.col(item).alias("item"), F.col(value).cast("bigint").alias("value")))
+    cells = F.collect_list(F.struct(F.col(item).alias("item"), F.col(value).cast("double").alias("value")))
     tile = F.pmod(F.xxhash64(item), F.lit(n_tiles)).alias("tile")
     strips = entries.groupBy(feature, tile).agg(cells.alias("cells"))
 
@@ -127,14 +127,14 @@ def _to_matrix(table: pa.Table, side: str, names: pa.Array) -> _Matrix:
     lengths = pc.list_value_length(table[side]).to_numpy()
     rows = np.repeat(np.arange(len(lengths)), lengths)
     items = pc.index_in(pc.list_flatten(table[side]), names).to_numpy().astype(np.int64)
-    values = np.ones(len(items), np.int64)
+    values = np.ones(len(items))
     if f"{side}_values" in table.column_names:
         values = pc.list_flatten(table[f"{side}_values"]).to_numpy()
     return _Matrix(np.concatenate([[0], np.cumsum(lengths)]), rows, items, values)
 
 
 def _sum_by(indices: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    sums = np.zeros(size, np.int64)
+    sums = np.zeros(size, values.dtype)
     np.add.at(sums, indices, values)
     return sums
 

@@ -14,7 +14,6 @@ from starphrase.sources.tables import replace_table
 from starphrase.workspace import materialize_with_totals
 
 SCHEMA = "month date, rating int, bigram string, count bigint, n_added bigint"
-LOADED_MARKER = "_LOADED"
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -30,15 +29,13 @@ class MonthlyCountStore:
         self.counts_path = f"{path}/counts"
         self._spark = spark
         self._stop = stop
-        self._loaded_marker = f"{path}/{LOADED_MARKER}"
         self._backfills_path = f"{path}/backfills"
 
     def load(self, reviews: DataFrame) -> None:
         """Fill an empty store from all the stored rows, repeats included."""
-        if not filesystem.exists(self._spark, self._loaded_marker):
+        if not filesystem.is_finished(self._spark, self.counts_path):
             counts = self._count(reviews).withColumn("n_added", F.lit(0).cast("bigint"))
             replace_table(counts.hint("rebalance", "month"), self.counts_path, partition_by=["month"])
-            filesystem.write_text(self._spark, self._loaded_marker, "")
 
     def merge(self, feed: DataFrame) -> None:
         """Add the deliveries that are not counted yet, replacing only the months that gain from them."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starphrase.operators.joins import broadcast_if_small, narrow_to_changes
+from starphrase.operators.joins import HOT_KEYS, broadcast_if_small, narrow_to_changes
 from starphrase.operators.matching import TermMatcher, WatchlistMatcher
-from starphrase.operators.phrases import phrase_mentions
+from starphrase.operators.phrases import count_phrases, phrase_mentions
+from starphrase.operators.ranking import top_k
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
 from starphrase.sources import filesystem
@@ -73,7 +74,11 @@ def _merge_spans(spans: str) -> Column:
 
 
 class NewComplaints(TableJob):
-    """Bigrams in several incoming one-star reviews of an app, and in none of its ones in ``history``."""
+    """Bigrams that several incoming one-star reviews of an app hold, and none of those in ``history``.
+
+    The commonest known phrases are dropped on arrival, which keeps most mentions out of the state. A phrase
+    that gathers enough reviews is then checked against the whole history.
+    """
 
     keys = ("app_name", "bigram")
 
@@ -81,14 +86,15 @@ class NewComplaints(TableJob):
         super().__init__(spark, folder)
         self._stop = stop
         self._min_reviews = min_reviews
-        known = phrase_mentions(complaints(history, required=["app_name"]), stop, ["app_name"])
-        self._known = materialize(known.distinct())
+        self._known = materialize(count_phrases(complaints(history, required=["app_name"]), stop, ["app_name"]))
+        self._commonest = materialize(top_k(self._known, [F.desc("count"), *self.keys], HOT_KEYS))
 
     def _transform(self, source: DataFrame) -> DataFrame:
         incoming = complaints(source, required=["app_name", "content"])
         mentions = phrase_mentions(incoming, self._stop, ["app_name", "review_id", "fetched_at"], once_per_row=True)
+        unfamiliar = mentions.join(F.broadcast(self._commonest), list(self.keys), "left_anti")
         return (
-            with_first_sightings(mentions, [*self.keys, "review_id"], "is_new")
+            with_first_sightings(unfamiliar, [*self.keys, "review_id"], "is_new")
             .groupBy(*self.keys)
             .agg(F.count_if("is_new").alias("n_reviews"), F.min("fetched_at").alias("first_seen_at"))
         )

@@ -70,3 +70,12 @@ def test_missing_input_fails_and_leaves_the_output_alone(spark, tmp_path):
 def test_folder_that_is_not_an_earlier_output_is_never_replaced(spark, exports):
     assert run("prepare", "--exports", exports, "--output", exports, "--target-rows", 0) == 1
     assert (exports / "Chess Club.csv").exists()
+
+
+def test_exports_in_another_layout_reach_the_report(spark, tmp_path):
+    (tmp_path / "Maps.csv").write_text("reviewId,content,score\nabc,Wrong turns,1\n")
+    files, dataset = tmp_path / "*.csv", tmp_path / "dataset"
+    assert run("prepare", "--exports", files, "--output", dataset, "--infer-schema", "--target-rows", 2) == 0
+    assert spark.read.parquet(str(dataset)).columns == ["reviewId", "content", "score", "app_name", "unique_id"]
+    assert run("app-report", "--dataset", dataset, "--output", tmp_path) == 0
+    assert "Maps,1,1,wrong turns,3" in next((tmp_path / "app_top_phrases").glob("*.csv")).read_text()

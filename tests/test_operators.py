@@ -100,10 +100,10 @@ def test_pair_counts_match_brute_force(spark):
 @pytest.mark.parametrize("tile_items", [100, 4])
 def test_dot_products_match_brute_force_however_they_are_tiled(spark, tile_items):
     pick = random.Random(2)
-    vectors = {word(n): {feature: pick.randint(1, 10**8) for feature in pick.sample(range(12), 3)} for n in range(15)}
+    vectors = {word(n): {feature: pick.randint(1, 10**11) for feature in pick.sample(range(12), 3)} for n in range(15)}
     entries = [(item, feature, value) for item, vector in vectors.items() for feature, value in vector.items()]
     expected = [
-        (a, b, len(shared), sum(vectors[a][feature] * vectors[b][feature] for feature in shared))
+        (a, b, len(shared), float(sum(vectors[a][feature] * vectors[b][feature] for feature in shared)))
         for a, b in combinations(sorted(vectors), 2)
         if (shared := vectors[a].keys() & vectors[b].keys())
     ]

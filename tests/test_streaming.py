@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starphrase.plans.streams import FEED_JOBS
+from starphrase.plans.streams import FEED_JOBS, stream_new_complaints
 from starphrase.sources.tables import Tables
 from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.job import STATE_DEFAULTS
@@ -56,6 +56,11 @@ def test_wide_stream_thins_out_a_flood_of_copies_before_its_shuffle(spark, tmp_p
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
 
 
+def test_known_phrases_beyond_the_commonest_are_not_new_either(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("starphrase.streaming.complaints.HOT_KEYS", 1)
+    assert_matches_sql(stream_new_complaints(spark, odd_dir), "stream_new_complaints", odd_dir)
+
+
 def test_alert_is_withdrawn_when_later_reviews_dilute_it(spark, tmp_path):
     job = ComplaintAlerts(spark, str(tmp_path / "job"), reviews(spark, [review("x", 1), review("x", 5)]))
     inbox = str(tmp_path / "inbox")
