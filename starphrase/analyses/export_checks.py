@@ -17,7 +17,7 @@ from starphrase.sources.exports import EXPORT_COLUMNS, SUFFIX, is_export_header,
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quoted stretch, and a record: everything up to a line end that is not inside quotes.
 QUOTED = '"[^"]*+"'
-RECORD = rf'(?:[^"\r\n]++|{QUOTED}|"|\r(?!\n))++'
+RECORD = rf'(?:[^"\r\n]++|{QUOTED}|"|\r(?!\n|\z))++'
 
 # Column types from the narrowest. Which of them a value fits is held as one bit per type.
 INT, BIGINT, DOUBLE, TIMESTAMP = 1, 2, 4, 8

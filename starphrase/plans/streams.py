@@ -15,7 +15,7 @@ from starphrase.operators.distribution import tasks_for
 from starphrase.plans.ingest import text_volume
 from starphrase.sources.archive import unpack_files
 from starphrase.sources.filesystem import batched_listing
-from starphrase.sources.tables import Tables
+from starphrase.sources.tables import Tables, read_table
 from starphrase.streaming.complaints import ComplaintBursts, IssueRouting, NewComplaints
 from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.job import StreamJob
@@ -43,10 +43,13 @@ FEED_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Land a feed as files, let a job work them off in several batches, and return what it has stored."""
-    width = tasks_for(job.spark, feed.count() // batches)
+    n_rows = feed.count()
+    width = tasks_for(job.spark, n_rows // batches)
     inbox = f"{job.folder}/inbox"
-    feed.repartition(batches * width).write.parquet(inbox)
-    job.start(feed_stream(job.spark, inbox, files_per_batch=width), state_partitions=width).awaitTermination()
+    feed.write.option("maxRecordsPerFile", math.ceil(n_rows / (batches * width))).parquet(inbox)
+    n_files = len(read_table(job.spark, "review_feed", inbox).inputFiles())
+    source = feed_stream(job.spark, inbox, files_per_batch=math.ceil(n_files / batches))
+    job.start(source, state_partitions=width).awaitTermination()
     return job.result()
 
 

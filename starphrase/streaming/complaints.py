@@ -12,7 +12,7 @@ from starphrase.operators.ranking import top_k
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
 from starphrase.sources import filesystem
-from starphrase.streaming.job import BatchwiseJob, TableJob
+from starphrase.streaming.job import StreamJob, TableJob
 from starphrase.streaming.repeats import once_per_delivery, with_first_sightings
 from starphrase.workspace import materialize
 
@@ -105,7 +105,7 @@ class NewComplaints(TableJob):
         self.table.upsert(repeated.join(known, list(self.keys), "left_anti"), batch_id)
 
 
-class IssueRouting(BatchwiseJob):
+class IssueRouting(StreamJob):
     """Appends one-star deliveries about watched apps to a queue folder for each theme that they mention.
 
     Within a queue every micro-batch has its own folder, so a batch that runs again replaces itself.

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starphrase.sources import filesystem
 from starphrase.sources.exports import accept_exports, find_bad_headers, read_lines, tag_source_file
 from starphrase.sources.tables import REVIEW_FIELDS, replace_table
-from starphrase.streaming.job import BatchwiseJob
+from starphrase.streaming.job import StreamJob
 
 SCHEMA = f"file_path string, {REVIEW_FIELDS}"
 
 
-class ExportIngestion(BatchwiseJob):
+class ExportIngestion(StreamJob):
     """Appends the records of each export under ``inbox`` to a Parquet dataset, exactly once.
 
     Every micro-batch has its own partition of the dataset, so a batch that runs again replaces itself.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings, unless_set
 from starphrase.sources.keyed_table import KeyedTable
@@ -21,7 +21,12 @@ STATE_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """A streaming job whose results and progress live in ``folder``. Starting it there again resumes it."""
+    """A streaming job whose results and progress live in ``folder``. Starting it there again resumes it.
+
+    A job has a streaming part, which keeps its state in Spark, and a batch part that stores each micro-batch.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,32 +47,20 @@ class StreamJob(ABC):
             settings[SHUFFLE_PARTITIONS] = state_partitions
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with scoped_settings(self.spark, settings):
-            return self._writer(source).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            writer = self._transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored, as of its last finished batch."""
 
-    @abstractmethod
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        """The job's streaming plan and sink."""
-
-
-class BatchwiseJob(StreamJob):
-    """A job that stores each micro-batch with batch code, which must tolerate seeing a batch twice."""
-
-    output_mode = "update"
-
     def _transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return source
 
     @abstractmethod
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of the transformed stream."""
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return self._transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        """Store one micro-batch of the transformed stream. After a stop, the same batch may come again."""
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch in full commits its state, even if it turns out to be stored already.
@@ -80,7 +73,7 @@ class BatchwiseJob(StreamJob):
             batch.unpersist()
 
 
-class TableJob(BatchwiseJob):
+class TableJob(StreamJob):
     """A job that keeps one table current, each micro-batch becoming the version with its number."""
 
     keys: tuple[str, ...]

@@ -96,6 +96,7 @@ def _odd_files() -> list[dict]:
         "_odd/_Hidden~5F.csv": '"' + HEADER.replace(",", '","') + f'"\n{record}',
         "../.Game: Part 2.csv": f"{HEADER}\n{record}",
         "odd/Header only.csv": HEADER,
+        "odd/Cut short.csv": f"{HEADER}\r",
         "odd/Empty.csv": "",
         "odd/Blank.csv": f"{BOM}\r\n\r\n",
         "odd/Upper.csv": f"{HEADER.upper()}\n{record}",
