@@ -1,7 +1,7 @@
-"""Complaints that come together: pairs of phrases, families of phrases, and sets of words.
+"""What comes together in reviews: pairs and families of phrases, sets of words, and the network of keywords.
 
-A combination is never more frequent than any of its parts. So each analysis first cuts every review down
-to the items that are frequent on their own, which loses nothing, and combines only those.
+A combination is never more frequent than any of its parts. So the searches for frequent ones first cut every
+review down to the items that are frequent on their own, which loses nothing, and combine only those.
 """
 
 from __future__ import annotations

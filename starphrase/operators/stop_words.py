@@ -17,25 +17,25 @@ GLOBAL_ONLY = "global_only"
 # Words that are common in app-store reviews and say nothing about an app's quality, by kind.
 APP_REVIEW_WORDS = {
     "brands": (
-        "box candy crush doc document docx dropbox facebook fb file flip flipboard ig insta instagram king line "
-        "lineapp lite message messaging messenger meta microsoft office powerpoint ppt pptx reel reels saga "
-        "slide slides whatsapp word"
+        "candy crush saga king dropbox box facebook lite fb meta messenger message messaging flipboard flip "
+        "instagram insta ig reel reels line lineapp microsoft powerpoint ppt pptx word doc docx office whatsapp "
+        "slide slides document file"
     ),
-    "devices": "android apk app application apps cell device google ios mobile phone play screen store tablet",
+    "devices": "app apps application apk android ios google play store phone mobile cell device tablet screen",
+    GLOBAL_ONLY: "subway surfer",
     "usage": (
-        "account connection data download downloading install installed internet load loading log login open "
-        "opening sign start uninstall update updated updating use used user using version wifi working works"
+        "install installed uninstall download downloading update updating updated version internet wifi data "
+        "connection account login log sign use using used user open opening start load loading working works"
     ),
     "filler": (
-        "also back bit even first get getting got just know little lot made make making many much one really "
-        "said say still stuff thing things think tried try trying two very want wanted wants way well"
+        "just really very much many lot bit little get got getting make made making try tried trying want wanted "
+        "wants know think say said way thing things stuff also even still back well one two first"
     ),
     "time": (
-        "ago day days hour hours long minute minutes month months now since time times today tomorrow week "
-        "weeks year years yesterday"
+        "time times day days today yesterday tomorrow week weeks month months year years now minute minutes hour "
+        "hours since ago long"
     ),
-    "courtesy": "fix fixed fixing help issue please pls plz problem thank thanks thx",
-    GLOBAL_ONLY: "subway surfer",
+    "courtesy": "please plz pls help fix fixed fixing issue problem thanks thank thx",
 }
 
 

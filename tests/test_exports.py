@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from starphrase.analyses import export_checks
+from starphrase.analyses import export_faults
 from starphrase.plans import end_to_end, ingest, reports
 from starphrase.plans.audits import audit_scores
 from starphrase.plans.catalog import equivalent_sql
@@ -54,7 +54,7 @@ def test_any_quoted_text_survives_both_readers(spark, tmp_path_factory, line_end
 
     padded = [[field or None for field in [*record, *[""] * 7][:7]] for record in records]
     assert_same_rows(read_review_csv(spark, folder).collect(), padded)
-    verdict = export_checks.file_verdicts(export_checks.split_records(pack_files(spark, folder))).first()
+    verdict = export_faults.file_verdicts(export_faults.split_records(pack_files(spark, folder))).first()
     assert verdict.n_records == len(records)
     assert verdict.n_ragged == sum(len(record) != 7 for record in records)
     assert verdict.n_no_text == sum(record[2] is None for record in padded)
