@@ -89,8 +89,8 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     end_to_end.run_all_stages(spark, args.exports, args.output, _stop_lists(spark, args), _watchlist(spark, args))
 
 
-def update(spark: SparkSession, args: Namespace) -> None:
-    """Merge fetched reviews into a stored table."""
+def update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge fetched reviews into a stored table, and show what it then holds."""
     if args.store == "reviews":
         store = ReviewStore(spark, args.output)
     else:
@@ -99,6 +99,7 @@ def update(spark: SparkSession, args: Namespace) -> None:
     if args.load:
         store.load(read_table(spark, "reviews", args.load))
     store.merge(read_table(spark, "review_feed", args.feed))
+    return store.read()
 
 
 def watch_exports(spark: SparkSession, args: Namespace) -> None:
@@ -107,10 +108,11 @@ def watch_exports(spark: SparkSession, args: Namespace) -> None:
     ExportIngestion(spark, args.output, args.exports).start(source, args.interval).awaitTermination()
 
 
-def watch_feed(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job on the feed."""
+def watch_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a streaming job on the feed, and show its result when it ends."""
     job = FEED_JOBS[args.job](Tables(spark, args.data), args.output)
     job.start(feed_stream(spark, args.feed, args.files_per_batch), args.interval).awaitTermination()
+    return job.result()
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -140,9 +142,9 @@ def build_parser() -> ArgumentParser:
         watched.add_argument("--watch", nargs="+", metavar="PATTERN", help="pieces of app names, best first")
         watched.add_argument("--watchlist", help="Parquet table of priority and pattern")
     stores = ("reviews", "phrase-counts", "monthly-counts")
-    add(update, "--feed", "--output", "--load", "--stop-words").add_argument("store", choices=stores)
+    add(update, "--feed", "--output", "--load", "--stop-words", "--save").add_argument("store", choices=stores)
     add(watch_exports, "--exports", "--output", "--interval", "--files-per-batch")
-    streams = add(watch_feed, "--feed", "--data", "--output", "--interval", "--files-per-batch")
+    streams = add(watch_feed, "--feed", "--data", "--output", "--interval", "--files-per-batch", "--save")
     streams.add_argument("job", choices=FEED_JOBS)
 
     queries = add(query, "--data", "--save")

@@ -42,7 +42,7 @@ def test_exports_can_be_checked_watched_and_run_through(spark, exports, tmp_path
     assert spark.read.parquet(f"{tmp_path}/all/watchlist_drilldown").count() == 2
 
 
-def test_feed_can_be_merged_and_watched(spark, tmp_path):
+def test_feed_can_be_merged_and_watched(spark, tmp_path, capsys):
     stored, fetched = f"{tmp_path}/reviews.parquet", f"{tmp_path}/feed"
     reviews(spark, [review("before")]).write.parquet(stored)
     feed(spark, [review("after", posted_at=NOON)]).write.parquet(fetched)
@@ -50,6 +50,17 @@ def test_feed_can_be_merged_and_watched(spark, tmp_path):
     assert [row.content for row in ReviewStore(spark, f"{tmp_path}/store").read().collect()] == ["after"]
     assert run("watch-feed", "daily_ratings", "--feed", fetched, "--data", tmp_path, "--output", tmp_path / "job") == 0
     assert DailyRatings(spark, f"{tmp_path}/job").result().first().n_negative == 1
+    shown = capsys.readouterr().out
+    assert "updated" in shown and "2025-07-10" in shown
+
+
+@pytest.mark.parametrize("store", ["phrase-counts", "monthly-counts"])
+def test_count_store_can_be_saved_as_plain_parquet(spark, tmp_path, store):
+    stored, fetched, kept, saved = (f"{tmp_path}/{name}" for name in ("reviews", "feed", "kept", "saved"))
+    reviews(spark, [review("slow sync")]).write.parquet(stored)
+    feed(spark, [review("slow sync", review_id=9)]).write.parquet(fetched)
+    assert run("update", store, "--load", stored, "--feed", fetched, "--output", kept, "--save", saved) == 0
+    assert spark.read.parquet(saved).select("rating", "bigram", "count").collect() == [(1, "slow sync", 2)]
 
 
 def test_query_is_run_by_name(spark, odd_dir, capsys):
