@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
+from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.operators.distribution import tasks_for
-from starphrase.operators.joins import join_lookup, measure
+from starphrase.operators.joins import Measured, join_lookup, measure
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
 from starphrase.workspace import materialize
 
@@ -27,65 +26,52 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per linked ``node``, with a ``component`` that is equal exactly for connected nodes.
+    """One row per linked ``node``, with a ``component``: one of the nodes connected to it, the same for them all.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the node that comes
-    first, in a pseudo-random order, among those that it is seen to be connected to. That shrinks the graph
-    by a constant factor or more, so the iterations grow with the logarithm of a component's size and not
-    with the length of its chains.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the neighbour that comes
+    first in a pseudo-random order. That shrinks the graph by a constant factor or more, so the iterations grow
+    with the logarithm of a component's size and not with the length of its chains.
 
     Args:
-        edges: string columns ``source`` and ``target``.
+        edges: ``source`` and ``target``, of one type and never null.
     """
+    links = measure(edges.select("source", "target"))
+    if not links.n_rows:
+        return links.rows.toDF("node", "component")
     moves = []
-    for iteration in count():
-        stars = materialize(_link_to_batch_leaders(edges, seed=iteration))
-        move = materialize(stars.groupBy("node").agg(F.min_by("leader", "order").alias("component")))
-        moves.append(move)
-        remaining = measure(
-            stars.join(move.toDF("node", "source"), "node")
-            .join(move.toDF("leader", "target"), "leader")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target")
-            .distinct()
-        )
-        if not remaining.n_rows:
-            break
-        edges = remaining.rows
-
-    components = moves.pop()
-    for move in reversed(moves):
-        sizes = move.groupBy("component").count()
-        onward = sizes.join(components.toDF("component", "final"), "component", "left")
-        components = join_lookup(move, onward, ["component"], "count").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    while links.n_rows:
+        tasks = tasks_for(edges.sparkSession, links.n_rows)
+        move = measure(_first_neighbours(links.rows, seed=len(moves)).coalesce(tasks))
+        moves.append((move.rows, tasks))
+        links = measure(_contracted(links.rows, move).coalesce(tasks))
+
+    components = moves.pop()[0].select("node", "component")
+    for move, tasks in reversed(moves):
+        onward = move.groupBy("component").count().join(components.toDF("component", "final"), "component")
+        moved = join_lookup(move, onward.coalesce(tasks), ["component"], "count", "left")
+        components = moved.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
-def _link_to_batch_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each Arrow batch of edges by one link from every node to the ``leader`` of its piece.
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``degree`` and, as ``component``, the first of itself and its neighbours."""
+
+    def order(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+    first = F.least(order("source"), F.min(order("target")))["node"]
+    nodes = both_directions(edges).groupBy("source").agg(first, F.count("*"))
+    return nodes.toDF("node", "component", "degree")
 
-    This keeps what is connected, and leaves even the busiest node with a single row per batch.
-    """
 
-    def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def leader_of(node: tuple[int, str]) -> tuple[int, str]:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents: dict[tuple[int, str], tuple[int, str]] = {}
-            for edge in zip(*batch.to_pydict().values()):
-                first, second = sorted([leader_of(edge[:2]), leader_of(edge[2:])])
-                parents[second] = first
-            orders, leaders = zip(*map(leader_of, parents))
-            yield pa.record_batch({"node": [name for _, name in parents], "leader": leaders, "order": orders})
-
-    ordered = edges.select(F.xxhash64(F.lit(seed), "source"), "source", F.xxhash64(F.lit(seed), "target"), "target")
-    return ordered.mapInArrow(link_batches, "node string, leader string, order bigint")
+def _contracted(edges: DataFrame, move: Measured) -> DataFrame:
+    """The distinct edges that are left when every node has moved."""
+    for end in ("source", "target"):
+        lookup = replace(move, rows=move.rows.toDF(end, f"new_{end}", "degree"))
+        edges = join_lookup(edges, lookup, [end], "degree").drop("degree")
+    ends = ("new_source", "new_target")
+    apart = edges.where(F.col("new_source") != F.col("new_target"))
+    return apart.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
 def weighted_centrality(

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starphrase.settings import broadcast_limit
-from starphrase.workspace import materialize, materialize_with_totals
+from starphrase.settings import SHUFFLE_PARTITIONS, broadcast_limit
+from starphrase.workspace import materialize_with_totals
 
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
 VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 HOT_KEYS = 50_000
+ROWS_PER_SALT = 1000
+LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -51,24 +53,56 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).join_side()
 
 
+def hottest(lookup: DataFrame, weight: str) -> DataFrame:
+    """As many rows of a stored table as the broadcast limit allows, marked for broadcast and without ``weight``.
+
+    Those with the most weight per byte are taken. A histogram finds the cut, so the table is not sorted.
+    """
+    n_bytes = _row_bytes(lookup.drop(weight).schema)
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.col(weight) / n_bytes))
+    room, fits = broadcast_limit(lookup.sparkSession), F.lit(False)
+    for lowest, size in sorted(lookup.groupBy(level).agg(F.sum(n_bytes)).dropna().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        fits = level >= lowest
+    return F.broadcast(lookup.where(fits).drop(weight))
+
+
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner-join a large table to a lookup table that has one row per key, however skewed the keys are.
-
-    A small lookup is broadcast. Of a large one only the ``hot_keys`` heaviest rows are, and the facts
-    with other keys are shuffled; none of those keys can hold more than ``1 / hot_keys`` of the weight.
+    """Join a large table to a lookup table with few rows per key: by broadcast if that is small, else with salt.
 
     Args:
-        weight: a column of ``lookup`` that grows with the number of facts that have the key.
+        weight: a column of ``lookup`` that tells roughly how many facts have the key.
     """
-    keys = list(keys)
     table = lookup if isinstance(lookup, Measured) else measure(lookup)
     if table.is_small:
-        return facts.join(table.join_side(), keys)
-    head = F.broadcast(materialize(table.rows.orderBy(F.desc(weight), *keys).limit(hot_keys)))
-    tail = facts.join(head, keys, "left_anti").join(table.rows, keys)
-    return facts.join(head, keys).unionByName(tail)
+        return facts.join(table.join_side(), list(keys), how)
+    return join_salted(facts, table.rows, keys, weight, how)
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+    """Shuffle-join a large table to a stored lookup table, however skewed the keys are, reading the facts once.
+
+    The facts of the ``HOT_KEYS`` heaviest keys are dealt over several tasks, each of which gets a copy of the
+    lookup row. No other key can hold more than ``1 / HOT_KEYS`` of the weight. Only hashes are broadcast.
+    """
+    key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in keys])
+    heavy = lookup.where(F.col(weight) > ROWS_PER_SALT).groupBy(key_hash.alias("_hash"))
+    salts = heavy.agg(F.ceil(F.max(weight) / ROWS_PER_SALT).alias("_salts"))
+    hot = measure(salts.orderBy(F.desc("_salts"), "_hash").limit(HOT_KEYS))
+    if not hot.n_rows:
+        return facts.join(lookup, list(keys), how)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot.rows), key_hash == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted(facts, F.spark_partition_id() % n_salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrow_to_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -92,9 +126,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def _size_totals(schema: T.StructType) -> dict[str, Column]:
-    sizes = [f"{ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)} * count(*)"]
+def _row_bytes(schema: T.StructType) -> Column:
+    size = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)).cast("bigint")
     for field in schema:
         if isinstance(field.dataType, VARIABLE_WIDTH):
-            sizes.append(f"coalesce(sum(octet_length(cast(`{field.name}` AS string))), 0)")
-    return {"n_rows": F.count("*"), "n_bytes": F.expr(" + ".join(sizes))}
+            size += F.coalesce(F.octet_length(F.col(f"`{field.name}`").cast("string")), F.lit(0))
+    return size
+
+
+def _size_totals(schema: T.StructType) -> dict[str, Column]:
+    return {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(_row_bytes(schema)), F.lit(0))}

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_BYTES = "spark.starphrase.broadcastBytes"
 INLINE_TERMS = "spark.starphrase.inlineTerms"
 WHOLE_FILE_BYTES = "spark.starphrase.wholeFileBytes"

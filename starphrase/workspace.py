@@ -9,10 +9,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starphrase.settings import RELEASE_SHUFFLES, scoped_settings, unless_set
+from starphrase.sources.filesystem import NewFolder, escape_glob
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -38,7 +42,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a table once, now, and keep it in the shared folder with its lineage cut."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with _releasing_shuffles(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -46,3 +51,33 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     observation = Observation()
     observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
     return materialize(observed), observation.get
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new path as Parquet, and return the stored table.
+
+    This suits large results better than a checkpoint does: it is compressed, and is read column by column.
+    """
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+class Scratch(AbstractContextManager):
+    """Tables that a job needs only for the length of a ``with`` block, after which they are removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._path = new_folder(spark, label)
+        self._folder = NewFolder(spark, self._path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute a table once, now, and keep it until the block ends."""
+        return store(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Nothing reads the shuffle files behind a saved result again, so Spark may free their disk space at once."""
+    return scoped_settings(spark, unless_set(spark, {RELEASE_SHUFFLES: True}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starphrase.operators.distribution import add_row_id, replicate_to_target, spread
 from starphrase.operators.graph import connected_components, weighted_centrality
-from starphrase.operators.joins import join_lookup, join_null_safe, measure
+from starphrase.operators.joins import hottest, join_lookup, join_null_safe, join_salted, measure
 from starphrase.operators.matching import TermMatcher
 from starphrase.operators.products import count_cross_pairs, count_pairs, dot_products
 from starphrase.operators.ranking import GROUP_LIMIT_SETTING, top_n_per_group
@@ -52,13 +52,31 @@ def test_size_check_counts_bytes_and_not_just_rows(spark):
         assert not measure(table(spark, "texts array<string>", [(["long" * 300],)])).is_small
 
 
-def test_lookup_join_is_complete_when_the_lookup_is_too_large_to_broadcast(spark, nothing_is_small):
+def test_lookup_join_is_complete_when_the_lookup_is_too_large_to_broadcast(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("starphrase.operators.joins.ROWS_PER_SALT", 5)
     keys = [0] * 50 + list(range(20)) + [None, 99]
     lookup = table(spark, "key int, weight int", [(key, keys.count(key)) for key in range(20)])
-    joined = join_lookup(table(spark, "key int", [(key,) for key in keys]), lookup, ["key"], "weight", hot_keys=3)
+    joined = join_lookup(table(spark, "key int", [(key,) for key in keys]), lookup, ["key"], "weight")
     assert_same_rows(joined.collect(), [(key, keys.count(key)) for key in keys[:-2]])
 
 
+def test_salted_join_reads_the_facts_once_and_splits_a_hot_key(spark, nothing_is_small):
+    facts = spark.range(20_000, numPartitions=8).select(F.when(F.col("id") > 1, 7).otherwise(F.col("id")).alias("key"))
+    lookup = table(spark, "key int, weight int", [(7, 19_998), (0, 1)])
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = join_salted(facts, lookup, ["key"], "weight", "left")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.key, row.weight) for row in rows) == {(7, 19_998): 19_998, (0, 1): 1, (1, None): 1}
+    assert len({row.task for row in rows if row.key == 7}) > 1
+
+
+def test_hottest_rows_fit_the_broadcast_limit(spark):
+    lookup = table(spark, "word string, count int", [("the", 900), ("of", 500), ("rare", 1), ("long" * 99, 950)])
+    with scoped_settings(spark, {BROADCAST_BYTES: 60}):
+        assert_same_rows(hottest(lookup, "count").collect(), [("the",), ("of",)])
+
+
 def test_null_keys_match_each_other(spark):
     left = table(spark, "key int, a int", [(None, 1), (1, 2)])
     right = table(spark, "key int, b int", [(None, 3), (2, 4)])
