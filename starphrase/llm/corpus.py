@@ -27,7 +27,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), by=["doc_id"])
 
 
-def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
+def one_row_per_id(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """Drop rows without a ``key``, and of rows that share one keep the greatest by the ``order`` columns.
 
     Only the keys are shuffled unless some key really is repeated.
@@ -36,7 +36,7 @@ def one_row_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     n_rows, n_keys = rows.agg(F.count("*"), F.count_distinct(key)).first()
     if n_rows == n_keys:
         return rows
-    whole = F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in rows.columns])
+    whole = F.struct(*map(_column, rows.columns))
     return rows.groupBy(key).agg(F.max_by(whole, F.struct(*order)).alias("kept")).select("kept.*")
 
 
@@ -46,6 +46,22 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts, "doc_id", "text")
 
 
+def whole_documents(docs: DataFrame) -> DataFrame:
+    """One row per document with all its columns. The other columns decide between rows with equal texts."""
+    return one_row_per_id(docs, "doc_id", "text", F.struct(*map(_column, docs.columns)).cast("string"))
+
+
+def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that ``texts`` has, with their ``text`` from there and any ``n_chars`` brought up to date."""
+    text = F.when(F.col("was_null"), None).otherwise(F.col("text"))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    others = F.struct(*[_column(name) for name in docs.columns if name not in changed]).alias("others")
+    joined = docs.select("doc_id", others, F.isnull("text").alias("was_null")).join(texts.select("doc_id", "text"), "doc_id")
+    return joined.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly columns so that they are computed once per row.
 
@@ -53,3 +69,7 @@ def computed_once(**columns: Column) -> Column:
     explode. It does neither with the output of a generator.
     """
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -6,16 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.llm import bpe, language_id
-from starphrase.llm.corpus import read_documents
+from starphrase.llm.corpus import read_documents, read_table
+from starphrase.llm.decontamination import find_contamination
 from starphrase.llm.line_dedup import dedup_lines
+from starphrase.llm.paragraph_dedup import dedup_paragraphs
+from starphrase.llm.quality import score_documents
+from starphrase.llm.simhash_dedup import near_duplicates
+from starphrase.llm.suffix_dedup import remove_repeats
 from starphrase.llm.token_counts import count_tokens
 from starphrase.llm.tokenizer_files import TokenizerFile, tokenizer_path
+from starphrase.llm.top_k_search import quantize, top_k_search
 from starphrase.workspace import new_folder
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 LANGUAGE_FOLDS = 5
+QUERY_STEP = 50
+NEIGHBOURS = 5
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones, and the highest similarity to any."""
+    docs = read_documents(spark, data_dir)
+    matches = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    found = matches.groupBy("doc_id").agg(F.collect_list("item_id").alias("item_ids"), F.max("similarity").alias("best"))
+    return (
+        docs.select("doc_id")
+        .dropna()
+        .distinct()
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("best").isNotNull().alias("contaminated"),
+            F.sort_array(F.coalesce("item_ids", F.array())).alias("item_ids"),
+            F.coalesce("best", F.lit(0.0)).alias("similarity"),
+        )
+    )
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +50,29 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_documents(spark, data_dir))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_STEP == 0), vectors, NEIGHBOURS)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it lies in 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        F.col("length").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows the context. The cache starts empty."""
     tokenizer = TokenizerFile.read(spark, tokenizer_path(COUNTING_TOKENIZER))
@@ -30,6 +80,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chances of being well written and of being toxic; ``keep`` asks for the one and not the other."""
+    labels = read_table(spark, data_dir, "labels")
+    scores = score_documents(read_documents(spark, data_dir), labels, targets=["quality", "toxic"])
+    is_quality, is_toxic = F.col("quality_score") >= 0.5, F.col("toxic_score") > 0.5
+    return scores.withColumns({"keep": is_quality & ~is_toxic, "is_quality": is_quality, "is_toxic": is_toxic})
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of the ids and the decoded text."""
     tokenizer = TokenizerFile.read(spark, tokenizer_path(ENCODING_TOKENIZER))
@@ -45,3 +103,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
     predictions = language_id.predict(docs, language_id.train(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and long passages that repeat earlier ones, and where those stood."""
+    return dedup_paragraphs(read_documents(spark, data_dir))
