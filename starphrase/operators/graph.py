@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from starphrase.operators.distribution import tasks_for
 from starphrase.operators.joins import Measured, join_lookup, measure
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
-from starphrase.workspace import materialize
+from starphrase.workspace import Scratch, materialize
 
 LINKS_PER_BLOCK = 100_000
 CHECKPOINT_INTERVAL = 5
+# Under one order a component's first node absorbs a further ring of neighbours each time, which ends stars at once.
+ITERATIONS_PER_ORDER = 6
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -35,15 +37,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Args:
         edges: ``source`` and ``target``, of one type and never null.
     """
-    links = measure(edges.select("source", "target"))
-    if not links.n_rows:
-        return links.rows.toDF("node", "component")
-    moves = []
-    while links.n_rows:
-        tasks = tasks_for(edges.sparkSession, links.n_rows)
-        move = measure(_first_neighbours(links.rows, seed=len(moves)).coalesce(tasks))
-        moves.append((move.rows, tasks))
-        links = measure(_contracted(links.rows, move).coalesce(tasks))
+    spark, moves = edges.sparkSession, []
+    # Links are written as tables. Checkpoints would hand on size estimates, which every join multiplies.
+    with Scratch(spark, "components") as scratch:
+        links = scratch.store(edges.select("source", "target"))
+        while n_links := links.count():
+            tasks = tasks_for(spark, n_links)
+            move = measure(_first_neighbours(links, seed=len(moves) // ITERATIONS_PER_ORDER).coalesce(tasks))
+            moves.append((move.rows, tasks))
+            links = scratch.store(_contracted(links, move).coalesce(tasks))
+    if not moves:
+        return spark.createDataFrame([], links.schema).limit(0).toDF("node", "component")
 
     components = moves.pop()[0].select("node", "component")
     for move, tasks in reversed(moves):
