@@ -8,7 +8,6 @@ finding them an equi-join. Their edit similarity then decides.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +19,8 @@ from starphrase.workspace import Scratch, new_folder, store
 
 WORD = r"[\p{L}\p{N}\p{M}]++"
 BITS = 64
-# Two 32-bit counters share one sum, so 32 sums count all 64 bits.
-LANE_BITS = 32
-LANE_MASK = 1 | 1 << LANE_BITS
+# A line of fewer bytes has fewer than 2**14 words, so 16-bit counters are wide enough for it.
+LONG_LINE_BYTES = 2**15 - 1
 # Comparing this many unrelated fingerprints in a bucket costs about as much as shuffling one row.
 CHANCE_BUCKET_SIZE = 128
 MAX_KEY_BLOCKS = 4
@@ -63,21 +61,30 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
     """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest`` of its words, its SimHash ``sketch``."""
-    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "line"))
-    lines = lines.select("doc_id", "place", computed_once(words=_words(F.col("line"))))
-    digests = computed_once(low=F.xxhash64("words"), high=F.xxhash64(F.lit(1), "words"))
-    features = lines.select("*", digests).select("doc_id", "place", "low", "high", F.explode(F.array_distinct("words")).alias("word"))
-    hashed = features.select("doc_id", "place", "low", "high", F.explode(F.array(F.xxhash64("word"))).alias("hash"))
 
-    lanes = [f"sum(shiftrightunsigned(hash, {lane}) & {LANE_MASK}) AS lane_{lane}" for lane in range(LANE_BITS)]
-    counted = hashed.groupBy("doc_id", "place", "low", "high").agg(F.count("*").alias("n"), *map(F.expr, lanes))
-
-    def majority(bit: int) -> Column:
-        ones = f"(shiftright(lane_{bit % LANE_BITS}, {bit - bit % LANE_BITS}) & {2**LANE_BITS - 1})"
-        return F.expr(f"if(2 * {ones} > n, shiftleft(1L, {bit}), 0L)")
-
-    sketch = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(BITS)))
-    return counted.select("doc_id", "place", F.struct("low", "high").alias("digest"), sketch.alias("sketch"))
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.posexplode(_lines()).alias("place", "text"))
+
+    is_long = F.octet_length("text") >= LONG_LINE_BYTES
+    usual = _simhashes(lines_of(texts).where(~is_long), counter_bits=16)
+    return usual.unionByName(_simhashes(lines_of(texts.where(is_long)).where(is_long), counter_bits=32))
+
+
+def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """Count the set bits of the words' hashes with several counters packed into each 64-bit sum."""
+    split = lines.select("doc_id", "place", computed_once(words=_words(F.col("text"))))
+    digested = split.select("*", computed_once(low=F.xxhash64("words"), high=F.xxhash64(F.lit(1), "words")))
+    line = ["doc_id", "place", "low", "high"]
+    features = digested.select(*line, F.explode(F.array_distinct("words")).alias("word"))
+    hashed = features.select(*line, F.xxhash64("word").alias("hash"))
+
+    ones, flag = sum(1 << bit for bit in range(0, BITS, counter_bits)), counter_bits - 2
+    sums = [F.expr(f"sum(shiftrightunsigned(hash, {lane}) & {ones}) AS lane_{lane}") for lane in range(counter_bits)]
+    # With this head start, a counter reaches its flag bit exactly if it has counted more than half the words.
+    head_start = F.expr(f"({2**flag - 1} - shiftright(count(*), 1)) * {ones} AS head_start")
+    bits = [f"shiftleft(shiftright(lane_{lane} + head_start, {flag}) & {ones}, {lane})" for lane in range(counter_bits)]
+    counted = hashed.groupBy(*line).agg(head_start, *sums)
+    return counted.selectExpr("doc_id", "place", "struct(low, high) AS digest", f"{' | '.join(bits)} AS sketch")
 
 
 def _lines() -> Column:
