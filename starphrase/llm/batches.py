@@ -19,6 +19,8 @@ Batches = Iterable[pa.RecordBatch]
 
 # Arrays derived from this much text still fit in a processor's cache.
 SLICE_BYTES = 2**18
+# Arrow builds a hash table anew for every lookup, which pays only for this much text.
+LOOKUP_BYTES = 2**23
 
 _supplied_applications: set[str] = set()
 

@@ -1,34 +1,47 @@
 """Byte-level BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 A corpus has far fewer distinct words than words, so the tokenizer sees each word once and the rest is joins. The
-frequent words' ids are broadcast. Only mentions of rare words are shuffled, so no key of that join is hot.
+frequent words, and the pieces, are broadcast and joined inside each task, a column at a time. Only mentions of rare
+words are shuffled to the word table and back to their positions, so no key of that join is hot.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, list_array, map_batches, offsets_of
+from starphrase.llm.batches import (
+    LOOKUP_BYTES,
+    Batches,
+    bounded_slices,
+    list_array,
+    map_batches,
+    offsets_of,
+    text_slices,
+)
 from starphrase.llm.corpus import texts_of
+from starphrase.llm.hashing import strings
 from starphrase.llm.tokenizer_files import TokenizerFile
 from starphrase.operators.joins import hottest
 from starphrase.workspace import Scratch, new_folder, store
 
 ID_TYPE = np.dtype("<u4")
-ROWS_PER_STEP = 200_000
+IDS_PER_STEP = 2**20
 
-# A word is leading white space and then either letters up to white space or punctuation, or anything up to white
-# space. The tokenizer always cuts there too, whichever Unicode version it knows, and makes any finer cuts itself.
-SPACE, NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
-WORD = rf"{SPACE}*+(?:\p{{L}}++(?=[{SPACE}\p{{Punct}}])|{NOT_SPACE}++)|{SPACE}++"
+# A word ends before a space or line feed that follows anything but white space, and before one of these marks that
+# follows a letter. The tokenizer always cuts there too, and it makes any finer cuts itself.
+WORD_ENDS = b" \n"
+MARKS = b".,;:!?"
+ASCII_SPACES = b"\t\n\x0b\x0c\r "
+# All other white space starts with one of these bytes, and is two or three bytes long.
+TWO_BYTE_SPACE_LEADS = b"\xc2"
+THREE_BYTE_SPACE_LEADS = b"\xe1\xe2\xe3"
 
 # In a vocabulary file these bytes stand for themselves; the others are numbered from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -48,26 +61,16 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """
     _check_is_word_by_word(tokenizer)
     spark, texts = docs.sparkSession, texts_of(docs)
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    folder = new_folder(spark, "word-ids")
     with Scratch(spark, "word-table") as scratch:
-        counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
-        table = scratch.store(
-            map_batches(counts, partial(_encode_words, tokenizer), "word string, count bigint, part binary")
-        )
-        frequent = F.broadcast(store(hottest(table, "count"), f"{folder}/frequent"))
-        mentions = texts.select("doc_id", F.posexplode(words).alias("position", "word"))
-        rare_mentions = mentions.join(frequent, "word", "left_anti").join(table.hint("shuffle_hash"), "word")
+        counts = map_batches(texts, _count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+        table = scratch.store(map_batches(counts, partial(_encode_words, tokenizer), "word binary, n bigint, part binary"))
+        frequent = spark.sparkContext.broadcast(hottest(table, "n").toArrow().combine_chunks())
+        mentions = map_batches(texts, partial(_rare_mentions, frequent), "doc_id bigint, position bigint, word binary")
         in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]
-        rare = store(rare_mentions.groupBy("doc_id").agg(in_order.alias("rare_parts")), f"{folder}/rare")
-
-    parts = (
-        texts.join(rare, "doc_id", "left")
-        .select("doc_id", "rare_parts", F.posexplode_outer(words).alias("position", "word"))
-        .join(frequent, "word", "left")
-        .select(_is_first().alias("is_first"), "part", "doc_id", F.when(_is_first(), F.col("rare_parts")).alias("rare"))
-    )
-    return map_batches(parts, _assemble_ids, "doc_id bigint, ids array<int>, packed_ids binary")
+        rare = mentions.join(table.hint("shuffle_hash"), "word").groupBy("doc_id").agg(in_order.alias("rare_parts"))
+        rare = store(rare, new_folder(spark, "rare-words"))
+    schema = "doc_id bigint, ids array<int>, packed_ids binary"
+    return map_batches(texts.join(rare, "doc_id", "left"), partial(_assemble_ids, frequent), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -78,22 +81,9 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     except an earlier ``text``.
     """
     _check_is_word_by_word(tokenizer)
-    rows = encoded.drop("text")
-    names = [name for name in rows.columns if name != "ids"]
-    # Kept columns travel under numbered names, so that none can clash with a working column.
-    rows = rows.toDF(*[name if name == "ids" else f"kept_{number}" for number, name in enumerate(rows.columns)])
-    kept = rows.drop("ids")
-    parts = (
-        rows.select(*kept.columns, F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(_pieces(encoded.sparkSession, tokenizer)), "id", "left")
-        .select(
-            _is_first().alias("is_first"),
-            "part",
-            *[F.when(_is_first(), F.col(name)).alias(name) for name in kept.columns],
-        )
-    )
-    schema = kept.withColumn("text", F.lit("")).schema.toNullable().toDDL()
-    return map_batches(parts, _assemble_texts, schema).toDF(*names, "text")
+    rows, pieces = encoded.drop("text"), encoded.sparkSession.sparkContext.broadcast(_pieces(tokenizer))
+    schema = rows.drop("ids").withColumn("text", F.lit("")).schema.toNullable().toDDL()
+    return map_batches(rows, partial(_assemble_texts, pieces), schema)
 
 
 def _check_is_word_by_word(tokenizer: TokenizerFile) -> None:
@@ -103,9 +93,8 @@ def _check_is_word_by_word(tokenizer: TokenizerFile) -> None:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"] or settings["model"].get("dropout"))
-        and all(
-            re.fullmatch(r"[^\w\s]\S*", token["content"])
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        and not any(
+            set(token["content"].encode()) & set(WORD_ENDS + MARKS) or token["rstrip"] or token["single_word"]
             for token in settings["added_tokens"]
         )
     )
@@ -113,61 +102,83 @@ def _check_is_word_by_word(tokenizer: TokenizerFile) -> None:
         raise ValueError("Expected a byte-level BPE without normalizer, prefix space or added tokens that span words")
 
 
-def _pieces(spark: SparkSession, tokenizer: TokenizerFile) -> DataFrame:
-    """Each ``id`` with its bytes as ``part``. The table is smaller than the tokenizer's file, which is bounded."""
+def _pieces(tokenizer: TokenizerFile) -> pa.Table:
+    """Each ``id`` with its bytes as ``piece``. The table is smaller than the tokenizer's file, which is bounded."""
     others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
     byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
-    vocabulary = tokenizer.load().get_vocab()
-    parts = [bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode() for piece in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "part": parts}))
+    ids = tokenizer.load().get_vocab()
+    pieces = [bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode() for piece in ids]
+    return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces})
+
+
+def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values laid end to end, and the offset of each value followed by the total."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, with their leading white space, so that together they are the text."""
+    data, text_starts = _flattened(texts)
 
-def _is_first() -> Column:
-    return F.coalesce(F.col("position") == 0, F.lit(True))
+    def is_any(values: np.ndarray, wanted: bytes) -> np.ndarray:
+        return np.logical_or.reduce([values == byte for byte in wanted])
+
+    may_be_space = is_any(data, ASCII_SPACES)
+    may_be_space[1:] |= is_any(data[:-1], TWO_BYTE_SPACE_LEADS)
+    may_be_space[2:] |= is_any(data[:-2], THREE_BYTE_SPACE_LEADS)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_any(data[1:], WORD_ENDS) & ~may_be_space[:-1] | is_any(data[1:], MARKS) & is_letter[:-1]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return list_array(np.searchsorted(cuts, text_starts.astype(np.int32)), words)
+
+
+def _count_words(batches: Batches) -> Batches:
+    for batch in text_slices(batches, 2 * LOOKUP_BYTES):
+        yield pa.record_batch(_split_words(batch["text"]).values.value_counts().flatten(), ["word", "n"])
 
 
 def _encode_words(tokenizer: TokenizerFile, batches: Batches) -> Batches:
     for batch in batches:
-        encodings = tokenizer.load().encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
+        encodings = tokenizer.load().encode_batch_fast(strings(batch["word"]), add_special_tokens=False)
         parts = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         yield batch.append_column("part", pa.array(parts, pa.binary()))
 
 
-def _whole_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Regroup exploded rows so that no document is cut.
+def _rare_mentions(frequent: Broadcast, batches: Batches) -> Batches:
+    for batch in text_slices(batches, LOOKUP_BYTES):
+        words = _split_words(batch["text"])
+        firsts = words.offsets.to_numpy().astype(np.int64)
+        rare = np.flatnonzero(pc.invert(pc.is_in(words.values, frequent.value["word"])))
+        owners = np.searchsorted(firsts, rare, "right") - 1
+        columns = [batch["doc_id"].take(owners), rare - firsts[owners], words.values.take(rare)]
+        yield pa.record_batch(columns, ["doc_id", "position", "word"])
 
-    An explode and a broadcast join leave a document's rows together and in order, so this needs no shuffle.
-    """
-    pending, n_rows = [], 0
+
+def _assemble_ids(frequent: Broadcast, batches: Batches) -> Batches:
+    """Join every position to its word's ids. The gaps that frequent words leave take the rare ones' in order."""
+    for batch in text_slices(batches, LOOKUP_BYTES):
+        words, rare_parts = _split_words(batch["text"]), batch["rare_parts"].flatten()
+        rows = pc.index_in(words.values, frequent.value["word"]).fill_null(-1).to_numpy().copy()
+        rows[rows < 0] = len(frequent.value) + np.arange(len(rare_parts))
+        parts = pa.concat_arrays([*frequent.value["part"].chunks, rare_parts]).take(rows)
+        packed = pc.binary_join(list_array(words.offsets, parts), pa.scalar(b"", parts.type))
+        data, offsets = _flattened(packed)
+        ids = list_array(offsets // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int32))
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "packed_ids": packed})
+        yield from (encoded[part] for part in bounded_slices(ids.value_lengths().to_numpy(), IDS_PER_STEP))
+
+
+def _assemble_texts(pieces: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        if n_rows >= ROWS_PER_STEP and (cut := pc.index(batch["is_first"], True).as_py()) >= 0:
-            yield pa.concat_batches([*pending, batch[:cut]])
-            pending, n_rows, batch = [], 0, batch[cut:]
-        pending.append(batch)
-        n_rows += len(batch)
-    if n_rows:
-        yield pa.concat_batches(pending)
-
-
-def _joined(parts: pa.Array, is_first: pa.Array) -> list[bytes]:
-    offsets = np.append(pc.indices_nonzero(is_first).to_numpy().astype(np.int64), len(parts))
-    return pc.binary_join(list_array(offsets, parts), pa.scalar(b"", parts.type)).to_pylist()
-
-
-def _assemble_ids(batches: Batches) -> Batches:
-    for rows in _whole_documents(batches):
-        documents = rows.filter(rows["is_first"])
-        # A gap is a rare word, except in a document without any: there it is the one row of an empty text.
-        owners = np.cumsum(rows["is_first"].to_numpy(zero_copy_only=False)) - 1
-        is_rare = pc.and_(rows["part"].is_null(), documents["rare"].is_valid().take(owners))
-        parts = pc.replace_with_mask(rows["part"], is_rare, documents["rare"].flatten()).fill_null(b"")
-        packed = _joined(parts, rows["is_first"])
-        offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in packed])
-        ids = list_array(offsets, np.frombuffer(b"".join(packed), ID_TYPE).astype(np.int32))
-        yield pa.record_batch({"doc_id": documents["doc_id"], "ids": ids, "packed_ids": packed})
-
-
-def _assemble_texts(batches: Batches) -> Batches:
-    for rows in _whole_documents(batches):
-        texts = [data.decode(errors="replace") for data in _joined(rows["part"].fill_null(b""), rows["is_first"])]
-        yield rows.filter(rows["is_first"]).append_column("text", pa.array(texts)).drop_columns(["is_first", "part"])
+        for part in bounded_slices(batch["ids"].value_lengths().fill_null(0).to_numpy(), IDS_PER_STEP):
+            ids = batch["ids"][part]
+            joined = pieces.value["piece"].chunk(0).take(pc.index_in(ids.flatten(), pieces.value["id"]))
+            offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+            texts = strings(pc.binary_join(list_array(offsets, joined.fill_null(b"")), b""))
+            yield batch[part].append_column("text", pa.array(texts)).drop_columns("ids")
