@@ -10,16 +10,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starphrase.llm.batches import LOOKUP_BYTES, Batches, list_array, map_batches, text_slices
 from starphrase.llm.corpus import one_row_per_id, texts_of
 from starphrase.operators.joins import Measured, hottest, join_lookup, join_salted, measure
 from starphrase.workspace import Scratch, materialize, new_folder, store
 
 UNDETERMINED = "und"
-WORD = r"\p{L}[\p{L}\p{M}]*+"
+# A word is a letter followed by letters and marks.
+BETWEEN_WORDS = r"[^\pL\pM]\PL*"
+TALLY_SCHEMA = "doc_id bigint, feature string, lang string, gain bigint, n bigint"
 MAX_ORDER = 4
 # What a language never showed counts as this many occurrences in the largest language.
 UNSEEN_COUNT = 0.1
@@ -46,7 +54,9 @@ def train(docs: DataFrame, max_order: int = MAX_ORDER) -> LanguageModel:
     spark = docs.sparkSession
     labelled = one_row_per_id(docs.select("doc_id", "text", "lang"), "doc_id", "text", "lang").dropna(subset="lang")
     with Scratch(spark, "language-counts") as scratch:
-        words = scratch.store(labelled.select("lang", F.explode(_words()).alias("feature")).groupBy("lang", "feature").count())
+        texts = labelled.dropna(subset="text").select("lang", F.make_valid_utf8("text").alias("text"))
+        words = map_batches(texts, _count_words, "lang string, feature string, n bigint").groupBy("lang", "feature")
+        words = scratch.store(words.agg(F.sum("n").alias("count")))
         # Every n-gram is the beginning of a longest one, so only those are counted place by place.
         longest = words.select("lang", "count", F.explode(_longest_grams("feature", max_order)).alias("gram"))
         longest = longest.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -74,8 +84,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = texts_of(docs)
     with Scratch(docs.sparkSession, "language-scores") as scratch:
         # Frequent words are scored while the text is read. Only mentions of the others are shuffled.
-        mentions = texts.select("doc_id", F.explode(_words()).alias("feature"), F.lit(1).alias("n"))
-        first = scratch.store(_tally(mentions.join(hottest(model.words, "count"), "feature", "left")))
+        frequent = docs.sparkSession.sparkContext.broadcast(hottest(model.words, "count").toArrow().combine_chunks())
+        valid = texts.withColumn("text", F.make_valid_utf8("text"))
+        first = scratch.store(map_batches(valid, partial(_tally_frequent, frequent), TALLY_SCHEMA))
+        frequent.destroy()
         rare = first.where(F.col("feature").isNotNull()).select("doc_id", "feature", "n")
 
         wanted = rare.groupBy("feature").count()
@@ -91,8 +103,57 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return materialize(verdicts.fillna({"lang_pred": UNDETERMINED, "score": 0.0}))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+def _words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Each text as numbers in a vocabulary, and that vocabulary. It may hold an empty string, which is no word."""
+    split = pc.ascii_split_whitespace(texts)
+    chunks = split.values.dictionary_encode()
+    # Only the distinct chunks are searched for letters. A space in front drops any marks that a chunk starts with.
+    spaced = pc.binary_replace_slice(pc.utf8_lower(chunks.dictionary), 0, 0, " ")
+    runs = pc.split_pattern_regex(spaced, BETWEEN_WORDS)
+    words = runs.values.dictionary_encode()
+    numbers = list_array(runs.offsets, words.indices).take(chunks.indices)
+    return list_array(numbers.offsets.take(split.offsets), numbers.values), words.dictionary
+
+
+def _count_words(batches: Batches) -> Batches:
+    for batch in text_slices(batches, LOOKUP_BYTES):
+        texts, vocabulary = _words(batch["text"])
+        for lang in batch["lang"].unique():
+            counts = np.bincount(texts.filter(pc.equal(batch["lang"], lang)).flatten(), minlength=len(vocabulary))
+            seen = np.flatnonzero((counts > 0) & (pc.binary_length(vocabulary).to_numpy() > 0))
+            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": vocabulary.take(seen), "n": counts[seen]})
+
+
+def _tally_frequent(frequent: Broadcast, batches: Batches) -> Batches:
+    """What ``_tally`` makes of a join to the frequent words, without a row for every word on the way."""
+    for batch in text_slices(batches, LOOKUP_BYTES):
+        texts, vocabulary = _words(batch["text"])
+        numbers, offsets = texts.values.to_numpy(), texts.offsets.to_numpy()
+        filled = np.flatnonzero(np.diff(offsets))
+        gains = frequent.value["gains"].take(pc.index_in(vocabulary, frequent.value["feature"])).combine_chunks()
+        entries, n_entries = gains.flatten(), gains.value_lengths().fill_null(0).to_numpy()
+        words = np.repeat(np.arange(len(vocabulary)), n_entries)
+        is_first_entry = np.diff(words, prepend=-1) > 0
+
+        def rows(owners: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+            kinds = {"feature": pa.string(), "lang": pa.string(), "gain": pa.int64()}
+            nulls = {name: pa.nulls(len(owners), kind) for name, kind in kinds.items()}
+            return pa.record_batch({"doc_id": batch["doc_id"].take(owners)} | nulls | columns)
+
+        def per_text(chosen: np.ndarray, values: np.ndarray) -> np.ndarray:
+            per_word = np.zeros(len(vocabulary), np.int32)
+            per_word[words[chosen]] = values[chosen]
+            return np.add.reduceat(per_word[numbers], offsets[filled], dtype=np.int64)
+
+        for lang in entries.field("lang").unique():
+            own = np.flatnonzero(pc.equal(entries.field("lang"), lang))
+            gain, n = per_text(own, entries.field("gain").to_numpy()), per_text(own, is_first_entry)
+            scored = np.flatnonzero(gain)
+            yield rows(filled[scored], lang=pa.repeat(lang, len(scored)), gain=gain[scored], n=n[scored])
+
+        rare = np.flatnonzero(((n_entries == 0) & (pc.binary_length(vocabulary).to_numpy() > 0))[numbers])
+        pairs, n = np.unique((np.searchsorted(offsets, rare, "right") - 1) << 32 | numbers[rare], return_counts=True)
+        yield rows(pairs >> 32, feature=vocabulary.take(pairs & 0xFFFFFFFF), n=n)
 
 
 def _longest_grams(word: str, max_order: int) -> Column:
