@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     docs = whole_documents(docs)
     model = language_id.train(docs)
     if not model.n_languages:
-        return docs.where(F.col("text").rlike(language_id.WORD))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = language_id.predict(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE)
     return _without(docs, rejected)
 
