@@ -1,122 +1,52 @@
 """Checks on raw exports before they are loaded.
 
-A CSV reader pads or cuts a ragged record and never sees an empty file, and those are the faults to be
-found here. So these checks take the files as rows of ``file_path`` and ``body`` and work on the text.
+Loading pads or cuts a ragged record and turns a bad value into null. These checks look at the same records before
+that, with their headers already judged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions.fields import DECIMAL, INTEGER, matches, parse_time
+from starphrase.functions.fields import fitting_types, narrowest_type
 from starphrase.functions.ratings import is_star, parse_rating
-from starphrase.functions.text import skip
-from starphrase.sources.exports import EXPORT_COLUMNS, SUFFIX, is_export_header, parse_record
+from starphrase.sources.exports import EXPORT_COLUMNS, RawExports, export_field
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# A quoted stretch, and a record: everything up to a line end that is not inside quotes.
-QUOTED = '"[^"]*+"'
-RECORD = rf'(?:[^"\r\n]++|{QUOTED}|"|\r(?!\n|\z))++'
 
-# Column types from the narrowest. Which of them a value fits is held as one bit per type.
-INT, BIGINT, DOUBLE, TIMESTAMP = 1, 2, 4, 8
-TYPE_NAMES = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TIMESTAMP: "timestamp"}
-
-
-def with_rejection(files: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a file cannot be loaded: ``not_csv``, ``empty``, ``bad_header`` or null."""
-    header = F.regexp_extract(_text(), RECORD, 0)
-    reason = (
-        F.when(~F.col("file_path").endswith(SUFFIX), "not_csv")
-        .when(header == "", "empty")
-        .when(~is_export_header(header), "bad_header")
-    )
-    return files.withColumn("reason", reason)
-
-
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, whole, with the ``reason``."""
-    return with_rejection(files).where(F.col("reason").isNotNull())
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per ``record`` after the header of a loadable file; any other file gets one row without.
-
-    The records are dealt out afresh, so that a huge file is parsed by many tasks.
-    """
-    records = F.when(F.col("reason").isNull(), F.regexp_extract_all(_text(), F.lit(RECORD), 0))
-    listed = with_rejection(files).select("file_path", "reason", records.alias("records"))
-    exploded = listed.select("file_path", "reason", F.explode_outer(skip("records", 1)).alias("record"))
-    return exploded.hint("rebalance")
-
-
-def ragged_records(records: DataFrame) -> DataFrame:
+def ragged_records(exports: RawExports) -> DataFrame:
     """The records with too few or too many fields, as written, with their file."""
-    counted = records.select("file_path", "record", _n_fields().alias("n_fields"))
+    counted = exports.accepted_records("file_path").select("file_path", "record", F.size("fields").alias("n_fields"))
     return counted.where(F.col("n_fields") != len(EXPORT_COLUMNS))
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
+def file_verdicts(exports: RawExports) -> DataFrame:
     """Each file's ``status``, and for loadable files the number of records with each kind of fault."""
-    present = F.col("record").isNotNull()
     tests = {
-        "n_records": present,
-        "n_ragged": _n_fields() != len(EXPORT_COLUMNS),
-        "n_no_text": F.col("fields.content").isNull(),
-        "n_bad_score": ~is_star(parse_rating("fields.score")),
+        "n_records": F.lit(True),
+        "n_ragged": F.size("fields") != len(EXPORT_COLUMNS),
+        "n_no_text": export_field("content").isNull(),
+        "n_bad_score": ~is_star(parse_rating(export_field("score"))),
     }
-    loadable = F.col("reason").isNull()
-    tallies = [F.when(loadable, F.count_if(present & test)).alias(name) for name, test in tests.items()]
-    status = F.coalesce(
-        "reason",
-        F.when(F.col("n_records") == 0, "no_records").when(F.col("n_ragged") > 0, "ragged").otherwise("ok"),
+    tallies = exports.accepted_records().groupBy("source_uri").agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
+    status = F.when(F.col("n_records").isNull(), "no_records").when(F.col("n_ragged") > 0, "ragged").otherwise("ok")
+    return exports.files.join(tallies, "source_uri", "left").select(
+        "file_path",
+        F.coalesce("reason", status).alias("status"),
+        *[F.when(F.col("reason").isNull(), F.coalesce(name, F.lit(0))).alias(name) for name in tests],
     )
-    per_file = _with_fields(records).groupBy("file_path", "reason").agg(*tallies)
-    return per_file.select("file_path", status.alias("status"), *tests)
 
 
-def column_types(records: DataFrame) -> DataFrame:
+def column_types(exports: RawExports) -> DataFrame:
     """The narrowest type of each column in each loadable file, and over all files (null ``file_path``)."""
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(f"fields.{name}").alias("value")) for name in EXPORT_COLUMNS
-    ]
+    # A row without fields for each file keeps those that have only a header in the result.
+    files = exports.files.where(F.col("reason").isNull()).select("file_path")
+    records = exports.accepted_records("file_path").select("file_path", "fields").unionByName(files, allowMissingColumns=True)
+    cells = [F.struct(F.lit(name).alias("column_name"), export_field(name).alias("value")) for name in EXPORT_COLUMNS]
     per_file = (
-        _with_fields(records.where(F.col("reason").isNull()))
-        .select("file_path", F.inline(F.array(*cells)))
+        records.select("file_path", F.inline(F.array(*cells)))
         .groupBy("file_path", "column_name")
-        .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("value").alias("n_values"))
+        .agg(F.bit_and(fitting_types(F.col("value"))).alias("fits"), F.count("value").alias("n_values"))
     )
     levels = per_file.groupingSets([["file_path", "column_name"], ["column_name"]], "file_path", "column_name")
-    narrowest = [F.when(F.bit_and("fits").bitwiseAND(bit) != 0, name) for bit, name in TYPE_NAMES.items()]
-    return levels.agg(
-        F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), F.sum("n_values").alias("n_values")
-    )
-
-
-def _text() -> Column:
-    body = F.col("body")
-    return F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-
-
-def _n_fields() -> Column:
-    return F.length(F.regexp_replace("record", f'{QUOTED}|[^,"]++|"', "")) + 1
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("fields", parse_record("record"))
-
-
-def _fitting_types(value: Column) -> Column:
-    whole = value.try_cast("decimal(19,0)")
-    integer_types = (
-        F.when(whole.between(-(2**31), 2**31 - 1), INT | BIGINT | DOUBLE)
-        .when(whole.between(-(2**63), 2**63 - 1), BIGINT | DOUBLE)
-        .otherwise(DOUBLE)
-    )
-    return (
-        F.when(matches(value, INTEGER), integer_types)
-        .when(matches(value, DECIMAL), DOUBLE)
-        .when(parse_time(value).isNotNull(), TIMESTAMP)
-        .when(value.isNotNull(), 0)
-    )
+    return levels.agg(narrowest_type(F.bit_and("fits")).alias("inferred_type"), F.sum("n_values").alias("n_values"))

@@ -16,7 +16,6 @@ from starphrase.operators.stop_words import default_stop_lists, global_stop_word
 from starphrase.plans import end_to_end, ingest, reports
 from starphrase.plans.catalog import QUERIES
 from starphrase.plans.streams import FEED_JOBS
-from starphrase.sources.archive import pack_files
 from starphrase.sources.filesystem import batched_listing
 from starphrase.sources.tables import SCHEMAS, Tables, read_table, replace_table
 from starphrase.stores.monthly_counts import MonthlyCountStore
@@ -26,7 +25,9 @@ from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.sources import FILES_PER_BATCH, export_stream, feed_stream
 
 SHOWN_ROWS = 50
-# Let Spark remove its checkpoints once they are out of use, or a long-running stream would pile them up.
+# The apps that are watched unless others are named, best first.
+DEFAULT_WATCHLIST = ("Facebook", "Candy Crush Saga", "Dropbox", "WhatsApp", "Microsoft Word", "Spotify")
+# Let Spark remove its checkpoints once they are out of use.
 SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 OPTIONS = {
     "--exports": {"required": True, "help": "folder of CSV exports, one file per app and upload"},
@@ -37,7 +38,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--rejects": {"help": "where to list the files that are set aside (default: beside the output)"},
     "--target-rows": {"type": int, "default": ingest.TARGET_ROWS, "help": "repeat past this many rows; 0 for never"},
-    "--infer-schema": {"action": "store_true", "help": "accept any one header, and infer the column types"},
+    "--infer-schema": {"action": "store_true", "help": "accept any header with content and score; infer other types"},
     "--stop-words": {"help": "Parquet table of word and list_name (default: the built-in lists)"},
     "--load": {"help": "Parquet dataset of reviews to fill a new store with"},
     "--save": {"help": "store the result here as Parquet instead of printing its first rows"},
@@ -52,16 +53,13 @@ log = logging.getLogger(__name__)
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into a Parquet dataset, repeating the records for a load test."""
-    if args.infer_schema:
-        ingest.prepare_inferred_dataset(spark, args.exports, args.output, args.target_rows)
-    else:
-        rejects = args.rejects or f"{args.output.rstrip('/')}_rejected_files"
-        ingest.prepare_dataset(spark, args.exports, args.output, rejects, args.target_rows)
+    rejects = args.rejects or f"{args.output.rstrip('/')}_rejected_files"
+    ingest.prepare_dataset(spark, args.exports, args.output, rejects, args.target_rows, **_loading(args))
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check CSV exports, and quarantine what would corrupt the dataset."""
-    return ingest.validate_exports(pack_files(spark, args.exports), args.output)
+    return ingest.validate_exports(spark, args.exports, args.output)
 
 
 def global_report(spark: SparkSession, args: Namespace) -> None:
@@ -86,7 +84,8 @@ def drilldown(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Go from CSV exports to all four reports, skipping the stages that an earlier run finished."""
-    end_to_end.run_all_stages(spark, args.exports, args.output, _stop_lists(spark, args), _watchlist(spark, args))
+    lists = _stop_lists(spark, args), _watchlist(spark, args)
+    end_to_end.run_all_stages(spark, args.exports, args.output, *lists, **_loading(args))
 
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,8 +136,10 @@ def build_parser() -> ArgumentParser:
     add(global_report, "--dataset", "--output", "--stop-words")
     add(app_report, "--dataset", "--output", "--stop-words")
     add(sentiment_drivers, "--report", "--save")
-    for command in (add(drilldown, "--report", "--save"), add(run_all, "--exports", "--output", "--stop-words")):
-        watched = command.add_mutually_exclusive_group(required=True)
+    whole_chain = add(run_all, "--exports", "--output", "--stop-words", "--infer-schema")
+    for command in (add(drilldown, "--report", "--save"), whole_chain):
+        command.set_defaults(watch=DEFAULT_WATCHLIST)
+        watched = command.add_mutually_exclusive_group()
         watched.add_argument("--watch", nargs="+", metavar="PATTERN", help="pieces of app names, best first")
         watched.add_argument("--watchlist", help="Parquet table of priority and pattern")
     stores = ("reviews", "phrase-counts", "monthly-counts")
@@ -173,6 +174,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _loading(args: Namespace) -> dict[str, bool]:
+    return {"any_layout": args.infer_schema, "require_files": True}
+
+
 def _stop_lists(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, "stop_words", args.stop_words) if args.stop_words else default_stop_lists(spark)
 

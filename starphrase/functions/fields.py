@@ -14,6 +14,10 @@ DECIMAL = r"[+-]?[0-9]+(\.[0-9]*)?"
 TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 VERSION = r"[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}"
 
+# Column types from the narrowest. Which of them a value fits is held as one bit per type.
+INT, BIGINT, DOUBLE, TIMESTAMP = 1, 2, 4, 8
+TYPE_NAMES = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TIMESTAMP: "timestamp"}
+
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text, to its very end, matches a regular expression."""
@@ -33,3 +37,24 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_version(text: ColumnOrName) -> Column:
     """A version such as ``3.10.1`` as an array of numbers, so that it sorts after ``3.9.0``."""
     return F.when(matches(text, VERSION), F.split(text, r"\.").cast("array<int>"))
+
+
+def fitting_types(value: Column) -> Column:
+    """The types that a text fits, as bits; null for null. Their ``bit_and`` over a column is what fits it all."""
+    whole = value.try_cast("decimal(19,0)")
+    integer_types = (
+        F.when(whole.between(-(2**31), 2**31 - 1), INT | BIGINT | DOUBLE)
+        .when(whole.between(-(2**63), 2**63 - 1), BIGINT | DOUBLE)
+        .otherwise(DOUBLE)
+    )
+    return (
+        F.when(matches(value, INTEGER), integer_types)
+        .when(matches(value, DECIMAL), DOUBLE)
+        .when(parse_time(value).isNotNull(), TIMESTAMP)
+        .when(value.isNotNull(), 0)
+    )
+
+
+def narrowest_type(fits: Column) -> Column:
+    """The name of the narrowest of some fitting types, or ``string``."""
+    return F.coalesce(*[F.when(fits.bitwiseAND(bit) != 0, name) for bit, name in TYPE_NAMES.items()], F.lit("string"))

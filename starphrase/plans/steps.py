@@ -22,7 +22,8 @@ def read_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app names that the exports' file names give, with the raw records under each."""
-    tagged = exports.tag_source_file(read_review_csv(spark, data_dir))
+    raw = exports.read_exports(spark, unpack_exports(spark, data_dir, new_folder(spark, "steps")))
+    tagged = exports.tag_source_file(raw.records)
     return tagged.groupBy("app_name").agg(F.count("*").alias("n_records"))
 
 

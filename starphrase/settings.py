@@ -12,7 +12,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_BYTES = "spark.starphrase.broadcastBytes"
 INLINE_TERMS = "spark.starphrase.inlineTerms"
-WHOLE_FILE_BYTES = "spark.starphrase.wholeFileBytes"
+STORE_BUCKETS = "spark.starphrase.storeBuckets"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,9 +25,9 @@ def inline_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(INLINE_TERMS, "20000"))
 
 
-def whole_file_limit(spark: SparkSession) -> int:
-    """Largest size, in bytes, of a CSV export that one task reads alone."""
-    return int(spark.conf.get(WHOLE_FILE_BYTES, str(512 * 2**20)))
+def store_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new stored table is divided. It keeps that number for good."""
+    return int(spark.conf.get(STORE_BUCKETS, str(spark.sparkContext.defaultParallelism)))
 
 
 def unless_set(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starphrase.settings import scoped_settings, unless_set
 
@@ -93,6 +93,16 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is not part of an earlier output")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small text file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file."""
     write_bytes(spark, path, text.encode())
@@ -108,8 +118,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def remove_checkpoint(saved: DataFrame) -> None:
+    """Remove the files that a call of ``checkpoint`` in this run wrote, given the table that it returned."""
+    system, location = _locate(saved.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    system.delete(location, True)
+
+
 class NewFolder:
-    """A folder that this run creates, which is the only kind that the library ever removes."""
+    """A folder that this run creates. Besides its own checkpoints, that is all the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._system, self._location = _locate(spark, path)

@@ -1,18 +1,20 @@
 """A Parquet table that jobs can upsert into and be stopped at any moment.
 
 Plain Parquet has no atomic update, so each update is written as a new numbered folder and counts only
-once Spark has marked that folder finished::
+once Spark has marked that folder finished. Rows are partitioned by a hash of their key::
 
-    <path>/00000000-full/       every row, as of version 0
-    <path>/00000001-changes/    the rows that version 1 upserted or deleted
+    <path>/00000000-full/bucket=3/       every row of bucket 3, as of version 0
+    <path>/00000001-changes/bucket=3/    the rows of bucket 3 that version 1 upserted or deleted
 
-An update therefore costs as much as its changes, not as much as the table. There is one writer at a time.
+An update reads only the buckets that it touches, and writes only its changes. A bucket is written in full again
+when its changes have piled up. There is one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,35 +24,47 @@ from pyspark.sql import types as T
 
 from starphrase.operators.joins import join_null_safe, narrow_to_changes
 from starphrase.operators.ranking import first_per_group
+from starphrase.settings import store_buckets
 from starphrase.sources import filesystem
+from starphrase.workspace import materialize_with_totals
 
 DELETED = "is_deleted"
+WRITTEN = "written_in"
+BUCKET = "bucket"
+CONTENTS_FILE = "_contents.json"
 
 
 class _Version(NamedTuple):
+    """``chains`` lists for each bucket the folder that holds it in full, and those with its later changes."""
+
     number: int
-    is_full: bool
-    folder: str
+    n_buckets: int
+    schema: str
+    chains: dict[str, list[str]]
 
 
 class KeyedTable:
     """A stored table with one row per key. Null is a key value like any other.
 
     Args:
-        compact_after: how many sets of changes may pile up before the table is written in full again.
+        compact_after: how many sets of changes may pile up in a bucket before it is written in full again.
+        bucket_by: the keys that decide a row's bucket, by default all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8, bucket_by: Sequence[str] = ()
+    ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._schema: T.StructType | None = None
-        self._written: list[tuple[_Version, filesystem.NewFolder]] = []
+        self._bucket_by = list(bucket_by or keys)
+        self._written: dict[str, filesystem.NewFolder] = {}
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, if there is one."""
-        return max((version.number for version in self._chain()), default=None)
+        version = self._newest()
+        return version and version.number
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows at the newest finished version, or at the newest one up to ``as_of``.
@@ -58,91 +72,113 @@ class KeyedTable:
         Raises:
             FileNotFoundError: if no such version has been written.
         """
-        chain = self._chain(as_of)
-        if not chain:
-            raise FileNotFoundError(f"There is no finished version of the table at {self._path}")
-        return self._merge(chain)
+        version = self._required(as_of)
+        return self._merge(version, version.chains).drop(WRITTEN)
 
-    def written_at(self, version: int) -> DataFrame:
-        """The rows that one finished version wrote: its changes or, for a full version, the whole table."""
-        return self._scan(self._chain(version)[-1]).drop(DELETED)
+    def read_beside(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the buckets that ``rows`` fall into, and ``rows`` themselves, materialized."""
+        version = self._required()
+        rows, touched = materialize_with_totals(rows, buckets=F.collect_set(self._bucket(version.n_buckets)))
+        return self._merge(version, touched["buckets"]).drop(WRITTEN), rows
+
+    def written_at(self, number: int) -> DataFrame:
+        """The rows that one finished version inserted or replaced."""
+        version = self._required(number)
+        own = [(chain[-1], bucket) for bucket, chain in version.chains.items() if _number(chain[-1]) == number]
+        return self._scan(version, own).where((F.col(WRITTEN) == number) & ~F.col(DELETED)).drop(WRITTEN, DELETED)
 
     def with_stored(self, rows: DataFrame, out: str) -> DataFrame:
         """Add the struct ``out``: the stored row with the same key, or null if there is none."""
-        stored, rows = narrow_to_changes(self.read(), rows, self._keys)
+        stored, rows = narrow_to_changes(*self.read_beside(rows), self._keys)
         return join_null_safe(rows, stored.select(*self._keys, F.struct("*").alias(out)), self._keys, "left")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table at ``version``, unless that version is finished already."""
-        if not self._has(self._chain(), version):
-            self._write(rows, version, is_full=True)
+        before = self._newest()
+        if before is None or before.number < version:
+            self._write(rows.withColumns({WRITTEN: F.lit(version), DELETED: F.lit(False)}), version, before)
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Insert or replace one row per key at ``version``, unless that version is finished already.
 
         Rows that satisfy ``delete_where`` remove their key instead.
         """
-        chain = self._chain()
-        if self._has(chain, version):
-            return
+        before = self._newest()
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        changes = rows.withColumn(DELETED, deleted)
-        if not chain:
-            self._write(changes.where(~F.col(DELETED)).drop(DELETED), version, is_full=True)
-        elif len(chain) > self._compact_after:
-            self._write(self._apply(self._merge(chain), changes), version, is_full=True)
-        else:
-            self._write(changes, version, is_full=False)
-
-    @staticmethod
-    def _has(chain: list[_Version], version: int) -> bool:
-        return bool(chain) and chain[-1].number >= version
-
-    def _chain(self, as_of: int | None = None) -> list[_Version]:
-        """The newest finished full version and the finished changes after it, oldest first."""
-        chain: list[_Version] = []
+        if before is None:
+            self.replace(rows.where(~deleted), version)
+        elif before.number < version:
+            changes = rows.withColumns({WRITTEN: F.lit(version), DELETED: deleted})
+            piled_up = {bucket for bucket, chain in before.chains.items() if len(chain) > self._compact_after}
+            if piled_up:
+                bucket = self._bucket(before.n_buckets)
+                changes, touched = materialize_with_totals(changes, buckets=F.collect_set(bucket))
+                piled_up &= set(touched["buckets"])
+                unchanged = join_null_safe(self._merge(before, piled_up), changes.select(*self._keys), self._keys, "left_anti")
+                changes = changes.where(~(F.col(DELETED) & bucket.isin(*piled_up)))
+                changes = changes.unionByName(unchanged.withColumn(DELETED, F.lit(False)))
+            continued = {bucket: chain for bucket, chain in before.chains.items() if bucket not in piled_up}
+            self._write(changes, version, before, continued)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = [F.col(name).cast("string") for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("string")
+
+    def _newest(self, as_of: int | None = None) -> _Version | None:
         for name in sorted(filesystem.child_names(self._spark, self._path), reverse=True):
-            match = re.fullmatch(r"([0-9]+)-(full|changes)", name)
-            if not match or (as_of is not None and int(match[1]) > as_of):
-                continue
-            version = _Version(int(match[1]), match[2] == "full", f"{self._path}/{name}")
-            if filesystem.is_finished(self._spark, version.folder):
-                chain.insert(0, version)
-                if version.is_full:
-                    return chain
-        return []
-
-    def _scan(self, version: _Version) -> DataFrame:
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(version.folder).drop(DELETED).schema
-        flag = [] if version.is_full else [T.StructField(DELETED, T.BooleanType())]
-        return self._spark.read.schema(T.StructType([*self._schema, *flag])).parquet(version.folder)
-
-    def _merge(self, chain: list[_Version]) -> DataFrame:
-        base = self._scan(chain[0])
-        updates = [self._scan(version).withColumn("version", F.lit(version.number)) for version in chain[1:]]
-        if not updates:
-            return base
-        changes = reduce(DataFrame.unionByName, updates)
-        if len(updates) > 1:
-            changes = first_per_group(changes, self._keys, [F.desc("version")])
-        return self._apply(base, changes)
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(base, changes.select(*self._keys), self._keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*base.columns))
-
-    def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
-        folder = f"{self._path}/{number:08d}-{'full' if is_full else 'changes'}"
-        own = filesystem.NewFolder(self._spark, folder)
-        rows.write.mode("overwrite").parquet(folder)
+            folder = f"{self._path}/{name}"
+            is_wanted = re.fullmatch(r"[0-9]+-(full|changes)", name) and (as_of is None or _number(name) <= as_of)
+            if is_wanted and filesystem.is_finished(self._spark, folder):
+                return _Version(*json.loads(filesystem.read_text(self._spark, f"{folder}/{CONTENTS_FILE}")))
+        return None
+
+    def _required(self, as_of: int | None = None) -> _Version:
+        if (version := self._newest(as_of)) is None:
+            raise FileNotFoundError(f"There is no finished version of the table at {self._path}")
+        return version
+
+    def _scan(self, version: _Version, parts: Sequence[tuple[str, str]]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(version.schema))
+        if not parts:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.schema(schema).parquet(*[f"{self._path}/{name}/{BUCKET}={bucket}" for name, bucket in parts])
+
+    def _merge(self, version: _Version, buckets: Collection[str]) -> DataFrame:
+        chains = {bucket: version.chains[bucket] for bucket in buckets if bucket in version.chains}
+        layers = [self._scan(version, [(chain[0], bucket) for bucket, chain in chains.items()])]
+        if later := [(name, bucket) for bucket, chain in chains.items() for name in chain[1:]]:
+            changes = self._scan(version, later)
+            untouched = join_null_safe(layers[0], changes.select(*self._keys), self._keys, "left_anti")
+            is_layered = any(len(chain) > 2 for chain in chains.values())
+            layers = [untouched, first_per_group(changes, self._keys, [F.desc(WRITTEN)]) if is_layered else changes]
+        return reduce(DataFrame.unionByName, layers).where(~F.col(DELETED)).drop(DELETED)
+
+    def _write(
+        self, rows: DataFrame, number: int, before: _Version | None, continued: dict[str, list[str]] | None = None
+    ) -> None:
+        """Write a version whose rows add to the ``continued`` chains, and are all there is of other buckets."""
+        name = f"{number:08d}-{'changes' if continued else 'full'}"
+        folder, n_buckets = f"{self._path}/{name}", before.n_buckets if before else store_buckets(self._spark)
+        self._written[name] = filesystem.NewFolder(self._spark, folder)
+        writer = rows.withColumn(BUCKET, self._bucket(n_buckets)).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        # The folder must not count as finished before its list of contents is there.
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        writer.options(**options).mode("overwrite").parquet(folder)
+
+        chains = dict(continued or {})
+        for child in filesystem.child_names(self._spark, folder):
+            if (bucket := child.removeprefix(f"{BUCKET}=")) != child:
+                chains[bucket] = [*chains.get(bucket, []), name]
+        contents = _Version(number, n_buckets, rows.schema.json(), chains)
+        filesystem.write_text(self._spark, f"{folder}/{CONTENTS_FILE}", json.dumps(contents))
         filesystem.mark_finished(self._spark, folder)
-        self._schema = rows.drop(DELETED).schema
-        self._written.append((_Version(number, is_full, folder), own))
-        self._discard_superseded()
-
-    def _discard_superseded(self) -> None:
-        """Drop versions written by this object that two newer full versions have made obsolete."""
-        while sum(version.is_full for version, _ in self._written[1:]) >= 2:
-            _, own = self._written.pop(0)
-            own.remove()
+
+        # Of the folders that this object wrote, keep those that this version or the one before it reads.
+        versions = [contents, *filter(None, [before])]
+        in_use = {_number(used) for version in versions for chain in version.chains.values() for used in chain}
+        for old in [old for old in self._written if _number(old) not in in_use | {each.number for each in versions}]:
+            self._written.pop(old).remove()
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])

@@ -1,19 +1,34 @@
-"""CSV records from lines of text, for files too large to be read by one task.
+"""CSV records from lines of text, by one grammar at every file size.
 
-Spark can split a file between tasks only at line ends, and a line end inside quotes does not end a record. But
-a line is inside quotes exactly if the file has had an odd number of quotes before it. That is a running sum,
-which can be taken within each split and then across the splits.
+A quote opens only at the start of a field, is doubled inside quotes, and is ordinary text anywhere else. Quotes may
+hold commas and line breaks. One that is never closed is ordinary text too, so it cannot swallow the rest of a file.
+
+Spark splits a file between tasks at line ends, and what a line means depends on whether it starts inside quotes.
+So a first pass over the files that may be split finds how each split ends in either case, which settles how the
+next one starts. Each task then puts its own records together, and only those that cross a boundary are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starphrase.functions import ColumnOrName, as_column
-from starphrase.operators.joins import broadcast_if_small
+from starphrase.functions.fields import matches
+from starphrase.settings import scoped_settings, unless_set
+from starphrase.workers import map_batches
+from starphrase.workspace import keep
+
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+CLOSED_FIELD = f'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
+CLOSED_RECORD = f"{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+"
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def without_line_end(line: ColumnOrName) -> Column:
@@ -22,41 +37,120 @@ def without_line_end(line: ColumnOrName) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Add to a scan of text files each line's ``split``, and a ``line_order`` that rises within the split."""
-    return scan.withColumns(
-        {"split": F.col("_metadata.file_block_start"), "line_order": F.monotonically_increasing_id()}
-    )
+def split_fields(record: ColumnOrName) -> Column:
+    """The fields of a record without its line end: unquoted, untrimmed, and null where they are empty."""
 
+    def value(field: Column) -> Column:
+        quoted = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
+        inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+        unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.rlike(quoted), unquoted).otherwise(field)
 
-def assemble_records(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """The ``file_keys`` and text of every ``record`` after its file's first, from numbered lines."""
-    split = [*file_keys, "split"]
-    # A line with an odd number of quotes opens or closes a record of several lines.
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    marked = lines.withColumn("toggles", n_quotes % 2)
-    earlier_splits = Window.partitionBy(*file_keys).orderBy("split")
-    offsets = (
-        marked.groupBy(*split)
-        .agg(F.sum("toggles").alias("n"))
-        .select(*split, (F.sum("n").over(earlier_splits) - F.col("n")).alias("offset"))
-    )
-    so_far = Window.partitionBy(*split).orderBy("line_order")
-    is_filled = without_line_end("value") != ""
-    before = F.col("offset") + F.sum("toggles").over(so_far) - F.col("toggles")
-    placed = marked.join(broadcast_if_small(offsets), split).withColumns(
-        {
-            "long_record": F.when((before % 2 == 1) | (F.col("toggles") == 1), F.shiftright(before, 1)),
-            "is_data": is_filled & ((F.col("split") > 0) | (F.count_if(is_filled).over(so_far) > 1)),
-        }
+    pattern = F.lit(f',((?:"{QUOTED_TEXT}")?[^,]*+)')
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), pattern, 1), value)
+
+
+def assemble_records(scan: DataFrame) -> DataFrame:
+    """The non-blank records of a scan of text files: ``source_uri``, ``record``, and whether it ``is_header``."""
+    spark = scan.sparkSession
+    limits = spark._jsparkSession.sessionState().conf()
+    may_be_split = F.col("_metadata.file_size") > min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes())
+    large, small = _with_endings(scan.where(may_be_split)), _with_endings(scan.where(~may_be_split))
+    # Both passes must see the same splits, even if executors come or go between them.
+    with scoped_settings(spark, unless_set(spark, {MIN_SCAN_TASKS: spark.sparkContext.defaultParallelism})):
+        starts_inside = spark.sparkContext.broadcast(_splits_inside_quotes(large))
+        schema = "source_uri string, split bigint, line bigint, text string, opens boolean, closes boolean, leads boolean"
+        pieces = map_batches(large.unionByName(small), lambda batches: _pieces(batches, starts_inside.value), schema)
+        pieces = keep(pieces, "records")
+
+    is_whole = F.col("opens") & F.col("closes")
+    records = pieces.where(is_whole).drop("opens", "closes").unionByName(_mended(pieces.where(~is_whole)))
+    records = records.withColumn("record", without_line_end("text")).where(F.col("record") != "")
+    # Only a split's first whole record, or a mended one, can be its file's first.
+    is_first = F.row_number().over(Window.partitionBy("source_uri").orderBy("split", "line")) == 1
+    leading = keep(records.where("leads").select("source_uri", "record", is_first.alias("is_header")), "records")
+    others = pieces.where(is_whole & ~F.col("leads")).select("source_uri", without_line_end("text").alias("record"))
+    return leading.unionByName(others.withColumn("is_header", F.lit(False)))
+
+
+def _with_endings(scan: DataFrame) -> DataFrame:
+    """Each line, and whether it ends inside quotes if it starts outside them and if it starts inside."""
+    line = F.col("value")
+    return scan.select(
+        F.col("_metadata.file_path").alias("source_uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8(line).alias("text"),
+        (line.contains('"') & ~matches(line, CLOSED_RECORD)).alias("from_outside"),
+        (~line.contains('"') | ~matches(F.concat(F.lit('"'), line), CLOSED_RECORD)).alias("from_inside"),
     )
 
-    one_line = placed.where(F.col("long_record").isNull() & F.col("is_data")).select(*file_keys, "value")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_order", "value")))
-    several_lines = (
-        placed.where(F.col("long_record").isNotNull())
-        .groupBy(*file_keys, "long_record")
-        .agg(F.array_join(pieces["value"], "\n").alias("value"))
-        .drop("long_record")
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+    def cut() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            stops = np.union1d(*[pc.run_end_encode(batch[name]).run_ends for name in ("source_uri", "split")]).tolist()
+            yield from (batch[start:stop] for start, stop in zip([0, *stops], stops))
+
+    return groupby(cut(), key=lambda lines: (lines["source_uri"][0].as_py(), lines["split"][0].as_py()))
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes. A line keeps the state, flips it, or sets it whatever it was."""
+    from_outside, from_inside = (np.append(starts_inside, lines[name]) for name in ("from_outside", "from_inside"))
+    last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(from_outside)), 0))
+    flips = np.cumsum(from_outside & ~from_inside)
+    return (from_outside[last_set] ^ ((flips - flips[last_set]) % 2 == 1))[1:]
+
+
+def _splits_inside_quotes(lines: DataFrame) -> set[tuple[str, int]]:
+    """The splits that start inside quotes. This fetches one row per split, of which Spark holds a list anyway."""
+
+    def endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uri, split), parts in _by_split(batches):
+            states: Sequence[bool] = (False, True)
+            for part in parts:
+                states = [bool(_ends_inside(part, state)[-1]) for state in states]
+            yield pa.record_batch({"uri": [uri], "split": [split], "ends_inside": [states]})
+
+    found, inside = set(), {}
+    for uri, split, ends in sorted(map_batches(lines, endings, "uri string, split bigint, ends_inside array<boolean>").collect()):
+        if inside.setdefault(uri, False):
+            found.add((uri, split))
+        inside[uri] = ends[inside[uri]]
+    return found
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], starts_inside: set[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record as far as one batch holds them, and tell if that ``opens`` and ``closes`` it."""
+    for (uri, split), parts in _by_split(batches):
+        inside, n_lines, n_whole = (uri, split) in starts_inside, 0, 0
+        for part in parts:
+            ends_inside = _ends_inside(part, inside)
+            bounds = np.concatenate([[0], 1 + np.flatnonzero(~ends_inside[:-1]), [len(part)]])
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, part["text"]), pa.scalar("\n", part["text"].type))
+            opens, closes = (bounds[:-1] > 0) | (not inside), ~ends_inside[bounds[1:] - 1]
+            is_record = opens & closes & ~np.array(pc.is_in(texts, pa.array(["", "\r"])))
+            columns = {
+                "source_uri": pa.repeat(uri, len(texts)),
+                "split": pa.repeat(split, len(texts)),
+                "line": n_lines + bounds[:-1],
+                "text": texts,
+                "opens": opens,
+                "closes": closes,
+                "leads": n_whole + np.cumsum(is_record) == 1,
+            }
+            yield pa.record_batch(columns).filter(is_record | ~opens | ~closes)
+            inside, n_lines, n_whole = ends_inside[-1], n_lines + len(part), n_whole + is_record.sum()
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """Records from their pieces. Where the quote is never closed, every line is a record of its own."""
+    so_far = Window.partitionBy("source_uri").orderBy("split", "line")
+    numbered = pieces.withColumn("number", F.count_if("opens").over(so_far))
+    is_closed = F.max("closes").over(Window.partitionBy("source_uri", "number"))
+    lines = numbered.withColumn("is_closed", is_closed).select("*", F.posexplode(F.split("text", "\n")).alias("offset", "value"))
+    place = F.struct("split", (F.col("line") + F.col("offset")).alias("line"))
+    records = lines.groupBy("source_uri", "number", F.when(~F.col("is_closed"), place)).agg(
+        F.min(place).alias("first"), F.sort_array(F.collect_list(F.struct(place, "value")))["value"].alias("values")
     )
-    return one_line.unionByName(several_lines).select(*file_keys, without_line_end("value").alias("record"))
+    return records.select("source_uri", "first.*", F.array_join("values", "\n").alias("text"), F.lit(True).alias("leads"))

@@ -29,7 +29,8 @@ class PhraseCountStore:
         self._group = APP_GROUP if per_app else ("rating",)
         self._required = ["app_name"] if per_app else []
         self._reviews = KeyedTable(spark, f"{path}/reviews", ["review_id"])
-        self._counts = KeyedTable(spark, f"{path}/counts", [*self._group, "bigram"])
+        bucket_by = APP_GROUP if per_app else ()
+        self._counts = KeyedTable(spark, f"{path}/counts", [*self._group, "bigram"], bucket_by=bucket_by)
 
     def load(self, reviews: DataFrame) -> None:
         """Count stored reviews."""
@@ -43,18 +44,33 @@ class PhraseCountStore:
         """The stored counts. None of them is zero."""
         return self._counts.read()
 
+    def read_beside(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Of per-app counts, those in the same buckets as some groups; and the groups, materialized."""
+        return self._counts.read_beside(groups)
+
+    def last_changed_groups(self) -> DataFrame:
+        """The groups that gained or lost a review in the latest update that changed anything."""
+        return self._signed_changes(self._reviews.latest_version()).select(*self._group).distinct()
+
+    def _signed_changes(self, version: int) -> DataFrame:
+        """The reviews that a version counted, with ``sign`` 1, and those that they replaced, with -1."""
+        signs = {"counted": 1, "replaced": -1}
+        sides = [F.struct(F.col(side).alias("row"), F.lit(sign).alias("sign")) for side, sign in signs.items()]
+        signed = self._reviews.written_at(version).select(F.inline(F.array(*sides))).select("row.*", "sign")
+        return rated(signed, required=["content", *self._required])
+
     def _update(self, versions: DataFrame) -> None:
         self._catch_up()
         latest = self._reviews.latest_version()
         incoming = versions.select("review_id", "recency", F.struct(*COUNTED).alias("counted"))
         if latest is None:
             nothing = F.lit(None).cast(incoming.schema["counted"].dataType)
-            self._reviews.replace(incoming.withColumns({"replaced": nothing, "changed_in": F.lit(0)}), 0)
+            self._reviews.replace(incoming.withColumn("replaced", nothing), 0)
         else:
             newer = measure(
                 self._reviews.with_stored(incoming, "stored")
                 .where(F.col("stored").isNull() | (F.col("recency") > F.col("stored.recency")))
-                .withColumns({"replaced": F.col("stored.counted"), "changed_in": F.lit(latest + 1)})
+                .withColumn("replaced", F.col("stored.counted"))
                 .drop("stored")
             )
             if newer.n_rows:
@@ -65,12 +81,8 @@ class PhraseCountStore:
         version = self._reviews.latest_version()
         if version == self._counts.latest_version():
             return
-        signs = {"counted": 1, "replaced": -1}
-        sides = [F.struct(F.col(side).alias("row"), F.lit(sign).alias("sign")) for side, sign in signs.items()]
-        changed = self._reviews.written_at(version).where(F.col("changed_in") == version)
-        signed = changed.select(F.inline(F.array(*sides))).select("row.*", "sign")
         deltas = (
-            phrase_mentions(rated(signed, required=["content", *self._required]), self._stop, [*self._group, "sign"])
+            phrase_mentions(self._signed_changes(version), self._stop, [*self._group, "sign"])
             .groupBy(*self._group, "bigram")
             .agg(F.sum("sign").alias("count"))
             .where(F.col("count") != 0)

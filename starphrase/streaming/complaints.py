@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starphrase.operators.joins import HOT_KEYS, broadcast_if_small, narrow_to_changes
+from starphrase.operators.joins import broadcast_if_small, narrow_to_changes
 from starphrase.operators.matching import TermMatcher, WatchlistMatcher
 from starphrase.operators.phrases import count_phrases, phrase_mentions
-from starphrase.operators.ranking import top_k
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
 from starphrase.sources import filesystem
+from starphrase.sources.keyed_table import KeyedTable
 from starphrase.streaming.job import StreamJob, TableJob
-from starphrase.streaming.repeats import once_per_delivery, with_first_sightings
+from starphrase.streaming.repeats import once_per_delivery
 from starphrase.workspace import materialize
 
 EPISODE_GAP = "INTERVAL 24 HOURS"
@@ -76,33 +76,47 @@ def _merge_spans(spans: str) -> Column:
 class NewComplaints(TableJob):
     """Bigrams that several incoming one-star reviews of an app hold, and none of those in ``history``.
 
-    The commonest known phrases are dropped on arrival, which keeps most mentions out of the state. A phrase
-    that gathers enough reviews is then checked against the whole history.
+    Every pair of such a phrase and a review is stored beside the result, so that an edit does not count again.
     """
 
     keys = ("app_name", "bigram")
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, stop: TermSet, min_reviews: int = 2):
         super().__init__(spark, folder)
         self._stop = stop
         self._min_reviews = min_reviews
         self._known = materialize(count_phrases(complaints(history, required=["app_name"]), stop, ["app_name"]))
-        self._commonest = materialize(top_k(self._known, [F.desc("count"), *self.keys], HOT_KEYS))
+        self._sightings = KeyedTable(spark, f"{folder}/sightings", [*self.keys, "review_id"])
+
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.col("n_reviews") >= self._min_reviews)
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        incoming = complaints(source, required=["app_name", "content"])
-        mentions = phrase_mentions(incoming, self._stop, ["app_name", "review_id", "fetched_at"], once_per_row=True)
-        unfamiliar = mentions.join(F.broadcast(self._commonest), list(self.keys), "left_anti")
-        return (
-            with_first_sightings(unfamiliar, [*self.keys, "review_id"], "is_new")
-            .groupBy(*self.keys)
-            .agg(F.count_if("is_new").alias("n_reviews"), F.min("fetched_at").alias("first_seen_at"))
-        )
+        return complaints(source, required=["app_name", "content"]).select("app_name", "review_id", "fetched_at", "content")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        repeated = batch.where(F.col("n_reviews") >= self._min_reviews)
-        known, repeated = narrow_to_changes(self._known, repeated, self.keys)
-        self.table.upsert(repeated.join(known, list(self.keys), "left_anti"), batch_id)
+        mentions = phrase_mentions(batch, self._stop, ["app_name", "review_id", "fetched_at"], once_per_row=True)
+        mentions = mentions.groupBy(*self.keys, "review_id").agg(F.min("fetched_at").alias("fetched_at"))
+        known, mentions = narrow_to_changes(self._known, mentions, self.keys)
+        sightings = mentions.join(known, list(self.keys), "left_anti")
+        if self._sightings.latest_version() is None:
+            sightings = materialize(sightings.withColumn("is_new", F.lit(True)))
+        else:
+            sightings = self._sightings.with_stored(sightings, "seen").withColumn("is_new", F.isnull("seen"))
+
+        totals = sightings.groupBy(*self.keys).agg(
+            F.count_if("is_new").alias("n_reviews"), F.min("fetched_at").alias("first_seen_at")
+        )
+        if self.table.latest_version() is not None:
+            totals = self.table.with_stored(totals, "stored").select(
+                *self.keys,
+                (F.col("n_reviews") + F.coalesce("stored.n_reviews", F.lit(0))).alias("n_reviews"),
+                F.least("first_seen_at", "stored.first_seen_at").alias("first_seen_at"),
+            )
+        # The totals go first: a batch that runs again must not find its own sightings before they are counted.
+        self.table.upsert(totals, batch_id)
+        self._sightings.upsert(sightings.where("is_new").select(*self.keys, "review_id"), batch_id)
 
 
 class IssueRouting(StreamJob):

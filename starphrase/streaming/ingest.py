@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starphrase.sources import filesystem
-from starphrase.sources.exports import accept_exports, find_bad_headers, read_lines, tag_source_file
+from starphrase.sources.exports import load_exports
 from starphrase.sources.tables import REVIEW_FIELDS, replace_table
 from starphrase.streaming.job import StreamJob
 
@@ -18,7 +16,7 @@ class ExportIngestion(StreamJob):
     """Appends the records of each export under ``inbox`` to a Parquet dataset, exactly once.
 
     Every micro-batch has its own partition of the dataset, so a batch that runs again replaces itself.
-    Files whose records stand under another header are listed in ``rejected_path`` and the stream goes on.
+    Files with another header, whether or not they have records, are listed in ``rejected_path`` and the stream goes on.
     """
 
     output_mode = "append"
@@ -34,14 +32,9 @@ class ExportIngestion(StreamJob):
             return self.spark.createDataFrame([], SCHEMA)
         return self.spark.read.schema(SCHEMA).parquet(self.dataset_path).drop("batch")
 
-    def _transform(self, source: DataFrame) -> DataFrame:
-        return tag_source_file(source)
-
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         # The source's limit on files per batch bounds this list.
-        uris = [row.source_uri for row in batch.select("source_uri").distinct().collect()]
-        if uris:
-            lines = read_lines(self.spark, [filesystem.escape_glob(unquote(uri)) for uri in uris])
-            loaded = accept_exports(batch, find_bad_headers(lines), self._inbox)
+        if paths := [row.path for row in batch.collect()]:
+            loaded = load_exports(self.spark, self._inbox, only=paths)
             replace_table(loaded.rejected, f"{self.rejected_path}/batch={batch_id}")
             replace_table(loaded.records, f"{self.dataset_path}/batch={batch_id}")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings, unless_set
 from starphrase.sources.keyed_table import KeyedTable
+from starphrase.workspace import temporary_results
 
 # Without a watermark the state grows with the feed, so it is kept on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -67,7 +68,7 @@ class StreamJob(ABC):
         batch.persist().count()
         try:
             # A stateful stream turns adaptive execution off, but the batch code counts on it for skew.
-            with scoped_settings(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)}):
+            with scoped_settings(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)}), temporary_results():
                 self._store(batch, batch_id)
         finally:
             batch.unpersist()
@@ -77,10 +78,11 @@ class TableJob(StreamJob):
     """A job that keeps one table current, each micro-batch becoming the version with its number."""
 
     keys: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.keys, bucket_by=self.bucket_by)
 
     def result(self) -> DataFrame:
         return self.table.read()

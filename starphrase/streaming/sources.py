@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from starphrase.sources.exports import CSV_OPTIONS, LINE_END_OPTIONS, LISTING_OPTIONS, RAW_SCHEMA, strip_line_ends
+from starphrase.sources.exports import LISTING_OPTIONS
 from starphrase.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
 # By default Spark skips a file that is a week older than the newest, as a copied file may well be.
 MAX_FILE_AGE = "36500d"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -19,9 +20,12 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 
 
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Raw records of the CSV exports anywhere under a folder. Unfinished ``.csv.tmp`` uploads are ignored."""
-    reader = _file_reader(spark, files_per_batch).options(**CSV_OPTIONS, **LINE_END_OPTIONS, **LISTING_OPTIONS)
-    return strip_line_ends(reader.csv(folder, RAW_SCHEMA))
+    """The ``path`` of each CSV export that lands under a folder. Unfinished ``.csv.tmp`` uploads are ignored.
+
+    The stream reads no content, so that each batch can share its files, however large, among many tasks.
+    """
+    reader = _file_reader(spark, files_per_batch).options(**LISTING_OPTIONS)
+    return reader.load(folder, "binaryFile", FILE_SCHEMA).select("path")
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.analyses import counts
+from starphrase.operators.joins import broadcast_if_small, join_null_safe
+from starphrase.operators.ranking import first_per_group
 from starphrase.operators.terms import TermSet
+from starphrase.sources.keyed_table import KeyedTable
 from starphrase.stores.phrase_counts import PhraseCountStore
 from starphrase.streaming.job import TableJob
 from starphrase.streaming.repeats import once_per_delivery
@@ -16,35 +19,45 @@ class GlobalTopPhrases(TableJob):
     """The ``k`` most frequent pairs of rating and bigram over all deliveries.
 
     Counts only grow, so a pair can be in the new report only if it was in the old one or has just changed.
-    A batch therefore costs the same however many pairs have been seen.
+    The stored counts are therefore never ranked as a whole.
     """
 
     keys = ("rating", "bigram")
+    bucket_by = ("rating",)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, stop: TermSet, k: int = counts.GLOBAL_REPORT_ROWS):
         super().__init__(spark, folder)
         self._stop = stop
         self._k = k
+        self._counts = KeyedTable(spark, f"{folder}/counts", self.keys)
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        deliveries = once_per_delivery(source.select("delivery_id", "content", "score"))
-        return counts.counts_by_rating(deliveries, self._stop)
+        return once_per_delivery(source.select("delivery_id", "content", "score"))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        added = counts.counts_by_rating(batch, self._stop)
+        if self._counts.latest_version() is not None:
+            total = F.col("count") + F.coalesce("stored.count", F.lit(0))
+            added = self._counts.with_stored(added, "stored").select(*self.keys, total.alias("count"))
+        self._counts.upsert(added, batch_id)
+
+        contenders = counts.global_report(self._counts.written_at(batch_id), self._k)
         if self.table.latest_version() is not None:
-            contenders = counts.global_report(batch, self._k).unionByName(self.table.read())
-            batch = contenders.groupBy(*self.keys).agg(F.max("count").alias("count"))
-        self.table.replace(counts.global_report(batch, self._k), batch_id)
+            both = contenders.unionByName(self.table.read())
+            contenders = both.groupBy(*self.keys).agg(F.max("count").alias("count"))
+        self.table.replace(counts.global_report(contenders, self._k), batch_id)
 
 
 class AppTopPhrases(TableJob):
     """The ``n`` most frequent bigrams per app and rating, counting only each review's current version.
 
     An edit takes back what the earlier version added, so counts can fall and any phrase may move up. The
-    complete counts are therefore stored beside the report.
+    complete counts are therefore stored beside the report, and a batch ranks the groups that it has touched again.
     """
 
     keys = (*counts.APP_GROUP, "rank")
+    bucket_by = counts.APP_GROUP
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, stop: TermSet, n: int = counts.APP_REPORT_RANKS):
@@ -54,4 +67,15 @@ class AppTopPhrases(TableJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch)
-        self.table.replace(counts.app_report(self._counts.read(), self._n), batch_id)
+        if self.table.latest_version() is None:
+            self.table.replace(counts.app_report(self._counts.read(), self._n), batch_id)
+            return
+        nearby_counts, groups = self._counts.read_beside(self._counts.last_changed_groups())
+        nearby_ranks, _ = self.table.read_beside(groups)
+        groups = broadcast_if_small(groups)
+        new = counts.app_report(join_null_safe(nearby_counts, groups, counts.APP_GROUP, "left_semi"), self._n)
+        old = join_null_safe(nearby_ranks, groups, counts.APP_GROUP, "left_semi")
+        both = new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
+        # A rank that only the old report has is given a count of zero, which removes it.
+        ranks = first_per_group(both, self.keys, ["is_old"]).withColumn("count", F.when(F.col("is_old"), 0).otherwise(F.col("count")))
+        self.table.upsert(ranks.drop("is_old"), batch_id, delete_where=F.col("count") == 0)

@@ -9,16 +9,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starphrase.settings import RELEASE_SHUFFLES, scoped_settings, unless_set
-from starphrase.sources.filesystem import NewFolder, escape_glob
+from starphrase.sources.filesystem import NewFolder, escape_glob, remove_checkpoint
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -43,7 +47,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute a table once, now, and keep it in the shared folder with its lineage cut."""
     shared_root(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
-        return rows.checkpoint()
+        saved = rows.checkpoint()
+    if removals := _removals.get():
+        removals.callback(remove_checkpoint, saved)
+    return saved
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,6 +70,22 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def keep(rows: DataFrame, label: str) -> DataFrame:
+    """Store a large intermediate result in a fresh folder. Unlike a checkpoint, it tells Spark its true size."""
+    path = new_folder(rows.sparkSession, label)
+    if removals := _removals.get():
+        removals.callback(NewFolder(rows.sparkSession, path).remove)
+    return store(rows, f"{path}/rows")
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """A block at whose end everything that ``materialize`` and ``keep`` wrote within it is removed."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
 class Scratch(AbstractContextManager):
     """Tables that a job needs only for the length of a ``with`` block, after which they are removed."""
 

@@ -5,6 +5,7 @@ import pytest
 from starphrase.cli import main
 from starphrase.stores.reviews import ReviewStore
 from starphrase.streaming.ratings import DailyRatings
+from starphrase.plans.end_to_end import read_all_reports
 from tests.sample_data import HEADER, NOON, feed, review, reviews
 
 
@@ -90,3 +91,18 @@ def test_exports_in_another_layout_reach_the_report(spark, tmp_path):
     assert spark.read.parquet(str(dataset)).columns == ["reviewId", "content", "score", "app_name", "unique_id"]
     assert run("app-report", "--dataset", dataset, "--output", tmp_path) == 0
     assert "Maps,1,1,wrong turns,3" in next((tmp_path / "app_top_phrases").glob("*.csv")).read_text()
+
+
+def test_exports_in_other_layouts_go_to_all_four_reports(spark, tmp_path):
+    files, output = tmp_path / "files", tmp_path / "out"
+    files.mkdir()
+    (files / "Spotify Lite.csv").write_text("Score,device,content\n1,tv,slow sync\n")
+    (files / "Chess.csv").write_text("content,score\nlovely board,5\n")
+    assert run("run-all", "--exports", files, "--output", output) == 1
+    assert run("run-all", "--exports", files, "--output", output, "--infer-schema") == 0
+    assert sorted(read_all_reports(spark, str(output)).where("bigram = 'slow sync'").collect()) == [
+        ("app_top_phrases", None, "Spotify%20Lite", 1, 1, "slow sync", 1),
+        ("global_top_phrases", None, None, 1, None, "slow sync", 1),
+        ("sentiment_drivers", 1, None, 1, 1, "slow sync", 1),
+        ("watchlist_drilldown", 6, "Spotify Lite", 1, 1, "slow sync", 1),
+    ]

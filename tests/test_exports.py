@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+from datetime import datetime
 from itertools import cycle
 
 import pytest
@@ -14,15 +15,17 @@ from starphrase.analyses import export_faults
 from starphrase.plans import end_to_end, ingest, reports
 from starphrase.plans.audits import audit_scores
 from starphrase.plans.catalog import equivalent_sql
-from starphrase.settings import WHOLE_FILE_BYTES, scoped_settings
-from starphrase.sources.archive import pack_files, unpack_files
-from starphrase.sources.exports import load_exports, read_review_csv
+from starphrase.settings import scoped_settings
+from starphrase.sources.archive import unpack_files
+from starphrase.sources.exports import is_export_header, load_exports, read_exports, read_review_csv
+from starphrase.sources.layouts import load_any_layout
 from starphrase.sources.tables import Tables
 from tests.comparison import assert_same_rows, connect
 from tests.sample_data import BOM, HEADER, review, reviews, table
 
 RECORD = "1,2,slow sync,1,3,1.0.0,2024-03-01 12:00:00"
-FIELDS = st.lists(st.sampled_from([*'a ,"\n\\#é\t', "\r\n"]), max_size=4).map("".join)
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+FIELDS = st.lists(st.sampled_from([*'a ,"\n\r\\#é\t', "\r\n"]), max_size=4).map("".join)
 RECORDS = st.lists(st.lists(FIELDS, min_size=1, max_size=9), min_size=25, max_size=25)
 
 
@@ -54,24 +57,56 @@ def test_any_quoted_text_survives_both_readers(spark, tmp_path_factory, line_end
 
     padded = [[field or None for field in [*record, *[""] * 7][:7]] for record in records]
     assert_same_rows(read_review_csv(spark, folder).collect(), padded)
-    verdict = export_faults.file_verdicts(export_faults.split_records(pack_files(spark, folder))).first()
+    verdict = export_faults.file_verdicts(read_exports(spark, folder).judged(is_export_header())).first()
     assert verdict.n_records == len(records)
     assert verdict.n_ragged == sum(len(record) != 7 for record in records)
     assert verdict.n_no_text == sum(record[2] is None for record in padded)
 
 
-@given(records=RECORDS, line_end=st.sampled_from(["\n", "\r\n", "\r\n\r\n"]))
-def test_large_file_gives_the_same_records_when_it_is_split(spark, tmp_path_factory, records, line_end):
+@given(records=RECORDS, line_end=st.sampled_from(["\n", "\r\n", "\r\n\r\n"]), stray=st.text('a"\r', max_size=4))
+def test_large_file_gives_the_same_records_when_it_is_split(spark, tmp_path_factory, records, line_end, stray):
     body = io.StringIO()
     essay = ["1", "2", 'line "one"\n\n' * 60, "5"]
     csv.writer(body, lineterminator=line_end).writerows([HEADER.split(","), *records, essay, *records])
+    body.write(f'8,9,a 5" screen{stray},"4"{line_end}{RECORD}')
     bodies = {"Big.csv": BOM + body.getvalue(), "Bad.csv": f"x{body.getvalue()}", "Small.csv": f"{HEADER}\n{RECORD}"}
     folder = write_files(tmp_path_factory.mktemp("exports"), bodies)
 
     whole = load_exports(spark, folder).records.collect()
-    with scoped_settings(spark, {WHOLE_FILE_BYTES: 200, "spark.sql.files.maxPartitionBytes": 200}):
+    with scoped_settings(spark, {SPLIT_BYTES: 200}):
         assert_same_rows(load_exports(spark, folder).records.collect(), whole)
-    assert len(whole) == 2 * len(records) + 2
+    assert len(whole) == 2 * len(records) + 4
+
+
+@pytest.mark.parametrize("settings", [{}, {SPLIT_BYTES: 5000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}])
+def test_stray_and_unclosed_quotes_lose_no_record_at_any_split_size(spark, tmp_path, settings):
+    texts = {n: f'line "{n}"\nand more\r' for n in range(1000)} | {10: 'my 5" screen', 998: '"open', 999: "last"}
+    written = {n: text if n in (10, 998, 999) else '"' + text.replace('"', '""') + '"' for n, text in texts.items()}
+    body = "".join(f"{n},2,{text}{',' * (n % 5)}\r\n" for n, text in written.items())
+    with scoped_settings(spark, settings):
+        loaded = load_exports(spark, write_files(tmp_path, {"App.csv": f"{HEADER}\r\n{body}"}))
+    assert sorted(loaded.records.select("review_id", "content").collect()) == list(texts.items())
+
+
+def test_any_layout_is_read_by_each_files_own_header(spark, tmp_path):
+    bodies = {
+        "A.csv": "Score,votes,CONTENT,votes,app_name,\n5,1,good,x,y,z\n4\n",
+        "B.csv": 'content,a.b,score,votes\n"two\nlines",2024-03-01 12:00:00,1,2.5,surplus',
+        "Twice.csv": "content,score,Score\nx,1,1",
+        "Padded.csv": "content, score\nx,1",
+        "Empty.csv": "",
+    }
+    loaded = load_any_layout(spark, write_files(tmp_path, bodies))
+    assert dict(loaded.rejected.collect()) == {"Twice.csv": "bad_header", "Padded.csv": "bad_header", "Empty.csv": "empty"}
+    assert loaded.records.columns == ["file_path", "content", "score", "#6", "a.b", "app_name#5", "votes", "votes#4", "app_name"]
+    assert_same_rows(
+        loaded.records.drop("file_path").collect(),
+        [
+            ("good", "5", "z", None, "y", 1.0, "x", "A"),
+            (None, "4", None, None, None, None, None, "A"),
+            ("two\nlines", "1", None, datetime(2024, 3, 1, 12), None, 2.5, None, "B"),
+        ],
+    )
 
 
 def test_file_names_become_encoded_app_names(spark, tmp_path):
@@ -102,7 +137,8 @@ def test_preparation_replaces_the_dataset_and_lists_rejects(spark, exports, tmp_
     stored = spark.read.parquet(output)
     assert stored.columns == [*HEADER.split(","), "app_name", "unique_id"]
     assert stored.select("unique_id").distinct().count() == stored.count() == 12
-    assert spark.read.parquet(rejects).collect() == [("b/Swapped.csv", "bad_header")]
+    assert dict(spark.read.parquet(rejects).collect()) == {"b/Swapped.csv": "bad_header", "b/Notes.csv.tmp": "not_csv"}
+    assert "Accepted 2 files and rejected 2" in caplog.text
     assert "Read 3 records" in caplog.text and "['My%20App', 'Notes']" in caplog.text
 
 
@@ -113,7 +149,7 @@ def test_repeated_ids_show_in_the_description(spark):
 
 def test_validation_quarantines_files_and_records(spark, exports, tmp_path):
     quarantine = str(tmp_path / "quarantine")
-    ingest.validate_exports(pack_files(spark, exports), quarantine)
+    ingest.validate_exports(spark, exports, quarantine)
     rejected = spark.read.parquet(f"{quarantine}/files")
     assert sorted(row.reason for row in rejected.collect()) == ["bad_header", "not_csv"]
     [ragged] = spark.read.parquet(f"{quarantine}/records").collect()

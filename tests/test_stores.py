@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starphrase.settings import STORE_BUCKETS, scoped_settings
 from starphrase.sources.keyed_table import KeyedTable
 from starphrase.stores.monthly_counts import MonthlyCountStore
 from starphrase.stores.phrase_counts import PhraseCountStore
@@ -44,13 +45,27 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     updates = [{None: 1, 1: 1, 2: 1}, {1: 2}, {None: 0, 1: 3}, {3: 4}, {None: 5}, {2: 0}, {9: 0}]
     expected = {}
     for version, update in enumerate(updates):
-        stored.upsert(table(spark, "key int, n int", update.items()), version, delete_where=F.col("n") == 0)
+        with scoped_settings(spark, {STORE_BUCKETS: 1}):
+            stored.upsert(table(spark, "key int, n int", update.items()), version, delete_where=F.col("n") == 0)
         expected = {key: n for key, n in (expected | update).items() if n}
         assert_same_rows(KeyedTable(spark, str(tmp_path), ["key"]).read().collect(), expected.items())
     assert min(path.name for path in tmp_path.iterdir()) == "00000003-full"
     assert dict(stored.read(as_of=4).collect()) == {None: 5, 1: 3, 2: 1, 3: 4}
 
 
+def test_keyed_table_neither_reads_nor_rewrites_untouched_buckets(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], compact_after=1)
+    stored.replace(spark.range(40).withColumn("n", F.lit(0)), 0)
+    for version in (1, 2, 3):
+        met = stored.with_stored(spark.range(7, 8), "stored")
+        assert len({path.split("/")[-2] for path in met.inputFiles()}) == 1
+        stored.upsert(met.select("id", (F.col("stored.n") + 1).alias("n")), version)
+    assert len(list(tmp_path.glob("*-full/bucket=*"))) == 4
+    assert len({path.name for path in tmp_path.glob("*-changes/bucket=*")}) == 1
+    assert dict(stored.read().collect()) == dict.fromkeys(range(40), 0) | {7: 3}
+    assert stored.written_at(2).collect() == [(7, 2)]
+
+
 def test_keyed_table_ignores_repeated_and_unfinished_versions(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["id"])
     stored.replace(spark.range(2), 0)

@@ -1,16 +1,20 @@
 """Streaming jobs under late rows, crashes and restarts."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starphrase.plans.streams import FEED_JOBS, stream_new_complaints
+from starphrase.plans.streams import FEED_JOBS, replay_feed
 from starphrase.sources.tables import Tables
 from starphrase.streaming.ingest import ExportIngestion
 from starphrase.streaming.job import STATE_DEFAULTS
 from starphrase.streaming.ratings import ComplaintAlerts, RatingChanges
 from starphrase.streaming.repeats import WIDE_STREAM_PARTITIONS
 from starphrase.streaming.sources import export_stream, feed_stream
+from starphrase.streaming.top_phrases import AppTopPhrases
+from starphrase.workspace import shared_root
 from tests.comparison import assert_matches_sql
 from tests.sample_data import HEADER, NOON, feed, review, reviews
 
@@ -56,9 +60,22 @@ def test_wide_stream_thins_out_a_flood_of_copies_before_its_shuffle(spark, tmp_p
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
 
 
-def test_known_phrases_beyond_the_commonest_are_not_new_either(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("starphrase.streaming.complaints.HOT_KEYS", 1)
-    assert_matches_sql(stream_new_complaints(spark, odd_dir), "stream_new_complaints", odd_dir)
+@pytest.mark.parametrize("name", ["global_top_phrases", "app_top_phrases", "complaint_bursts", "new_complaints"])
+def test_job_takes_a_stop_list_of_any_size_and_leaves_no_checkpoints(spark, odd_dir, tmp_path, nothing_is_small, name):
+    tables = Tables(spark, odd_dir)
+    job = FEED_JOBS[name](tables, str(tmp_path))
+    before = set(Path(shared_root(spark)).glob("*/rdd-*"))
+    assert_matches_sql(replay_feed(job, tables.read("review_feed"), batches=2), f"stream_{name}", odd_dir)
+    assert before and set(Path(shared_root(spark)).glob("*/rdd-*")) <= before
+
+
+def test_report_loses_the_ranks_of_a_group_that_an_edit_empties(spark, stop, tmp_path):
+    job, inbox = AppTopPhrases(spark, str(tmp_path / "job"), stop), str(tmp_path / "inbox")
+    first = [review("slow sync", review_id=1), review("ugly icons", app="Chess", review_id=2)]
+    for rows in (first, [review("fast sync", 5, review_id=1, delivery_id=9, posted_at=NOON)]):
+        feed(spark, rows).write.mode("append").parquet(inbox)
+        job.start(feed_stream(spark, inbox), state_partitions=1).awaitTermination()
+    assert sorted(job.result().collect()) == [("Chess", 1, 1, "ugly icons", 1), ("Notes", 5, 1, "fast sync", 1)]
 
 
 def test_alert_is_withdrawn_when_later_reviews_dilute_it(spark, tmp_path):
@@ -83,10 +100,11 @@ def test_exports_are_loaded_once_and_bad_ones_set_aside(spark, tmp_path):
     crash_after_storing(ExportIngestion(spark, folder, str(inbox)), export_stream(spark, str(inbox)))
 
     (inbox / "Second.csv").write_text(f"{HEADER}\n2,2,text,5,,,\n")
+    (inbox / "Bare.csv").write_text("score,content\n")
     (inbox / "Third.csv.tmp").write_text(f"{HEADER}\n3,2,text,5,,,\n")
     job = ExportIngestion(spark, folder, str(inbox))
     job.start(export_stream(spark, str(inbox))).awaitTermination()
 
     loaded = job.result().select("review_id", "file_path").collect()
     assert sorted(loaded) == [(1, "First [1] 100%.csv"), (2, "Second.csv")]
-    assert [row.file_path for row in spark.read.parquet(job.rejected_path).collect()] == ["Wrong.csv"]
+    assert {row.file_path for row in spark.read.parquet(job.rejected_path).collect()} == {"Wrong.csv", "Bare.csv"}
