@@ -1,35 +1,20 @@
-"""Running NumPy and Arrow code on the executors, in pieces of bounded size."""
+"""Cutting Arrow batches and NumPy arrays into pieces of bounded size, and putting lists together again."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from importlib import resources
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
 
-from starphrase.sources import filesystem
-from starphrase.workspace import new_folder
-
-Batches = Iterable[pa.RecordBatch]
+from starphrase.workers import Batches
 
 # Arrays derived from this much text still fit in a processor's cache.
 SLICE_BYTES = 2**18
 # Arrow builds a hash table anew for every lookup, which pays only for this much text.
 LOOKUP_BYTES = 2**23
 
-_supplied_applications: set[str] = set()
-
-
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this library, which need not be installed on the executors."""
-    _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
 
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices whose ``text`` exceeds ``max_bytes`` by less than one row."""
@@ -60,22 +45,3 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Values cut into lists at the given offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def _supply_library(spark: SparkSession) -> None:
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("starphrase", resources.files("starphrase"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark, 'library')}/starphrase-workers.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    context.addPyFile("{}://{}{}".format(*filesystem.qualify(spark, path)))
-    _supplied_applications.add(context.applicationId)

@@ -16,20 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import (
-    LOOKUP_BYTES,
-    Batches,
-    bounded_slices,
-    list_array,
-    map_batches,
-    offsets_of,
-    text_slices,
-)
+from starphrase.llm.batches import LOOKUP_BYTES, bounded_slices, list_array, offsets_of, text_slices
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.hashing import strings
 from starphrase.llm.tokenizer_files import TokenizerFile
 from starphrase.operators.joins import hottest
-from starphrase.workspace import Scratch, new_folder, store
+from starphrase.workers import Batches, map_batches
+from starphrase.workspace import Scratch, keep
 
 ID_TYPE = np.dtype("<u4")
 IDS_PER_STEP = 2**20
@@ -68,7 +61,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         mentions = map_batches(texts, partial(_rare_mentions, frequent), "doc_id bigint, position bigint, word binary")
         in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]
         rare = mentions.join(table.hint("shuffle_hash"), "word").groupBy("doc_id").agg(in_order.alias("rare_parts"))
-        rare = store(rare, new_folder(spark, "rare-words"))
+        rare = keep(rare, "rare-words")
     schema = "doc_id bigint, ids array<int>, packed_ids binary"
     return map_batches(texts.join(rare, "doc_id", "left"), partial(_assemble_ids, frequent), schema)
 

@@ -22,11 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, bounded_slices, expand_ranges, list_array, map_batches, text_slices
+from starphrase.llm.batches import bounded_slices, expand_ranges, list_array, text_slices
 from starphrase.llm.blocks import probe_in_blocks
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.hashing import Words, run_hashes, strings
 from starphrase.operators.joins import join_lookup, measure
+from starphrase.workers import Batches, map_batches
 
 N_BLOCKS = 4
 BLOCK_VALUES = 2**16

@@ -19,10 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import LOOKUP_BYTES, Batches, list_array, map_batches, text_slices
+from starphrase.llm.batches import LOOKUP_BYTES, list_array, text_slices
 from starphrase.llm.corpus import one_row_per_id, texts_of
 from starphrase.operators.joins import Measured, hottest, join_lookup, join_salted, measure
-from starphrase.workspace import Scratch, materialize, new_folder, store
+from starphrase.workers import Batches, map_batches
+from starphrase.workspace import Scratch, keep, materialize
 
 UNDETERMINED = "und"
 # A word is a letter followed by letters and marks.
@@ -65,7 +66,7 @@ def train(docs: DataFrame, max_order: int = MAX_ORDER) -> LanguageModel:
 
         sizes = words.groupBy("lang").agg((-F.sum("count")).alias("rank"))
         n_languages, commonest = sizes.agg(F.count("*"), F.min(F.struct("rank", "lang"))["lang"]).first()
-        word_gains = store(_gains(words.withColumn("order", F.lit(0))), new_folder(spark, "language-words"))
+        word_gains = keep(_gains(words.withColumn("order", F.lit(0))), "language-words")
         return LanguageModel(word_gains, measure(_gains(grams)), max_order, n_languages, commonest or UNDETERMINED)
 
 

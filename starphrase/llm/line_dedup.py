@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starphrase.llm.corpus import computed_once, texts_of
 from starphrase.llm.linking import later_occurrences
-from starphrase.workspace import Scratch, new_folder, store
+from starphrase.workspace import Scratch, keep
 
 WORD = r"[\p{L}\p{N}\p{M}]++"
 BITS = 64
@@ -46,7 +46,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
         matcher = _LineMatcher(texts, max_distance, min_similarity)
         later = later_occurrences(scratch.store(line_fingerprints(texts)), matcher, scratch)
         removals = later.groupBy("doc_id").agg(F.collect_list("place").alias("removed"))
-        removals = store(removals, new_folder(spark, "removed-lines"))
+        removals = keep(removals, "removed-lines")
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     split = texts.join(removals, "doc_id", "left").select("doc_id", computed_once(lines=_lines(), removed=removed))

@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, expand_ranges, list_array, map_batches, offsets_of, text_slices
+from starphrase.llm.batches import expand_ranges, list_array, offsets_of, text_slices
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.hashing import Words, mix, odd_constants, run_hashes, strings, window_minima
 from starphrase.llm.linking import later_occurrences
 from starphrase.llm.spans import remove_spans
 from starphrase.operators.joins import join_salted
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import Scratch
 
 PLACE = "place struct<start: bigint, stop: bigint>"

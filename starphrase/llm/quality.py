@@ -16,9 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, map_batches, offsets_of
+from starphrase.llm.batches import offsets_of
 from starphrase.llm.quality_features import TOKEN_BITS, VIEWS, document_views
 from starphrase.operators.ranking import top_n_per_group
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import Scratch, materialize
 
 # One labelled document in so many is kept out of the fit, to calibrate it.

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starphrase.llm.batches import Batches, list_array, map_batches, offsets_of, text_slices
+from starphrase.llm.batches import list_array, offsets_of, text_slices
 from starphrase.llm.corpus import one_row_per_id
 from starphrase.llm.hashing import ASSIGNED_CODES, Words, run_hashes, strings
+from starphrase.workers import Batches, map_batches
 
 VIEWS = ("content", "page")
 TOKEN_BITS = 20

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starphrase.llm.batches import Batches, map_batches, text_slices
+from starphrase.llm.batches import text_slices
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.hashing import utf8
 from starphrase.llm.vantage_tree import VantageTree
 from starphrase.operators.graph import connected_components
 from starphrase.operators.joins import Measured, join_salted, measure
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import materialize
 
 SEED = 42

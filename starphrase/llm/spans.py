@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, list_array, map_batches, text_slices
+from starphrase.llm.batches import list_array, text_slices
 from starphrase.llm.hashing import strings, utf8
-from starphrase.workspace import new_folder, store
+from starphrase.workers import Batches, map_batches
+from starphrase.workspace import keep
 
 # No text reaches 2 GiB, so an offset and the number of its document fit in one sort key.
 OFFSET_BITS = 32
@@ -37,7 +38,7 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
         removed ``spans`` in order.
     """
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    listed = store(listed, new_folder(texts.sparkSession, "spans"))
+    listed = keep(listed, "spans")
     schema = (
         f"doc_id bigint, text {dict(texts.dtypes)['text']}, length bigint, n_removed bigint, "
         "spans array<struct<start: bigint, stop: bigint>>"

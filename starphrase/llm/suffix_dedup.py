@@ -24,12 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import SLICE_BYTES, Batches, bounded_slices, map_batches, offsets_of, text_slices
+from starphrase.llm.batches import SLICE_BYTES, bounded_slices, offsets_of, text_slices
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.hashing import run_hashes, utf8, window_minima
 from starphrase.llm.spans import merge_spans, remove_spans
 from starphrase.llm.suffix_runs import Run, Suffix, common_prefix, decode_run, encode_run, merge_runs
 from starphrase.settings import SHUFFLE_PARTITIONS
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import materialize_with_totals
 
 ANCHOR_BYTES = 32

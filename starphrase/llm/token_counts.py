@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starphrase.llm.batches import Batches, map_batches, offsets_of, text_slices
+from starphrase.llm.batches import offsets_of, text_slices
 from starphrase.llm.corpus import texts_of
 from starphrase.llm.tokenizer_files import TokenizerFile
 from starphrase.operators.joins import join_salted
 from starphrase.sources import filesystem
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import Scratch, materialize, store
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"

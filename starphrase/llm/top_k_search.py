@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starphrase.llm.batches import Batches, map_batches
 from starphrase.llm.blocks import probe_in_blocks
 from starphrase.llm.corpus import one_row_per_id
 from starphrase.operators.distribution import spread
 from starphrase.operators.ranking import top_n_per_group
+from starphrase.workers import Batches, map_batches
 from starphrase.workspace import Scratch
 
 DIGIT_BITS = 8
