@@ -19,7 +19,7 @@ from starphrase.llm.decontamination import find_contamination
 from starphrase.llm.line_dedup import dedup_lines
 from starphrase.llm.simhash_dedup import near_duplicates
 from starphrase.llm.tokenizer_files import TokenizerFile, tokenizer_path
-from starphrase.workspace import Scratch, new_folder, store
+from starphrase.workspace import Scratch, keep, new_folder, store, temporary_results
 
 MIN_LANGUAGE_SCORE = 0.5
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,11 +82,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus") as scratch:
         for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return store(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
+            with temporary_results():
+                docs = scratch.store(stage(spark, docs, sf_dir))
+        with temporary_results():
+            return store(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows whether they are few enough to spare the texts a shuffle."""
-    ids = store(rejected.select("doc_id").distinct(), new_folder(docs.sparkSession, "rejected"))
+    ids = keep(rejected.select("doc_id").distinct(), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
