@@ -7,7 +7,7 @@ words are shuffled to the word table and back to their positions, so no key of t
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +117,7 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     data, text_starts = _flattened(texts)
 
     def is_any(values: np.ndarray, wanted: bytes) -> np.ndarray:
-        return np.logical_or.reduce([values == byte for byte in wanted])
+        return reduce(np.logical_or, (values == byte for byte in wanted))
 
     may_be_space = is_any(data, ASCII_SPACES)
     may_be_space[1:] |= is_any(data[:-1], TWO_BYTE_SPACE_LEADS)
