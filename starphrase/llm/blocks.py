@@ -32,7 +32,9 @@ def probe_in_blocks(
         schema: that of the tables that ``search`` returns.
     """
     spark = probes.sparkSession
-    numbered = probes.select(F.struct("*").alias("probe"), n_bytes.alias("size"), F.monotonically_increasing_id().alias("row"))
+    numbered = probes.select(
+        F.struct("*").alias("probe"), n_bytes.alias("size"), F.monotonically_increasing_id().alias("row")
+    )
     numbered, totals = materialize_with_totals(numbered, size=F.sum("size"))
     n_blocks = math.ceil((totals["size"] or 0) / block_bytes)
 

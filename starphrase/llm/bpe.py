@@ -56,7 +56,9 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     spark, texts = docs.sparkSession, texts_of(docs)
     with Scratch(spark, "word-table") as scratch:
         counts = map_batches(texts, _count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-        table = scratch.store(map_batches(counts, partial(_encode_words, tokenizer), "word binary, n bigint, part binary"))
+        table = scratch.store(
+            map_batches(counts, partial(_encode_words, tokenizer), "word binary, n bigint, part binary")
+        )
         frequent = spark.sparkContext.broadcast(hottest(table, "n").toArrow().combine_chunks())
         mentions = map_batches(texts, partial(_rare_mentions, frequent), "doc_id bigint, position bigint, word binary")
         in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]

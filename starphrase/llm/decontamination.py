@@ -187,7 +187,9 @@ class _ItemIndex:
             offsets = np.arange(len(item.words) - width + 1)
             fingerprints[width].append(_WindowHasher(item.words, width).fingerprints(offsets, width))
             origins[width] += [(number, offset) for offset in offsets.tolist()]
-        return {width: (HammingIndex(np.concatenate(fingerprints[width]), self.radius), origins[width]) for width in origins}
+        return {
+            width: (HammingIndex(np.concatenate(fingerprints[width]), self.radius), origins[width]) for width in origins
+        }
 
     def candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """Text number, item number, and the item-sized stretch of the text in which a copy may start."""
@@ -228,7 +230,10 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     def hash_items(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words = _words_of(batch["text"])
-            shingles = [np.unique(run_hashes(own, shingle_words).view(np.int64)) for own in np.split(words.hashes, words.firsts[1:-1])]
+            shingles = [
+                np.unique(run_hashes(own, shingle_words).view(np.int64))
+                for own in np.split(words.hashes, words.firsts[1:-1])
+            ]
             hashes = list_array(words.firsts, words.hashes.view(np.int64))
             yield pa.record_batch({"item_id": batch["item_id"], "words": hashes, "shingles": shingles})
 

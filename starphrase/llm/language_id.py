@@ -122,7 +122,9 @@ def _count_words(batches: Batches) -> Batches:
         for lang in batch["lang"].unique():
             counts = np.bincount(texts.filter(pc.equal(batch["lang"], lang)).flatten(), minlength=len(vocabulary))
             seen = np.flatnonzero((counts > 0) & (pc.binary_length(vocabulary).to_numpy() > 0))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": vocabulary.take(seen), "n": counts[seen]})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(seen)), "feature": vocabulary.take(seen), "n": counts[seen]}
+            )
 
 
 def _tally_frequent(frequent: Broadcast, batches: Batches) -> Batches:
@@ -175,7 +177,9 @@ def _gains(counts: DataFrame) -> DataFrame:
     unseen = math.log(UNSEEN_COUNT / (totals.rows.agg(F.max("total")).first()[0] or 1))
     gain = (GAIN_UNITS * (F.log(F.col("count") / F.col("total")) - unseen)).cast("int")
     features = join_lookup(counts, totals, ["lang", "order"], "total").groupBy("feature")
-    return features.agg(F.sum("count").alias("count"), F.collect_list(F.struct("lang", gain.alias("gain"))).alias("gains"))
+    return features.agg(
+        F.sum("count").alias("count"), F.collect_list(F.struct("lang", gain.alias("gain"))).alias("gains")
+    )
 
 
 def _back_off(unseen: DataFrame, model: LanguageModel, orders: Sequence[int]) -> DataFrame:
@@ -190,9 +194,13 @@ def _back_off(unseen: DataFrame, model: LanguageModel, orders: Sequence[int]) ->
     n_grams = F.when(F.col("order") == 1, F.col("length")).otherwise(F.col("length") + 3 - F.col("order"))
     means = sums.agg((F.sum("gain") / n_grams).cast("int").alias("gain"))
     by_word = means.groupBy("word").agg(
-        F.max("order").alias("longest"), F.collect_list(F.struct("order", F.struct("lang", "gain").alias("entry"))).alias("all")
+        F.max("order").alias("longest"), F.collect_list(
+            F.struct("order", F.struct("lang", "gain").alias("entry"))
+        ).alias("all")
+    )
+    gains = by_word.select(
+        "word", F.filter("all", lambda mean: mean["order"] == F.col("longest"))["entry"].alias("gains")
     )
-    gains = by_word.select("word", F.filter("all", lambda mean: mean["order"] == F.col("longest"))["entry"].alias("gains"))
     return unseen.join(gains, F.xxhash64("feature") == F.col("word")).select("feature", "gains")
 
 
@@ -224,4 +232,6 @@ def _verdicts(tallies: DataFrame, model: LanguageModel) -> DataFrame:
     without_evidence = (model.n_languages - F.size("gains")) * odds(F.lit(0))
     all_odds = F.aggregate("gains", without_evidence, lambda total, gain: total + odds(gain))
     score = F.col("n_scored") / F.col("n_words") / all_odds
-    return documents.select("doc_id", F.coalesce("lang", F.lit(model.commonest)).alias("lang_pred"), score.alias("score"))
+    return documents.select(
+        "doc_id", F.coalesce("lang", F.lit(model.commonest)).alias("lang_pred"), score.alias("score")
+    )

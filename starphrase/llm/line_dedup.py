@@ -111,7 +111,9 @@ class _LineMatcher:
             if n_units <= CHANCE_BUCKET_SIZE * 2 ** (BITS * k // n_blocks):
                 break
         masks = [
-            sum(1 << bit for bit in range(BITS) if bit % n_blocks in chosen) for chosen in combinations(range(n_blocks), k)
+            sum(
+                1 << bit for bit in range(BITS) if bit % n_blocks in chosen
+            ) for chosen in combinations(range(n_blocks), k)
         ]
         signed = [F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("bigint") for mask in masks]
         return F.array(*[F.xxhash64(mask, F.col("sketch").bitwiseAND(mask)) for mask in signed])
@@ -135,7 +137,9 @@ class _LineMatcher:
 
         def spelled(words: Column) -> Column:
             # One character for each word, so that the built-in edit distance counts words.
-            codes = F.transform(words, lambda word: F.lpad(F.hex(FIRST_SYMBOL + F.array_position(content, word)), 8, "0"))
+            codes = F.transform(
+                words, lambda word: F.lpad(F.hex(FIRST_SYMBOL + F.array_position(content, word)), 8, "0")
+            )
             return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
         def is_enough(n_kept: Column) -> Column:

@@ -117,7 +117,9 @@ def _neighbour_links(placed: DataFrame, contents: DataFrame, matcher: Matcher) -
     # A pair is checked once. It keeps the direction in which it was tried most, so that only targets are hot.
     counted = near.groupBy(F.col("node").alias("source"), F.col("other.node").alias("target")).count()
     either_way = counted.groupBy(F.least("source", "target"), F.greatest("source", "target"))
-    pairs = either_way.agg(F.max(F.struct("count", "source", "target")).alias("pair")).select("pair.source", "pair.target")
+    pairs = either_way.agg(F.max(F.struct("count", "source", "target")).alias("pair")).select(
+        "pair.source", "pair.target"
+    )
 
     sources = contents.select(F.col("node").alias("source"), "content")
     targets = contents.select(F.col("node").alias("target"), F.col("content").alias("other"), "weight")
@@ -139,7 +141,11 @@ def _remaining_links(
         (F.sum("count") - F.max("count")).alias("n_outside"),
     )
     divided = materialize(buckets.where(F.col("n_outside") > 0).coalesce(tasks))
-    members = materialize(join_salted(labelled, divided, ["bucket"], "size").join(contents.select("node", "content"), "node").coalesce(tasks))
+    members = materialize(
+        join_salted(labelled, divided, ["bucket"], "size")
+        .join(contents.select("node", "content"), "node")
+        .coalesce(tasks)
+    )
 
     def tiled(rows: DataFrame, own: str, n_own: str, across: str, n_across: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.ceil(F.col(n_own) / TILE_NODES)))

@@ -62,7 +62,9 @@ def dedup_paragraphs(
     n_bands, band_rows = tune_bands(min_similarity, recall, max_hashes)
     sign = partial(_signed_paragraphs, shingle_words, max(min_words, shingle_words), n_bands, band_rows)
     with Scratch(docs.sparkSession, "paragraphs") as scratch:
-        paragraphs = map_batches(texts, sign, f"doc_id bigint, {PLACE}, digest binary, sketch bigint, bands array<bigint>")
+        paragraphs = map_batches(
+            texts, sign, f"doc_id bigint, {PLACE}, digest binary, sketch bigint, bands array<bigint>"
+        )
         matcher = _ParagraphMatcher(texts, shingle_words, min_similarity)
         spans = later_occurrences(scratch.store(paragraphs), matcher, scratch).select("doc_id", "place.*")
         if passage_words:
@@ -92,7 +94,9 @@ def _signed_paragraphs(shingle_words: int, min_words: int, n_bands: int, band_ro
         firsts, lasts = line_firsts[lines], line_firsts[lines + 1]
 
         n_shingles = lasts - firsts - shingle_words + 1
-        shingles = (run_hashes(words.hashes, shingle_words) >> 32).astype(np.uint32)[expand_ranges(firsts, n_shingles)[1]]
+        shingles = (
+            (run_hashes(words.hashes, shingle_words) >> 32).astype(np.uint32)[expand_ranges(firsts, n_shingles)[1]]
+        )
         starts = offsets_of(n_shingles)[:-1]
         keys = np.arange(n_bands, dtype=np.uint64)[:, None] << 32
         for row in multipliers.T:
@@ -137,7 +141,9 @@ def _shingle_sets(shingle_words: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         units = pa.RecordBatch.from_struct_array(batch["units"].flatten())
         texts, owners = strings(batch["text"]), np.repeat(np.arange(len(batch)), batch["units"].value_lengths())
-        words = Words([texts[n][place["start"] : place["stop"]] for n, place in zip(owners, units["place"].to_pylist())])
+        words = Words(
+            [texts[n][place["start"] : place["stop"]] for n, place in zip(owners, units["place"].to_pylist())]
+        )
         shingles = run_hashes(words.hashes, shingle_words).view(np.int64)
         sets = [np.unique(shingles[a : b - shingle_words + 1]) for a, b in zip(words.firsts, words.firsts[1:])]
         yield units.append_column("doc_id", batch["doc_id"].take(owners)).append_column("content", pa.array(sets))
@@ -148,7 +154,9 @@ def _repeated_pieces(texts: DataFrame, passage_words: int, scratch: Scratch) ->
     digest = ["low", "high"]
     schema = "doc_id bigint, start bigint, stop bigint, low bigint, high int"
     pieces = scratch.store(map_batches(texts, partial(_pieces, passage_words), schema))
-    holders = pieces.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    holders = pieces.groupBy(*digest).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
     repeated = scratch.store(holders.where(F.col("first") < F.col("last")).drop("last"))
     later = join_salted(pieces, repeated, digest, "n").where(F.col("doc_id") > F.col("first"))
     return scratch.store(later.select("doc_id", "start", "stop"))

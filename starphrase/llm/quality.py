@@ -70,7 +70,9 @@ def score_documents(
         for _ in range(exchanges):
             models = spark.sparkContext.broadcast([trainer.fit() for trainer in trainers])
             guess = partial(_confident_labels, models, taken, min_confidence)
-            guesses = map_batches(views, guess, "doc_id bigint, target bigint, view string, label boolean, margin double")
+            guesses = map_batches(
+                views, guess, "doc_id bigint, target bigint, view string, label boolean, margin double"
+            )
             unlabelled = guesses.join(known, "doc_id", "left").where(F.col("labels")[F.col("target")].isNull())
             order = [F.desc("margin"), F.asc("doc_id")]
             surest = top_n_per_group(unlabelled, ["target", "view", "label"], order, per_exchange)
@@ -183,7 +185,9 @@ class _Calibration:
         self._weights = _fit_logistic(np.column_stack([np.ones(len(labels)), *parts]), labels, sum(parts) + offset)
 
     def log_odds(self, parts: Sequence[np.ndarray]) -> np.ndarray:
-        return self._offset + self._weights[0] + sum((1 + weight) * part for weight, part in zip(self._weights[1:], parts))
+        return self._offset + self._weights[0] + sum(
+            (1 + weight) * part for weight, part in zip(self._weights[1:], parts)
+        )
 
 
 class _Model:

@@ -43,7 +43,9 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         F.array(*values).cast("array<int>").alias("page_tokens"),
     )
     columns = [f"{view}_numbers array<float>, {view}_tokens array<int>" for view in VIEWS]
-    return map_batches(one_row_per_id(rows, "doc_id", "text", "page_tokens"), _describe, ", ".join(["doc_id bigint", *columns]))
+    return map_batches(
+        one_row_per_id(rows, "doc_id", "text", "page_tokens"), _describe, ", ".join(["doc_id bigint", *columns])
+    )
 
 
 def _metadata_token(name: str, kind: T.DataType) -> Column:

@@ -30,7 +30,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, which ones, and the highest similarity to any."""
     docs = read_documents(spark, data_dir)
     matches = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    found = matches.groupBy("doc_id").agg(F.collect_list("item_id").alias("item_ids"), F.max("similarity").alias("best"))
+    found = matches.groupBy("doc_id").agg(
+        F.collect_list("item_id").alias("item_ids"), F.max("similarity").alias("best")
+    )
     return (
         docs.select("doc_id")
         .dropna()
@@ -81,7 +83,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chances of being well written and of being toxic; ``keep`` asks for the one and not the other."""
+    """Every document's chances of being well written and of being toxic, and whether to ``keep`` it."""
     labels = read_table(spark, data_dir, "labels")
     scores = score_documents(read_documents(spark, data_dir), labels, targets=["quality", "toxic"])
     is_quality, is_toxic = F.col("quality_score") >= 0.5, F.col("toxic_score") > 0.5

@@ -58,8 +58,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     shared = points.rows.join(components, "fingerprint", "left").where("component IS NOT NULL OR copies > 1")
     shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
-    groups = materialize(shared.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("size")))
-    labels = materialize(join_salted(shared, groups, ["component"], "size").select("fingerprint", "copies", "component_id"))
+    groups = materialize(
+        shared.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("size"))
+    )
+    labels = materialize(
+        join_salted(shared, groups, ["component"], "size").select("fingerprint", "copies", "component_id")
+    )
     labelled = join_salted(hashed, labels, ["fingerprint"], "copies", "left")
     return labelled.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -88,11 +92,15 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
 def _links(points: Measured, radius: int) -> DataFrame:
     """Edges ``source`` to ``target`` that connect exactly the fingerprints that close pairs connect."""
     context, fingerprints = points.rows.sparkSession.sparkContext, points.rows.select("fingerprint")
-    n_shards = min(MAX_SHARDS, max(SHARDS_PER_CORE * context.defaultParallelism, math.ceil(points.n_rows / SHARD_POINTS)))
+    n_shards = min(
+        MAX_SHARDS, max(SHARDS_PER_CORE * context.defaultParallelism, math.ceil(points.n_rows / SHARD_POINTS))
+    )
     sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(n_shards * SAMPLE_PER_SHARD).toArrow()
     shards = context.broadcast(VantageTree(_unsigned(sample["fingerprint"]), SAMPLE_PER_SHARD))
 
-    placed = map_batches(fingerprints, partial(_place, shards, radius), "shard bigint, is_guest boolean, fingerprint bigint")
+    placed = map_batches(
+        fingerprints, partial(_place, shards, radius), "shard bigint, is_guest boolean, fingerprint bigint"
+    )
     placed = placed.repartition(len(shards.value.leaves), "shard").sortWithinPartitions("shard", "is_guest")
     return map_batches(placed, partial(_link_shards, radius), "source bigint, target bigint")
 
@@ -110,7 +118,9 @@ def _place(shards: Broadcast, radius: int, batches: Batches) -> Batches:
         visits = {shard: members[homes[members] <= shard] for shard, members in shards.value.visit(points, radius)}
         shard = np.repeat(list(visits), [len(members) for members in visits.values()])
         members = np.concatenate(list(visits.values()))
-        yield pa.record_batch({"shard": shard, "is_guest": homes[members] != shard, "fingerprint": points[members].view(np.int64)})
+        yield pa.record_batch(
+            {"shard": shard, "is_guest": homes[members] != shard, "fingerprint": points[members].view(np.int64)}
+        )
 
 
 def _link_shards(radius: int, batches: Batches) -> Batches:
@@ -120,7 +130,9 @@ def _link_shards(radius: int, batches: Batches) -> Batches:
         for batch in filter(len, batches):
             keys = 2 * batch["shard"].to_numpy() + batch["is_guest"].to_numpy(zero_copy_only=False)
             distinct, starts = np.unique(keys, return_index=True)
-            yield from zip(map(divmod, distinct.tolist(), repeat(2)), np.split(_unsigned(batch["fingerprint"]), starts[1:]))
+            yield from zip(
+                map(divmod, distinct.tolist(), repeat(2)), np.split(_unsigned(batch["fingerprint"]), starts[1:])
+            )
 
     # Every shard has fingerprints of its own, those of the sample, and they come before its guests.
     for (_, is_guest), group in groupby(pieces(), key=lambda piece: piece[0]):

@@ -16,7 +16,9 @@ SYLLABLES = {
     "es": ["ción", "ñ", "ado", "rr", "que", "os", "ja", "í"],
 }
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = ["count", "word", "place", "digest", "node", "ids", "spans", "score", "feature", "others", "kept", "a.b"]
+CLASHING_NAMES = [
+    "count", "word", "place", "digest", "node", "ids", "spans", "score", "feature", "others", "kept", "a.b"
+]
 
 
 def words(seed: int, count: int, lang: str = "en") -> list[str]:
@@ -34,7 +36,9 @@ def altered(text: str, *places: int, word: str = "changed") -> str:
 
 def awkward_documents(spark: SparkSession, texts: list[str | None]) -> tuple[DataFrame, dict[int, str]]:
     """The texts, numbered, among rows that are null, empty, repeated or without an id; and the documents they mean."""
-    rows = [*enumerate(texts), (-1, None), (-2, ""), (-3, "less"), (-3, "more"), (-3, None), (0, texts[0]), (None, "lost")]
+    rows = [
+        *enumerate(texts), (-1, None), (-2, ""), (-3, "less"), (-3, "more"), (-3, None), (0, texts[0]), (None, "lost")
+    ]
     docs = table(spark, "doc_id bigint, text string", rows).repartition(3)
     meant = {number: text or "" for number, text in enumerate(texts)} | {-1: "", -2: "", -3: "more"}
     return with_clashing_columns(docs), meant

@@ -24,11 +24,16 @@ def test_verbatim_items_are_found_at_every_offset_in_blocks_of_items(spark, monk
     monkeypatch.setattr("starphrase.llm.decontamination.INDEX_BYTES", 400_000)
     items = {length: prose(length, length, "de") for length in (5, 9, 14, 33, 58, 400)}
     planted = [(length, offset) for length in items for offset in range(15)]
-    texts = [f"{prose(1000 + n, offset)} {items[length]} {prose(2000 + n, offset % 3)}" for n, (length, offset) in enumerate(planted)]
+    texts = [
+        f"{prose(1000 + n, offset)} {items[length]} {prose(2000 + n, offset % 3)}"
+        for n, (length, offset) in enumerate(planted)
+    ]
     texts += [items[33].upper().replace(" ", ",\n"), f"{prose(7, 60_000)} {items[14]}", prose(8, 20, "es")]
     planted += [(33, 0), (14, 60_000), (None, 0)]
     halves = items[58].split(" ")
-    texts += [" ".join(halves[:29]), " ".join(halves[29:]), " ".join(reversed(halves)), "too short to match", prose(6, 500)]
+    texts += [
+        " ".join(halves[:29]), " ".join(halves[29:]), " ".join(reversed(halves)), "too short to match", prose(6, 500)
+    ]
 
     odd_items = [(9, items[9]), (None, prose(8, 20, "es")), (1, None), (2, ""), (3, "too short to match")]
     benchmark = with_clashing_columns(table(spark, ITEMS, [*items.items(), *odd_items]))
@@ -39,9 +44,13 @@ def test_verbatim_items_are_found_at_every_offset_in_blocks_of_items(spark, monk
 def test_altered_items_are_found_and_shared_instructions_weigh_little(spark):
     instruction = prose(1, 40, "es")
     items = [prose(n, 44, "de") for n in range(100)] + [f"{instruction} {prose(n, 8)}" for n in range(100, 150)]
-    texts = [f"{prose(500 + n, n)} {altered(item, 4 + n % 36)} {prose(700 + n, 9)}" for n, item in enumerate(items[:100])]
+    texts = [
+        f"{prose(500 + n, n)} {altered(item, 4 + n % 36)} {prose(700 + n, 9)}" for n, item in enumerate(items[:100])
+    ]
     texts += [altered(items[0], 10, 20, 30), f"{instruction} {prose(999, 8)}"]
-    found = find_contamination(awkward_documents(spark, texts)[0], table(spark, ITEMS, list(enumerate(items)))).collect()
+    found = find_contamination(
+        awkward_documents(spark, texts)[0], table(spark, ITEMS, list(enumerate(items)))
+    ).collect()
     assert len(found) >= 98
     assert all(row.doc_id == row.item_id < 100 and row.similarity == 35 / 40 for row in found)
 

@@ -22,7 +22,13 @@ def model(spark):
 def test_held_out_texts_backoff_and_odd_rows_whatever_is_broadcast(spark, model):
     cases = {prose(100 + n, 6, LANGUAGES[n % 3]): LANGUAGES[n % 3] for n in range(60)}
     cases |= {prose(1, 50_000, "de"): "de", prose(2, 9, "es").upper(): "es"}
-    cases |= {"schungkeitschungkeitschung": "en", "keitschungkeitschungkeit": "de", "xxñxx": "es", "日本語": "en", "1 + 2!": "und"}
+    cases |= {
+        "schungkeitschungkeitschung": "en",
+        "keitschungkeitschungkeit": "de",
+        "xxñxx": "es",
+        "日本語": "en",
+        "1 + 2!": "und",
+    }
     docs, meant = awkward_documents(spark, list(cases))
     result = by_id(predict(docs, model))
     with scoped_settings(spark, {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -35,8 +35,13 @@ def brute_force(texts):
     lines = {(doc_id, place): line for doc_id, text in texts.items() for place, line in enumerate(text.split("\n"))}
     prints = {where: fingerprint(line) for where, line in lines.items() if words_of(line)}
     near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    firsts = first_connected(lines, [(a, b) for a, b in near if edit_similarity(words_of(lines[a]), words_of(lines[b])) >= 0.8])
-    return {doc_id: "\n".join(line for where, line in lines.items() if where[0] == doc_id and firsts[where] == where) for doc_id in texts}
+    firsts = first_connected(
+        lines, [(a, b) for a, b in near if edit_similarity(words_of(lines[a]), words_of(lines[b])) >= 0.8]
+    )
+    return {
+        doc_id: "\n".join(line for where, line in lines.items() if where[0] == doc_id and firsts[where] == where)
+        for doc_id in texts
+    }
 
 
 def test_result_equals_brute_force_when_buckets_are_crowded_and_split(spark, nothing_is_small, monkeypatch):

@@ -13,8 +13,14 @@ def brute_force(texts):
     paragraphs = {(doc_id, n): line for doc_id, text in texts.items() for n, line in enumerate(text.splitlines(True))}
     words = {where: re.findall(r"\w+", line.lower()) for where, line in paragraphs.items()}
     sets = {where: set(zip(*[own[skip:] for skip in range(5)])) for where, own in words.items() if len(own) >= 20}
-    firsts = first_connected(paragraphs, [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
-    return {doc_id: "".join(line for where, line in paragraphs.items() if where[0] == doc_id and firsts[where] == where) for doc_id in texts}
+    firsts = first_connected(
+        paragraphs,
+        [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])],
+    )
+    return {
+        doc_id: "".join(line for where, line in paragraphs.items() if where[0] == doc_id and firsts[where] == where)
+        for doc_id in texts
+    }
 
 
 def test_bands_are_the_longest_that_reach_the_recall():

@@ -26,7 +26,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     kept, columns = set(texts), docs.dtypes
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [{10, 11, 12, 13}, {20}, {30}, {40}, set()], strict=True):
         assert docs.dtypes == columns
-        before, docs = by_id(docs.dropDuplicates(["doc_id"])), store(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
+        before, docs = by_id(docs.dropDuplicates(["doc_id"])), store(
+            stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}"
+        )
         kept -= dropped
         assert by_id(docs).keys() == kept, name
 
@@ -35,11 +37,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_path(corpus_pipeline.TOKENIZER))
     for doc_id, row in by_id(docs).items():
         ids = library.encode(before[doc_id].text).ids
-        assert (row.packed_ids, row.n_tokens, row.text) == (struct.pack(f"<{len(ids)}I", *ids), len(ids), before[doc_id].text)
+        assert (row.packed_ids, row.n_tokens, row.text) == (
+            struct.pack(f"<{len(ids)}I", *ids), len(ids), before[doc_id].text
+        )
 
 
 def test_later_stages_take_null_and_repeated_rows_themselves(spark, tmp_path):
-    rows = [(1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "site", 0), (None, "x", "en", "site", 1)]
+    rows = [
+        (1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "site", 0), (None, "x", "en", "site", 1)
+    ]
     docs = table(spark, DOCUMENTS, rows)
     table(spark, ITEMS, [(0, prose(1, 9))]).write.parquet(f"{tmp_path}/benchmark.parquet")
     for (_, stage), expected in zip(corpus_pipeline.STAGES[1:], [rows[1:3], rows[:1], rows[1:3]]):

@@ -13,14 +13,24 @@ def page(doc_id, text, source):
 
 
 def test_junk_is_told_from_prose_among_odd_rows_and_labels(spark):
-    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "), lambda text: "buy " * 60]
+    spoilers = [
+        lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "), lambda text: "buy " * 60
+    ]
     texts = [prose(n, 40 + n % 50) for n in range(600)]
     rows = [page(n, text if n % 4 else spoilers[n % 3](text), f"site{n % 7}") for n, text in enumerate(texts)]
-    rows += [(600, None, None, None, None), page(601, "x", ""), page(602, prose(1, 60_000), "site1"), page(None, "lost", "x"), rows[1]]
+    rows += [
+        (600, None, None, None, None),
+        page(601, "x", ""),
+        page(602, prose(1, 60_000), "site1"),
+        page(None, "lost", "x"),
+        rows[1],
+    ]
     labels = [(n, int(n % 4 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 1), (600, None), (601, 7), (999, 0)]
 
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
-    result = by_id(score_documents(docs, with_clashing_columns(table(spark, LABELS, labels)), max_labelled=200, exchanges=1))
+    result = by_id(
+        score_documents(docs, with_clashing_columns(table(spark, LABELS, labels)), max_labelled=200, exchanges=1)
+    )
     assert sorted(result) == list(range(603))
     assert all(0 <= score <= 1 for row in result.values() for score in row[1:])
     assert sum((result[n].quality_score >= 0.5) == (n % 4 > 0) for n in range(300, 600)) >= 297
@@ -31,7 +41,9 @@ def test_the_page_view_teaches_the_content_view_a_new_kind_of_spam(spark):
     def spam(n):
         return "casino" if n < 400 else "pillsy"
 
-    rows = [page(n, f"{prose(n, 30)} {'garden' if n % 2 else spam(n)}", "library" if n % 2 else "farm") for n in range(900)]
+    rows = [
+        page(n, f"{prose(n, 30)} {'garden' if n % 2 else spam(n)}", "library" if n % 2 else "farm") for n in range(900)
+    ]
     rows = [page(n, text.replace("garden", prose(-n, 1)), source) for n, text, _, source, _ in rows]
     docs, labels = table(spark, DOCUMENTS, rows), table(spark, LABELS, [(n, n % 2) for n in range(400)])
 

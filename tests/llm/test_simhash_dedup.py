@@ -34,7 +34,9 @@ def test_groups_equal_brute_force_across_shard_boundaries(spark, nothing_is_smal
     docs, meant = awkward_documents(spark, [*families, *[prose(100 + n, 8) for n in range(400)], *["same"] * 50, *odd])
 
     prints = {doc_id: fingerprint(text) for doc_id, text in meant.items()}
-    firsts = first_connected(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    firsts = first_connected(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    )
     result = by_id(near_duplicates(docs))
     assert {doc_id: row.fingerprint % 2**64 for doc_id, row in result.items()} == prints
     assert {doc_id: row.component_id for doc_id, row in result.items()} == firsts

@@ -30,7 +30,9 @@ def texts():
     chance = random.Random(1)
     garbled = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 25))) for _ in range(600)]
     codes = [chr(code) for code in [*range(0x3100), *range(0x3100, sys.maxunicode, 211)] if not 0xD800 <= code < 0xE000]
-    return [*garbled, prose(1, 250_000, "es"), "ab" * 5000, "".join(f"a{code}. {code} " for code in codes), *["copy"] * 20]
+    return [
+        *garbled, prose(1, 250_000, "es"), "ab" * 5000, "".join(f"a{code}. {code} " for code in codes), *["copy"] * 20
+    ]
 
 
 def read(spark, name):

@@ -13,7 +13,11 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(query_ids, vectors, k):
     for query in query_ids:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vector)) for other, vector in vectors.items() if other != query}
+        scores = {
+            other: sum(a * b for a, b in zip(vectors[query], vector))
+            for other, vector in vectors.items()
+            if other != query
+        }
         scores = {other: max(-(2**63), min(score, 2**63 - 1)) for other, score in scores.items()}
         for rank, other in enumerate(sorted(scores, key=lambda other: (-scores[other], other))[:k], 1):
             yield query, rank, other, scores[other]
