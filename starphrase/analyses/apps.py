@@ -9,7 +9,7 @@ from starphrase.analyses.counts import APP_GROUP, APP_REPORT_RANKS
 from starphrase.functions.names import decode_app_name
 from starphrase.functions.numbers import exact_product
 from starphrase.functions.ratings import EXTREMES, STARS, per_rating
-from starphrase.functions.text import bigrams
+from starphrase.functions.text import bigrams, sliding_window, tokenize
 from starphrase.operators.graph import both_directions
 from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
 from starphrase.operators.phrases import count_phrases, top_phrases, top_phrases_with_share, with_tokens
@@ -134,3 +134,26 @@ def _phrases_for_half(counts: DataFrame) -> DataFrame:
         .groupBy(*APP_GROUP, "total")
         .agg(F.sum(F.least("n_bigrams", still_needed)).alias("n_for_half"))
     )
+
+
+def rival_brands(reviews: DataFrame, catalogue: DataFrame, common_words: TermSet) -> DataFrame:
+    """Per app, the other brands that its reviews name, their mean stars, and how often after "to" or "from".
+
+    A brand is the first word of a catalogue title that is not one of ``common_words``.
+    """
+    brands = TermSet.from_table(with_tokens(catalogue, common_words, text="title"), F.get("tokens", 0))
+    rows = rated(reviews, STARS, required=["app_name", "content"])
+    rows = rows.select("unique_id", "app_name", "rating", F.explode(F.array(tokenize("content"))).alias("words"))
+    rows = brands.keep(rows, F.array_distinct("words"), "named").where(F.size("named") > 0)
+    rivals = F.array_except("named", tokenize(decode_app_name("app_name")))
+    rows = rows.withColumn("rivals", F.explode(F.array(rivals))).withColumn("words", F.array_prepend("words", ""))
+    mentions = rows.select("*", sliding_window("words", ["before", "brand"])).where("array_contains(rivals, brand)")
+    per_review = mentions.groupBy("app_name", "brand", "unique_id", "rating").agg(
+        F.bool_or(F.col("before") == "to").alias("goes"), F.bool_or(F.col("before") == "from").alias("comes")
+    )
+    return per_review.groupBy("app_name", "brand").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("rating").alias("mean_rating"),
+        F.count_if("goes").alias("n_to"),
+        F.count_if("comes").alias("n_from"),
+    )

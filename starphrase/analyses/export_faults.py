@@ -28,7 +28,9 @@ def file_verdicts(exports: RawExports) -> DataFrame:
         "n_no_text": export_field("content").isNull(),
         "n_bad_score": ~is_star(parse_rating(export_field("score"))),
     }
-    tallies = exports.accepted_records().groupBy("source_uri").agg(*[F.count_if(test).alias(name) for name, test in tests.items()])
+    tallies = exports.accepted_records().groupBy("source_uri").agg(
+        *[F.count_if(test).alias(name) for name, test in tests.items()]
+    )
     status = F.when(F.col("n_records").isNull(), "no_records").when(F.col("n_ragged") > 0, "ragged").otherwise("ok")
     return exports.files.join(tallies, "source_uri", "left").select(
         "file_path",
@@ -41,7 +43,9 @@ def column_types(exports: RawExports) -> DataFrame:
     """The narrowest type of each column in each loadable file, and over all files (null ``file_path``)."""
     # A row without fields for each file keeps those that have only a header in the result.
     files = exports.files.where(F.col("reason").isNull()).select("file_path")
-    records = exports.accepted_records("file_path").select("file_path", "fields").unionByName(files, allowMissingColumns=True)
+    records = exports.accepted_records("file_path").select("file_path", "fields").unionByName(
+        files, allowMissingColumns=True
+    )
     cells = [F.struct(F.lit(name).alias("column_name"), export_field(name).alias("value")) for name in EXPORT_COLUMNS]
     per_file = (
         records.select("file_path", F.inline(F.array(*cells)))

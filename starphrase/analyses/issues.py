@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions.ratings import STARS, stars_or_null
-from starphrase.operators.joins import measure
+from starphrase.operators.joins import join_lookup, measure
 from starphrase.operators.matching import TermMatcher
-from starphrase.operators.phrases import token_mentions, with_tokens
-from starphrase.operators.products import count_cross_pairs
+from starphrase.operators.phrases import each, token_mentions, with_tokens
 from starphrase.operators.ranking import top_n_per_group
 from starphrase.operators.reviews import complaints, rated
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import materialize
+from starphrase.workspace import keep, materialize
 
 # Wordings, as regular expressions, that introduce a request.
 REQUEST_CUES = (
@@ -90,29 +89,34 @@ def expand_terms(
     other's. The search is breadth-first and counts the company of newly reached tokens only, so the
     table of all token pairs is never built.
     """
-    baskets = materialize(with_tokens(complaints(reviews), stop).select(F.array_distinct("tokens").alias("tokens")))
-    tokens = baskets.select(F.explode("tokens").alias("token"))
-    usage = materialize(tokens.groupBy("token").agg(F.count("*").alias("n_rows")))
+    folded = with_tokens(complaints(reviews), stop).groupBy(F.sort_array(F.array_distinct("tokens")).alias("tokens"))
+    folded = materialize(folded.agg(F.count("*").alias("copies")))
+    tokens = folded.select("copies", F.explode("tokens").alias("token"))
+    usage = materialize(tokens.groupBy("token").agg(F.sum("copies").alias("n_rows")))
     seeds = token_mentions(terms, stop, ["theme"], text="term").distinct().join(usage, "token")
+    # A token in fewer reviews can neither lead anywhere nor be led to.
+    common = measure(usage.where(F.col("n_rows") >= min_rows))
+    baskets = materialize(TermSet.from_table(common.rows, "token").keep(folded, "tokens", "tokens"))
 
-    reached = frontier = materialize(seeds.select("theme", "token", F.lit(0).alias("hops"), "n_rows"))
+    reached = frontier = keep(seeds.select("theme", "token", F.lit(0).alias("hops"), "n_rows"), "terms")
     for hops in count(1):
-        sources = TermSet.from_table(frontier, "token").keep(baskets, "tokens", "sources")
-        leads = (
-            count_cross_pairs(sources.where(F.size("sources") > 0), "sources", "tokens")
-            .toDF("source", "token", "n_both")
-            .where(F.col("n_both") >= min_rows)
-            .join(usage.where(F.col("n_rows") >= min_rows), "token")
-            .where(F.col("n_both") >= min_share * F.col("n_rows"))
+        company = (
+            TermSet.from_table(frontier, "token")
+            .keep(baskets, "tokens", "sources")
+            .select("copies", "tokens", F.explode(each("sources")).alias("source"))
+            .select("copies", "source", F.explode("tokens").alias("token"))
+            .groupBy("source", "token")
+            .agg(F.sum("copies").alias("n_both"))
         )
-        found = measure(
+        leads = join_lookup(company.where(F.col("n_both") >= min_rows), common, ["token"], "n_rows")
+        found = (
             frontier.select("theme", F.col("token").alias("source"))
-            .join(leads, "source")
+            .join(leads.where(F.col("n_both") >= min_share * F.col("n_rows")), "source")
             .join(reached.select("theme", "token"), ["theme", "token"], "left_anti")
             .select("theme", "token", F.lit(hops).alias("hops"), "n_rows")
-            .distinct()
         )
-        if not found.n_rows:
+        frontier = keep(found.distinct(), "terms")
+        if frontier.isEmpty():
             break
-        frontier, reached = found.rows, reached.unionByName(found.rows)
+        reached = reached.unionByName(frontier)
     return reached

@@ -93,9 +93,9 @@ def predict_missing_ratings(reviews: DataFrame, stop: TermSet) -> DataFrame:
     )
 
 
-def split_for_training(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One-star and five-star reviews to train on, and a fifth held out. Copies stay on the same side."""
-    rows = _with_fold(reviews)
+def split_for_training(reviews: DataFrame, stop: TermSet) -> tuple[DataFrame, DataFrame]:
+    """One-star and five-star reviews with a token to train on, and a fifth held out. Copies stay on one side."""
+    rows = with_tokens(_with_fold(reviews), stop).where(F.size("tokens") > 0).drop("tokens")
     return rows.where(F.col("fold") != 0), rows.where(F.col("fold") == 0)
 
 

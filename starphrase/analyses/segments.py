@@ -73,14 +73,14 @@ def _complaint_profiles(reviews: DataFrame, stop: TermSet, n_features: int) -> D
 
 
 def _fit_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Run k-means until nothing moves. A start that leaves a cluster empty is followed by the next seed."""
+    """Run k-means until nothing moves. A start that does not settle, or leaves a cluster empty, is discarded."""
     points = profiles.select(array_to_vector("profile").alias("features"))
     for start in range(seed, seed + MAX_STARTS):
         model = KMeans(k=k, seed=start, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
         sizes = model.summary.clusterSizes
-        if len(sizes) == k and all(sizes):
+        if len(sizes) == k and all(sizes) and model.summary.numIter < MAX_ITERATIONS:
             return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"k-means left a segment empty in each of {MAX_STARTS} starts; ask for fewer than {k}")
+    raise RuntimeError(f"k-means did not settle on {k} segments in any of {MAX_STARTS} starts; ask for fewer")
 
 
 def _length(vector: ColumnOrName) -> Column:

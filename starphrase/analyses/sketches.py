@@ -30,6 +30,7 @@ COUNT_MIN_BITS = 16
 PERCENTILES = (50, 90, 99)
 MERGE_BRANCHES = 256
 APPS_PER_TILE = 48
+TILE_BYTES_PER_TASK = 64 * 2**20
 # By default a task keeps only 128 sketches in memory and sorts all its rows once it meets more groups.
 SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
@@ -129,16 +130,21 @@ def complaint_overlap(reviews: DataFrame, stop: TermSet) -> DataFrame:
         mentions, ["app_name"], F.theta_sketch_agg("bigram", THETA_BITS), F.theta_union_agg("sketch", THETA_BITS)
     )
     n_bands = max(1, math.ceil(sketches.n_rows / APPS_PER_TILE))
+    # Each sketch goes to the tiles right of the diagonal in its row, and above it in its column.
+    by_size = math.ceil(sketches.n_bytes * (n_bands + 1) / TILE_BYTES_PER_TASK)
+    tasks = max(by_size, min(math.comb(n_bands + 1, 2), reviews.sparkSession.sparkContext.defaultParallelism))
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str, last_band: int) -> DataFrame:
         return (
             sketches.rows.select(F.col("app_name").alias(f"app_{own}"), F.col("sketch").alias(f"sketch_{own}"))
             .withColumn(f"band_{own}", F.pmod(F.hash(f"app_{own}"), F.lit(n_bands)))
-            .withColumn(f"band_{other}", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-            .repartition(n_bands**2, "band_a", "band_b")
+            .withColumn(f"band_{other}", F.explode(F.sequence(f"band_{own}", F.lit(last_band))))
+            .repartition(tasks, "band_a", "band_b")
         )
 
-    pairs = side("a", "b").join(side("b", "a"), ["band_a", "band_b"]).where(F.col("app_a") < F.col("app_b"))
+    tiles = side("a", "b", n_bands - 1).join(side("b", "a", 0), ["band_a", "band_b"])
+    pairs = tiles.where((F.col("band_a") < F.col("band_b")) | (F.col("app_a") < F.col("app_b")))
+    pairs = pairs.withColumns({"app_a": F.least("app_a", "app_b"), "app_b": F.greatest("app_a", "app_b")})
     # With room to spare the union samples at the intersection's rate, and the rate cancels out.
     n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_BITS + 2))
     n_both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))

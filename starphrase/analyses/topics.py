@@ -1,59 +1,73 @@
 """Topics of one-star reviews, found without a term list.
 
-A review is too short for a topic mixture of its own to be estimated, which is what makes LDA blur the
-topics of such texts. The biterm topic model (Yan, Guo, Lan and Cheng, 2013) instead explains which phrases
-occur together over the whole corpus. The cluster counts those pairs in every review. What remains to be
-fitted is a matrix whose size is set by ``vocabulary_size`` alone, so the reviews are not iterated over.
+A review is too short for a topic mixture of its own to be estimated, which is what makes LDA blur the topics of
+such texts. The biterm topic model (Yan, Guo, Lan and Cheng, 2013) instead explains which phrases occur near each
+other over the whole corpus.
+
+The model is a table with a row for every bigram, and EM runs on it as joins and aggregates until the likelihood
+stops rising. Only its starting point comes from a sample of bounded size, as in k-means||, since each pass over
+the whole table is costly and a random start would need very many.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions.text import ngrams
-from starphrase.operators.phrases import count_phrases, with_tokens
-from starphrase.operators.products import count_pairs
-from starphrase.operators.ranking import top_k
+from starphrase.functions.text import bigrams, sliding_window
+from starphrase.operators.distribution import spread, tasks_for
+from starphrase.operators.graph import both_directions
+from starphrase.operators.joins import Measured, join_lookup, measure
+from starphrase.operators.phrases import with_tokens
+from starphrase.operators.ranking import top_k, top_n_per_group
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import materialize
-
-SCHEMA = "topic int, leading_phrases string, app_name string, n_reviews bigint, share double"
-# Each phrase in a review shares out this many votes among the others, so long reviews do not take over.
-VOTES_PER_PHRASE = 10_000
-STARTS = 8
-ITERATIONS = 150
+from starphrase.workspace import Scratch, materialize, materialize_with_totals, temporary_results
+
+# A phrase keeps company with so many that follow it. The very next is half of the same wording and is skipped.
+COMPANY = 8
+# EM has converged when a pass gains less than this in log-likelihood per pair.
+TOLERANCE = 5e-3
+SEED_PAIRS = 20_000
+SEED_STARTS = 6
+SEED_PASSES = 60
+# The share of a phrase's weight that starts evenly spread, so that EM can still move it to any topic.
+SEED_DOUBT = 0.02
 TINY = 1e-12
 
 
-def topic_shares(
-    reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrases: int = 8, vocabulary_size: int = 500, seed: int = 0
-) -> DataFrame:
+def topic_shares(reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrases: int = 8, seed: int = 0) -> DataFrame:
     """One row per topic and app. Topics are numbered from the largest, and reruns give the same ones.
 
-    ``leading_phrases`` are the topic's likeliest bigrams, best first. ``share`` is the topic's mean weight
-    in the app's ``n_reviews`` one-star reviews that hold a phrase of the vocabulary; an app's shares add
-    up to 1.
+    All one-star reviews shape the topics, with or without an app. ``leading_phrases`` are a topic's likeliest
+    bigrams, best first. ``share`` is the topic's mean weight in the app's ``n_reviews`` one-star reviews that hold
+    a bigram; an app's shares add up to 1. A bigram that never has company counts as the corpus does on average.
     """
-    spark = reviews.sparkSession
-    rows = complaints(reviews, required=["app_name", "content"])
-    usage = count_phrases(rows, stop, [], once_per_row=True)
-    vocabulary = [row.bigram for row in top_k(usage, [F.desc("count"), "bigram"], vocabulary_size).collect()]
-    if not vocabulary:
-        return spark.createDataFrame([], SCHEMA)
-    held = TermSet(vocabulary).keep(with_tokens(rows, stop), ngrams("tokens"), "held")
-    folded = held.withColumn("held", F.sort_array(F.array_distinct("held"))).groupBy("app_name", "held").count()
-    baskets = materialize(folded)
-
-    masses = _fit_topics(_pair_votes(baskets, vocabulary), min(n_topics, len(vocabulary)), seed)
-    leaders = np.argsort(-masses, axis=0, kind="stable")[:n_phrases].T
-    labels = [", ".join(vocabulary[index] for index in topic) for topic in leaders]
-    mixtures = pa.table({"bigram": vocabulary, "mixture": list(masses / masses.sum(axis=1, keepdims=True))})
-    shares = _app_shares(baskets, F.broadcast(spark.createDataFrame(mixtures)))
-    return shares.select(
+    spark, topics = reviews.sparkSession, [f"topic_{number}" for number in range(n_topics)]
+    tokenized = with_tokens(complaints(reviews, required=["content"]), stop)
+    texts = materialize(tokenized.groupBy("app_name", bigrams("tokens").alias("phrases")).count())
+    with Scratch(spark, "topics") as scratch:
+        pairs = scratch.store(_pair_counts(texts))
+        model = materialize(_fit(pairs, scratch.store(_starting_model(pairs, topics, seed)), topics, scratch))
+
+    sizes = {topic: size or 1.0 for topic, size in zip(topics, model.agg(*map(F.sum, topics)).first())}
+    topics.sort(key=lambda topic: -round(sizes[topic], 6))
+    masses = model.select("bigram", F.posexplode(F.array(*topics)).alias("index", "mass"))
+    leaders = (
+        top_n_per_group(masses, ["index"], [F.round("mass", 6).desc(), "bigram"], n_phrases).orderBy("rank").collect()
+    )
+    labels = [", ".join(row.bigram for row in leaders if row["index"] == index) for index in range(n_topics)]
+
+    total = F.expr(" + ".join(topics))
+    mixture = F.array(
+        *[F.coalesce(F.col(topic) / total, F.lit(sizes[topic] / sum(sizes.values()))) for topic in topics]
+    )
+    return _app_shares(texts.where(F.col("app_name").isNotNull()), model, mixture).select(
         (F.col("index") + 1).alias("topic"),
         F.get(F.lit(labels), "index").alias("leading_phrases"),
         "app_name",
@@ -62,43 +76,84 @@ def topic_shares(
     )
 
 
-def _pair_votes(baskets: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The symmetric matrix of votes between phrases.
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``source`` and a greater ``target`` keep company."""
+    later = [f"next_{offset}" for offset in range(COMPANY + 1)]
+    near = texts.select("count", sliding_window("phrases", ["first", *later]))
+    near = near.select("count", "first", F.explode(F.array(*later[1:])).alias("second")).where("first != second")
+    ends = [F.least("first", "second").alias("source"), F.greatest("first", "second").alias("target")]
+    return near.groupBy(*ends).agg(F.sum("count").alias("n"))
 
-    Bigrams with a token in common are mostly halves of one wording, which is no evidence of a topic. A single
-    vote of each phrase for itself keeps a phrase without company in the model.
-    """
-    company = baskets.where(F.size("held") > 1).withColumn(
-        "votes", F.col("count") * F.ceil(VOTES_PER_PHRASE / (F.size("held") - 1))
+
+def _starting_model(pairs: DataFrame, topics: list[str], seed: int) -> DataFrame:
+    """Every ``bigram`` with its ``degree``, and its weight divided among the topics: evenly, unless it was sampled."""
+    chance = (F.pmod(F.xxhash64(F.lit(seed), "source", "target"), F.lit(2**32)) + 1) / 2**32
+    ends = [F.xxhash64(end).alias(end) for end in ("source", "target")]
+    # Pairs that recur say most about the topics, so they are drawn with the square of their count.
+    sample = top_k(pairs, [-F.log(chance) / F.col("n") ** 2, "source", "target"], SEED_PAIRS)
+    keys, mixtures = _fit_sample(sample.select(*ends, "n").toArrow(), len(topics), seed)
+    seeds = F.broadcast(pairs.sparkSession.createDataFrame(pa.table([keys, *mixtures], ["key", *topics])))
+
+    totals = both_directions(pairs).groupBy(F.col("source").alias("bigram")).agg(
+        F.count("*").alias("degree"), F.sum("n").alias("n")
     )
-    pairs = count_pairs(company, "held", weight="votes")
-    apart = pairs.where(~F.arrays_overlap(F.split("item_a", " "), F.split("item_b", " "))).toArrow().to_pydict()
-    place = {phrase: index for index, phrase in enumerate(vocabulary)}
-    votes = np.eye(len(vocabulary))
-    for first, second, n_votes in zip(*apart.values()):
-        votes[place[first], place[second]] = votes[place[second], place[first]] = n_votes
-    return votes
+    masses = [(F.col("n") * F.coalesce(topic, F.lit(1 / len(topics)))).alias(topic) for topic in topics]
+    return totals.join(seeds, F.xxhash64("bigram") == F.col("key"), "left").select("bigram", "degree", *masses)
 
 
-def _fit_topics(votes: np.ndarray, n_topics: int, seed: int) -> np.ndarray:
-    """Each phrase's votes divided among the topics: the likeliest result of several runs of EM."""
+def _fit_sample(sample: pa.Table, n_topics: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled phrases and, by topic, their mixtures: the likeliest result of several short runs of EM."""
+    keys, sources = np.unique(np.concatenate([sample["source"], sample["target"]]), return_inverse=True)
+    order = np.argsort(sources, kind="stable")
+    sources, targets, counts = sources[order], np.roll(sources, len(sample))[order], np.tile(sample["n"], 2)[order]
+    firsts = np.searchsorted(sources, np.arange(len(keys)))
 
     def fit(masses: np.ndarray) -> tuple[float, np.ndarray]:
-        for _ in range(ITERATIONS):
-            within_topic = masses / masses.sum(axis=0)
-            expected = masses @ within_topic.T + TINY
-            masses = masses * ((votes / expected) @ within_topic) + TINY
-        return (votes * np.log(expected)).sum(), masses
+        for _ in range(SEED_PASSES):
+            parts = masses.take(sources, axis=1) * (masses / masses.sum(axis=1, keepdims=True)).take(targets, axis=1)
+            expected = parts.sum(axis=0)
+            masses = np.add.reduceat(parts * (counts / expected), firsts, axis=1) + TINY
+        return counts @ np.log(expected), masses
 
-    starts = np.random.default_rng(seed).uniform(0.1, 1.1, (STARTS, len(votes), n_topics))
+    starts = np.random.default_rng(seed).uniform(0.1, 1.1, (SEED_STARTS, n_topics, len(keys)))
     _, best = max(map(fit, starts), key=lambda result: result[0])
-    return best[:, np.argsort(-best.sum(axis=0), kind="stable")]
-
-
-def _app_shares(baskets: DataFrame, mixtures: DataFrame) -> DataFrame:
+    return keys, (1 - SEED_DOUBT) * best / best.sum(axis=0) + SEED_DOUBT / n_topics
+
+
+def _fit(pairs: DataFrame, model: DataFrame, topics: list[str], scratch: Scratch) -> DataFrame:
+    """Improve a stored model until it has converged. It must, as EM never lowers the likelihood, which is bounded."""
+    n_rows, n_pairs = pairs.agg(F.count("*"), F.sum("n")).first()
+    pairs = spread(pairs, tasks_for(pairs.sparkSession, n_rows), by=["source", "target"])
+    sizes, likelihood = dict(zip(topics, model.agg(*map(F.sum, topics)).first())), -math.inf
+    while n_rows:
+        with temporary_results():
+            improved = _improved(pairs, measure(model), {topic: sizes[topic] for topic in topics})
+            improved, sizes = materialize_with_totals(improved, **{name: F.sum(name) for name in [*topics, "fit"]})
+            model = scratch.store(improved.drop("fit"))
+        before, likelihood = likelihood, sizes["fit"] / (2 * n_pairs)
+        if likelihood - before < TOLERANCE:
+            break
+    return model
+
+
+def _improved(pairs: DataFrame, model: Measured, sizes: dict[str, float]) -> DataFrame:
+    """One pass of EM: share every pair among the topics that explain it, and add the shares up by bigram."""
+    for end in ("source", "target"):
+        renamed = model.rows.toDF(end, "degree", *[f"{end}_{topic}" for topic in sizes])
+        pairs = join_lookup(pairs, replace(model, rows=renamed), [end], "degree").drop("degree")
+    parts = [f"source_{topic} * target_{topic} / {size!r}D AS {topic}" for topic, size in sizes.items()]
+    explained = pairs.selectExpr("source", "target", "n", *parts).withColumn("expected", F.expr(" + ".join(sizes)))
+    sums = ["count(*) AS degree", *[f"sum(n * {topic} / expected) + {TINY} AS {topic}" for topic in sizes]]
+    by_bigram = both_directions(explained).groupBy(F.col("source").alias("bigram"))
+    return by_bigram.agg(*map(F.expr, sums), F.sum(F.col("n") * F.log("expected")).alias("fit"))
+
+
+def _app_shares(texts: DataFrame, model: DataFrame, mixture: Column) -> DataFrame:
     """Per app and topic ``index``, the mean over reviews of the mean mixture of their phrases."""
     uses = (
-        baskets.select("app_name", "count", F.size("held").alias("size"), F.posexplode("held").alias("place", "bigram"))
+        texts.select(
+            "app_name", "count", F.size("phrases").alias("size"), F.posexplode("phrases").alias("place", "bigram")
+        )
         .groupBy("app_name", "bigram")
         .agg(
             F.sum(F.col("count") / F.col("size")).alias("weight"),
@@ -106,8 +161,8 @@ def _app_shares(baskets: DataFrame, mixtures: DataFrame) -> DataFrame:
         )
     )
     return (
-        uses.join(mixtures, "bigram")
-        .select("app_name", "weight", "n_reviews", F.posexplode("mixture").alias("index", "part"))
+        join_lookup(uses, model, ["bigram"], "degree", "left")
+        .select("app_name", "weight", "n_reviews", F.posexplode(mixture).alias("index", "part"))
         .groupBy("index", "app_name")
         .agg(
             F.sum("n_reviews").alias("n_reviews"),

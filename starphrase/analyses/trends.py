@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starphrase.functions.fields import VERSION, matches, parse_version
@@ -49,17 +49,66 @@ def weekly_spikes(
     reviews: DataFrame, stop: TermSet, prior_weeks: int = 4, min_rows: int = 3, n: int = 5
 ) -> DataFrame:
     """Complaints that more of an app's reviews make in one week than in the weeks before it together."""
-    dated = complaints(reviews, ["app_name", "posted_at"]).withColumn("week", F.trunc("posted_at", "week"))
-    counts = count_phrases(dated, stop, ["app_name", "week"], once_per_row=True, out="n_rows")
-    # A partition holds one row per week, however popular the app or the phrase is.
-    before = Window.partitionBy("app_name", "bigram").orderBy(F.unix_date("week"))
-    n_prior = F.coalesce(F.sum("n_rows").over(before.rangeBetween(-7 * prior_weeks, -1)), F.lit(0))
+    spikes = _weekly_counts(reviews, stop, prior_weeks, min_rows).where("emerges")
     excess = F.col("n_rows") - F.col("n_prior")
-    spikes = counts.withColumn("n_prior", n_prior).where((F.col("n_rows") >= min_rows) & (excess > 0))
     ranked = top_n_per_group(spikes, ["app_name", "week"], [excess.desc(), "bigram"], n)
     return ranked.select("app_name", "week", "rank", "bigram", "n_rows", "n_prior")
 
 
+def complaint_waves(
+    reviews: DataFrame, releases: DataFrame, stop: TermSet, prior_weeks: int = 4, min_rows: int = 3
+) -> DataFrame:
+    """Every weekly spike with the app's latest release by then, followed until it is back at its earlier level.
+
+    ``calm_week`` is the first later week with no more reviews than the mean of the weeks before the spike, and
+    null if the data end before that. ``n_wave`` counts the reviews up to it.
+    """
+    [[last_week]] = _dated_complaints(reviews).agg(F.max("week")).collect()
+    history = F.collect_list(F.struct("week", "n_rows")).over(Window.partitionBy("app_name", "bigram"))
+    spikes = _weekly_counts(reviews, stop, prior_weeks, min_rows).withColumn("history", history).where("emerges")
+
+    def extend(wave: Column, later: Column) -> Column:
+        goes_on = (later["week"] == wave["end"]) & (prior_weeks * later["n_rows"] > F.col("n_prior"))
+        longer = F.struct(F.date_add(wave["end"], 7).alias("end"), (wave["n"] + later["n_rows"]).alias("n"))
+        return F.when(goes_on, longer).otherwise(wave)
+
+    week_end = F.date_add("week", 7)
+    wave = F.aggregate(F.sort_array("history"), F.struct(week_end.alias("end"), F.col("n_rows").alias("n")), extend)
+    waves = materialize(spikes.select("app_name", "week", "bigram", wave.alias("wave")))
+
+    # An as-of join: weeks with a spike and weeks with a release in one sequence, which has a row per week at most.
+    release = F.struct("released_at", "app_version").alias("release")
+    released = releases.dropna(subset="released_at").select(
+        "app_name", F.trunc("released_at", "week").alias("week"), release
+    )
+    weeks = waves.select("app_name", "week").unionByName(released, allowMissingColumns=True).groupBy("app_name", "week")
+    weeks = weeks.agg(F.max("release").alias("release"), F.count("*").alias("n"))
+    latest = weeks.withColumn("release", F.max("release").over(Window.partitionBy("app_name").orderBy("week")))
+    return join_lookup(waves, latest, ["app_name", "week"], "n").select(
+        "app_name",
+        "week",
+        "bigram",
+        "release.app_version",
+        "release.released_at",
+        F.when(F.col("wave.end") <= F.lit(last_week), F.col("wave.end")).alias("calm_week"),
+        F.col("wave.n").alias("n_wave"),
+    )
+
+
+def _dated_complaints(reviews: DataFrame) -> DataFrame:
+    return complaints(reviews, ["app_name", "posted_at"]).withColumn("week", F.trunc("posted_at", "week"))
+
+
+def _weekly_counts(reviews: DataFrame, stop: TermSet, prior_weeks: int, min_rows: int) -> DataFrame:
+    """Per app, week and bigram: ``n_rows``, ``n_prior`` in the weeks before, and whether it ``emerges``."""
+    counts = count_phrases(_dated_complaints(reviews), stop, ["app_name", "week"], once_per_row=True, out="n_rows")
+    # A partition holds one row per week, however popular the app or the phrase is.
+    before = Window.partitionBy("app_name", "bigram").orderBy(F.unix_date("week"))
+    n_prior = F.coalesce(F.sum("n_rows").over(before.rangeBetween(-7 * prior_weeks, -1)), F.lit(0))
+    emerges = (F.col("n_rows") >= min_rows) & (F.col("n_rows") > F.col("n_prior"))
+    return counts.withColumn("n_prior", n_prior).withColumn("emerges", emerges)
+
+
 def compare_releases(reviews: DataFrame, stop: TermSet) -> DataFrame:
     """Each app version against the one before: mean rating, and the complaint that grew most per review."""
     release = ["app_name", "app_version"]

@@ -80,32 +80,32 @@ def misspellings(reviews: DataFrame, stop: TermSet, min_letters: int = 5, min_ra
     """Tokens that are one letter away from a token at least ``min_ratio`` times as frequent.
 
     Tokens are never compared pairwise. Each is written with a wildcard in every place, and two tokens are
-    one edit apart if they share such a form. Only a form's most frequent token can win, so each form is
-    reduced to that one before the join.
+    one edit apart if they share such a form. Only hashes of the forms and numbers of the tokens are shuffled,
+    however long those are, and the edit distance confirms each match. No form is shared by more than 27 tokens
+    for each of its letters.
     """
     if min_ratio < 2:
         raise ValueError(f"min_ratio must be at least 2, not {min_ratio}")
     long_tokens = token_mentions(reviews, stop, []).where(F.octet_length("token") >= min_letters)
-    counts = materialize(long_tokens.groupBy("token").count()).withColumn("letters", F.length("token"))
+    counts = long_tokens.groupBy("token").count().withColumn("letters", F.length("token"))
+    counts = materialize(counts.withColumn("id", F.monotonically_increasing_id()))
     common = counts.where(F.col("count") >= min_ratio)
 
     replaced, inserted, deleted = _edit("?", 1), _edit("?", 0), _edit("", 1)
-    offers = _at_every_place(common).select(
-        F.explode(F.array(replaced, inserted, deleted)).alias("form"),
-        F.col("token").alias("canonical"),
-        F.col("count").alias("canonical_count"),
-    )
-    by_frequency = [F.desc("canonical_count"), "canonical"]
-    best_offers = first_per_group(offers, ["form"], by_frequency)
-
+    offers = _at_every_place(common).select(F.explode(F.array(replaced, inserted, deleted)), "id", "count")
     near = common.select(F.explode(F.sequence(F.col("letters") - 1, F.col("letters") + 1)).alias("letters"))
-    probes = _at_every_place(counts.join(broadcast_if_small(near.distinct()), "letters", "left_semi")).select(
-        F.when(F.col("place") <= F.col("letters"), replaced).otherwise(F.col("token")).alias("form"),
-        F.col("token").alias("variant"),
-        F.col("count").alias("variant_count"),
-    )
-    found = probes.join(best_offers, "form").where(F.col("canonical_count") >= min_ratio * F.col("variant_count"))
-    best = first_per_group(found, ["variant"], by_frequency)
+    probes = _at_every_place(counts.join(broadcast_if_small(near.distinct()), "letters", "left_semi"))
+    probes = probes.select(F.when(F.col("place") <= F.col("letters"), replaced).otherwise(deleted), "id", "count")
+
+    def side(rows: DataFrame, first: str, name: str) -> DataFrame:
+        return rows.toDF(first, f"{name}_id", f"{name}_count")
+
+    found = side(probes, "form", "variant").join(side(offers.distinct(), "form", "canonical"), "form")
+    found = found.where(F.col("canonical_count") >= min_ratio * F.col("variant_count")).drop("form").distinct()
+    for name in ("variant", "canonical"):
+        found = found.join(side(counts.select("token", "id", "count"), name, name), [f"{name}_id", f"{name}_count"])
+    confirmed = found.where(F.levenshtein("variant", "canonical", 1) == 1)
+    best = first_per_group(confirmed, ["variant_id"], [F.desc("canonical_count"), "canonical"])
     return best.select("variant", "canonical", "variant_count", "canonical_count")
 
 
@@ -114,4 +114,5 @@ def _at_every_place(tokens: DataFrame) -> DataFrame:
 
 
 def _edit(text: str, n_removed: int) -> Column:
-    return F.overlay("token", F.lit(text), "place", F.lit(n_removed))
+    """The hash of a token edited at ``place``. Bytes, unlike characters, are found without reading those before."""
+    return F.xxhash64(F.overlay(F.col("token").cast("binary"), F.lit(text.encode()), "place", F.lit(n_removed)))

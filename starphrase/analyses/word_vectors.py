@@ -7,14 +7,14 @@ every run and no machine has to hold the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions.text import sliding_window, tokenize
 from starphrase.operators.graph import both_directions
-from starphrase.operators.joins import broadcast_if_small
+from starphrase.operators.joins import broadcast_if_small, join_lookup
 from starphrase.operators.phrases import token_mentions, with_tokens
-from starphrase.operators.ranking import top_k, top_n_per_group
+from starphrase.operators.ranking import top_n_per_group
 from starphrase.operators.terms import TermSet
 from starphrase.workspace import materialize, materialize_with_totals
 
@@ -22,15 +22,13 @@ from starphrase.workspace import materialize, materialize_with_totals
 CONTEXT_SMOOTHING = 0.75
 
 
-def learn_vectors(
-    reviews: DataFrame, stop: TermSet, window: int = 2, dimensions: int = 2000, min_count: int = 20
-) -> DataFrame:
+def learn_vectors(reviews: DataFrame, stop: TermSet, window: int = 2) -> DataFrame:
     """Sparse unit vectors, as rows of ``token``, ``context`` and ``weight``.
 
+    Every token that has had another beside it gets one, and serves as a context.
+
     Args:
         window: how many tokens to either side are a token's company.
-        dimensions: how many of the commonest tokens serve as contexts.
-        min_count: how many neighbours a token must have had, in all, to get a vector.
     """
     following = [f"next_{offset}" for offset in range(window)]
     neighbours = (
@@ -46,13 +44,11 @@ def learn_vectors(
     totals, corpus = materialize_with_totals(
         pairs.groupBy("token").agg(F.sum("count").alias("total")), mass=F.sum(smoothed)
     )
-    contexts = top_k(totals, [F.desc("total"), "token"], dimensions).select(
-        F.col("token").alias("context"), (smoothed / F.lit(corpus["mass"])).alias("expected")
-    )
-    weights = (
-        pairs.join(F.broadcast(contexts), "context")
-        .join(totals.where(F.col("total") >= min_count), "token")
-        .select("token", "context", F.log(F.col("count") / F.col("total") / F.col("expected")).alias("weight"))
+    expected = (smoothed / F.lit(corpus["mass"])).alias("expected")
+    contexts = totals.select(F.col("token").alias("context"), F.col("total").alias("uses"), expected)
+    known = join_lookup(join_lookup(pairs, contexts, ["context"], "uses"), totals, ["token"], "total")
+    weights = known.select(
+        "token", "context", F.log(F.col("count") / F.col("total") / F.col("expected")).alias("weight")
     )
     return materialize(_to_unit_length(weights.where(F.col("weight") > 0), "token"))
 
@@ -60,7 +56,8 @@ def learn_vectors(
 def closest_words(vectors: DataFrame, terms: DataFrame, stop: TermSet, n: int = 10) -> DataFrame:
     """The ``n`` words with the greatest cosine to each term, whose vector is the sum of its tokens' vectors.
 
-    A term's own words are left out, and a term without a known token has no rows.
+    A term's own words are left out, and a term without a known token has no rows. The work is a join on
+    contexts, so a word is compared with a term only if they share one.
     """
     term_tokens = token_mentions(terms.select("term").distinct(), stop, ["term"], text="term")
     summed = vectors.join(broadcast_if_small(term_tokens), "token").groupBy("term", "context")
@@ -76,6 +73,8 @@ def closest_words(vectors: DataFrame, terms: DataFrame, stop: TermSet, n: int =
 
 
 def _to_unit_length(entries: DataFrame, owner: str) -> DataFrame:
-    """Scale each owner's weights to length 1. An owner has at most one entry per dimension."""
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(owner)))
-    return entries.withColumn("weight", F.col("weight") / length)
+    """Scale each owner's weights to length 1."""
+    entries = materialize(entries)
+    lengths = entries.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.count("*").alias("n"))
+    scaled = join_lookup(entries, lengths, [owner], "n")
+    return scaled.select(owner, "context", (F.col("weight") / F.col("length")).alias("weight"))

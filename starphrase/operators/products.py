@@ -9,27 +9,23 @@ up. A long row, or an item that is in every row, costs arithmetic but no extra s
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.functions import ColumnOrName
+from starphrase.workers import map_batches
 
 SLICE_BYTES = 32 * 2**20
 OUTPUT_ROWS = 250_000
 TILE_ITEMS = 2048
 PARTIAL_SUMS = "item_a string, item_b string, n_both bigint, dot double"
 
-# The tasks receive this module's code with the query, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def count_pairs(baskets: DataFrame, items: ColumnOrName, weight: str | None = None) -> DataFrame:
     """For ``item_a < item_b``, the number of rows (``n_both``) whose array holds both.
@@ -39,13 +35,7 @@ def count_pairs(baskets: DataFrame, items: ColumnOrName, weight: str | None = No
     """
     copies = F.sum(weight) if weight else F.count("*")
     folded = baskets.select("*", _as_set(items).alias("left")).groupBy("left").agg(copies.alias("weight"))
-    return _multiply(folded, ordered=True).drop("dot")
-
-
-def count_cross_pairs(baskets: DataFrame, left: str, right: str) -> DataFrame:
-    """The number of rows (``n_both``) with ``item_a`` in one array and ``item_b`` in the other."""
-    folded = baskets.groupBy(_as_set(left).alias("left"), _as_set(right).alias("right"))
-    return _multiply(folded.agg(F.count("*").alias("weight")), ordered=False).drop("dot")
+    return _multiply(folded).drop("dot")
 
 
 def dot_products(
@@ -74,22 +64,22 @@ def dot_products(
     if n_tiles > 1:
         against_every_tile = blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         blocks = against_every_tile.join(side("right"), [feature, "tile"])
-    return _multiply(blocks.drop(feature, "tile").withColumn("weight", F.lit(1).cast("bigint")), ordered=True)
+    return _multiply(blocks.drop(feature, "tile").withColumn("weight", F.lit(1).cast("bigint")))
 
 
 def _as_set(items: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(items))
 
 
-def _multiply(rows: DataFrame, ordered: bool) -> DataFrame:
+def _multiply(rows: DataFrame) -> DataFrame:
     """Multiply ``left`` by ``right``, or by itself. Cells are 1 unless a side has a ``_values`` array."""
 
     def multiply_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for matrix_slice in _slices(batches):
-            yield from _slice_product(matrix_slice, ordered)
+            yield from _slice_product(matrix_slice)
 
     return (
-        rows.mapInArrow(multiply_slices, PARTIAL_SUMS)
+        map_batches(rows, multiply_slices, PARTIAL_SUMS)
         .groupBy("item_a", "item_b")
         .agg(F.sum("n_both").alias("n_both"), F.sum("dot").alias("dot"))
     )
@@ -139,7 +129,7 @@ def _sum_by(indices: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def _slice_product(table: pa.Table, ordered: bool) -> Iterator[pa.RecordBatch]:
+def _slice_product(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Multiply one slice, an output row at a time. Items are numbered in sorted order of their names."""
     sides = [side for side in ("left", "right") if side in table.column_names]
     names = pc.unique(pa.concat_arrays([pc.unique(pc.list_flatten(table[side])) for side in sides])).sort()
@@ -151,13 +141,12 @@ def _slice_product(table: pa.Table, ordered: bool) -> Iterator[pa.RecordBatch]:
     pending, n_pending = [], 0
     for item, cells in zip(present, np.split(by_item, first_cells[1:])):
         beside, lengths = right.cells_of(left.rows[cells])
-        partners, copies = right.items[beside], np.repeat(weights[left.rows[cells]], lengths)
-        n_both = _sum_by(partners, copies, len(names))
-        dot = _sum_by(partners, copies * right.values[beside] * np.repeat(left.values[cells], lengths), len(names))
-
-        found = np.flatnonzero(n_both)
-        found = found[found > item] if ordered else found
-        pending.append((np.full(len(found), item), found, n_both[found], dot[found]))
+        own, is_later = np.repeat(cells, lengths), right.items[beside] > item
+        own, beside = own[is_later], beside[is_later]
+        found, partners = np.unique(right.items[beside], return_inverse=True)
+        copies = weights[left.rows[own]]
+        dot = _sum_by(partners, copies * left.values[own] * right.values[beside], len(found))
+        pending.append((np.full(len(found), item), found, _sum_by(partners, copies, len(found)), dot))
         n_pending += len(found)
         if n_pending >= OUTPUT_ROWS or item == present[-1]:
             item_a, item_b, n_both, dot = map(np.concatenate, zip(*pending))

@@ -55,3 +55,8 @@ def global_stop_words(lists: DataFrame) -> TermSet:
 def per_app_stop_words(lists: DataFrame) -> TermSet:
     """The words of every list but the one that is meant for reports across apps."""
     return global_stop_words(lists.where(F.col("list_name") != GLOBAL_ONLY))
+
+
+def english_stop_words(lists: DataFrame) -> TermSet:
+    """The words of the general English list alone, which leaves brand names in."""
+    return global_stop_words(lists.where(F.col("list_name") == "english"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starphrase.functions import ColumnOrName, as_column
 from starphrase.functions.fields import matches
-from starphrase.operators.joins import Measured, broadcast_if_small, measure
+from starphrase.operators.joins import Measured, join_lookup, measure
 from starphrase.operators.ranking import top_k
-from starphrase.settings import INLINE_TERMS, inline_limit
+from starphrase.settings import inline_limit
+from starphrase.workspace import materialize
 
 # The shape of words, phrases and their hashes. Entries of any other, such as "don't", can never match.
 TERM_PATTERN = "[a-z0-9 ]+"
@@ -22,8 +23,8 @@ MAX_INLINE_CHARS = 1000
 class TermSet:
     """A set of words or phrases, such as a stop list or the phrases above some frequency.
 
-    A small set is written into the query, where it becomes a hash lookup: no join, no shuffle, and
-    usable on streams. A set beyond the session's inline limit stays a table and is joined instead.
+    A small set is written into the query, where it becomes a hash lookup: no join and no shuffle.
+    A set beyond the session's inline limit stays a table and is joined instead.
     """
 
     def __init__(self, inline: Iterable[str] = (), table: Measured | None = None):
@@ -33,7 +34,7 @@ class TermSet:
     @classmethod
     def from_table(cls, rows: DataFrame, term: ColumnOrName) -> TermSet:
         """The set of a column's values. Only up to the inline limit of them ever leave the cluster."""
-        terms = rows.select(as_column(term).alias("_term")).where(matches("_term", TERM_PATTERN))
+        terms = rows.select(as_column(term).alias("_term")).where(matches("_term", TERM_PATTERN)).distinct()
         limit = inline_limit(rows.sparkSession)
         if_short = F.when(F.octet_length("_term") <= MAX_INLINE_CHARS, F.col("_term")).alias("_term")
         first = [row[0] for row in top_k(terms.select(if_short), ["_term"], limit + 1).collect()]
@@ -63,21 +64,17 @@ class TermSet:
         return rows.withColumn(out, result).drop("_items", "_members")
 
     def _with_members(self, rows: DataFrame, items: ColumnOrName) -> DataFrame:
-        """Attach each row's own members of the set. Equal arrays are looked up once."""
-        if rows.isStreaming:
-            raise ValueError(f"A stream needs its {self._table.n_rows} terms inline; raise {INLINE_TERMS}")
+        """Attach each row's own members of the set. Equal arrays are looked up once, and hot keys are split."""
         rows = rows.withColumn("_items", as_column(items))
-        members = (
-            rows.select("_items")
-            .distinct()
-            .select(_digest("_items").alias("_digest"), "_items")
-            .select("_digest", F.explode(F.array_distinct("_items")).alias("_term"))
-            .join(self._table.join_side(), "_term", "left_semi")
-            .groupBy("_digest")
-            .agg(F.collect_list("_term").alias("_members"))
+        arrays = materialize(rows.groupBy("_items").agg(F.count("*").alias("_n_rows")))
+        mentions = arrays.select(_digest("_items").alias("_digest"), "_n_rows", "_items").select(
+            "_digest", "_n_rows", F.explode(F.array_distinct("_items")).alias("_term")
         )
-        found = broadcast_if_small(members)
-        return rows.withColumn("_digest", _digest("_items")).join(found, "_digest", "left").drop("_digest")
+        used = mentions.groupBy("_term").count().join(self._table.join_side(), "_term", "left_semi")
+        members = join_lookup(mentions, used, ["_term"], "count").groupBy("_digest", "_n_rows")
+        members = members.agg(F.collect_list("_term").alias("_members"))
+        found = join_lookup(rows.withColumn("_digest", _digest("_items")), members, ["_digest"], "_n_rows", "left")
+        return found.drop("_digest", "_n_rows")
 
 
 def _digest(items: str) -> Column:

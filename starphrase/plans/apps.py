@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starphrase.analyses import apps, counts, ratings, trends
+from starphrase.operators.stop_words import english_stop_words
 from starphrase.sources.tables import Tables
 
 
@@ -80,3 +81,15 @@ def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far authors who write many reviews move each app's mean rating."""
     return ratings.one_vote_per_author(Tables(spark, data_dir).read("reviews"))
+
+
+def release_complaint_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every emerging complaint with the app's latest release by then, and how long it lasted."""
+    tables = Tables(spark, data_dir)
+    return trends.complaint_waves(tables.reviews(), tables.read("app_releases"), tables.stop_words())
+
+
+def rival_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other brands that each app's reviewers name, and whether they write of going to them or coming from them."""
+    tables = Tables(spark, data_dir)
+    return apps.rival_brands(tables.reviews(), tables.read("apps"), english_stop_words(tables.read("stop_words")))

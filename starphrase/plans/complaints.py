@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starphrase.analyses import associations, issues, long_phrases, reading
+from starphrase.analyses import associations, issues, long_phrases, reading, sentences
 from starphrase.sources.tables import Tables
 
 
@@ -77,3 +77,21 @@ def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty reviews per app and star rating."""
     return reading.stratified_sample(Tables(spark, data_dir).read("reviews"))
+
+
+def app_review_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five sentences each that together cover most of an app's complaints and of its praise."""
+    tables = Tables(spark, data_dir)
+    return sentences.digest(tables.reviews(), tables.stop_words())
+
+
+def mixed_review_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's leading pros and cons, from the sentences of its two- to four-star reviews."""
+    tables = Tables(spark, data_dir)
+    return sentences.pros_and_cons(tables.reviews(), tables.stop_words())
+
+
+def feature_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that each app's reviews discuss, how often they are praised and criticised, and in which words."""
+    tables = Tables(spark, data_dir)
+    return sentences.feature_opinions(tables.reviews(), tables.stop_words())

@@ -20,7 +20,7 @@ def train_polarity_model(reviews: DataFrame, stop: TermSet, output: str) -> Data
 
     The predictions, which are returned, come from the model as it was stored.
     """
-    training, held_out = naive_bayes.split_for_training(reviews)
+    training, held_out = naive_bayes.split_for_training(reviews, stop)
     replace_table(NaiveBayes.train(training, stop).table, f"{output}/model")
     model = NaiveBayes(reviews.sparkSession.read.parquet(f"{output}/model"))
     predictions = replace_table(naive_bayes.classify_polarity(model, held_out, stop), f"{output}/predictions")

@@ -1,4 +1,4 @@
-WITH training AS (FROM token_lists WHERE rating IN (1, 5) AND review_id % 5 <> 0),
+WITH training AS (FROM token_lists WHERE rating IN (1, 5) AND review_id % 5 <> 0 AND len(tokens) > 0),
 priors AS (SELECT count(*) FILTER (rating = 1) AS rows_a, count(*) FILTER (rating = 5) AS rows_b FROM training),
 weights AS (
     SELECT token, ln((a + 1) / sum(a + 1) OVER ()) - ln((b + 1) / sum(b + 1) OVER ()) AS weight

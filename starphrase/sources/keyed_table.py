@@ -114,7 +114,9 @@ class KeyedTable:
                 bucket = self._bucket(before.n_buckets)
                 changes, touched = materialize_with_totals(changes, buckets=F.collect_set(bucket))
                 piled_up &= set(touched["buckets"])
-                unchanged = join_null_safe(self._merge(before, piled_up), changes.select(*self._keys), self._keys, "left_anti")
+                unchanged = join_null_safe(
+                    self._merge(before, piled_up), changes.select(*self._keys), self._keys, "left_anti"
+                )
                 changes = changes.where(~(F.col(DELETED) & bucket.isin(*piled_up)))
                 changes = changes.unionByName(unchanged.withColumn(DELETED, F.lit(False)))
             continued = {bucket: chain for bucket, chain in before.chains.items() if bucket not in piled_up}
@@ -141,7 +143,9 @@ class KeyedTable:
         schema = T.StructType.fromJson(json.loads(version.schema))
         if not parts:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*[f"{self._path}/{name}/{BUCKET}={bucket}" for name, bucket in parts])
+        return self._spark.read.schema(schema).parquet(
+            *[f"{self._path}/{name}/{BUCKET}={bucket}" for name, bucket in parts]
+        )
 
     def _merge(self, version: _Version, buckets: Collection[str]) -> DataFrame:
         chains = {bucket: version.chains[bucket] for bucket in buckets if bucket in version.chains}

@@ -44,7 +44,11 @@ def split_fields(record: ColumnOrName) -> Column:
         quoted = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
         inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
         unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.rlike(quoted), unquoted).otherwise(field)
+        return (
+            F.when(field.isin("", '""'), None)
+            .when(field.startswith('"') & field.rlike(quoted), unquoted)
+            .otherwise(field)
+        )
 
     pattern = F.lit(f',((?:"{QUOTED_TEXT}")?[^,]*+)')
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), pattern, 1), value)
@@ -59,7 +63,9 @@ def assemble_records(scan: DataFrame) -> DataFrame:
     # Both passes must see the same splits, even if executors come or go between them.
     with scoped_settings(spark, unless_set(spark, {MIN_SCAN_TASKS: spark.sparkContext.defaultParallelism})):
         starts_inside = spark.sparkContext.broadcast(_splits_inside_quotes(large))
-        schema = "source_uri string, split bigint, line bigint, text string, opens boolean, closes boolean, leads boolean"
+        schema = (
+            "source_uri string, split bigint, line bigint, text string, opens boolean, closes boolean, leads boolean"
+        )
         pieces = map_batches(large.unionByName(small), lambda batches: _pieces(batches, starts_inside.value), schema)
         pieces = keep(pieces, "records")
 
@@ -113,7 +119,9 @@ def _splits_inside_quotes(lines: DataFrame) -> set[tuple[str, int]]:
             yield pa.record_batch({"uri": [uri], "split": [split], "ends_inside": [states]})
 
     found, inside = set(), {}
-    for uri, split, ends in sorted(map_batches(lines, endings, "uri string, split bigint, ends_inside array<boolean>").collect()):
+    for uri, split, ends in sorted(
+        map_batches(lines, endings, "uri string, split bigint, ends_inside array<boolean>").collect()
+    ):
         if inside.setdefault(uri, False):
             found.add((uri, split))
         inside[uri] = ends[inside[uri]]
@@ -148,9 +156,13 @@ def _mended(pieces: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("source_uri").orderBy("split", "line")
     numbered = pieces.withColumn("number", F.count_if("opens").over(so_far))
     is_closed = F.max("closes").over(Window.partitionBy("source_uri", "number"))
-    lines = numbered.withColumn("is_closed", is_closed).select("*", F.posexplode(F.split("text", "\n")).alias("offset", "value"))
+    lines = numbered.withColumn("is_closed", is_closed).select(
+        "*", F.posexplode(F.split("text", "\n")).alias("offset", "value")
+    )
     place = F.struct("split", (F.col("line") + F.col("offset")).alias("line"))
     records = lines.groupBy("source_uri", "number", F.when(~F.col("is_closed"), place)).agg(
         F.min(place).alias("first"), F.sort_array(F.collect_list(F.struct(place, "value")))["value"].alias("values")
     )
-    return records.select("source_uri", "first.*", F.array_join("values", "\n").alias("text"), F.lit(True).alias("leads"))
+    return records.select(
+        "source_uri", "first.*", F.array_join("values", "\n").alias("text"), F.lit(True).alias("leads")
+    )

@@ -24,6 +24,7 @@ SCHEMAS = {
     "watchlist": "priority bigint, pattern string",
     "apps": "title string, category string",
     "issue_terms": "term string, theme string, kind string",
+    "app_releases": "app_name string, app_version string, released_at timestamp_ntz",
 }
 
 

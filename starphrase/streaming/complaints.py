@@ -93,7 +93,9 @@ class NewComplaints(TableJob):
         return self.table.read().where(F.col("n_reviews") >= self._min_reviews)
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        return complaints(source, required=["app_name", "content"]).select("app_name", "review_id", "fetched_at", "content")
+        return complaints(source, required=["app_name", "content"]).select(
+            "app_name", "review_id", "fetched_at", "content"
+        )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         mentions = phrase_mentions(batch, self._stop, ["app_name", "review_id", "fetched_at"], once_per_row=True)

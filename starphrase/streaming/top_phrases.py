@@ -77,5 +77,7 @@ class AppTopPhrases(TableJob):
         old = join_null_safe(nearby_ranks, groups, counts.APP_GROUP, "left_semi")
         both = new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
         # A rank that only the old report has is given a count of zero, which removes it.
-        ranks = first_per_group(both, self.keys, ["is_old"]).withColumn("count", F.when(F.col("is_old"), 0).otherwise(F.col("count")))
+        ranks = first_per_group(both, self.keys, ["is_old"]).withColumn(
+            "count", F.when(F.col("is_old"), 0).otherwise(F.col("count"))
+        )
         self.table.upsert(ranks.drop("is_old"), batch_id, delete_where=F.col("count") == 0)

@@ -115,6 +115,7 @@ def write_odd_tables(source: Path, target: Path) -> str:
         "stop_words": [{"word": entry, "list_name": "domain"} for entry in ("THE", "Tool", " bad", "", "it's", "\\")],
         "watchlist": [{"priority": n, "pattern": text} for n, text in ((-2, "R+"), (-1, "%"), (0, "_"), (9, ""))],
         "apps": [{"title": "a b%zz", "category": None}, {"title": "100%20", "category": "odd"}],
+        "app_releases": [{"app_name": "ZORVANE", "app_version": "1.0", "released_at": at} for at in (None, NOON, NOON)],
         "issue_terms": [
             {"term": term, "theme": theme, "kind": "technical"}
             for term, theme in (("Doesn't work", "a/b=c"), ("fresh glitch fresh glitch won", "007"), ("glitch", ""))

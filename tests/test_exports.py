@@ -3,6 +3,7 @@
 import csv
 import io
 import logging
+import shutil
 from datetime import datetime
 from itertools import cycle
 
@@ -97,8 +98,12 @@ def test_any_layout_is_read_by_each_files_own_header(spark, tmp_path):
         "Empty.csv": "",
     }
     loaded = load_any_layout(spark, write_files(tmp_path, bodies))
-    assert dict(loaded.rejected.collect()) == {"Twice.csv": "bad_header", "Padded.csv": "bad_header", "Empty.csv": "empty"}
-    assert loaded.records.columns == ["file_path", "content", "score", "#6", "a.b", "app_name#5", "votes", "votes#4", "app_name"]
+    assert dict(loaded.rejected.collect()) == {
+        "Twice.csv": "bad_header", "Padded.csv": "bad_header", "Empty.csv": "empty"
+    }
+    assert loaded.records.columns == [
+        "file_path", "content", "score", "#6", "a.b", "app_name#5", "votes", "votes#4", "app_name"
+    ]
     assert_same_rows(
         loaded.records.drop("file_path").collect(),
         [
@@ -180,6 +185,16 @@ def test_chain_gives_the_four_reports_of_the_loaded_records(spark, odd_dir):
     assert_same_rows(end_to_end.exports_to_reports(spark, odd_dir).collect(), expected)
 
 
+def test_any_layout_reports_count_files_and_records(spark, odd_dir, tmp_path):
+    for name in ("stop_words", "watchlist"):
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+    bodies = {"a/Notes.csv": "x,score,content\n7,1,slow sync\n8,1", "a/Empty.csv": "", "a/Notes.csv.tmp": HEADER}
+    table(spark, "file_path string, body string", bodies.items()).write.parquet(f"{tmp_path}/review_files.parquet")
+    counts = {row.report: row["count"] for row in end_to_end.any_layout_reports(spark, str(tmp_path)).collect()}
+    reported = dict.fromkeys(["global_top_phrases", "app_top_phrases", "sentiment_drivers"], 1)
+    assert counts.items() >= (reported | {"accepted_files": 1, "rejected_files": 2, "records": 2}).items()
+
+
 def test_restart_runs_only_the_unfinished_stages(spark, exports, odd_dir, tmp_path, monkeypatch):
     output = tmp_path / "out"
     lists = [Tables(spark, odd_dir).read(name) for name in ("stop_words", "watchlist")]

@@ -65,6 +65,12 @@ def test_only_single_edits_of_far_commoner_tokens_are_misspellings(spark, stop):
     assert sorted(found) == [(typo, "battery", 1, 40) for typo in ("batery", "batterx", "bottery", "xbattery")]
 
 
+def test_a_very_long_token_has_its_misspelling_found(spark, stop):
+    token = "".join(random.Random(1).choices("abcdefgh", k=17_000))
+    rows = reviews(spark, [*[review(token)] * 20, review(token[:9000] + token[9001:])])
+    assert vocabulary.misspellings(rows, stop).collect() == [(token[:9000] + token[9001:], token, 1, 20)]
+
+
 def test_widely_used_phrase_beats_those_that_one_review_repeats(spark, stop):
     spam = [review("buy cheap coins " * 50, review_id=1, author_id=1)] * 3
     real = [review("slow sync", review_id=2 + n % 2, author_id=n or None, thumbs_up=n) for n in range(3)]

@@ -29,11 +29,18 @@ def test_equal_texts_score_equally_whatever_their_held_out_rating(spark, stop):
     words = [word(number) for number in range(40)]
     training = [review(" ".join(words[n::3]), [1, 5][n % 2], review_id=5 * n + 1) for n in range(9)]
     held_out = [review(" ".join(words[::step]), score, review_id=0) for step, score in ((1, 1), (-1, 5))]
-    train, test = naive_bayes.split_for_training(reviews(spark, training + held_out))
+    train, test = naive_bayes.split_for_training(reviews(spark, training + held_out), stop)
     first, second = naive_bayes.classify_polarity(naive_bayes.NaiveBayes.train(train, stop), test, stop).collect()
     assert first.p_negative == second.p_negative
 
 
+def test_reviews_without_a_token_do_not_move_the_prior(spark, stop, tmp_path):
+    rows = [review("awful", 1, review_id=1), review("lovely", 5, review_id=2), review("awful", 1, review_id=5)]
+    rows += [review("!!! the", 5, review_id=3)] * 10
+    [held_out] = models.train_polarity_model(reviews(spark, rows), stop, str(tmp_path)).collect()
+    assert math.isclose(held_out.p_negative, 2 / 3, rel_tol=1e-6)
+
+
 def test_very_long_review_gets_a_finite_probability_and_ties_go_low(spark, stop):
     texts = [("awful both", 2), ("lovely both", 4), ("lovely " * 5000, None), ("both", 17), ("unseen", None)]
     filled = naive_bayes.predict_missing_ratings(reviews(spark, [review(*text) for text in texts]), stop)
@@ -114,6 +121,29 @@ def test_topics_recover_planted_themes(spark, stop):
         assert set(main.leading_phrases.replace(",", "").split()) <= set(themes[app])
 
 
+def test_a_topic_of_rare_phrases_is_found_and_every_review_counts(spark, stop):
+    pick = random.Random(9)
+    common, rare = [word(n) for n in range(25)], [word(n) for n in range(100, 110)]
+    rows = [review(" ".join(pick.choices(common, k=40)), app="Common") for _ in range(400)]
+    rows += [review(" ".join(pick.choices(rare, k=20)), app=app) for app in ("Rare", None) for _ in range(25)]
+    rows.append(review("lone phrase", app="Lone"))
+    usage = Counter(pair for row in rows for pair in set(pairwise(row["content"].split())))
+    assert all(first in common for (first, _), _ in usage.most_common(500))
+
+    found = topics.topic_shares(reviews(spark, rows), stop, n_topics=3).collect()
+    assert {row.app_name: row.n_reviews for row in found} == {"Common": 400, "Rare": 25, "Lone": 1}
+    [main] = [row for row in found if row.app_name == "Rare" and row.share > 0.9]
+    assert set(main.leading_phrases.replace(",", "").split()) <= set(rare)
+
+
+def test_synonyms_are_found_through_rare_contexts(spark, stop):
+    filler = [review(" ".join(word(n) for n in range(2100)))] * 3
+    rows = reviews(spark, [*filler, review("seldom glitches hereabouts"), review("seldom hiccups hereabouts")])
+    terms = table(spark, "term string", [("glitches",)])
+    found = word_vectors.closest_words(word_vectors.learn_vectors(rows, stop), terms, stop, n=1)
+    assert found.collect() == [("glitches", 1, "hiccups", 1.0)]
+
+
 def test_words_used_alike_are_closest(spark, stop):
     pick = random.Random(7)
     groups = [["crashes", "freezes"], ["pricey", "costly"], ["ugly", "plain"]]
@@ -142,4 +172,4 @@ def test_word_vectors_match_a_dense_computation(spark, stop):
 
     rows = reviews(spark, [review(" ".join(map(word, text))) for text in texts])
     expected = [(word(a), word(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    assert_same_rows(word_vectors.learn_vectors(rows, stop, min_count=1).collect(), expected)
+    assert_same_rows(word_vectors.learn_vectors(rows, stop).collect(), expected)

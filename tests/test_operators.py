@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from starphrase.operators.distribution import add_row_id, replicate_to_target, s
 from starphrase.operators.graph import connected_components, weighted_centrality
 from starphrase.operators.joins import hottest, join_lookup, join_null_safe, join_salted, measure
 from starphrase.operators.matching import TermMatcher
-from starphrase.operators.products import count_cross_pairs, count_pairs, dot_products
+from starphrase.operators.products import count_pairs, dot_products
 from starphrase.operators.ranking import GROUP_LIMIT_SETTING, top_n_per_group
 from starphrase.operators.support import Support
 from starphrase.operators.terms import TermSet
@@ -104,15 +104,11 @@ def test_terms_match_whole_consecutive_words(spark):
 def test_pair_counts_match_brute_force(spark):
     pick = random.Random(1)
     names = [word(number) for number in range(25)] + ["Zé", "🙂", ""]
-    baskets = [(pick.sample(names, pick.choice([0, 1, 3, 28])), pick.sample(names, 2)) for _ in range(150)]
-    rows = table(spark, "items array<string>, others array<string>", baskets).repartition(3)
-    pairs = Counter(pair for items, _ in baskets for pair in combinations(sorted(items), 2))
-    crossed = Counter(pair for items, others in baskets for pair in product(items, others))
+    baskets = [pick.sample(names, pick.choice([0, 1, 3, 28])) for _ in range(150)]
+    rows = table(spark, "items array<string>", zip(baskets)).repartition(3)
+    pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     with scoped_settings(spark, TINY_BATCHES):
         assert_same_rows(count_pairs(rows, "items").collect(), [(*pair, n) for pair, n in pairs.items()])
-        assert_same_rows(
-            count_cross_pairs(rows, "items", "others").collect(), [(*pair, n) for pair, n in crossed.items()]
-        )
 
 
 @pytest.mark.parametrize("tile_items", [100, 4])

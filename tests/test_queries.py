@@ -19,11 +19,13 @@ SIZE_DEPENDENT = [
 # Queries that bring totals or models back from the cluster, or read back what they wrote.
 SENSITIVE_TO_EMPTY_INPUT = [
     "app_distinctive_phrases",
+    "app_review_digest",
     "app_segments",
     "backfill_monthly_counts",
     "complaint_clusters",
     "complaint_topics",
     "exports_to_reports",
+    "feature_opinions",
     "maximal_phrases",
     "phrase_cardinality",
     "phrase_rating_effects",
@@ -31,6 +33,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "prepare_reviews",
     "rating_text_mismatch",
     "related_words",
+    "release_complaint_waves",
     "search_reviews",
     "stream_ingest_exports",
     "stream_issue_routing",
