@@ -69,7 +69,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
         counts = looked_up.withColumn("was_cached", F.col("n_tokens").isNotNull())
         misses = counts.where(~F.col("was_cached")).drop("n_tokens")
         if not misses.isEmpty():
-            unseen = texts.join(misses, "doc_id").select("digest", "text")
+            # Stored on their own, the few misses of a warm cache are broadcast, and the texts need no shuffle.
+            unseen = texts.join(scratch.store(misses.select("doc_id", "digest")), "doc_id").select("digest", "text")
             counted = map_batches(unseen, partial(_count_batches, tokenizer, by_words), CACHE_SCHEMA)
             added = store(counted, f"{folder}/batch-{uuid.uuid4().hex}")
             counts = scratch.store(counts.where("was_cached").unionByName(misses.join(added, "digest")))
