@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.batches import LOOKUP_BYTES, bounded_slices, list_array, offsets_of, text_slices
-from starphrase.llm.corpus import texts_of
+from starphrase.llm.corpus import attach, texts_of
 from starphrase.llm.hashing import strings
 from starphrase.llm.tokenizer_files import TokenizerFile
 from starphrase.operators.joins import hottest
@@ -65,7 +65,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         rare = mentions.join(table.hint("shuffle_hash"), "word").groupBy("doc_id").agg(in_order.alias("rare_parts"))
         rare = keep(rare, "rare-words")
     schema = "doc_id bigint, ids array<int>, packed_ids binary"
-    return map_batches(texts.join(rare, "doc_id", "left"), partial(_assemble_ids, frequent), schema)
+    return map_batches(attach(texts, rare, "left"), partial(_assemble_ids, frequent), schema)
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:

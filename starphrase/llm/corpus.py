@@ -64,6 +64,15 @@ def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
 
+def attach(texts: DataFrame, per_document: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with at most one row per ``doc_id`` to the texts.
+
+    That table grows with the corpus, so it is never broadcast. It is hashed partition by partition, which spares
+    sorting the texts.
+    """
+    return texts.join(per_document.hint("shuffle_hash"), "doc_id", how)
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly columns so that they are computed once per row.
 

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.llm.corpus import computed_once, texts_of
+from starphrase.llm.corpus import attach, computed_once, texts_of
 from starphrase.llm.linking import later_occurrences
 from starphrase.workspace import Scratch, keep
 
@@ -49,7 +49,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
         removals = keep(removals, "removed-lines")
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    split = texts.join(removals, "doc_id", "left").select("doc_id", computed_once(lines=_lines(), removed=removed))
+    split = attach(texts, removals, "left").select("doc_id", computed_once(lines=_lines(), removed=removed))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     return split.select(
         "doc_id",
@@ -122,7 +122,7 @@ class _LineMatcher:
         return F.bit_count(sketch.bitwiseXOR(other)) <= self.max_distance
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
-        split = self.texts.join(wanted, "doc_id").select("doc_id", "units", computed_once(lines=_lines()))
+        split = attach(self.texts, wanted).select("doc_id", "units", computed_once(lines=_lines()))
         units = split.select("doc_id", "lines", F.inline("units"))
         return units.withColumn("content", _words(F.col("lines")[F.col("place")])).drop("lines")
 

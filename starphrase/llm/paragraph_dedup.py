@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.batches import expand_ranges, list_array, offsets_of, text_slices
-from starphrase.llm.corpus import texts_of
+from starphrase.llm.corpus import attach, texts_of
 from starphrase.llm.hashing import Words, mix, odd_constants, run_hashes, strings, window_minima
 from starphrase.llm.linking import later_occurrences
 from starphrase.llm.spans import remove_spans
@@ -130,7 +130,7 @@ class _ParagraphMatcher:
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         schema = f"node bigint, weight bigint, {PLACE}, doc_id bigint, content array<bigint>"
-        return map_batches(self.texts.join(wanted, "doc_id"), partial(_shingle_sets, self.shingle_words), schema)
+        return map_batches(attach(self.texts, wanted), partial(_shingle_sets, self.shingle_words), schema)
 
     def is_similar(self, content: Column, other: Column) -> Column:
         needed = self.min_similarity / (1 + self.min_similarity) * (F.size(content) + F.size(other))

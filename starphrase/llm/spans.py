@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.batches import list_array, text_slices
+from starphrase.llm.corpus import attach
 from starphrase.llm.hashing import strings, utf8
 from starphrase.workers import Batches, map_batches
 from starphrase.workspace import keep
@@ -43,7 +44,7 @@ def remove_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
         f"doc_id bigint, text {dict(texts.dtypes)['text']}, length bigint, n_removed bigint, "
         "spans array<struct<start: bigint, stop: bigint>>"
     )
-    return map_batches(texts.join(listed, "doc_id", "left"), _cut, schema)
+    return map_batches(attach(texts, listed, "left"), _cut, schema)
 
 
 def _cut(batches: Batches) -> Batches:
