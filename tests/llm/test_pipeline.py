@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage, on made-up documents with one planted fault each."""
 
 import struct
+import textwrap
 
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ ITEMS = "item_id bigint, text string"
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     footer, item = prose(50, 8), prose(51, 30)
     texts = {n: f"{prose(n, 60)}\n{footer}" for n in range(6)} | {6: prose(6, 30_000)}
-    texts |= {10: None, 11: "", 12: "12 345", 13: "日本語", 20: texts[1], 30: prose(2, 60).replace(" ", "\n", 30)}
+    texts |= {10: None, 11: "", 12: "12 345", 13: "日本語", 20: texts[1], 30: textwrap.fill(prose(2, 60))}
     texts |= {40: f"{prose(40, 20)} {item} {prose(41, 20)}"}
     rows = [(n, text, None if n in (5, 13) else "en", None, None) for n, text in texts.items()]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*rows, rows[0], (None, prose(60, 9), "en", "site", 1)]))
