@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.operators.distribution import tasks_for
-from starphrase.operators.joins import Measured, join_lookup, measure
+from starphrase.operators.joins import Measured, join_lookup, join_salted, measure
 from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
 from starphrase.workspace import Scratch, materialize
 
@@ -41,20 +41,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Links are written as tables. Checkpoints would hand on size estimates, which every join multiplies.
     with Scratch(spark, "components") as scratch:
         links = scratch.store(edges.select("source", "target"))
-        while n_links := links.count():
-            tasks = tasks_for(spark, n_links)
-            move = measure(_first_neighbours(links, seed=len(moves) // ITERATIONS_PER_ORDER).coalesce(tasks))
-            moves.append((move.rows, tasks))
-            links = scratch.store(_contracted(links, move).coalesce(tasks))
-    if not moves:
-        return spark.createDataFrame([], links.schema).limit(0).toDF("node", "component")
-
-    components = moves.pop()[0].select("node", "component")
-    for move, tasks in reversed(moves):
-        onward = move.groupBy("component").count().join(components.toDF("component", "final"), "component")
-        moved = join_lookup(move, onward.coalesce(tasks), ["component"], "count", "left")
-        components = moved.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+        n_nodes = 2 * links.count()
+        while True:
+            tasks, seed = tasks_for(spark, n_nodes), len(moves) // ITERATIONS_PER_ORDER
+            moves.append(measure(_first_neighbours(links, seed).coalesce(tasks)))
+            if not (n_nodes := moves[-1].n_rows):
+                break
+            links = scratch.store(_contracted(links, moves[-1]).coalesce(tasks))
+
+    # The last move is empty. Going back, each node takes the component of the node that it moved to.
+    *earlier, later = moves[:-1] or moves
+    for move in reversed(earlier):
+        onward = later.rows.select(F.col("node").alias("component"), F.col("component").alias("final"))
+        if later.is_small:
+            moved = move.rows.join(F.broadcast(onward), "component", "left")
+        else:
+            weighted = materialize(move.rows.groupBy("component").count().join(onward, "component"))
+            moved = join_salted(move.rows, weighted, ["component"], "count", "left")
+        later = replace(move, rows=moved.select("node", F.coalesce("final", "component").alias("component")))
+    return later.rows.select("node", "component")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
