@@ -10,10 +10,9 @@ from starphrase.functions.names import decode_app_name
 from starphrase.functions.numbers import exact_product
 from starphrase.functions.ratings import EXTREMES, STARS, per_rating
 from starphrase.functions.text import bigrams, sliding_window, tokenize
-from starphrase.operators.graph import both_directions
-from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
+from starphrase.operators.joins import broadcast_if_small, join_lookup
+from starphrase.operators.neighbours import nearest_by_cosine
 from starphrase.operators.phrases import count_phrases, top_phrases, top_phrases_with_share, with_tokens
-from starphrase.operators.products import dot_products
 from starphrase.operators.ranking import top_n_per_group
 from starphrase.operators.reviews import complaints, rated
 from starphrase.operators.terms import TermSet
@@ -78,18 +77,9 @@ def category_phrases(reviews: DataFrame, catalogue: DataFrame, stop: TermSet, n:
 
 def nearest_apps(reviews: DataFrame, stop: TermSet, n: int = 5) -> DataFrame:
     """For each app, the ``n`` apps whose one-star bigram counts have the greatest cosine with its own."""
-    counts = materialize(count_phrases(complaints(reviews, required=["app_name"]), stop, ["app_name"]))
-    norms = measure(counts.groupBy("app_name").agg(F.sqrt(F.sum(exact_product("count", "count"))).alias("norm")))
-    products = dot_products(counts, "app_name", "bigram", "count", norms.n_rows)
-    pairs = both_directions(products.toDF("source", "target", "n_shared", "dot"))
-    similar = (
-        pairs.withColumnsRenamed({"source": "app_name", "target": "other_app"})
-        .join(norms.join_side(), "app_name")
-        .join(norms.join_side().toDF("other_app", "other_norm"), "other_app")
-        .withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("other_norm")))
-    )
-    ranked = top_n_per_group(similar, ["app_name"], [F.round("cosine", 9).desc(), "other_app"], n)
-    return ranked.select("app_name", "rank", "other_app", "cosine", "n_shared")
+    counts = count_phrases(complaints(reviews, required=["app_name"]), stop, ["app_name"])
+    nearest = nearest_by_cosine(counts.toDF("item", "feature", "count"), n)
+    return nearest.withColumnsRenamed({"item": "app_name", "other": "other_app"})
 
 
 def coverage(reviews: DataFrame, stop: TermSet, n: int = APP_REPORT_RANKS) -> DataFrame:

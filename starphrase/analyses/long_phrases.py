@@ -11,6 +11,7 @@ is extended from hashes of blocks of tokens, so a probe costs the same however l
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 
 from starphrase.functions.ratings import EXTREMES, per_rating
 from starphrase.functions.text import ngrams, skip
-from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
+from starphrase.operators.joins import Measured, broadcast_if_small, join_lookup, measure
 from starphrase.operators.phrases import explode_phrases, with_tokens
-from starphrase.operators.ranking import first_per_group
 from starphrase.operators.reviews import rated
 from starphrase.operators.support import Support
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import materialize, materialize_with_totals
+from starphrase.workspace import Scratch, materialize, materialize_with_totals
 
 PHRASE_SUPPORT = Support(at_least=5, one_in=2000)
 RADIX = 8
@@ -38,15 +38,18 @@ def longest_shared_phrases(reviews: DataFrame, stop: TermSet, support: Support =
     texts, n_reviews = _weighted_texts(reviews, stop)
     min_reviews = per_rating({rating: support.rows_of(n_reviews[f"n{rating}"]) for rating in EXTREMES})
     runs, longest = materialize_with_totals(_candidate_runs(texts, min_reviews), tokens=F.max("run_tokens"))
-    strides = _strides(longest["tokens"] or 0)
-    places = _places(runs, strides[0])
-
-    found = []
-    for stride in strides:
-        frequent = measure(_count_probes(places, stride).where(F.col("n_reviews") >= min_reviews))
-        found.append(frequent.rows)
-        if stride > 1 and frequent.n_rows:
-            places = _advance(places, stride, frequent.rows)
+
+    found, places = [], _places(runs.limit(0))
+    with Scratch(reviews.sparkSession, "long-phrases") as scratch:
+        for stride in _strides(longest["tokens"] or 0):
+            # A run joins the search with the first stride that fits into it.
+            long_enough = runs.where(F.col("run_tokens") > stride)
+            places = places.unionByName(_places(long_enough.where(F.col("run_tokens") <= stride * RADIX)))
+            probed = scratch.store(_with_probes(places, long_enough, stride))
+            frequent = measure(_count_probes(probed, stride).where(F.col("n_reviews") >= min_reviews))
+            found.append(frequent.rows)
+            if stride > 1:
+                places = _advance(probed, stride, frequent)
     return _maximal(_spell_out(reduce(DataFrame.unionByName, found), runs))
 
 
@@ -100,31 +103,37 @@ def _strides(longest_run: int) -> list[int]:
     return strides
 
 
-def _places(runs: DataFrame, widest: int) -> DataFrame:
-    """One row per ``start`` in a run, which knows its first token and has yet to probe beyond it.
+def _token_hashes() -> Column:
+    return F.transform(F.split("run", " "), lambda token: F.xxhash64(token))
 
-    ``blocks_<w>`` holds, for every start, a hash of the ``w`` tokens from there.
-    """
-    hashed = runs.withColumn("blocks_1", F.transform(F.split("run", " "), lambda token: F.xxhash64(token)))
-    width = 1
-    while width < widest:
-        second_halves = skip(f"blocks_{width}", width)
-        first_halves = F.slice(f"blocks_{width}", 1, F.size(second_halves))
-        width *= 2
-        doubled = F.zip_with(first_halves, second_halves, lambda first, second: F.xxhash64(first, second))
-        hashed = hashed.withColumn(f"blocks_{width}", doubled)
-    first_token = F.element_at("blocks_1", F.col("start"))
-    return hashed.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("run_tokens") - 1))).withColumns(
-        {"first_token": first_token, "n_known": F.lit(1), "known": F.xxhash64("rating", first_token)}
+
+def _places(runs: DataFrame) -> DataFrame:
+    """One narrow row per ``start`` in a run, which knows its first token and has yet to probe beyond it."""
+    places = runs.select(
+        "rating", "owner", "weight", "run_id", F.posexplode(_token_hashes()).alias("start", "first_token")
     )
+    return places.withColumns({"n_known": F.lit(1), "known": F.xxhash64("rating", "first_token")})
 
 
-def _probes(stride: int) -> Column:
-    """The fingerprints of a place's ``known`` phrase extended by one stride, by two, and so on."""
-    end = F.col("start") - 1 + F.col("n_known")
-    blocks = [F.get(f"blocks_{stride}", end + step * stride) for step in range(RADIX - 1)]
-    fingerprints = [F.xxhash64("known", *blocks[:steps]) for steps in range(1, RADIX)]
-    return F.slice(F.array(*fingerprints), 1, F.floor((F.col("run_tokens") - end) / stride).cast("int"))
+def _with_probes(places: DataFrame, runs: DataFrame, stride: int) -> DataFrame:
+    """Add ``probes``: the fingerprints of a place's ``known`` phrase extended by one stride, by two, and so on."""
+    # From hashes of single tokens to hashes of the ``stride`` tokens from every position, by doubling.
+    hashed = runs.select("run_id", _token_hashes().alias("blocks"))
+    for width in (2**power for power in range(stride.bit_length() - 1)):
+        second_halves = skip("blocks", width)
+        first_halves = F.slice("blocks", 1, F.size(second_halves))
+        doubled = F.zip_with(first_halves, second_halves, lambda first, second: F.xxhash64(first, second))
+        hashed = hashed.withColumn("blocks", doubled)
+    blocks = [f"block_{step}" for step in range(RADIX - 1)]
+    positions = F.sequence(F.lit(0), F.size("blocks"))
+    ahead = F.arrays_zip(positions, *[skip("blocks", step * stride) for step in range(RADIX - 1)])
+    onward = hashed.select("run_id", F.inline(ahead).alias("position", *blocks))
+
+    fingerprints = [
+        F.when(F.col(last).isNotNull(), F.xxhash64("known", *blocks[:steps])) for steps, last in enumerate(blocks, 1)
+    ]
+    met = places.withColumn("position", F.col("start") + F.col("n_known")).join(onward, ["run_id", "position"], "left")
+    return met.select(*places.columns, F.array_compact(F.array(*fingerprints)).alias("probes"))
 
 
 def _count_probes(places: DataFrame, stride: int) -> DataFrame:
@@ -132,8 +141,7 @@ def _count_probes(places: DataFrame, stride: int) -> DataFrame:
     phrase = ["rating", "n_tokens", "first_token", "fingerprint"]
     one_place = [F.min("run_id").alias("run_id"), F.min_by("start", "run_id").alias("start")]
     return (
-        places.where(F.col("run_tokens") > stride)
-        .select("*", F.posexplode(_probes(stride)).alias("step", "fingerprint"))
+        places.select("*", F.posexplode("probes").alias("step", "fingerprint"))
         .withColumn("n_tokens", F.col("n_known") + (F.col("step") + 1) * stride)
         .groupBy(*phrase, "owner", "weight")
         .agg(*one_place)
@@ -142,36 +150,40 @@ def _count_probes(places: DataFrame, stride: int) -> DataFrame:
     )
 
 
-def _advance(places: DataFrame, stride: int, frequent: DataFrame) -> DataFrame:
+def _advance(places: DataFrame, stride: int, frequent: Measured) -> DataFrame:
     """Move each place on to its longest probe that was frequent. All its shorter ones were, too."""
-
-    def as_term(fingerprint: Column) -> Column:
-        return F.lower(F.hex(fingerprint))
-
-    terms = TermSet.from_table(frequent, as_term(F.col("fingerprint")))
-    tried = terms.keep(places.withColumn("probes", _probes(stride)), F.transform("probes", as_term), "hits")
-    steps = F.size("hits")
-    return tried.withColumns(
-        {"n_known": F.col("n_known") + steps * stride, "known": F.coalesce(F.get("probes", steps - 1), "known")}
-    )
+    place = ["run_id", "start"]
+    fingerprints = replace(frequent, rows=frequent.rows.select("fingerprint", "n_reviews"))
+    probes = places.select(*place, F.explode("probes").alias("fingerprint"))
+    hits = join_lookup(probes, fingerprints, ["fingerprint"], "n_reviews").groupBy(*place).count()
+    steps = F.coalesce("count", F.lit(0)).cast("int")
+    moved = {"n_known": F.col("n_known") + steps * stride, "known": F.coalesce(F.get("probes", steps - 1), "known")}
+    return places.join(hits, place, "left").withColumns(moved).drop("probes", "count")
 
 
 def _spell_out(frequent: DataFrame, runs: DataFrame) -> DataFrame:
-    """The text of frequent phrases. Of those that were seen at the same place, only the longest matters."""
-    longest = broadcast_if_small(first_per_group(frequent, ["run_id", "start"], [F.desc("n_tokens")]))
-    phrase = F.array_join(F.slice(F.split("run", " "), "start", "n_tokens"), " ").alias("phrase")
-    located = runs.select("run_id", "run").join(longest, "run_id")
-    return materialize(located.select("rating", phrase, "n_tokens", "n_reviews"))
+    """The text of frequent phrases, each with an ``id``. One that was seen inside another need not be spelled."""
+    end = F.col("start") + F.col("n_tokens")
+    earlier = Window.partitionBy("run_id").orderBy("start", end.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    outermost = frequent.withColumn("is_outermost", end > F.coalesce(F.max(end).over(earlier), F.lit(0)))
+    located = runs.select("run_id", "run").join(broadcast_if_small(outermost.where("is_outermost")), "run_id")
+    phrase = F.array_join(F.slice(F.split("run", " "), F.col("start") + 1, "n_tokens"), " ").alias("phrase")
+    return materialize(
+        located.select(F.monotonically_increasing_id().alias("id"), "rating", phrase, "n_tokens", "n_reviews")
+    )
 
 
 def _maximal(frequent: DataFrame) -> DataFrame:
-    """Drop the phrases that a frequent phrase continues, to the right or to the left.
-
-    In sorted order a phrase comes directly before its continuations to the right.
-    """
-    same_start = Window.partitionBy("rating", F.substring_index("phrase", " ", 2)).orderBy("phrase")
-    following = F.lead("phrase", default="").over(same_start)
-    ends = frequent.withColumn("goes_on", F.startswith(following, F.concat("phrase", F.lit(" "))))
-    tails = frequent.select("rating", F.expr("substring_index(phrase, ' ', 1 - n_tokens)").alias("phrase"))
-    maximal = ends.where(~F.col("goes_on")).join(tails, ["rating", "phrase"], "left_anti")
-    return maximal.select("rating", "phrase", "n_tokens", "n_reviews")
+    """Drop the phrases that are part of a longer one. Only those that hold a phrase's first bigram can be."""
+    starts = frequent.select("id", "rating", "n_tokens", F.substring_index("phrase", " ", 2).alias("bigram"))
+    longer = frequent.toDF("longer_id", "rating", "longer", "longer_tokens", "longer_reviews")
+    held = longer.select(
+        "longer_id",
+        "rating",
+        "longer_tokens",
+        F.explode(F.array_distinct(ngrams(F.split("longer", " ")))).alias("bigram"),
+    )
+    suspects = starts.join(held, ["rating", "bigram"]).where(F.col("longer_tokens") > F.col("n_tokens"))
+    texts = suspects.join(frequent.select("id", "phrase"), "id").join(longer.select("longer_id", "longer"), "longer_id")
+    parts = texts.where(F.expr("contains(concat(' ', longer, ' '), concat(' ', phrase, ' '))"))
+    return frequent.join(parts.select("id"), "id", "left_anti").drop("id")

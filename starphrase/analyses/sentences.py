@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from starphrase.analyses.counts import APP_GROUP
 from starphrase.functions.ratings import EXTREMES, NEGATIVE, POSITIVE
-from starphrase.functions.text import normalize_text, sliding_window, tokenize
-from starphrase.operators.graph import both_directions
+from starphrase.functions.text import ngrams, normalize_text
 from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
 from starphrase.operators.phrases import phrase_mentions, token_mentions, top_phrases, with_tokens
 from starphrase.operators.ranking import first_per_group, top_n_per_group
@@ -23,9 +22,8 @@ SENTENCE_END = "[.!?\n]"
 MIXED_RATINGS = (2, 3, 4)
 # A sentence takes a side if its tokens' log-odds add up to at least this much.
 MIN_LEANING = 1
-# Words that come before the name of a thing. A feature follows one of them in at least this share of its uses.
-DETERMINERS = ("the", "my", "your", "its", "their", "these", "those")
-MIN_DETERMINED = 0.2
+# One or two words that a sentence makes its subject, as in "the dark theme is ugly".
+SUBJECT = r"\b(?:the|your|its) ([a-z]+(?: [a-z]+)??) (?:is|are|was|were)\b"
 
 
 def digest(reviews: DataFrame, stop: TermSet, n: int = 5) -> DataFrame:
@@ -67,35 +65,29 @@ def pros_and_cons(reviews: DataFrame, stop: TermSet, n: int = 10) -> DataFrame:
 
 
 def feature_opinions(reviews: DataFrame, stop: TermSet, min_uses: int = 3, n_words: int = 3) -> DataFrame:
-    """Per app and feature, the sentences that praise and that criticise it, and the words most often beside it.
+    """Per app and feature, the sentences that praise and that criticise it, and their commonest telling words.
 
-    A feature is a token that reviewers treat as a thing, by writing "the" or "my" before it at least ``min_uses``
-    times. A sentence's side comes from its own words, so one review can praise one feature and criticise another.
+    A feature is one or two tokens that reviewers make the subject of a sentence at least ``min_uses`` times; it is
+    then recognized anywhere. A sentence's side comes from its own words, so one review can take both.
     """
-    words = reviews.select(tokenize("content").alias("words")).select(sliding_window("words", ["before", "token"]))
-    usage = words.groupBy("token").agg(
-        F.count("*").alias("n"), F.count_if(F.col("before").isin(*DETERMINERS)).alias("named")
-    )
-    is_thing = (F.col("named") >= min_uses) & (F.col("named") >= MIN_DETERMINED * F.col("n"))
-    features = TermSet.from_table(usage.where(is_thing), "token")
-
-    sided = _sided_sentences(rated(reviews, required=["app_name", "content"]), reviews, stop)
-    sided = materialize(features.keep(with_tokens(sided, stop), "tokens", "features"))
-    mentions = sided.select("app_name", "side", "copies", F.explode(F.array_distinct("features")).alias("feature"))
-    neighbours = sided.select("app_name", "side", "copies", "features", sliding_window("tokens", ["source", "target"]))
-    beside = both_directions(neighbours).where(
-        "array_contains(features, source) AND NOT array_contains(features, target)"
-    )
-    beside = beside.groupBy("app_name", F.col("source").alias("feature"), "side", "target").agg(
-        F.sum("copies").alias("n")
-    )
-    leading = top_n_per_group(beside, ["app_name", "feature", "side"], [F.desc("n"), "target"], n_words)
+    subjects = reviews.select(F.explode(F.regexp_extract_all(F.lower("content"), F.lit(SUBJECT), 1)).alias("feature"))
+    features = TermSet.from_table(subjects.groupBy("feature").count().where(F.col("count") >= min_uses), "feature")
+
+    sided = with_tokens(_sided_sentences(rated(reviews, required=["app_name", "content"]), reviews, stop), stop)
+    sided = features.keep(sided, ngrams("tokens"), "pairs")
+    # A word within a two-word feature does not name a feature of its own.
+    sided = features.keep(sided, F.array_except("tokens", F.split(F.array_join("pairs", " "), " ")), "singles")
+    feature = F.explode(F.array_union("pairs", "singles")).alias("feature")
+    mentions = materialize(sided.select("app_name", "side", "copies", "telling", feature))
+    words = mentions.withColumn("word", F.explode(F.array_except("telling", F.split("feature", " "))))
+    words = words.groupBy("app_name", "feature", "side", "word").agg(F.sum("copies").alias("n"))
+    leading = top_n_per_group(words, ["app_name", "feature", "side"], [F.desc("n"), "word"], n_words)
 
     counts, wordings = [], []
     for side, count, wording in (("pro", "n_praised", "praise_words"), ("con", "n_criticised", "complaint_words")):
         counts.append(F.sum(F.when(F.col("side") == side, F.col("copies")).otherwise(0)).alias(count))
-        ranked = F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("rank", "target"))))
-        wordings.append(F.nullif(F.array_join(ranked["target"], ", "), F.lit("")).alias(wording))
+        ranked = F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("rank", "word"))))
+        wordings.append(F.nullif(F.array_join(ranked["word"], ", "), F.lit("")).alias(wording))
     key = ["app_name", "feature"]
     return mentions.groupBy(*key).agg(*counts).join(leading.groupBy(*key).agg(*wordings), key, "left")
 
@@ -109,7 +101,10 @@ def _distinct_sentences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _sided_sentences(rows: DataFrame, training: DataFrame, stop: TermSet) -> DataFrame:
-    """Each app's sentences that lean to a ``side``, by how one-star and five-star reviews use their tokens."""
+    """Each app's sentences that lean to a ``side``, by how one-star and five-star reviews use their tokens.
+
+    ``telling`` holds the tokens that would take that side on their own.
+    """
     usage = token_mentions(rated(training, EXTREMES), stop, ["rating"]).groupBy("token")
     usage = usage.agg(
         F.count_if(F.col("rating") == NEGATIVE).alias("bad"), F.count_if(F.col("rating") == POSITIVE).alias("good")
@@ -120,7 +115,12 @@ def _sided_sentences(rows: DataFrame, training: DataFrame, stop: TermSet) -> Dat
 
     sentences = _distinct_sentences(rows, ["app_name"])
     weighted = join_lookup(token_mentions(sentences, stop, ["id"]), weights, ["token"], "uses")
-    leanings = weighted.groupBy("id").agg(F.round(F.sum("weight"), 6).alias("leaning")).where(
-        F.abs("leaning") >= MIN_LEANING
+    leaning = F.round(F.sum("weight"), 6)
+    praising, complaining = (
+        F.collect_set(F.when(sign * F.col("weight") >= MIN_LEANING, F.col("token"))) for sign in (1, -1)
+    )
+    sides = weighted.groupBy("id").agg(
+        F.when(leaning >= MIN_LEANING, "pro").when(leaning <= -MIN_LEANING, "con").alias("side"),
+        F.when(leaning > 0, praising).otherwise(complaining).alias("telling"),
     )
-    return sentences.join(leanings, "id").withColumn("side", F.when(F.col("leaning") > 0, "pro").otherwise("con"))
+    return sentences.join(sides.where(F.col("side").isNotNull()), "id")

@@ -43,6 +43,12 @@ def test_a_pasted_essay_is_one_phrase(spark, stop):
     assert found.collect() == [(1, essay, 600, 200)]
 
 
+def test_a_very_long_essay_is_one_phrase_when_nothing_can_be_broadcast(spark, stop, nothing_is_small):
+    essay = " ".join(word(number) for number in range(8000))
+    found = long_phrases.longest_shared_phrases(reviews(spark, [review(essay)] * 5), stop)
+    assert found.collect() == [(1, essay, 8000, 5)]
+
+
 def test_terms_expand_along_a_chain_and_stop_at_a_weak_link(spark, stop):
     chain = ["crash", "freeze", "hang", "stall"]
     rows = [review(f"{first} {second}") for first, second in zip(chain, chain[1:]) for _ in range(3)]

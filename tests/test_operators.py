@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from starphrase.operators.distribution import add_row_id, replicate_to_target, s
 from starphrase.operators.graph import connected_components, weighted_centrality
 from starphrase.operators.joins import hottest, join_lookup, join_null_safe, join_salted, measure
 from starphrase.operators.matching import TermMatcher
+from starphrase.operators.neighbours import nearest_by_cosine, scored_pairs
 from starphrase.operators.products import count_pairs, dot_products
 from starphrase.operators.ranking import GROUP_LIMIT_SETTING, top_n_per_group
 from starphrase.operators.support import Support
@@ -125,6 +127,28 @@ def test_dot_products_match_brute_force_however_they_are_tiled(spark, tile_items
     assert_same_rows(dot_products(rows, "item", "feature", "value", 15, tile_items).collect(), expected)
 
 
+def test_neighbours_are_exact_without_pairing_all_holders_of_a_hot_feature(spark):
+    pick = random.Random(4)
+    counts = np.zeros((2000, 100))
+    counts[:, 0] = 1
+    for row in range(1700):
+        counts[row, [0, 1, 2 + row % 98]] = pick.randint(1, 3), pick.randint(0, 2), pick.randint(1, 30)
+    names = [f"{row:04}" for row in range(len(counts))]
+    cells = [(names[row], int(column), int(counts[row, column])) for row, column in np.argwhere(counts)]
+    entries = table(spark, "item string, feature int, count bigint", cells)
+
+    norms = np.linalg.norm(counts, axis=1)
+    cosines, shared = counts @ counts.T / np.outer(norms, norms), np.sign(counts) @ np.sign(counts).T
+    np.fill_diagonal(cosines, -1)
+    expected = [
+        (names[row], rank, names[other], float(cosines[row, other]), int(shared[row, other]))
+        for row, others in enumerate(np.argsort(-cosines.round(9), kind="stable")[:, :5])
+        for rank, other in enumerate(others, 1)
+    ]
+    assert_same_rows(nearest_by_cosine(entries, 5).collect(), expected)
+    assert scored_pairs(entries.where("feature != 1"), 5).count() < len(counts) ** 2 / 100
+
+
 def test_components_are_found_across_batches(spark):
     chain = [(number, number + 1) for number in range(120)]
     star = [(500, number) for number in range(501, 560)]
