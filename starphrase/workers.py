@@ -20,8 +20,15 @@ _supplied_applications: set[str] = set()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library, which need not be installed on the executors."""
+
+    def run(batches: Batches) -> Batches:
+        # Spark keeps workers between tasks, and Arrow's own allocator would hold on to their peak memory.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def _supply_library(spark: SparkSession) -> None:
