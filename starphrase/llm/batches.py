@@ -13,7 +13,7 @@ from starphrase.workers import Batches
 # Arrays derived from this much text still fit in a processor's cache.
 SLICE_BYTES = 2**18
 # Arrow builds a hash table anew for every lookup, which pays only for this much text.
-LOOKUP_BYTES = 2**23
+LOOKUP_BYTES = 6 * 2**20
 
 
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

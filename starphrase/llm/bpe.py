@@ -12,20 +12,21 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.batches import LOOKUP_BYTES, bounded_slices, list_array, offsets_of, text_slices
 from starphrase.llm.corpus import attach, texts_of
-from starphrase.llm.hashing import strings
+from starphrase.llm.hashing import strings, utf8
 from starphrase.llm.tokenizer_files import TokenizerFile
 from starphrase.operators.joins import hottest
 from starphrase.workers import Batches, map_batches
 from starphrase.workspace import Scratch, keep
 
 ID_TYPE = np.dtype("<u4")
-IDS_PER_STEP = 2**20
+IDS_PER_STEP = 2**18
 
 # A word ends before a space or line feed that follows anything but white space, and before one of these marks that
 # follows a letter. The tokenizer always cuts there too, and it makes any finer cuts itself.
@@ -52,20 +53,8 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     Raises:
         ValueError: if the tokenizer is not a byte-level BPE whose result can be put together word by word.
     """
-    _check_is_word_by_word(tokenizer)
-    spark, texts = docs.sparkSession, texts_of(docs)
-    with Scratch(spark, "word-table") as scratch:
-        counts = map_batches(texts, _count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-        table = scratch.store(
-            map_batches(counts, partial(_encode_words, tokenizer), "word binary, n bigint, part binary")
-        )
-        frequent = spark.sparkContext.broadcast(hottest(table, "n").toArrow().combine_chunks())
-        mentions = map_batches(texts, partial(_rare_mentions, frequent), "doc_id bigint, position bigint, word binary")
-        in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]
-        rare = mentions.join(table.hint("shuffle_hash"), "word").groupBy("doc_id").agg(in_order.alias("rare_parts"))
-        rare = keep(rare, "rare-words")
-    schema = "doc_id bigint, ids array<int>, packed_ids binary"
-    return map_batches(attach(texts, rare, "left"), partial(_assemble_ids, frequent), schema)
+    rows, frequent = _join_word_table(docs, tokenizer)
+    return map_batches(rows, partial(_assemble_ids, frequent), "doc_id bigint, ids array<int>, packed_ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -81,6 +70,37 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return map_batches(rows, partial(_assemble_texts, pieces), schema)
 
 
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """``encode`` and then ``decode``, with the same rules for odd rows. The ids stay in the worker between the two.
+
+    Returns:
+        ``doc_id``, ``packed_ids``, the decoded ``text`` and ``n_tokens``.
+    """
+    rows, frequent = _join_word_table(docs, tokenizer)
+    pieces = docs.sparkSession.sparkContext.broadcast(_pieces(tokenizer))
+    schema = "doc_id bigint, packed_ids binary, text string"
+    decoded = map_batches(rows, lambda batches: _assemble_texts(pieces, _assemble_ids(frequent, batches)), schema)
+    return decoded.withColumn("n_tokens", F.expr(f"octet_length(packed_ids) div {ID_TYPE.itemsize}"))
+
+
+def _join_word_table(docs: DataFrame, tokenizer: TokenizerFile) -> tuple[DataFrame, Broadcast]:
+    """Encode each distinct word once. Return the documents with their ``rare_parts``, and the frequent words."""
+    _check_is_word_by_word(tokenizer)
+    spark, texts = docs.sparkSession, texts_of(docs)
+    with Scratch(spark, "word-table") as scratch:
+        counts = map_batches(texts, _count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+        table = scratch.store(
+            map_batches(counts, partial(_encode_words, tokenizer), "word binary, n bigint, part binary")
+        )
+        frequent = spark.sparkContext.broadcast(hottest(table, "n").toArrow().combine_chunks())
+        mentions = map_batches(texts, partial(_rare_mentions, frequent), "doc_id bigint, position bigint, word binary")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"]
+        rare = mentions.join(table.hint("shuffle_hash"), "word").groupBy("doc_id").agg(in_order.alias("rare_parts"))
+        rare = keep(rare, "rare-words")
+    squeezed = map_batches(texts, _compress_texts, "doc_id bigint, n_bytes bigint, compressed binary")
+    return attach(squeezed, rare, "left"), frequent
+
+
 def _check_is_word_by_word(tokenizer: TokenizerFile) -> None:
     settings = tokenizer.settings()
     splitter = settings.get("pre_tokenizer") or {}
@@ -155,17 +175,34 @@ def _rare_mentions(frequent: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "position", "word"])
 
 
+def _compress_texts(batches: Batches) -> Batches:
+    """The texts are most of what is shuffled, and Spark's own fast codec leaves them half again as large."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in text_slices(batches):
+        texts = utf8(batch["text"])
+        columns = [batch["doc_id"], list(map(len, texts)), list(map(compress, texts))]
+        yield pa.record_batch(columns, ["doc_id", "n_bytes", "compressed"])
+
+
 def _assemble_ids(frequent: Broadcast, batches: Batches) -> Batches:
     """Join every position to its word's ids. The gaps that frequent words leave take the rare ones' in order."""
-    for batch in text_slices(batches, LOOKUP_BYTES):
-        words, rare_parts = _split_words(batch["text"]), batch["rare_parts"].flatten()
+    decompress = zstandard.ZstdDecompressor().decompress
+
+    def packed_ids(docs: pa.RecordBatch) -> pa.Array:
+        words = _split_words(pa.array(map(decompress, docs["compressed"].to_pylist()), pa.binary()))
+        rare_parts = docs["rare_parts"].flatten()
         rows = pc.index_in(words.values, frequent.value["word"]).fill_null(-1).to_numpy().copy()
         rows[rows < 0] = len(frequent.value) + np.arange(len(rare_parts))
         parts = pa.concat_arrays([*frequent.value["part"].chunks, rare_parts]).take(rows)
-        packed = pc.binary_join(list_array(words.offsets, parts), pa.scalar(b"", parts.type))
+        return pc.binary_join(list_array(words.offsets, parts), pa.scalar(b"", parts.type))
+
+    for docs in (
+        batch[part] for batch in batches for part in bounded_slices(batch["n_bytes"].to_numpy(), LOOKUP_BYTES)
+    ):
+        packed = packed_ids(docs)
         data, offsets = _flattened(packed)
         ids = list_array(offsets // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int32))
-        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "packed_ids": packed})
+        encoded = pa.record_batch({"doc_id": docs["doc_id"], "ids": ids, "packed_ids": packed})
         yield from (encoded[part] for part in bounded_slices(ids.value_lengths().to_numpy(), IDS_PER_STEP))
 
 

@@ -93,10 +93,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of the ids and the decoded text."""
     tokenizer = TokenizerFile.read(spark, tokenizer_path(ENCODING_TOKENIZER))
-    encoded = bpe.encode(read_documents(spark, data_dir), tokenizer).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256"), "ids"
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
-    return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

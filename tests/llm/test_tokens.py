@@ -50,6 +50,15 @@ def test_encoding_and_decoding_match_the_library_with_frequent_and_rare_words(sp
         assert (result[doc_id].part, result[doc_id].packed_ids) == (ids, struct.pack(f"<{len(ids)}I", *ids))
 
 
+def test_round_trip_equals_encoding_and_then_decoding(spark, texts):
+    docs, meant = awkward_documents(spark, texts[:100])
+    library = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    result = by_id(bpe.round_trip(docs, read(spark, BYTE_BPE)))
+    for doc_id, text in meant.items():
+        ids = library.encode(text).ids
+        assert result[doc_id][1:] == (struct.pack(f"<{len(ids)}I", *ids), text, len(ids))
+
+
 def test_decoding_odd_ids_matches_the_library(spark):
     library = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
     lists = [list(range(50_257)), library.encode("中").ids[:1], [50_256, 99_999, None, 64], [], None, [64], [64]]
