@@ -63,8 +63,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text has no ids and decodes to an empty one.
     """
-    tokenizer = TokenizerFile.read(spark, tokenizer_path(TOKENIZER))
-    return bpe.decode(bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("bigint")), tokenizer)
+    return bpe.round_trip(docs, TokenizerFile.read(spark, tokenizer_path(TOKENIZER)))
 
 
 STAGES = [
