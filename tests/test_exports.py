@@ -101,15 +101,14 @@ def test_any_layout_is_read_by_each_files_own_header(spark, tmp_path):
     assert dict(loaded.rejected.collect()) == {
         "Twice.csv": "bad_header", "Padded.csv": "bad_header", "Empty.csv": "empty"
     }
-    assert loaded.records.columns == [
-        "file_path", "content", "score", "#6", "a.b", "app_name#5", "votes", "votes#4", "app_name"
-    ]
+    records = loaded.records.drop("file_path")
+    assert records.columns == ["content", "score", "a.b", "votes", "votes#4", "app_name#5", "#6", "app_name"]
     assert_same_rows(
-        loaded.records.drop("file_path").collect(),
+        records.collect(),
         [
-            ("good", "5", "z", None, "y", 1.0, "x", "A"),
+            ("good", "5", None, 1.0, "x", "y", "z", "A"),
             (None, "4", None, None, None, None, None, "A"),
-            ("two\nlines", "1", None, datetime(2024, 3, 1, 12), None, 2.5, None, "B"),
+            ("two\nlines", "1", datetime(2024, 3, 1, 12), 2.5, None, None, None, "B"),
         ],
     )
 
