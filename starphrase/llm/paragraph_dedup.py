@@ -26,9 +26,10 @@ from starphrase.llm.linking import later_occurrences
 from starphrase.llm.spans import remove_spans
 from starphrase.operators.joins import join_salted
 from starphrase.workers import Batches, map_batches
-from starphrase.workspace import Scratch
+from starphrase.workspace import Scratch, temporary_results
 
 PLACE = "place struct<start: bigint, stop: bigint>"
+PARAGRAPH_SCHEMA = f"doc_id bigint, {PLACE}, digest binary, sketch bigint, bands array<bigint>"
 PIECE_SHARE = 0.8
 ROUNDING = 1e-9
 
@@ -58,17 +59,18 @@ def dedup_paragraphs(
         Every document: ``doc_id``, the remaining ``text``, its former ``length``, ``n_removed``, and the maximal
         removed ``spans`` as character offsets ``start`` and ``stop``.
     """
-    texts = texts_of(docs)
+    spark, texts = docs.sparkSession, texts_of(docs)
     n_bands, band_rows = tune_bands(min_similarity, recall, max_hashes)
     sign = partial(_signed_paragraphs, shingle_words, max(min_words, shingle_words), n_bands, band_rows)
-    with Scratch(docs.sparkSession, "paragraphs") as scratch:
-        paragraphs = map_batches(
-            texts, sign, f"doc_id bigint, {PLACE}, digest binary, sketch bigint, bands array<bigint>"
-        )
-        matcher = _ParagraphMatcher(texts, shingle_words, min_similarity)
-        spans = later_occurrences(scratch.store(paragraphs), matcher, scratch).select("doc_id", "place.*")
+    matcher = _ParagraphMatcher(texts, shingle_words, min_similarity)
+    with Scratch(spark, "repeats") as found:
+        # Each search frees its large tables before the next begins.
+        with Scratch(spark, "paragraphs") as scratch, temporary_results():
+            paragraphs = scratch.store(map_batches(texts, sign, PARAGRAPH_SCHEMA))
+            spans = found.store(later_occurrences(paragraphs, matcher, scratch).select("doc_id", "place.*"))
         if passage_words:
-            spans = spans.unionByName(_repeated_pieces(texts, passage_words, scratch))
+            with Scratch(spark, "pieces") as scratch:
+                spans = spans.unionByName(found.store(_repeated_pieces(texts, passage_words, scratch)))
         return remove_spans(texts, spans)
 
 
@@ -159,7 +161,7 @@ def _repeated_pieces(texts: DataFrame, passage_words: int, scratch: Scratch) ->
     )
     repeated = scratch.store(holders.where(F.col("first") < F.col("last")).drop("last"))
     later = join_salted(pieces, repeated, digest, "n").where(F.col("doc_id") > F.col("first"))
-    return scratch.store(later.select("doc_id", "start", "stop"))
+    return later.select("doc_id", "start", "stop")
 
 
 def _pieces(passage_words: int, batches: Batches) -> Batches:
