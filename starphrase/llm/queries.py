@@ -25,6 +25,23 @@ LANGUAGE_FOLDS = 5
 QUERY_STEP = 50
 NEIGHBOURS = 5
 
+# The result of nearest_vectors in DuckDB's SQL, for embeddings of equal length.
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT asking.vec_id AS query_id, found.vec_id, list_inner_product(asking.vector, found.vector)::BIGINT AS score
+    FROM vectors AS asking JOIN vectors AS found ON asking.vec_id <> found.vec_id
+    WHERE asking.vec_id % {QUERY_STEP} = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= {NEIGHBOURS}
+"""
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, which ones, and the highest similarity to any."""
