@@ -10,6 +10,8 @@ of any length are taken whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder, and return the stored result of the last."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder, and return the stored result of the last.
+
+    Args:
+        output: a new folder for that result, by default one in the shared folder.
+    """
     docs = read_documents(spark, sf_dir)
     *cleaning, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus") as scratch:
@@ -84,10 +90,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with temporary_results():
                 docs = scratch.store(stage(spark, docs, sf_dir))
         with temporary_results():
-            return store(last_stage(spark, docs, sf_dir), new_folder(spark, last_name))
+            return store(last_stage(spark, docs, sf_dir), output or new_folder(spark, last_name))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ids are stored first, so that Spark knows whether they are few enough to spare the texts a shuffle."""
     ids = keep(rejected.select("doc_id").distinct(), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data, output=arguments.output)
