@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,9 +112,21 @@ def narrow_to_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str])
     The changes are materialized. If their keys are few enough to broadcast, the table is cut down to the
     rows with those keys while it is scanned, so that it is not shuffled whole. Otherwise it is left as it is.
     """
-    changes, size = materialize_with_totals(changes, **_size_totals(changes.select(*keys).schema))
-    wanted = Measured(changes.select(*keys), **size)
-    return (join_null_safe(table, wanted.join_side(), keys, "left_semi") if wanted.is_small else table), changes
+    measured, _ = measure_keys(changes, keys)
+    return narrow_to_keys(table, measured, keys), measured.rows
+
+
+def measure_keys(rows: DataFrame, keys: Sequence[str], **totals: Column) -> tuple[Measured, dict[str, Any]]:
+    """Materialize a table, weighing only its keys, and compute further ``totals`` in the same pass."""
+    stored, found = materialize_with_totals(rows, **_size_totals(rows.select(*keys).schema), **totals)
+    return Measured(stored, found["n_rows"], found["n_bytes"]), found
+
+
+def narrow_to_keys(table: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table that have one of the wanted keys or, if those are too many to broadcast, all rows."""
+    if not wanted.is_small:
+        return table
+    return join_null_safe(table, F.broadcast(wanted.rows.select(*keys)), keys, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starphrase.operators.joins import join_null_safe, narrow_to_changes
+from starphrase.operators.joins import Measured, join_null_safe, measure_keys, narrow_to_keys
 from starphrase.operators.ranking import first_per_group
 from starphrase.settings import store_buckets
 from starphrase.sources import filesystem
@@ -75,11 +75,10 @@ class KeyedTable:
         version = self._required(as_of)
         return self._merge(version, version.chains).drop(WRITTEN)
 
-    def read_beside(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of the buckets that ``rows`` fall into, and ``rows`` themselves, materialized."""
-        version = self._required()
-        rows, touched = materialize_with_totals(rows, buckets=F.collect_set(self._bucket(version.n_buckets)))
-        return self._merge(version, touched["buckets"]).drop(WRITTEN), rows
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in the keys that decide the bucket."""
+        stored, wanted = self._near(rows, self._bucket_by)
+        return stored if wanted.is_small else join_null_safe(stored, wanted.rows, self._bucket_by, "left_semi")
 
     def written_at(self, number: int) -> DataFrame:
         """The rows that one finished version inserted or replaced."""
@@ -89,8 +88,8 @@ class KeyedTable:
 
     def with_stored(self, rows: DataFrame, out: str) -> DataFrame:
         """Add the struct ``out``: the stored row with the same key, or null if there is none."""
-        stored, rows = narrow_to_changes(*self.read_beside(rows), self._keys)
-        return join_null_safe(rows, stored.select(*self._keys, F.struct("*").alias(out)), self._keys, "left")
+        stored, wanted = self._near(rows, self._keys)
+        return join_null_safe(wanted.rows, stored.select(*self._keys, F.struct("*").alias(out)), self._keys, "left")
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table at ``version``, unless that version is finished already."""
@@ -122,6 +121,12 @@ class KeyedTable:
             continued = {bucket: chain for bucket, chain in before.chains.items() if bucket not in piled_up}
             self._write(changes, version, before, continued)
 
+    def _near(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Measured]:
+        """The buckets that ``rows`` fall into, cut down to their ``keys`` if those are few; and the rows, saved."""
+        version = self._required()
+        wanted, touched = measure_keys(rows, keys, buckets=F.collect_set(self._bucket(version.n_buckets)))
+        return narrow_to_keys(self._merge(version, touched["buckets"]).drop(WRITTEN), wanted, keys), wanted
+
     def _bucket(self, n_buckets: int) -> Column:
         key = [F.col(name).cast("string") for name in self._bucket_by]
         return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("string")

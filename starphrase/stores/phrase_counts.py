@@ -44,9 +44,9 @@ class PhraseCountStore:
         """The stored counts. None of them is zero."""
         return self._counts.read()
 
-    def read_beside(self, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Of per-app counts, those in the same buckets as some groups; and the groups, materialized."""
-        return self._counts.read_beside(groups)
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The per-app counts of some groups of app and rating. Only their buckets are read."""
+        return self._counts.read_matching(groups)
 
     def last_changed_groups(self) -> DataFrame:
         """The groups that gained or lost a review in the latest update that changed anything."""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.analyses import counts
-from starphrase.operators.joins import broadcast_if_small, join_null_safe
 from starphrase.operators.ranking import first_per_group
 from starphrase.operators.terms import TermSet
 from starphrase.sources.keyed_table import KeyedTable
 from starphrase.stores.phrase_counts import PhraseCountStore
 from starphrase.streaming.job import TableJob
 from starphrase.streaming.repeats import once_per_delivery
+from starphrase.workspace import materialize
 
 
 class GlobalTopPhrases(TableJob):
@@ -70,11 +70,8 @@ class AppTopPhrases(TableJob):
         if self.table.latest_version() is None:
             self.table.replace(counts.app_report(self._counts.read(), self._n), batch_id)
             return
-        nearby_counts, groups = self._counts.read_beside(self._counts.last_changed_groups())
-        nearby_ranks, _ = self.table.read_beside(groups)
-        groups = broadcast_if_small(groups)
-        new = counts.app_report(join_null_safe(nearby_counts, groups, counts.APP_GROUP, "left_semi"), self._n)
-        old = join_null_safe(nearby_ranks, groups, counts.APP_GROUP, "left_semi")
+        groups = materialize(self._counts.last_changed_groups())
+        new, old = counts.app_report(self._counts.read_groups(groups), self._n), self.table.read_matching(groups)
         both = new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
         # A rank that only the old report has is given a count of zero, which removes it.
         ranks = first_per_group(both, self.keys, ["is_old"]).withColumn(
