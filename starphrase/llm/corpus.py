@@ -58,9 +58,8 @@ def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     others = F.struct(*[_column(name) for name in docs.columns if name not in changed]).alias("others")
-    joined = docs.select("doc_id", others, F.isnull("text").alias("was_null")).join(
-        texts.select("doc_id", "text"), "doc_id"
-    )
+    without_text = docs.select("doc_id", others, F.isnull("text").alias("was_null"))
+    joined = without_text.join(texts.select("doc_id", "text"), "doc_id")
     return joined.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
 

@@ -193,14 +193,10 @@ def _back_off(unseen: DataFrame, model: LanguageModel, orders: Sequence[int]) ->
     sums = known.select("word", "length", "order", F.inline("gains")).groupBy("word", "length", "order", "lang")
     n_grams = F.when(F.col("order") == 1, F.col("length")).otherwise(F.col("length") + 3 - F.col("order"))
     means = sums.agg((F.sum("gain") / n_grams).cast("int").alias("gain"))
-    by_word = means.groupBy("word").agg(
-        F.max("order").alias("longest"), F.collect_list(
-            F.struct("order", F.struct("lang", "gain").alias("entry"))
-        ).alias("all")
-    )
-    gains = by_word.select(
-        "word", F.filter("all", lambda mean: mean["order"] == F.col("longest"))["entry"].alias("gains")
-    )
+    entries = F.collect_list(F.struct("order", F.struct("lang", "gain").alias("entry")))
+    of_longest = F.filter("entries", lambda mean: mean["order"] == F.col("longest"))["entry"]
+    by_word = means.groupBy("word").agg(F.max("order").alias("longest"), entries.alias("entries"))
+    gains = by_word.select("word", of_longest.alias("gains"))
     return unseen.join(gains, F.xxhash64("feature") == F.col("word")).select("feature", "gains")
 
 

@@ -110,11 +110,8 @@ class _LineMatcher:
             n_blocks = self.max_distance + k
             if n_units <= CHANCE_BUCKET_SIZE * 2 ** (BITS * k // n_blocks):
                 break
-        masks = [
-            sum(
-                1 << bit for bit in range(BITS) if bit % n_blocks in chosen
-            ) for chosen in combinations(range(n_blocks), k)
-        ]
+        blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
+        masks = map(sum, combinations(blocks, k))
         signed = [F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("bigint") for mask in masks]
         return F.array(*[F.xxhash64(mask, F.col("sketch").bitwiseAND(mask)) for mask in signed])
 
@@ -135,12 +132,12 @@ class _LineMatcher:
         in_place = F.size(F.array_remove(forward, False))
         at_ends = F.least(F.array_position(forward, False) + F.array_position(backward, False) - 2, shorter)
 
+        def symbol(word: Column) -> Column:
+            return F.lpad(F.hex(FIRST_SYMBOL + F.array_position(content, word)), 8, "0")
+
         def spelled(words: Column) -> Column:
             # One character for each word, so that the built-in edit distance counts words.
-            codes = F.transform(
-                words, lambda word: F.lpad(F.hex(FIRST_SYMBOL + F.array_position(content, word)), 8, "0")
-            )
-            return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+            return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32")
 
         def is_enough(n_kept: Column) -> Column:
             return n_kept / longer >= self.min_similarity

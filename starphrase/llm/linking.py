@@ -49,7 +49,7 @@ class Matcher(Protocol):
 
 
 def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``place`` of every occurrence but the first of its group, in that order of columns.
+    """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
 
     Args:
         occurrences: a stored table of ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal
@@ -117,9 +117,8 @@ def _neighbour_links(placed: DataFrame, contents: DataFrame, matcher: Matcher) -
     # A pair is checked once. It keeps the direction in which it was tried most, so that only targets are hot.
     counted = near.groupBy(F.col("node").alias("source"), F.col("other.node").alias("target")).count()
     either_way = counted.groupBy(F.least("source", "target"), F.greatest("source", "target"))
-    pairs = either_way.agg(F.max(F.struct("count", "source", "target")).alias("pair")).select(
-        "pair.source", "pair.target"
-    )
+    commoner = F.max(F.struct("count", "source", "target")).alias("pair")
+    pairs = either_way.agg(commoner).select("pair.source", "pair.target")
 
     sources = contents.select(F.col("node").alias("source"), "content")
     targets = contents.select(F.col("node").alias("target"), F.col("content").alias("other"), "weight")

@@ -96,9 +96,8 @@ def _signed_paragraphs(shingle_words: int, min_words: int, n_bands: int, band_ro
         firsts, lasts = line_firsts[lines], line_firsts[lines + 1]
 
         n_shingles = lasts - firsts - shingle_words + 1
-        shingles = (
-            (run_hashes(words.hashes, shingle_words) >> 32).astype(np.uint32)[expand_ranges(firsts, n_shingles)[1]]
-        )
+        _, places = expand_ranges(firsts, n_shingles)
+        shingles = (run_hashes(words.hashes, shingle_words)[places] >> 32).astype(np.uint32)
         starts = offsets_of(n_shingles)[:-1]
         keys = np.arange(n_bands, dtype=np.uint64)[:, None] << 32
         for row in multipliers.T:

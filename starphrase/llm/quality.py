@@ -185,9 +185,8 @@ class _Calibration:
         self._weights = _fit_logistic(np.column_stack([np.ones(len(labels)), *parts]), labels, sum(parts) + offset)
 
     def log_odds(self, parts: Sequence[np.ndarray]) -> np.ndarray:
-        return self._offset + self._weights[0] + sum(
-            (1 + weight) * part for weight, part in zip(self._weights[1:], parts)
-        )
+        scaled = [(1 + weight) * part for weight, part in zip(self._weights[1:], parts)]
+        return self._offset + self._weights[0] + sum(scaled)
 
 
 class _Model:

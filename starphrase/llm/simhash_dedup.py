@@ -130,9 +130,8 @@ def _link_shards(radius: int, batches: Batches) -> Batches:
         for batch in filter(len, batches):
             keys = 2 * batch["shard"].to_numpy() + batch["is_guest"].to_numpy(zero_copy_only=False)
             distinct, starts = np.unique(keys, return_index=True)
-            yield from zip(
-                map(divmod, distinct.tolist(), repeat(2)), np.split(_unsigned(batch["fingerprint"]), starts[1:])
-            )
+            for key, points in zip(distinct.tolist(), np.split(_unsigned(batch["fingerprint"]), starts[1:])):
+                yield divmod(key, 2), points
 
     # Every shard has fingerprints of its own, those of the sample, and they come before its guests.
     for (_, is_guest), group in groupby(pieces(), key=lambda piece: piece[0]):

@@ -99,9 +99,8 @@ def _sample_anchors(texts: DataFrame, min_bytes: int) -> tuple[int, Broadcast]:
     anchors, totals = materialize_with_totals(anchors, n=F.sum("n"))
     crowded = anchors.where(F.col("n_different") * SAMPLE_STEP >= CROWDED_SUFFIXES)
     crowded = crowded.orderBy(F.desc("n_different"), "anchor").limit(MAX_CROWDED_ANCHORS).collect()
-    return SAMPLE_STEP * (totals["n"] or 0), texts.sparkSession.sparkContext.broadcast(
-        {bytes(row.anchor) for row in crowded}
-    )
+    shared = texts.sparkSession.sparkContext.broadcast({bytes(row.anchor) for row in crowded})
+    return SAMPLE_STEP * (totals["n"] or 0), shared
 
 
 def _anchored_suffixes(batches: Batches, min_bytes: int) -> Iterator[tuple[bytes, bytes, int, int]]:
