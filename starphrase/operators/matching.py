@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starphrase.functions.names import decode_app_name
 from starphrase.functions.text import sliding_window, tokenize
-from starphrase.operators.joins import broadcast_if_small, measure
+from starphrase.operators.joins import broadcast_if_small, join_lookup, measure
 
 ANCHOR_CHARS = 3
 
@@ -56,10 +56,11 @@ class TermMatcher:
     def match(self, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per mention in ``content``, with the review's ``keys`` and all the columns of the term."""
         window = [f"_word_{offset}" for offset in range(self._longest)]
-        return (
-            reviews.select(*keys, tokenize("content").alias("_words"))
-            .select(*keys, sliding_window("_words", window))
-            .join(self._terms.join_side(), "_word_0")
-            .where(F.startswith(F.concat_ws(" ", *window, F.lit("")), "_wording"))
-            .select(*keys, *self._columns)
-        )
+        places = reviews.select(*keys, tokenize("content").alias("_words"))
+        places = places.select(*keys, sliding_window("_words", window))
+        if self._terms.is_small:
+            met = places.join(self._terms.join_side(), "_word_0")
+        else:
+            uses = places.groupBy("_word_0").agg(F.count("*").alias("_uses"))
+            met = join_lookup(places, self._terms.rows.join(uses, "_word_0"), ["_word_0"], "_uses")
+        return met.where(F.startswith(F.concat_ws(" ", *window, F.lit("")), "_wording")).select(*keys, *self._columns)

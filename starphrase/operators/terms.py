@@ -34,11 +34,15 @@ class TermSet:
     @classmethod
     def from_table(cls, rows: DataFrame, term: ColumnOrName) -> TermSet:
         """The set of a column's values. Only up to the inline limit of them ever leave the cluster."""
-        terms = rows.select(as_column(term).alias("_term")).where(matches("_term", TERM_PATTERN)).distinct()
+        terms = rows.select(as_column(term).alias("_term")).where(matches("_term", TERM_PATTERN))
         limit = inline_limit(rows.sparkSession)
         if_short = F.when(F.octet_length("_term") <= MAX_INLINE_CHARS, F.col("_term")).alias("_term")
-        first = [row[0] for row in top_k(terms.select(if_short), ["_term"], limit + 1).collect()]
-        return cls(first) if len(first) <= limit and None not in first else cls(table=measure(terms))
+        # Repeats take a shuffle to remove, which is worth it only if the list does not fit as it is.
+        for listed in (terms, terms.distinct()):
+            first = [row[0] for row in top_k(listed.select(if_short), ["_term"], limit + 1).collect()]
+            if len(first) <= limit and None not in first:
+                return cls(first)
+        return cls(table=measure(terms.distinct()))
 
     def keep(self, rows: DataFrame, items: ColumnOrName, out: str) -> DataFrame:
         """Add the array ``out``: the items that are in the set, in order, repeats kept."""

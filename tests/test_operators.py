@@ -103,6 +103,14 @@ def test_terms_match_whole_consecutive_words(spark):
     assert_same_rows(TermMatcher(terms).match(rows, ["id"]).collect(), [(0, "won't sync"), (3, "Lag"), (3, "Lag")])
 
 
+def test_repeats_do_not_push_a_word_list_out_of_the_query(spark):
+    with scoped_settings(spark, {INLINE_TERMS: 5}):
+        stop = TermSet.from_table(table(spark, "word string", [("the",)] * 6), "word")
+    kept = stop.drop(table(spark, "words array<string>", [(["the", "end"],)]), "words", "words")
+    assert kept.collect() == [(["end"],)]
+    assert "Join" not in kept._jdf.queryExecution().analyzed().toString()
+
+
 def test_pair_counts_match_brute_force(spark):
     pick = random.Random(1)
     names = [word(number) for number in range(25)] + ["Zé", "🙂", ""]

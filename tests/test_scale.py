@@ -1,6 +1,7 @@
 """Properties of the physical plans and of the work folder that decide whether a job survives a large table."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from starphrase.operators.joins import broadcast_if_small
 from starphrase.plans.catalog import QUERIES
 from starphrase.settings import BROADCAST_BYTES, scoped_settings
-from starphrase.workspace import CHECKPOINT_DIR, new_folder, shared_root
+from starphrase.workspace import CHECKPOINT_DIR, Scratch, keep, materialize, new_folder, shared_root, temporary_results
 
 ONE_PASS = [
     "app_distinctive_phrases",
@@ -87,6 +88,16 @@ def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def test_temporary_results_are_removed_and_others_stay(spark):
+    def files():
+        return set(Path(shared_root(spark)).rglob("part-*"))
+
+    lasting, before = materialize(spark.range(3)), files()
+    with temporary_results(), Scratch(spark, "job") as scratch:
+        assert scratch.store(keep(materialize(lasting), "job")).count() == 3
+    assert files() <= before and lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
