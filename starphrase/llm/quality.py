@@ -73,7 +73,9 @@ def score_documents(
             guesses = map_batches(
                 views, guess, "doc_id bigint, target bigint, view string, label boolean, margin double"
             )
-            unlabelled = guesses.join(known, "doc_id", "left").where(F.col("labels")[F.col("target")].isNull())
+            # The labels grow with the corpus, and are far larger than their compressed size suggests to Spark.
+            checked = guesses.join(known.hint("shuffle_hash"), "doc_id", "left")
+            unlabelled = checked.where(F.col("labels")[F.col("target")].isNull())
             order = [F.desc("margin"), F.asc("doc_id")]
             surest = top_n_per_group(unlabelled, ["target", "view", "label"], order, per_exchange)
             lessons = _fetch(views, surest.select("doc_id", "target", "view", "label"))
