@@ -61,7 +61,7 @@ def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch
     nodes = scratch.store(folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node")))
     copies = occurrences.select(*where).join(nodes, where, "left_anti")
 
-    members = measure(_members_with_partner(nodes, matcher))
+    members = measure(_members_with_partner(nodes, matcher, scratch))
     if not members.n_rows:
         return copies
     tasks = tasks_for(occurrences.sparkSession, members.n_rows, CHECKS_PER_TASK)
@@ -77,21 +77,24 @@ def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch
     return copies.unionByName(linked.select(*where).join(firsts, where, "left_anti"))
 
 
-def _members_with_partner(nodes: DataFrame, matcher: Matcher) -> DataFrame:
+def _members_with_partner(nodes: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
     """Each node in each of its buckets, less nearly all that are near no other node there."""
     members = nodes.select("node", "sketch", "copies", F.explode(matcher.buckets(nodes.count())).alias("bucket"))
     sample = members.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_STEP)) == 0).groupBy("bucket").count()
-    crowded = measure(sample.where(F.col("count") >= CROWDED_IN_SAMPLE))
+    crowded = scratch.store(sample.where(F.col("count") >= CROWDED_IN_SAMPLE))
 
     def with_partner(rows: DataFrame) -> DataFrame:
-        is_partner = (F.col("a.node") != F.col("b.node")) & matcher.is_near(F.col("a.sketch"), F.col("b.sketch"))
+        # Comparing whole rows keeps the same columns on both sides, so that one shuffle serves the two.
+        own, other = [F.struct(*[f"{side}.{name}" for name in rows.columns]) for side in "ab"]
+        is_partner = matcher.is_near(F.col("a.sketch"), F.col("b.sketch")) & (own != other)
         return rows.alias("a").join(rows.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & is_partner, "left_semi")
 
-    if not crowded.n_rows:
+    if crowded.isEmpty():
         return with_partner(members)
     # A crowded bucket would be a hot key of that join, so all its members go on unseen.
-    hot = hottest(crowded.rows, "count")
-    return with_partner(members.join(hot, "bucket", "left_anti")).unionByName(members.join(hot, "bucket", "left_semi"))
+    hot = hottest(crowded, "count")
+    others = members.join(hot, "bucket", "left_anti").select(members.columns)
+    return with_partner(others).unionByName(members.join(hot, "bucket", "left_semi"))
 
 
 def _with_neighbours(members: DataFrame, tasks: int) -> DataFrame:
