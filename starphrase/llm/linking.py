@@ -79,12 +79,13 @@ def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch
 
 def _members_with_partner(nodes: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
     """Each node in each of its buckets, less nearly all that are near no other node there."""
-    members = nodes.select("node", "sketch", "copies", F.explode(matcher.buckets(nodes.count())).alias("bucket"))
+    carried = [name for name in nodes.columns if name in ("node", "sketch", "copies")]
+    members = nodes.select(*carried, F.explode(matcher.buckets(nodes.count())).alias("bucket"))
     sample = members.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_STEP)) == 0).groupBy("bucket").count()
     crowded = scratch.store(sample.where(F.col("count") >= CROWDED_IN_SAMPLE))
 
     def with_partner(rows: DataFrame) -> DataFrame:
-        # Comparing whole rows keeps the same columns on both sides, so that one shuffle serves the two.
+        # One shuffle serves both sides only if both use all the columns, and these stand in their stored order.
         own, other = [F.struct(*[f"{side}.{name}" for name in rows.columns]) for side in "ab"]
         is_partner = matcher.is_near(F.col("a.sketch"), F.col("b.sketch")) & (own != other)
         return rows.alias("a").join(rows.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & is_partner, "left_semi")

@@ -17,10 +17,10 @@ def test_only_members_with_a_partner_stay_and_they_are_shuffled_once(spark, monk
     monkeypatch.setattr(linking, "CROWDED_IN_SAMPLE", 4)
     # The first nodes share one sketch, the last two share another, and those between are on their own.
     sketch = F.xxhash64(F.greatest(F.least("id", F.lit(8)), F.lit(n_equal - 1)))
-    nodes = spark.range(10).select("id", sketch, F.col("id") % 2 + 1, F.array(sketch))
+    nodes = spark.range(10).select(sketch, F.array(sketch), F.col("id") % 2 + 1, "id")
 
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), Scratch(spark, "nodes") as scratch:
-        nodes = scratch.store(nodes.toDF("node", "sketch", "copies", "bands"))
+        nodes = scratch.store(nodes.toDF("sketch", "bands", "copies", "node"))
         members = linking._members_with_partner(nodes, matcher(nodes, 3, 0.8), scratch)
         assert {row.node for row in members.collect()} == {*range(n_equal), 8, 9}
     plan = members._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
