@@ -144,3 +144,7 @@ class _LineMatcher:
 
         distance = F.levenshtein(spelled(content), spelled(other))
         return is_enough(shorter) & (is_enough(in_place) | is_enough(at_ends) | is_enough(longer - distance))
+
+    def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
+        n_kept = length - n_own
+        return n_kept / F.greatest(length, n_kept + n_other) >= self.min_similarity

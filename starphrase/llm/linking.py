@@ -6,7 +6,9 @@ all such links, but the pairs within a bucket are never listed:
 1. Equal units are folded into one node.
 2. Each node is checked against its bucket's most frequent node and against its neighbour in the bucket. That
    connects a large family of near copies with a linear number of checks.
-3. In a bucket that still holds several components, the nodes outside the largest are checked against the nodes of
+3. A bucket in which that leaves many nodes apart, as the fillings of one template are, is split by the rare tokens
+   that similar nodes must share.
+4. In a bucket that still holds several components, the nodes outside the largest are checked against the nodes of
    the other components, in tiles of bounded size. So no link between components is lost.
 
 Everything here is DataFrame operations.
@@ -19,15 +21,20 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starphrase.llm.prefix_filter import leading_tokens
 from starphrase.operators.distribution import tasks_for
 from starphrase.operators.graph import connected_components
 from starphrase.operators.joins import hottest, join_lookup, join_salted, measure
-from starphrase.workspace import Scratch, materialize
+from starphrase.workspace import Scratch, materialize, materialize_with_totals
 
 # A bucket is crowded if a sample of one node in SAMPLE_STEP puts this many in it.
 SAMPLE_STEP = 64
 CROWDED_IN_SAMPLE = 16
 CHAIN_NODES = 50_000
+# A bucket is tangled if more nodes than this lie outside its largest component.
+TANGLED_NODES = 64
+# Splitting the tangled buckets takes several jobs, which pay once any of them has more such nodes than this.
+WORTH_SPLITTING = 1024
 TILE_NODES = 128
 CHECKS_PER_TASK = 1000
 
@@ -45,7 +52,10 @@ class Matcher(Protocol):
         """Turn ``doc_id`` and a list of ``units`` into a row per unit: ``doc_id``, its fields and its ``content``."""
 
     def is_similar(self, content: Column, other: Column) -> Column:
-        """The exact, symmetric check of two contents."""
+        """The exact, symmetric check of two contents, which are lists of tokens."""
+
+    def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
+        """Whether that check can hold if ``n_own`` of ``length`` tokens, and ``n_other`` there, have no match."""
 
 
 def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
@@ -70,7 +80,8 @@ def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch
 
     links = _neighbour_links(placed, contents, matcher).coalesce(tasks)
     components = materialize(connected_components(links))
-    components = _merged(components, _remaining_links(placed, components, contents, matcher, tasks), tasks)
+    unsettled = _unsettled(placed, components, contents, matcher, scratch, tasks)
+    components = _merged(components, _remaining_links(unsettled, matcher), tasks)
 
     linked = components.join(contents.select("node", *where), "node")
     firsts = linked.groupBy("component").agg(F.min(F.struct(*where)).alias("first")).select("first.*")
@@ -101,7 +112,8 @@ def _members_with_partner(nodes: DataFrame, matcher: Matcher, scratch: Scratch)
 def _with_neighbours(members: DataFrame, tasks: int) -> DataFrame:
     """Members with their bucket's ``size`` and ``leader``, and the ``previous`` member in the order of sketches."""
     me = F.struct("node", "sketch")
-    leader = F.max_by(me, F.struct("copies", "node")).alias("leader")
+    # Ties go to the least sketch. Where that is a length, it marks the node that adds least to what all share.
+    leader = F.min_by(me, F.struct(-F.col("copies"), "sketch", "node")).alias("leader")
     buckets = materialize(members.groupBy("bucket").agg(F.count("*").alias("size"), leader).coalesce(tasks))
     chain = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("size") / CHAIN_NODES))
     previous = F.lag(me).over(Window.partitionBy("bucket", chain).orderBy("sketch", "node"))
@@ -130,25 +142,51 @@ def _neighbour_links(placed: DataFrame, contents: DataFrame, matcher: Matcher) -
     return both.where(matcher.is_similar(F.col("content"), F.col("other"))).select("source", "target")
 
 
-def _remaining_links(
-    placed: DataFrame, components: DataFrame, contents: DataFrame, matcher: Matcher, tasks: int
+def _unsettled(
+    placed: DataFrame, components: DataFrame, contents: DataFrame, matcher: Matcher, scratch: Scratch, tasks: int
 ) -> DataFrame:
-    """Links between different components. The only pair of a bucket of two has been checked already."""
+    """Members of buckets with several components, and their content. A bucket of two has been checked already."""
     labelled = placed.where(F.col("size") > 2).join(components, "node", "left")
     labelled = labelled.select("bucket", "node", "sketch", F.coalesce("component", "node").alias("component"))
     labelled = materialize(labelled.coalesce(tasks))
-    buckets = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = buckets.agg(
+    divided, outside = materialize_with_totals(_divided(labelled).coalesce(tasks), most=F.max("n_outside"))
+    if (outside["most"] or 0) > WORTH_SPLITTING:
+        tangled = divided.where(F.col("n_outside") > TANGLED_NODES)
+        labelled = scratch.store(_untangled(labelled, tangled, contents, matcher, scratch))
+        divided = materialize(_divided(labelled).coalesce(tasks))
+    members = join_salted(labelled, divided, ["bucket"], "size")
+    return materialize(members.join(contents.select("node", "content"), "node").coalesce(tasks))
+
+
+def _divided(members: DataFrame, *keys: str) -> DataFrame:
+    """Buckets, or their parts by ``keys``, with several components: the ``largest``, ``size`` and ``n_outside``."""
+    buckets = members.groupBy("bucket", *keys, "component").count().groupBy("bucket", *keys)
+    return buckets.agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("n_outside"),
-    )
-    divided = materialize(buckets.where(F.col("n_outside") > 0).coalesce(tasks))
-    members = materialize(
-        join_salted(labelled, divided, ["bucket"], "size")
-        .join(contents.select("node", "content"), "node")
-        .coalesce(tasks)
-    )
+    ).where(F.col("n_outside") > 0)
+
+
+def _untangled(
+    members: DataFrame, tangled: DataFrame, contents: DataFrame, matcher: Matcher, scratch: Scratch
+) -> DataFrame:
+    """The members, with each tangled bucket split by its nodes' leading tokens unless that would add checks."""
+    inside = scratch.store(join_salted(members, tangled, ["bucket"], "size").select(members.columns))
+    units = scratch.store(contents.select("node", "content").join(inside, "node", "left_semi"))
+    parts = scratch.store(inside.join(leading_tokens(units, matcher.may_be_similar, scratch), "node"))
+
+    checks = F.col("n_outside") * F.col("size").cast("double")
+    costs = _divided(parts, "token").groupBy("bucket").agg(F.sum(checks).alias("in_parts"))
+    split = tangled.join(costs, "bucket", "left").where(F.coalesce("in_parts", F.lit(0)) < checks)
+    either = members.unionByName(parts, allowMissingColumns=True)
+    marked = join_salted(either, scratch.store(split.select("bucket", "size")), ["bucket"], "size", "left")
+    is_part, is_split = F.col("token").isNotNull(), F.col("size").isNotNull()
+    return marked.where(is_part == is_split).withColumn("bucket", F.xxhash64("bucket", "token")).select(members.columns)
+
+
+def _remaining_links(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links between the different components of each bucket."""
 
     def tiled(rows: DataFrame, own: str, n_own: str, across: str, n_across: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.ceil(F.col(n_own) / TILE_NODES)))

@@ -137,6 +137,9 @@ class _ParagraphMatcher:
         needed = self.min_similarity / (1 + self.min_similarity) * (F.size(content) + F.size(other))
         return F.size(F.array_intersect(content, other)) >= needed - ROUNDING
 
+    def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
+        return length - n_own >= self.min_similarity * (length + n_other) - 2 * ROUNDING
+
 
 def _shingle_sets(shingle_words: int, batches: Batches) -> Batches:
     for batch in text_slices(batches):
