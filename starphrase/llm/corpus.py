@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starphrase.operators.distribution import spread
+from starphrase.operators.joins import measure
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,14 +31,22 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """Drop rows without a ``key``, and of rows that share one keep the greatest by the ``order`` columns.
 
-    Only the keys are shuffled unless some key really is repeated.
+    Besides the keys, only the rows of repeated keys are shuffled, unless those keys are too many to broadcast.
     """
     rows = rows.where(F.col(key).isNotNull())
     n_rows, n_keys = rows.agg(F.count("*"), F.count_distinct(key)).first()
     if n_rows == n_keys:
         return rows
-    whole = F.struct(*map(_column, rows.columns))
-    return rows.groupBy(key).agg(F.max_by(whole, F.struct(*order)).alias("kept")).select("kept.*")
+    columns = list(map(_column, rows.columns))
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        return rivals.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("kept")).select("kept.*")
+
+    repeated = measure(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not repeated.is_small:
+        return greatest(rows)
+    single, others = (rows.join(repeated.join_side(), key, how) for how in ("left_anti", "left_semi"))
+    return single.select(*columns).union(greatest(others))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
         changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     others = F.struct(*[_column(name) for name in docs.columns if name not in changed]).alias("others")
     without_text = docs.select("doc_id", others, F.isnull("text").alias("was_null"))
-    joined = without_text.join(texts.select("doc_id", "text"), "doc_id")
+    joined = attach(texts.select("doc_id", "text"), without_text)
     return joined.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
 
