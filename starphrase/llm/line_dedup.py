@@ -1,19 +1,23 @@
 """Fuzzy line deduplication, in DataFrame operations alone.
 
-A line is normalised to its lower-cased words, and its SimHash is taken over the distinct ones. Lines whose
-fingerprints differ in few bits agree on whole blocks of them (Manku, Jain and Das Sarma, 2007), which makes
-finding them an equi-join. Their edit similarity then decides.
+A line is normalised to its lower-cased words. Similar lines must share one of their rarest runs of words, which
+makes finding all of them an equi-join. Their edit similarity then decides.
+
+The search can instead be held to a radius around the SimHash of a line's distinct words. Fingerprints that differ
+in few bits agree on whole blocks of them (Manku, Jain and Das Sarma, 2007), so that is an equi-join too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.corpus import attach, computed_once, texts_of
+from starphrase.llm.edit_candidates import edit_candidates, highest_similarity
 from starphrase.llm.linking import later_occurrences
 from starphrase.workspace import Scratch, keep
 
@@ -27,24 +31,35 @@ MAX_KEY_BLOCKS = 4
 FIRST_SYMBOL = 0xE000
 
 
-def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = 0.8) -> DataFrame:
     """Remove every line but the first, by ``doc_id`` and position, of each connected group of similar lines.
 
-    Lines end at line feeds. Two are linked if their fingerprints differ in at most ``max_distance`` bits and their
-    edit similarity, one less the edit distance in words over the longer length, is at least ``min_similarity``.
-    Lines that differ only in case, spacing or punctuation always are. Repeats within a document count too.
+    Lines end at line feeds. Two are linked if their edit similarity, one less the edit distance in words over the
+    longer length, is at least ``min_similarity``. Lines that differ only in case, spacing or punctuation always
+    are. Repeats within a document count too.
 
     Lines without a letter or digit always stay, and a null text becomes an empty one. Rows without an id are left
     out, rows that share one count as the row with the greatest text, other columns are ignored, and an empty
     table gives an empty result.
 
+    Args:
+        max_distance: if given, lines are linked only if their fingerprints also differ in at most so many bits.
+            A small radius is cheaper than the full search, but misses most lines with a changed word.
+
     Returns:
         Every document: ``doc_id``, the remaining ``text``, ``n_lines`` (before) and ``n_removed``.
     """
+    if max_distance is None and min_similarity <= 0:
+        raise ValueError("min_similarity must be above 0, or every line would repeat the first")
     spark, texts = docs.sparkSession, texts_of(docs)
     with Scratch(spark, "lines") as scratch:
-        matcher = _LineMatcher(texts, max_distance, min_similarity)
-        later = later_occurrences(scratch.store(line_fingerprints(texts)), matcher, scratch)
+        if max_distance is None:
+            lines, matcher = _hashed_lines(texts), _EditMatcher(texts, BITS, min_similarity)
+            candidates = partial(edit_candidates, min_similarity=min_similarity)
+        else:
+            lines, matcher = line_fingerprints(texts), _LineMatcher(texts, max_distance, min_similarity)
+            candidates = None
+        later = later_occurrences(scratch.store(lines), matcher, scratch, candidates)
         removals = later.groupBy("doc_id").agg(F.collect_list("place").alias("removed"))
         removals = keep(removals, "removed-lines")
 
@@ -87,6 +102,19 @@ def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
     return counted.selectExpr("doc_id", "place", "struct(low, high) AS digest", f"{' | '.join(bits)} AS sketch")
 
 
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest``, ``length`` and its words' ``hashes``."""
+    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text"))
+    split = lines.select("doc_id", "place", computed_once(words=_words(F.col("text"))))
+    return split.where(F.size("words") > 0).select(
+        "doc_id",
+        "place",
+        F.struct(F.xxhash64("words").alias("low"), F.xxhash64(F.lit(1), "words").alias("high")).alias("digest"),
+        F.size("words").alias("length"),
+        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+    )
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -124,7 +152,7 @@ class _LineMatcher:
         return units.withColumn("content", _words(F.col("lines")[F.col("place")])).drop("lines")
 
     def is_similar(self, content: Column, other: Column) -> Column:
-        """Two upper bounds that take linear time settle most pairs before the edit distance is needed."""
+        """Bounds that take linear time settle most pairs before the edit distance is needed."""
         longer = F.greatest(F.size(content), F.size(other))
         shorter = F.least(F.size(content), F.size(other))
         forward = F.zip_with(content, other, lambda a, b: a.eqNullSafe(b))
@@ -143,8 +171,24 @@ class _LineMatcher:
             return n_kept / longer >= self.min_similarity
 
         distance = F.levenshtein(spelled(content), spelled(other))
-        return is_enough(shorter) & (is_enough(in_place) | is_enough(at_ends) | is_enough(longer - distance))
+        at_most = F.least(*[F.size(a) - F.size(F.array_except(a, b)) for a, b in ((content, other), (other, content))])
+        is_close = is_enough(at_most) & is_enough(longer - distance)
+        return is_enough(shorter) & (is_enough(in_place) | is_enough(at_ends) | is_close)
 
     def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
         n_kept = length - n_own
         return n_kept / F.greatest(length, n_kept + n_other) >= self.min_similarity
+
+
+class _EditMatcher(_LineMatcher):
+    """Takes buckets and sketches from ``edit_candidates``, which rule out no similar pair."""
+
+    def buckets(self, n_units: int) -> Column:
+        return F.col("buckets")
+
+    def is_near(self, sketch: Column, other: Column) -> Column:
+        return highest_similarity(sketch, other) >= self.min_similarity
+
+    def with_content(self, wanted: DataFrame) -> DataFrame:
+        """Words as 64-bit hashes, which compare faster than strings."""
+        return super().with_content(wanted).withColumn("content", F.transform("content", lambda word: F.xxhash64(word)))

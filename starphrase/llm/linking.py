@@ -16,6 +16,7 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,12 +59,19 @@ class Matcher(Protocol):
         """Whether that check can hold if ``n_own`` of ``length`` tokens, and ``n_other`` there, have no match."""
 
 
-def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+def later_occurrences(
+    occurrences: DataFrame,
+    matcher: Matcher,
+    scratch: Scratch,
+    candidates: Callable[[DataFrame, Scratch], DataFrame] | None = None,
+) -> DataFrame:
     """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
 
     Args:
         occurrences: a stored table of ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal
             units), ``sketch`` and whatever else the matcher's buckets need.
+        candidates: for buckets that depend on the whole corpus. Of the distinct units, each with its ``node`` and
+            ``copies``, it returns those that may have a link, and supplies their ``sketch`` and buckets itself.
     """
     where = ["doc_id", "place"]
     first = F.min(F.struct(*where, *occurrences.drop("digest", *where).columns)).alias("first")
@@ -71,7 +79,7 @@ def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch
     nodes = scratch.store(folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node")))
     copies = occurrences.select(*where).join(nodes, where, "left_anti")
 
-    members = measure(_members_with_partner(nodes, matcher, scratch))
+    members = measure(_members_with_partner(candidates(nodes, scratch) if candidates else nodes, matcher, scratch))
     if not members.n_rows:
         return copies
     tasks = tasks_for(occurrences.sparkSession, members.n_rows, CHECKS_PER_TASK)

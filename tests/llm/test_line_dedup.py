@@ -1,7 +1,9 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
+import random
 from itertools import combinations
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,13 +33,16 @@ def edit_similarity(first, second):
     return (longer - row[-1]) / longer
 
 
-def brute_force(texts):
+def brute_force(texts, max_distance=64, min_similarity=0.8):
     lines = {(doc_id, place): line for doc_id, text in texts.items() for place, line in enumerate(text.split("\n"))}
     prints = {where: fingerprint(line) for where, line in lines.items() if words_of(line)}
-    near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    firsts = first_connected(
-        lines, [(a, b) for a, b in near if edit_similarity(words_of(lines[a]), words_of(lines[b])) >= 0.8]
-    )
+    near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    split = {where: words_of(line) for where, line in lines.items()}
+
+    def is_similar(*pair):
+        return min(map(len, pair)) / max(map(len, pair)) >= min_similarity and edit_similarity(*pair) >= min_similarity
+
+    firsts = first_connected(lines, [(a, b) for a, b in near if is_similar(split[a], split[b])])
     return {
         doc_id: "\n".join(line for where, line in lines.items() if where[0] == doc_id and firsts[where] == where)
         for doc_id in texts
@@ -60,6 +65,30 @@ def test_result_equals_brute_force_when_buckets_are_crowded_and_split(spark, not
     assert 10 < sum(result[n].n_removed == 2 for n in range(30))
 
 
+@pytest.mark.parametrize("min_similarity", [0.8, 0.6])
+def test_every_similar_line_is_found_wherever_its_edits_lie(spark, monkeypatch, min_similarity):
+    monkeypatch.setattr("starphrase.llm.edit_candidates.GRAMS_PER_PASS", 5000)
+    chance, texts = random.Random(1), []
+    for length in range(1, 42):
+        # Evenly spaced edits spoil the most runs of words: a word is changed, lost or added in every five.
+        for kind, (step, edit) in enumerate([(5, "new"), (5, ""), (4, "{} new")]):
+            line = [f"w{length}k{kind}p{place}" for place in range(length)]
+            texts += [" ".join(line), " ".join(edit.format(w) if n % step == 2 else w for n, w in enumerate(line))]
+    texts += [" ".join(chance.choices("abcd", k=chance.randint(3, 11))) for _ in range(200)]
+
+    result = by_id(dedup_lines(table(spark, "doc_id bigint, text string", [*enumerate(texts)]), None, min_similarity))
+    expected = brute_force(dict(enumerate(texts)), min_similarity=min_similarity)
+    assert {doc_id: row.text for doc_id, row in result.items()} == expected
+
+
+def test_lines_one_word_apart_go_unless_a_radius_is_asked_for(spark):
+    lines = [prose(length, length) for length in range(5, 60)]
+    texts = {0: "\n".join(lines), 1: "\n".join(altered(line, 2) for line in lines)}
+    docs = table(spark, "doc_id bigint, text string", list(texts.items()))
+    assert {doc_id: row.text for doc_id, row in by_id(dedup_lines(docs)).items()} == {0: texts[0], 1: ""}
+    assert by_id(dedup_lines(docs, max_distance=3))[1].text == brute_force(texts, max_distance=3)[1] != ""
+
+
 def test_fingerprints_of_short_and_very_long_lines(spark):
     lines = ["One", "two words", prose(3, 500), " ".join(f"w{number}" for number in range(40_000))]
     found = line_fingerprints(table(spark, "doc_id bigint, text string", [(0, "\n".join([*lines, "...", ""]))]))
