@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starphrase.llm.tokenizer_files import tokenizer_path
 from starphrase.workspace import store
-from tests.llm.samples import by_id, no_documents, prose, with_clashing_columns
+from tests.llm.samples import altered, by_id, no_documents, prose, with_clashing_columns
 from tests.sample_data import table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -43,6 +43,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         )
 
 
+def test_a_near_copy_with_a_changed_word_in_each_line_leaves_no_remnant(spark, tmp_path):
+    lines = [prose(n, 10 + 5 * n) for n in range(12)]
+    texts = ["\n".join(lines), "\n".join(altered(line, n) for n, line in enumerate(lines)), prose(20, 60)]
+    docs = table(spark, DOCUMENTS, [(n, text, "en", "site", len(text)) for n, text in enumerate(texts)])
+    for name in ("line_dedup", "simhash_near_dedup"):
+        docs = store(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
+    assert {doc_id: row.text for doc_id, row in by_id(docs).items()} == {0: texts[0], 2: texts[2]}
+
+
 def test_later_stages_take_null_and_repeated_rows_themselves(spark, tmp_path):
     rows = [
         (1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "site", 0), (None, "x", "en", "site", 1)
