@@ -1,7 +1,7 @@
 """Removing repeated stretches of text: paragraphs by MinHash banding, and passages buried inside paragraphs.
 
 Paragraphs that collide in a band of their MinHash signatures are compared by the exact Jaccard similarity of their
-word shingles, and each connected group keeps its first.
+word shingles, and each connected group keeps its first. Those too short for a shingle must have equal words.
 
 A passage pasted into the middle of a longer paragraph leaves the paragraphs dissimilar. So the text is also cut
 where its own content says, at the MinHash of a sliding window (Schleimer, Wilkerson and Aiken, 2003). Every copy
@@ -40,7 +40,7 @@ def dedup_paragraphs(
     min_similarity: float = 0.8,
     recall: float = 0.995,
     max_hashes: int = 64,
-    min_words: int = 20,
+    min_words: int = 1,
     passage_words: int | None = 50,
 ) -> DataFrame:
     """Remove all but the first, by ``doc_id`` and position, of each connected group of similar paragraphs.
@@ -51,7 +51,7 @@ def dedup_paragraphs(
 
     Args:
         recall: the least chance that two paragraphs collide if their similarity is just ``min_similarity``.
-        min_words: shorter paragraphs, such as headings, are not compared.
+        min_words: shorter paragraphs are not compared. Raise it to keep repeated headings.
         passage_words: a run of so many words that an earlier document has too is removed wherever it stands,
             except for at most a fifth of that number at either end. ``None`` compares whole paragraphs only.
 
@@ -61,7 +61,7 @@ def dedup_paragraphs(
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     n_bands, band_rows = tune_bands(min_similarity, recall, max_hashes)
-    sign = partial(_signed_paragraphs, shingle_words, max(min_words, shingle_words), n_bands, band_rows)
+    sign = partial(_signed_paragraphs, shingle_words, max(min_words, 1), n_bands, band_rows)
     matcher = _ParagraphMatcher(texts, shingle_words, min_similarity)
     with Scratch(spark, "repeats") as found:
         # Each search frees its large tables before the next begins.
@@ -84,7 +84,10 @@ def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int,
 
 
 def _signed_paragraphs(shingle_words: int, min_words: int, n_bands: int, band_rows: int, batches: Batches) -> Batches:
-    """Each paragraph's place, the digest of its words, their number as ``sketch``, and a key for each band."""
+    """Each paragraph's place, the digest of its words, their number as ``sketch``, and a key for each band.
+
+    A paragraph shorter than a shingle has no bands, so only its digest can match.
+    """
     multipliers = odd_constants(n_bands * band_rows, seed=1).astype(np.uint32).reshape(n_bands, band_rows)
     for batch in text_slices(batches):
         words = Words(strings(batch["text"]))
@@ -95,8 +98,9 @@ def _signed_paragraphs(shingle_words: int, min_words: int, n_bands: int, band_ro
             continue
         firsts, lasts = line_firsts[lines], line_firsts[lines + 1]
 
-        n_shingles = lasts - firsts - shingle_words + 1
-        _, places = expand_ranges(firsts, n_shingles)
+        is_banded = lasts - firsts >= shingle_words
+        n_shingles = (lasts - firsts)[is_banded] - shingle_words + 1
+        _, places = expand_ranges(firsts[is_banded], n_shingles)
         shingles = (run_hashes(words.hashes, shingle_words)[places] >> 32).astype(np.uint32)
         starts = offsets_of(n_shingles)[:-1]
         keys = np.arange(n_bands, dtype=np.uint64)[:, None] << 32
@@ -112,7 +116,7 @@ def _signed_paragraphs(shingle_words: int, min_words: int, n_bands: int, band_ro
                 "place": pa.StructArray.from_arrays(place, ["start", "stop"]),
                 "digest": [hashlib.blake2b(words.hashes[a:b], digest_size=16).digest() for a, b in zip(firsts, lasts)],
                 "sketch": lasts - firsts,
-                "bands": list_array(n_bands * np.arange(len(lines) + 1), keys.T.ravel().view(np.int64)),
+                "bands": list_array(n_bands * offsets_of(is_banded), keys.T.ravel().view(np.int64)),
             }
         )
 

@@ -7,12 +7,13 @@ import pytest
 
 from starphrase.llm.paragraph_dedup import dedup_paragraphs, tune_bands
 from tests.llm.samples import altered, awkward_documents, by_id, first_connected, no_documents, prose
+from tests.sample_data import table
 
 
 def brute_force(texts):
     paragraphs = {(doc_id, n): line for doc_id, text in texts.items() for n, line in enumerate(text.splitlines(True))}
     words = {where: re.findall(r"\w+", line.lower()) for where, line in paragraphs.items()}
-    sets = {where: set(zip(*[own[skip:] for skip in range(5)])) for where, own in words.items() if len(own) >= 20}
+    sets = {where: set(zip(*[own[n:] for n in range(5)])) or {tuple(own)} for where, own in words.items() if own}
     firsts = first_connected(
         paragraphs,
         [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])],
@@ -42,8 +43,19 @@ def test_paragraph_groups_equal_brute_force(spark, nothing_is_small, monkeypatch
 
     result = by_id(dedup_paragraphs(docs, passage_words=None))
     assert {doc_id: row.text for doc_id, row in result.items()} == brute_force(meant)
-    assert [bool(result[n].n_removed) for n in range(30, 38)] == [False, True, True, True, True, True, False, True]
-    assert result[31].spans == [(len(heading) + 1, len(heading) + len(variants[31]) + 2)]
+    assert result[30].spans == [(0, len(heading) + 1)]
+    assert all(result[n].spans == [(0, len(heading) + len(variants[n]) + 2)] for n in range(31, 35))
+    assert [bool(result[n].n_removed) for n in range(35, 38)] == [True, False, True]
+
+
+def test_short_paragraphs_stay_only_in_their_first_document(spark):
+    short = "".join(f"{prose(length, length)}\n" for length in range(1, 20))
+    texts = [short, f"{short.upper()}\n---", altered(prose(19, 19), 18), prose(3, 3), altered(prose(4, 4), 3), "---"]
+    docs = table(spark, "doc_id bigint, text string", list(enumerate(texts))).repartitionByRange(6, "doc_id")
+    result = by_id(dedup_paragraphs(docs))
+    assert [result[n].text for n in range(6)] == [short, "\n---", "", "", texts[4], "---"]
+    with_floor = by_id(dedup_paragraphs(docs, min_words=20, passage_words=None))
+    assert [with_floor[n].text for n in range(6)] == texts
 
 
 def test_passages_inside_paragraphs_stay_only_in_their_first_document(spark):
