@@ -8,25 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starphrase.operators.joins import measure
 from starphrase.operators.ranking import first_per_group
 from starphrase.operators.reviews import drop_incomplete
 
+MANY_VERSIONS = 1000
 
-def stored_versions(reviews: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The current row of every stored review that has an id: ``review_id``, ``recency`` and ``columns``."""
-    return _current(reviews, columns, "unique_id", is_fetched=False)
+
+def stored_versions(reviews: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("review_id",)) -> DataFrame:
+    """The current row of every stored review that has an id: ``review_id``, ``recency`` and ``columns``.
+
+    Args:
+        keys: ``review_id``, and any column that follows from it by which the rows are partitioned already.
+    """
+    return _current(reviews, columns, keys, "unique_id", is_fetched=False)
 
 
 def fetched_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The current row of every review in the feed: ``review_id``, ``recency`` and ``columns``."""
-    return _current(feed, columns, "delivery_id", is_fetched=True)
+    return _current(feed, columns, ["review_id"], "delivery_id", is_fetched=True)
+
 
+def without_hot_ids(reviews: DataFrame) -> DataFrame:
+    """The stored rows that have an id, fit to be shuffled by it: of very many versions only the current one stays."""
+    reviews = drop_incomplete(reviews, ["review_id"])
+    hot = measure(reviews.groupBy("review_id").count().where(F.col("count") > MANY_VERSIONS).select("review_id"))
+    if not hot.n_rows:
+        return reviews
+    few, many = (reviews.join(hot.join_side(), "review_id", how) for how in ("left_anti", "left_semi"))
+    return few.unionByName(first_per_group(many, ["review_id"], _newest_first("unique_id")))
 
-def _current(rows: DataFrame, columns: Sequence[str], row_id: str, is_fetched: bool) -> DataFrame:
+
+def _current(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], row_id: str, is_fetched: bool) -> DataFrame:
     recency = F.struct("posted_at", F.lit(is_fetched).alias("is_fetched"), F.col(row_id).alias("row_id"))
-    order = [F.desc_nulls_last("posted_at"), F.desc(row_id)]
-    current = first_per_group(drop_incomplete(rows, ["review_id"]), ["review_id"], order)
+    current = first_per_group(drop_incomplete(rows, ["review_id"]), keys, _newest_first(row_id))
     return current.select("review_id", recency.alias("recency"), *columns)
+
+
+def _newest_first(row_id: str) -> list[Column]:
+    return [F.desc_nulls_last("posted_at"), F.desc(row_id)]

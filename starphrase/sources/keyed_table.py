@@ -13,8 +13,9 @@ when its changes have piled up. There is one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -31,6 +32,8 @@ from starphrase.workspace import materialize_with_totals
 DELETED = "is_deleted"
 WRITTEN = "written_in"
 BUCKET = "bucket"
+PART = "bucket_part"
+ROWS_PER_PART = 400_000
 CONTENTS_FILE = "_contents.json"
 
 
@@ -75,6 +78,11 @@ class KeyedTable:
         version = self._required(as_of)
         return self._merge(version, version.chains).drop(WRITTEN)
 
+    def size(self) -> int:
+        """The rows in the newest version's files, superseded ones included. Only the files' footers are read."""
+        version = self._required()
+        return self._scan(version, [(name, key) for key, chain in version.chains.items() for name in chain]).count()
+
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that agree with any of ``rows`` in the keys that decide the bucket."""
         stored, wanted = self._near(rows, self._bucket_by)
@@ -97,6 +105,24 @@ class KeyedTable:
         if before is None or before.number < version:
             self._write(rows.withColumns({WRITTEN: F.lit(version), DELETED: F.lit(False)}), version, before)
 
+    def replace_folded(
+        self, rows: DataFrame, n_rows: int, fold: Callable[[DataFrame, list[str]], DataFrame], version: int
+    ) -> None:
+        """Like ``replace``, for about ``n_rows`` rows with a few per key. One shuffle serves keys and buckets.
+
+        Args:
+            fold: given the rows and the columns to group them by, returns one row per group.
+        """
+        before = self._newest()
+        if before is None or before.number < version:
+            n_buckets = self._n_buckets(before)
+            # As the parts are a multiple of the buckets, each lies within one bucket.
+            n_parts = n_buckets * max(1, math.ceil(n_rows / n_buckets / ROWS_PER_PART))
+            dealt = rows.withColumn(PART, self._bucket(n_parts).cast("int")).repartitionById(n_parts, PART)
+            folded = fold(dealt, [PART, *self._keys]).drop(PART)
+            marked = folded.withColumns({WRITTEN: F.lit(version), DELETED: F.lit(False)})
+            self._write(marked, version, before, is_dealt=True)
+
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Insert or replace one row per key at ``version``, unless that version is finished already.
 
@@ -127,6 +153,9 @@ class KeyedTable:
         wanted, touched = measure_keys(rows, keys, buckets=F.collect_set(self._bucket(version.n_buckets)))
         return narrow_to_keys(self._merge(version, touched["buckets"]).drop(WRITTEN), wanted, keys), wanted
 
+    def _n_buckets(self, version: _Version | None) -> int:
+        return version.n_buckets if version else store_buckets(self._spark)
+
     def _bucket(self, n_buckets: int) -> Column:
         key = [F.col(name).cast("string") for name in self._bucket_by]
         return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("string")
@@ -163,13 +192,19 @@ class KeyedTable:
         return reduce(DataFrame.unionByName, layers).where(~F.col(DELETED)).drop(DELETED)
 
     def _write(
-        self, rows: DataFrame, number: int, before: _Version | None, continued: dict[str, list[str]] | None = None
+        self,
+        rows: DataFrame,
+        number: int,
+        before: _Version | None,
+        continued: dict[str, list[str]] | None = None,
+        is_dealt: bool = False,
     ) -> None:
         """Write a version whose rows add to the ``continued`` chains, and are all there is of other buckets."""
         name = f"{number:08d}-{'changes' if continued else 'full'}"
-        folder, n_buckets = f"{self._path}/{name}", before.n_buckets if before else store_buckets(self._spark)
+        folder, n_buckets = f"{self._path}/{name}", self._n_buckets(before)
         self._written[name] = filesystem.NewFolder(self._spark, folder)
-        writer = rows.withColumn(BUCKET, self._bucket(n_buckets)).hint("rebalance", BUCKET).write.partitionBy(BUCKET)
+        placed = rows.withColumn(BUCKET, self._bucket(n_buckets))
+        writer = (placed if is_dealt else placed.hint("rebalance", BUCKET)).write.partitionBy(BUCKET)
         # The folder must not count as finished before its list of contents is there.
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         writer.options(**options).mode("overwrite").parquet(folder)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starphrase.operators.joins import measure
-from starphrase.operators.versions import fetched_versions, stored_versions
+from starphrase.operators.versions import fetched_versions, stored_versions, without_hot_ids
 from starphrase.sources.keyed_table import KeyedTable
 from starphrase.sources.tables import replace_table
+from starphrase.workspace import Scratch
 
 FIELDS = ("app_name", "author_id", "content", "score", "thumbs_up", "app_version", "posted_at")
+# From this many fetched reviews per stored row, writing the table anew costs less than writing and reading changes.
+REWRITE_SHARE = 0.1
 
 
 class ReviewStore:
@@ -28,12 +31,32 @@ class ReviewStore:
         """Fill an empty store. Rows without a ``review_id`` cannot be matched and go to the quarantine."""
         if self._table.latest_version() is None:
             replace_table(reviews.where(F.col("review_id").isNull()), self.quarantine_path)
-            self._table.replace(stored_versions(reviews, FIELDS).withColumn("outcome", F.lit("unchanged")), 0)
+            self._table.replace_folded(without_hot_ids(reviews), reviews.count(), _loaded, 0)
 
     def merge(self, feed: DataFrame) -> int:
         """Merge fetched reviews into a loaded store, and return how many of its rows changed."""
-        met = self._table.with_stored(fetched_versions(feed, FIELDS), "stored")
-        is_newer = F.col("stored").isNull() | (F.col("recency") > F.col("stored.recency"))
+        with Scratch(feed.sparkSession, "feed") as scratch:
+            fetched = scratch.store(fetched_versions(feed, FIELDS))
+            n_fetched, n_stored = fetched.count(), self._table.size()
+            if n_fetched < REWRITE_SHARE * n_stored:
+                return self._write_changes(fetched)
+            return self._rewrite(fetched, n_fetched + n_stored)
+
+    def read(self) -> DataFrame:
+        """What the store holds."""
+        return self._table.read().select("review_id", "outcome", *FIELDS)
+
+    def _rewrite(self, fetched: DataFrame, n_rows: int) -> int:
+        stored = self._table.read()
+        states = stored.select("review_id", F.struct("recency", "outcome").alias("stored"))
+        n_changed = fetched.join(states, "review_id", "left").where(_is_change()).count()
+        if n_changed:
+            rivals = stored.unionByName(fetched.withColumn("outcome", F.lit("fetched")))
+            self._table.replace_folded(rivals, n_rows, _merged, self._table.latest_version() + 1)
+        return n_changed
+
+    def _write_changes(self, fetched: DataFrame) -> int:
+        met, is_newer = self._table.with_stored(fetched, "stored"), _is_newer()
         outcome = (
             F.when(F.col("stored").isNull() | (F.col("stored.outcome") == "inserted"), "inserted")
             .when(is_newer, "updated")
@@ -43,12 +66,34 @@ class ReviewStore:
             F.when(is_newer, F.col(name)).otherwise(F.col(f"stored.{name}")).alias(name)
             for name in ("recency", *FIELDS)
         ]
-        affected = met.where(is_newer | (F.col("stored.outcome") == "unchanged"))
-        changes = measure(affected.select("review_id", *winner, outcome.alias("outcome")))
+        changes = measure(met.where(_is_change()).select("review_id", *winner, outcome.alias("outcome")))
         if changes.n_rows:
             self._table.upsert(changes.rows, self._table.latest_version() + 1)
         return changes.n_rows
 
-    def read(self) -> DataFrame:
-        """What the store holds."""
-        return self._table.read().select("review_id", "outcome", *FIELDS)
+
+def _is_newer() -> Column:
+    return F.col("stored").isNull() | (F.col("recency") > F.col("stored.recency"))
+
+
+def _is_change() -> Column:
+    return _is_newer() | (F.col("stored.outcome") == "unchanged")
+
+
+def _loaded(reviews: DataFrame, keys: list[str]) -> DataFrame:
+    return stored_versions(reviews, FIELDS, keys).withColumn("outcome", F.lit("unchanged"))
+
+
+def _merged(rivals: DataFrame, keys: list[str]) -> DataFrame:
+    """Of a review's stored and fetched row the newer one, with its outcome. A repeated delivery is not newer."""
+    is_fetched = F.col("outcome") == "fetched"
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("recency"), is_fetched)
+    ranks = {"place": F.row_number().over(newest_first), "beaten": F.lead("outcome").over(newest_first)}
+    beaten = F.col("beaten")
+    outcome = (
+        F.when(is_fetched & (beaten.isNull() | (beaten == "inserted")), "inserted")
+        .when(is_fetched, "updated")
+        .when((F.col("outcome") == "unchanged") & beaten.isNotNull(), "stale_ignored")
+        .otherwise(F.col("outcome"))
+    )
+    return rivals.withColumns(ranks).where(F.col("place") == 1).withColumn("outcome", outcome).drop(*ranks)

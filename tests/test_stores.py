@@ -104,6 +104,49 @@ def test_review_store_does_not_depend_on_batches_or_repeats(spark, tmp_path):
     assert [row.content for row in spark.read.parquet(store.quarantine_path).collect()] == ["lost notes"]
 
 
+def test_a_large_feed_is_merged_in_one_shuffle_and_read_in_none(spark, tmp_path, nothing_is_small, monkeypatch, capsys):
+    frame_type = type(spark.range(0))
+    write = frame_type.write
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: rows.explain() or write.fget(rows)))
+    store = ReviewStore(spark, str(tmp_path))
+    store.load(reviews(spark, STORED))
+    assert store.merge(feed(spark, FETCHED)) == 3
+    assert max(plan.count("Exchange") for plan in capsys.readouterr().out.split("== Physical Plan ==")) == 1
+    store.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("shares", [(0, 0, 0), (9, 9, 9), (9, 0, 9)])
+def test_rewriting_and_writing_changes_give_the_same_reviews(spark, tmp_path, monkeypatch, shares):
+    monkeypatch.setattr("starphrase.operators.versions.MANY_VERSIONS", 2)
+    monkeypatch.setattr("starphrase.sources.keyed_table.ROWS_PER_PART", 1)
+    store = ReviewStore(spark, str(tmp_path))
+    store.load(reviews(spark, [*STORED, *[review("undated", review_id=key) for key in (1, 1, 2, 5)]]))
+    later = [review("edited", review_id=key, posted_at=MARCH, delivery_id=20 + key) for key in (2, 4)]
+    later.append(review("fetched", review_id=5, delivery_id=0))
+    for share, batch, n_changed in zip(shares, (FETCHED, FETCHED + later, later), (3, 3, 0)):
+        monkeypatch.setattr("starphrase.stores.reviews.REWRITE_SHARE", share)
+        assert store.merge(feed(spark, batch)) == n_changed
+    assert sorted(store.read().select("review_id", "outcome", "content").collect()) == [
+        (1, "unchanged", "slow sync"),
+        (2, "updated", "edited"),
+        (3, "updated", "fast sync"),
+        (4, "inserted", "edited"),
+        (5, "updated", "fetched"),
+    ]
+
+
+def test_a_stop_during_a_rewrite_leaves_the_earlier_reviews(spark, tmp_path, monkeypatch):
+    store = ReviewStore(spark, str(tmp_path))
+    store.load(reviews(spark, STORED))
+    before = store.read().collect()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("starphrase.sources.filesystem.mark_finished", stop_here)
+        store.merge(feed(spark, FETCHED))
+    assert_same_rows(store.read().collect(), before)
+    assert store.merge(feed(spark, FETCHED)) == 3
+
+
 def test_counts_take_back_replaced_versions_once(spark, stop, tmp_path):
     store = PhraseCountStore(spark, str(tmp_path), stop)
     store.load(reviews(spark, STORED))
