@@ -7,12 +7,15 @@ other over the whole corpus.
 The model is a table with a row for every bigram, and EM runs on it as joins and aggregates until the likelihood
 stops rising. Only its starting point comes from a sample of bounded size, as in k-means||, since each pass over
 the whole table is costly and a random start would need very many.
+
+Pairs far outnumber bigrams, so they are partitioned once, by their rarer bigram, and the model is partitioned alike.
+The other bigram is mostly among the common ones, of which as many are broadcast as the limit allows. A pass then
+shuffles only sums by bigram, and the pairs of two rare bigrams.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,13 @@ from pyspark.sql import functions as F
 from starphrase.functions.text import bigrams, sliding_window
 from starphrase.operators.distribution import spread, tasks_for
 from starphrase.operators.graph import both_directions
-from starphrase.operators.joins import Measured, join_lookup, measure
+from starphrase.operators.joins import FIELD_BYTES, ROW_OVERHEAD_BYTES, join_lookup
 from starphrase.operators.phrases import with_tokens
 from starphrase.operators.ranking import top_k, top_n_per_group
 from starphrase.operators.reviews import complaints
 from starphrase.operators.terms import TermSet
-from starphrase.workspace import Scratch, materialize, materialize_with_totals, temporary_results
+from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, broadcast_limit, scoped_settings
+from starphrase.workspace import Scratch, keep, materialize, temporary_results
 
 # A phrase keeps company with so many that follow it. The very next is half of the same wording and is skipped.
 COMPANY = 8
@@ -39,6 +43,9 @@ SEED_PASSES = 60
 # The share of a phrase's weight that starts evenly spread, so that EM can still move it to any topic.
 SEED_DOUBT = 0.02
 TINY = 1e-12
+BIGRAMS_PER_TASK = 250_000
+PAIRS_PER_TASK = 20_000_000
+ENDS = ("source", "target")
 
 
 def topic_shares(reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrases: int = 8, seed: int = 0) -> DataFrame:
@@ -50,10 +57,13 @@ def topic_shares(reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrase
     """
     spark, topics = reviews.sparkSession, [f"topic_{number}" for number in range(n_topics)]
     tokenized = with_tokens(complaints(reviews, required=["content"]), stop)
-    texts = materialize(tokenized.groupBy("app_name", bigrams("tokens").alias("phrases")).count())
+    texts = keep(tokenized.groupBy("app_name", "tokens").count(), "complaint-texts")
+    # Reviews are so short that a phrase has about half the company it could.
+    n_pairs = (texts.agg(F.sum(F.size("tokens"))).first()[0] or 0) * COMPANY // 2
+    texts = spread(texts, tasks_for(spark, n_pairs), by=["app_name", "tokens"])
+    texts = texts.select("app_name", "count", bigrams("tokens").alias("phrases"))
     with Scratch(spark, "topics") as scratch:
-        pairs = scratch.store(_pair_counts(texts))
-        model = materialize(_fit(pairs, scratch.store(_starting_model(pairs, topics, seed)), topics, scratch))
+        model = materialize(_fit(texts, topics, seed, scratch))
 
     sizes = {topic: size or 1.0 for topic, size in zip(topics, model.agg(*map(F.sum, topics)).first())}
     topics.sort(key=lambda topic: -round(sizes[topic], 6))
@@ -76,29 +86,51 @@ def topic_shares(reviews: DataFrame, stop: TermSet, n_topics: int = 10, n_phrase
     )
 
 
-def _pair_counts(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``source`` and a greater ``target`` keep company."""
+def _with_key(rows: DataFrame, bigram: str, out: str, ranks: DataFrame) -> DataFrame:
+    """Add a number that stands for a bigram: its rank if it is common, and else a hash above all ranks."""
+    ranked = rows.withColumn("hash", F.xxhash64(bigram)).join(F.broadcast(ranks), "hash", "left")
+    return ranked.withColumn(out, F.coalesce("rank", F.shiftrightunsigned("hash", 2) + 2**62)).drop("hash", "rank")
+
+
+def _pair_counts(texts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """How often (``n``) the bigrams with the key ``source`` and the lesser key ``target`` keep company."""
     later = [f"next_{offset}" for offset in range(COMPANY + 1)]
-    near = texts.select("count", sliding_window("phrases", ["first", *later]))
-    near = near.select("count", "first", F.explode(F.array(*later[1:])).alias("second")).where("first != second")
-    ends = [F.least("first", "second").alias("source"), F.greatest("first", "second").alias("target")]
-    return near.groupBy(*ends).agg(F.sum("count").alias("n"))
+    near = _with_key(texts.select("count", sliding_window("phrases", ["first", *later])), "first", "key", ranks)
+    near = near.select("count", "first", "key", F.explode(F.array(*later[1:])).alias("second")).where("first != second")
+    ends = [F.greatest("key", "other").alias("source"), F.least("key", "other").alias("target")]
+    return _with_key(near, "second", "other", ranks).groupBy(*ends).agg(F.sum("count").alias("n"))
+
+
+def _with_ends(pairs: DataFrame, table: DataFrame, n_common: int) -> tuple[DataFrame, DataFrame]:
+    """Join a table by ``key`` to both ends: of the pairs with a common bigram, and of those with two rare ones."""
+    columns, is_common = table.drop("key").columns, F.col("target") <= n_common
+    sources, targets = (table.select("key", *columns).toDF(end, *[f"{end}_{name}" for name in columns]) for end in ENDS)
 
+    def joined(which: Column, strategy: str) -> DataFrame:
+        in_place = pairs.where(which).join(sources.hint("shuffle_hash"), "source")
+        return in_place.join(targets.where(which).hint(strategy), "target")
 
-def _starting_model(pairs: DataFrame, topics: list[str], seed: int) -> DataFrame:
-    """Every ``bigram`` with its ``degree``, and its weight divided among the topics: evenly, unless it was sampled."""
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "source", "target"), F.lit(2**32)) + 1) / 2**32
-    ends = [F.xxhash64(end).alias(end) for end in ("source", "target")]
+    return joined(is_common, "broadcast"), joined(~is_common, "shuffle_hash")
+
+
+def _starting_model(pairs: DataFrame, names: DataFrame, n_common: int, topics: list[str], seed: int) -> DataFrame:
+    """Every ``bigram``, its ``key``, ``degree`` and weight by topic: evenly divided, unless it was sampled."""
+    both = ("source_bigram", "target_bigram")
+    spelled = DataFrame.unionByName(*_with_ends(pairs, names, n_common))
+    spelled = spelled.select(F.least(*both).alias("source"), F.greatest(*both).alias("target"), "n")
+    chance = (F.pmod(F.xxhash64(F.lit(seed), *ENDS), F.lit(2**32)) + 1) / 2**32
+    ends = [F.xxhash64(end).alias(end) for end in ENDS]
     # Pairs that recur say most about the topics, so they are drawn with the square of their count.
-    sample = top_k(pairs, [-F.log(chance) / F.col("n") ** 2, "source", "target"], SEED_PAIRS)
-    keys, mixtures = _fit_sample(sample.select(*ends, "n").toArrow(), len(topics), seed)
-    seeds = F.broadcast(pairs.sparkSession.createDataFrame(pa.table([keys, *mixtures], ["key", *topics])))
+    sample = top_k(spelled, [-F.log(chance) / F.col("n") ** 2, *ENDS], SEED_PAIRS)
+    hashes, mixtures = _fit_sample(sample.select(*ends, "n").toArrow(), len(topics), seed)
+    seeds = F.broadcast(pairs.sparkSession.createDataFrame(pa.table([hashes, *mixtures], ["hash", *topics])))
 
-    totals = both_directions(pairs).groupBy(F.col("source").alias("bigram")).agg(
+    totals = both_directions(pairs).groupBy(F.col("source").alias("key")).agg(
         F.count("*").alias("degree"), F.sum("n").alias("n")
     )
     masses = [(F.col("n") * F.coalesce(topic, F.lit(1 / len(topics)))).alias(topic) for topic in topics]
-    return totals.join(seeds, F.xxhash64("bigram") == F.col("key"), "left").select("bigram", "degree", *masses)
+    seeded = totals.join(names.hint("shuffle_hash"), "key").join(seeds, F.xxhash64("bigram") == F.col("hash"), "left")
+    return seeded.select("key", "bigram", "degree", *masses)
 
 
 def _fit_sample(sample: pa.Table, n_topics: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,32 +152,72 @@ def _fit_sample(sample: pa.Table, n_topics: int, seed: int) -> tuple[np.ndarray,
     return keys, (1 - SEED_DOUBT) * best / best.sum(axis=0) + SEED_DOUBT / n_topics
 
 
-def _fit(pairs: DataFrame, model: DataFrame, topics: list[str], scratch: Scratch) -> DataFrame:
-    """Improve a stored model until it has converged. It must, as EM never lowers the likelihood, which is bounded."""
+def _fit(texts: DataFrame, topics: list[str], seed: int, scratch: Scratch) -> DataFrame:
+    """The model, stored: every ``bigram`` that has company, with its ``degree`` and its mass in each topic."""
+    spark = texts.sparkSession
+    uses = scratch.store(texts.select(F.explode_outer("phrases").alias("bigram")).dropna().groupBy("bigram").count())
+    n_bigrams = uses.count()
+    n_common = min(n_bigrams, broadcast_limit(spark) // (ROW_OVERHEAD_BYTES + FIELD_BYTES * (len(topics) + 1)))
+    hashed = uses.select(F.xxhash64("bigram").alias("hash"), "count")
+    ranks = scratch.store(top_k(hashed, [F.desc("count"), "hash"], n_common, "rank").drop("count"))
+    names = _with_key(uses.select("bigram"), "bigram", "key", ranks)
+    pairs = scratch.store(_pair_counts(texts, ranks))
     n_rows, n_pairs = pairs.agg(F.count("*"), F.sum("n")).first()
-    pairs = spread(pairs, tasks_for(pairs.sparkSession, n_rows), by=["source", "target"])
-    sizes, likelihood = dict(zip(topics, model.agg(*map(F.sum, topics)).first())), -math.inf
-    while n_rows:
-        with temporary_results():
-            improved = _improved(pairs, measure(model), {topic: sizes[topic] for topic in topics})
-            improved, sizes = materialize_with_totals(improved, **{name: F.sum(name) for name in [*topics, "fit"]})
-            model = scratch.store(improved.drop("fit"))
-        before, likelihood = likelihood, sizes["fit"] / (2 * n_pairs)
+
+    # Spark does not count a single partition as partitioned by a key.
+    tasks = max(2, tasks_for(spark, n_bigrams), n_bigrams // BIGRAMS_PER_TASK, n_rows // PAIRS_PER_TASK)
+    # Adaptive execution would partition every model anew, and so part it from the pairs.
+    with temporary_results(), scoped_settings(spark, {SHUFFLE_PARTITIONS: tasks, ADAPTIVE: False}):
+        pairs = pairs.repartition("source").persist()
+        try:
+            start = scratch.store(_starting_model(pairs, names, n_common, topics, seed))
+            masses = _converged(pairs, n_pairs, start.select("key", *topics).repartition("key"), n_common)
+            return scratch.store(start.drop(*topics).hint("shuffle_hash").join(masses, "key").drop("key"))
+        finally:
+            pairs.unpersist()
+
+
+def _converged(pairs: DataFrame, n_pairs: int | None, masses: DataFrame, n_common: int) -> DataFrame:
+    """Improve the masses until they have converged. They must, as EM never lowers the likelihood, which is bounded."""
+    (masses, sizes), likelihood = _saved_with_sums(masses), -math.inf
+    while n_pairs:
+        masses, sizes = _saved_with_sums(_improved(pairs, masses, sizes, n_common))
+        before, likelihood = likelihood, sizes.pop("fit") / (2 * n_pairs)
         if likelihood - before < TOLERANCE:
             break
-    return model
+    return masses
+
+
+def _saved_with_sums(masses: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """A checkpoint keeps the partitioning. Made from a cache it also knows its size, which joins would inflate."""
+    masses.persist()
+    try:
+        sums = masses.agg(*[F.sum(name).alias(name) for name in masses.drop("key").columns]).first().asDict()
+        return materialize(masses.drop("fit")), sums
+    finally:
+        masses.unpersist()
 
 
-def _improved(pairs: DataFrame, model: Measured, sizes: dict[str, float]) -> DataFrame:
+def _improved(pairs: DataFrame, masses: DataFrame, sizes: dict[str, float], n_common: int) -> DataFrame:
     """One pass of EM: share every pair among the topics that explain it, and add the shares up by bigram."""
-    for end in ("source", "target"):
-        renamed = model.rows.toDF(end, "degree", *[f"{end}_{topic}" for topic in sizes])
-        pairs = join_lookup(pairs, replace(model, rows=renamed), [end], "degree").drop("degree")
     parts = [f"source_{topic} * target_{topic} / {size!r}D AS {topic}" for topic, size in sizes.items()]
-    explained = pairs.selectExpr("source", "target", "n", *parts).withColumn("expected", F.expr(" + ".join(sizes)))
-    sums = ["count(*) AS degree", *[f"sum(n * {topic} / expected) + {TINY} AS {topic}" for topic in sizes]]
-    by_bigram = both_directions(explained).groupBy(F.col("source").alias("bigram"))
-    return by_bigram.agg(*map(F.expr, sums), F.sum(F.col("n") * F.log("expected")).alias("fit"))
+    shares = [*[f"n * {topic} / expected AS {topic}" for topic in sizes], "n * ln(expected) AS fit"]
+    names = [*sizes, "fit"]
+
+    def shared_out(rows: DataFrame) -> DataFrame:
+        explained = rows.selectExpr(*ENDS, "n", *parts).withColumn("expected", F.expr(" + ".join(sizes)))
+        return explained.selectExpr(*ENDS, *shares)
+
+    def summed(rows: DataFrame, end: str) -> DataFrame:
+        return rows.groupBy(F.col(end).alias("key")).agg(*[F.sum(name).alias(f"{end}_{name}") for name in names])
+
+    with_common, both_rare = map(shared_out, _with_ends(pairs, masses, n_common))
+    in_place = summed(with_common, "source")
+    sent = summed(with_common.unionByName(both_directions(both_rare)), "target")
+    totals = [f"coalesce(source_{name}, 0) + coalesce(target_{name}, 0) + {TINY} AS {name}" for name in names]
+    # A full join would lose the partitioning.
+    keys = masses.select("key").join(in_place.hint("shuffle_hash"), "key", "left")
+    return keys.join(sent.hint("shuffle_hash"), "key", "left").selectExpr("key", *totals)
 
 
 def _app_shares(texts: DataFrame, model: DataFrame, mixture: Column) -> DataFrame:

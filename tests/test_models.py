@@ -11,6 +11,7 @@ import pytest
 from starphrase.analyses import effects, naive_bayes, segments, topics, word_vectors
 from starphrase.plans import models
 from starphrase.plans.catalog import equivalent_sql
+from starphrase.settings import BROADCAST_BYTES, scoped_settings
 from starphrase.sources.tables import Tables
 from tests.comparison import assert_same_rows, connect
 from tests.sample_data import review, reviews, table, word
@@ -173,3 +174,24 @@ def test_word_vectors_match_a_dense_computation(spark, stop):
     rows = reviews(spark, [review(" ".join(map(word, text))) for text in texts])
     expected = [(word(a), word(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
     assert_same_rows(word_vectors.learn_vectors(rows, stop).collect(), expected)
+
+
+def test_a_pass_of_the_topic_model_shuffles_neither_the_model_nor_the_pairs_of_common_phrases(
+    spark, stop, monkeypatch, capsys
+):
+    pick = random.Random(3)
+    themes = {app: [word(100 * n + k) for k in range(4 + n)] for n, app in enumerate("AB", 1)}
+    rows = reviews(spark, [review(" ".join(pick.choices(themes[app], k=12)), app=app) for app in "AAB" * 30])
+    expected = sorted(topics.topic_shares(rows, stop, n_topics=2).collect())
+
+    improved = topics._improved
+    monkeypatch.setattr(topics, "_improved", lambda *args: improved(*args).explain() or improved(*args))
+    # The broadcast limit holds a third of the phrases, and then none.
+    for limit in (800, 0):
+        with scoped_settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+            found = sorted(topics.topic_shares(rows, stop, n_topics=2).collect())
+        assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+        assert [row.share for row in found] == pytest.approx([row.share for row in expected], abs=1e-9)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    # One shuffle is of the pairs of two rare phrases, and one of the sums.
+    assert plans and all(plan.count("ENSURE_REQUIREMENTS") == 2 for plan in plans)
