@@ -1,6 +1,6 @@
 """Buckets in which any two word sequences of a given edit similarity meet (Xiao, Wang and Lin, 2008).
 
-Padded at both ends, ``n`` words make ``n + q - 1`` grams of ``q`` words, and an edit spoils at most ``q`` of them.
+A sequence, padded at both ends, is cut into overlapping grams of ``q`` words, and an edit spoils at most ``q`` of them.
 So similar sequences have a known least number of grams in common. With all grams in one order, rarest first, the
 first that two of them share must leave room for that many. Only such leading grams become buckets, and a sequence
 that shares too few grams with the whole corpus has none. Hashes that collide add candidates and never lose one.
@@ -18,14 +18,17 @@ from starphrase.operators.distribution import tasks_for
 from starphrase.operators.joins import broadcast_if_small, join_salted
 from starphrase.workspace import Scratch
 
-GRAM_WORDS = 3
+# Any length finds the same pairs. In a large corpus, unrelated sequences share many of their shorter grams by chance.
+GRAM_WORDS = 4
 # Gram hashes have this many bits more than it takes to number the grams. Further ones would only swell the shuffle.
-SPARE_BITS = 5
+SPARE_BITS = 8
 # A large corpus has its grams counted in several passes, so that only a part of them is on disk at a time.
 GRAMS_PER_PASS = 30_000_000
-MAX_PASSES = 4
-GRAMS_PER_TASK = 500_000
-PARITY_LANES = 4
+MAX_PASSES = 2
+GRAMS_PER_TASK = 320_000
+# Nodes are hashed to this many bits, which leaves room to add the hashes up.
+HOLDER_BITS = 36
+PARITY_LANES = 16
 ROUNDING = 1e-6
 
 
@@ -36,20 +39,23 @@ def edit_candidates(nodes: DataFrame, scratch: Scratch, min_similarity: float) -
         nodes: a stored table of ``node``, ``copies``, the ``length`` in words and the words' ``hashes``.
     """
     gram_words = max(q for q in range(1, GRAM_WORDS + 1) if q * (1 - min_similarity) <= 1)
-    n_needed = F.ceil(F.col("length") * (1 - gram_words * (1 - min_similarity)) + gram_words - 1 - ROUNDING)
-    needs = nodes.select("node", F.greatest(n_needed, F.lit(1)).alias("n_needed"))
+    # With this much padding a gram is always left unspoilt. More would add very frequent grams of a single word.
+    padding = min(gram_words - 1, math.ceil(gram_words / 2))
+    n_grams = F.col("length") + (2 * padding - gram_words + 1)
+    n_needed = F.ceil(n_grams - F.col("length") * (gram_words * (1 - min_similarity)) - ROUNDING)
+    needs = nodes.select("node", F.greatest(n_needed, F.lit(1)).cast("int").alias("n_needed"))
     with Scratch(nodes.sparkSession, "grams") as own:
-        shared = _shared_grams(nodes, gram_words, own)
-        counted = shared.groupBy("node").count().join(needs.hint("shuffle_hash"), "node")
-        n_leading = (F.col("count") - F.col("n_needed") + 1).cast("int").alias("n_leading")
-        hopeful = broadcast_if_small(counted.select("node", n_leading).where(F.col("n_leading") > 0))
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
-        ordered = shared.join(hopeful, "node").groupBy("node", "n_leading").agg(rarest_first)
-        leading = F.explode(F.array_distinct(F.slice("grams", 1, F.col("n_leading")))).alias("bucket")
-        members = _without_covered_buckets(own.store(ordered.select("node", leading)), own)
+        # A node's grams are scattered over the files, so gathering them ahead of the shuffle saves nothing.
+        shared = _shared_grams(nodes, gram_words, padding, n_grams, own).repartition("node")
+        gathered = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        n_leading = F.size("buckets") - F.col("n_needed") + 1
+        hopeful = gathered.join(needs.hint("shuffle_hash"), "node").where(n_leading > 0)
+        leading = F.explode(F.array_distinct(F.slice(F.sort_array("buckets"), 1, n_leading))).alias("bucket")
+        members = _without_covered_buckets(own.store(hopeful.select("node", leading)), own)
         listed = _with_overlaps_united(members, own).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-        found = nodes.join(broadcast_if_small(listed), "node")
-        return scratch.store(found.select("node", "copies", _sketch().alias("sketch"), "buckets"))
+        listed = own.store(listed)
+        found = nodes.join(broadcast_if_small(listed.select("node")), "node")
+        return scratch.store(_sketches(found).join(listed, "node"))
 
 
 def highest_similarity(sketch: Column, other: Column) -> Column:
@@ -59,32 +65,39 @@ def highest_similarity(sketch: Column, other: Column) -> Column:
     return (longer - F.greatest(gap, (flipped + gap) / 2)) / longer
 
 
-def _sketch() -> Column:
+def _sketches(nodes: DataFrame) -> DataFrame:
     """The length, and for each class of word hashes a bit that says whether an odd number of words fall in it."""
+    words = nodes.select("node", "copies", "length", F.explode("hashes").alias("word"))
+    bits = words.selectExpr("*", f"pmod(word >> 6, {PARITY_LANES}) AS lane", "shiftleft(1L, word & 63) AS bit")
+    lanes = [F.expr(f"bit_xor(IF(lane = {lane}, bit, 0L))").alias(f"lane_{lane}") for lane in range(PARITY_LANES)]
+    sketch = F.struct(F.max("length").alias("length"), *lanes)
+    return bits.groupBy("node").agg(F.max("copies").alias("copies"), sketch.alias("sketch"))
 
-    def parities(lane: int) -> Column:
-        bit = f"IF(pmod(shiftright(word, 6), {PARITY_LANES}) = {lane}, shiftleft(1L, word & 63), 0L)"
-        return F.expr(f"aggregate(hashes, 0L, (bits, word) -> bits ^ {bit})").alias(f"lane_{lane}")
 
-    return F.struct("length", *map(parities, range(PARITY_LANES)))
+def _shared_grams(nodes: DataFrame, gram_words: int, padding: int, n_grams: Column, scratch: Scratch) -> DataFrame:
+    """Every mention of a gram that recurs: its ``node``, and a ``bucket`` that is less for rarer grams.
 
+    A bucket is named after the nodes that have the gram, so the many grams of one shared passage make one bucket.
+    """
+    total = nodes.agg(F.sum(n_grams)).first()[0] or 1
+    n_passes = min(MAX_PASSES, math.ceil(total / GRAMS_PER_PASS))
+    tasks = max(tasks_for(nodes.sparkSession, total // n_passes), total // n_passes // GRAMS_PER_TASK)
+    n_bits = total.bit_length() + SPARE_BITS
 
-def _shared_grams(nodes: DataFrame, gram_words: int, scratch: Scratch) -> DataFrame:
-    """Every mention of a ``gram`` that several nodes have: its ``node``, and the gram's ``count`` in the corpus."""
-    n_grams = nodes.agg(F.sum(F.col("length") + gram_words - 1)).first()[0] or 1
-    n_passes = min(MAX_PASSES, math.ceil(n_grams / GRAMS_PER_PASS))
-    tasks = max(tasks_for(nodes.sparkSession, n_grams // n_passes), n_grams // n_passes // GRAMS_PER_TASK)
+    starts = F.explode(F.sequence(F.lit(-padding), n_grams - padding - 1)).alias("start")
+    words = [F.coalesce(F.get("hashes", F.col("start") + step), F.lit(0)) for step in range(gram_words)]
+    gram = F.shiftrightunsigned(F.xxhash64(*words), 64 - n_bits)
+    mentions = nodes.where(F.col("node").isNotNull()).select("*", starts).select("node", gram.alias("gram"))
 
-    ends = F.explode(F.sequence(F.lit(0), F.col("length") + gram_words - 2)).alias("end")
-    words = [F.coalesce(F.get("hashes", F.col("end") - back), F.lit(0)) for back in range(gram_words)]
-    gram = F.shiftrightunsigned(F.xxhash64(*words), 64 - n_grams.bit_length() - SPARE_BITS)
-    mentions = nodes.where(F.col("node").isNotNull()).select("*", ends).select("node", gram.alias("gram"))
+    holders = F.shiftrightunsigned(F.xxhash64("holders"), 64 - n_bits)
+    bucket = (F.shiftleft(F.floor(4 * F.log2("count")), n_bits) + holders).alias("bucket")
+    totals = [F.count("*").alias("count"), F.sum(F.shiftright(F.xxhash64("node"), 64 - HOLDER_BITS)).alias("holders")]
 
     def shared(number: int) -> DataFrame:
         # Most grams occur once, so counting ahead of the shuffle saves nothing. One shuffle serves count and join.
         part = mentions.where(F.col("gram") % n_passes == number).repartition(tasks, "gram")
-        counts = part.groupBy("gram").agg(F.count("*").alias("count"), (F.min("node") < F.max("node")).alias("shared"))
-        return scratch.store(part.join(counts.where("shared").drop("shared").hint("shuffle_hash"), "gram"))
+        named = part.groupBy("gram").agg(*totals).where(F.col("count") > 1).select("gram", bucket)
+        return scratch.store(part.join(named.hint("shuffle_hash"), "gram").drop("gram"))
 
     return reduce(DataFrame.unionByName, map(shared, range(n_passes)))
 
@@ -117,6 +130,6 @@ def _with_overlaps_united(members: DataFrame, scratch: Scratch) -> DataFrame:
         F.count_distinct("node").alias("size"), F.sum("count").alias("n_pairs"), F.count("*").alias("weight")
     )
     cheaper = scratch.store(unions.where(F.pow("size", 2) <= F.col("n_pairs")).select("first", "weight"))
-    # No gram is negative, so a union cannot take the key of another bucket.
+    # No bucket is negative, so a union cannot take the key of another.
     bucket = F.when(F.col("weight").isNull(), F.col("bucket")).otherwise(-1 - F.col("first"))
     return join_salted(members, cheaper, ["first"], "weight", "left").select("node", bucket.alias("bucket"))

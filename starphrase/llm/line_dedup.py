@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.corpus import attach, computed_once, texts_of
-from starphrase.llm.edit_candidates import edit_candidates, highest_similarity
+from starphrase.llm.edit_candidates import ROUNDING, edit_candidates, highest_similarity
 from starphrase.llm.linking import later_occurrences
 from starphrase.workspace import Scratch, keep
 
-WORD = r"[\p{L}\p{N}\p{M}]++"
+# The letters a-z are listed first because they are quicker to test than a Unicode category.
+WORD = r"[a-z\p{L}\p{N}\p{M}]++"
 BITS = 64
 # A line of fewer bytes has fewer than 2**14 words, so 16-bit counters are wide enough for it.
 LONG_LINE_BYTES = 2**15 - 1
@@ -29,6 +30,7 @@ LONG_LINE_BYTES = 2**15 - 1
 CHANCE_BUCKET_SIZE = 128
 MAX_KEY_BLOCKS = 4
 FIRST_SYMBOL = 0xE000
+OUTLINE_SYMBOLS = 128
 
 
 def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = 0.8) -> DataFrame:
@@ -57,9 +59,9 @@ def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity
             lines, matcher = _hashed_lines(texts), _EditMatcher(texts, BITS, min_similarity)
             candidates = partial(edit_candidates, min_similarity=min_similarity)
         else:
-            lines, matcher = line_fingerprints(texts), _LineMatcher(texts, max_distance, min_similarity)
+            lines, matcher = scratch.store(line_fingerprints(texts)), _LineMatcher(texts, max_distance, min_similarity)
             candidates = None
-        later = later_occurrences(scratch.store(lines), matcher, scratch, candidates)
+        later = later_occurrences(lines, matcher, scratch, candidates)
         removals = later.groupBy("doc_id").agg(F.collect_list("place").alias("removed"))
         removals = keep(removals, "removed-lines")
 
@@ -103,10 +105,12 @@ def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest``, ``length`` and its words' ``hashes``."""
-    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text"))
-    split = lines.select("doc_id", "place", computed_once(words=_words(F.col("text"))))
-    return split.where(F.size("words") > 0).select(
+    """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest``, ``length`` and its words' ``hashes``.
+
+    Reading only ``doc_id`` and ``place`` splits no line into words, so the table need not be stored.
+    """
+    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text")).where(F.col("text").rlike(WORD))
+    return lines.withColumn("words", _words(F.col("text"))).select(
         "doc_id",
         "place",
         F.struct(F.xxhash64("words").alias("low"), F.xxhash64(F.lit(1), "words").alias("high")).alias("digest"),
@@ -151,6 +155,9 @@ class _LineMatcher:
         units = split.select("doc_id", "lines", F.inline("units"))
         return units.withColumn("content", _words(F.col("lines")[F.col("place")])).drop("lines")
 
+    def tokens(self, content: Column) -> Column:
+        return content
+
     def is_similar(self, content: Column, other: Column) -> Column:
         """Bounds that take linear time settle most pairs before the edit distance is needed."""
         longer = F.greatest(F.size(content), F.size(other))
@@ -190,5 +197,19 @@ class _EditMatcher(_LineMatcher):
         return highest_similarity(sketch, other) >= self.min_similarity
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
-        """Words as 64-bit hashes, which compare faster than strings."""
-        return super().with_content(wanted).withColumn("content", F.transform("content", lambda word: F.xxhash64(word)))
+        """The ``words`` as 64-bit hashes, which compare faster than strings, and an ``outline`` of a byte for each."""
+        hashed = F.transform("content", lambda word: F.xxhash64(word))
+        units = super().with_content(wanted).select("*", computed_once(words=hashed))
+        symbols = F.lit([chr(code) for code in range(OUTLINE_SYMBOLS)])
+        outline = F.array_join(F.transform("words", lambda word: symbols[F.pmod(word, F.lit(OUTLINE_SYMBOLS))]), "")
+        return units.withColumn("content", F.struct("words", outline.alias("outline"))).drop("words")
+
+    def tokens(self, content: Column) -> Column:
+        return content["words"]
+
+    def is_similar(self, content: Column, other: Column) -> Column:
+        """Outlines are never further apart than their words, so only pairs with close outlines need the full check."""
+        longer = F.greatest(F.size(content["words"]), F.size(other["words"]))
+        most_edits = F.floor(longer * max(0.0, 1 - self.min_similarity) + ROUNDING).cast("int")
+        is_close = F.call_function("levenshtein", content["outline"], other["outline"], most_edits) >= 0
+        return F.when(is_close, super().is_similar(content["words"], other["words"])).otherwise(False)

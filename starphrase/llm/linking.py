@@ -52,8 +52,11 @@ class Matcher(Protocol):
     def with_content(self, wanted: DataFrame) -> DataFrame:
         """Turn ``doc_id`` and a list of ``units`` into a row per unit: ``doc_id``, its fields and its ``content``."""
 
+    def tokens(self, content: Column) -> Column:
+        """The list of tokens that a content consists of."""
+
     def is_similar(self, content: Column, other: Column) -> Column:
-        """The exact, symmetric check of two contents, which are lists of tokens."""
+        """The exact, symmetric check of two contents."""
 
     def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
         """Whether that check can hold if ``n_own`` of ``length`` tokens, and ``n_other`` there, have no match."""
@@ -68,8 +71,8 @@ def later_occurrences(
     """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
 
     Args:
-        occurrences: a stored table of ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal
-            units), ``sketch`` and whatever else the matcher's buckets need.
+        occurrences: ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal units), ``sketch``
+            and whatever else the matcher's buckets need. The first two are read twice, and the others once.
         candidates: for buckets that depend on the whole corpus. Of the distinct units, each with its ``node`` and
             ``copies``, it returns those that may have a link, and supplies their ``sketch`` and buckets itself.
     """
@@ -181,7 +184,8 @@ def _untangled(
 ) -> DataFrame:
     """The members, with each tangled bucket split by its nodes' leading tokens unless that would add checks."""
     inside = scratch.store(join_salted(members, tangled, ["bucket"], "size").select(members.columns))
-    units = scratch.store(contents.select("node", "content").join(inside, "node", "left_semi"))
+    units = contents.select("node", matcher.tokens(F.col("content")).alias("content"))
+    units = scratch.store(units.join(inside, "node", "left_semi"))
     parts = scratch.store(inside.join(leading_tokens(units, matcher.may_be_similar, scratch), "node"))
 
     checks = F.col("n_outside") * F.col("size").cast("double")

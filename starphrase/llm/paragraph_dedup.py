@@ -137,6 +137,9 @@ class _ParagraphMatcher:
         schema = f"node bigint, weight bigint, {PLACE}, doc_id bigint, content array<bigint>"
         return map_batches(attach(self.texts, wanted), partial(_shingle_sets, self.shingle_words), schema)
 
+    def tokens(self, content: Column) -> Column:
+        return content
+
     def is_similar(self, content: Column, other: Column) -> Column:
         needed = self.min_similarity / (1 + self.min_similarity) * (F.size(content) + F.size(other))
         return F.size(F.array_intersect(content, other)) >= needed - ROUNDING

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starphrase.llm import line_dedup
+from starphrase.llm.edit_candidates import edit_candidates
 from starphrase.llm.line_dedup import dedup_lines, line_fingerprints
+from starphrase.workspace import Scratch
 from tests.llm.samples import altered, awkward_documents, by_id, first_connected, no_documents, prose, words
 from tests.sample_data import table
 
@@ -89,6 +91,40 @@ def test_lines_one_word_apart_go_unless_a_radius_is_asked_for(spark):
     assert by_id(dedup_lines(docs, max_distance=3))[1].text == brute_force(texts, max_distance=3)[1] != ""
 
 
+def candidates_of(spark, lines):
+    docs = table(spark, "doc_id bigint, text string", [*enumerate(map(" ".join, lines))])
+    nodes = line_dedup._hashed_lines(docs).selectExpr("doc_id AS node", "1 AS copies", "length", "hashes")
+    with Scratch(spark, "test") as scratch:
+        return {row.node for row in edit_candidates(scratch.store(nodes), scratch, 0.8).collect()}
+
+
+def test_lines_that_share_only_short_runs_of_words_are_no_candidates(spark):
+    line, other = ([f"{letter}{place}" for place in range(60)] for letter in "ab")
+    runs = [[f"x{start}", *line[start : start + 3], f"y{start}"] for start in range(58)]
+    assert candidates_of(spark, [other, other[3:], line, *runs]) == {0, 1}
+
+
+def test_outlines_spare_the_full_check_but_never_decide_for_a_link(spark, monkeypatch):
+    base = [f"w{place}" for place in range(400)]
+
+    def symbol(word):
+        return xxh64_intdigest(word.encode(), 42) % line_dedup.OUTLINE_SYMBOLS
+
+    twins = {symbol(f"t{number}"): f"t{number}" for number in range(5000)}
+    lines = [base, base[80:], [twins[symbol(word)] for word in base], base[81:], base[100:] + base[:100]]
+    docs = table(spark, "doc_id bigint, text string", [*enumerate(map(" ".join, lines))])
+    matcher = line_dedup._EditMatcher(docs, 64, 0.8)
+    contents = matcher.with_content(docs.selectExpr("doc_id", "array(struct(0 AS place)) AS units"))
+    pairs = contents.crossJoin(contents.where("doc_id = 0").select(F.col("content").alias("other")))
+
+    def similar(rows):
+        return dict(rows.select("doc_id", matcher.is_similar(F.col("content"), F.col("other"))).collect())
+
+    assert similar(pairs) == {0: True, 1: True, 2: False, 3: False, 4: False}
+    monkeypatch.setattr(line_dedup._LineMatcher, "is_similar", lambda *_: F.raise_error("compared word by word"))
+    assert similar(pairs.where("doc_id > 2")) == {3: False, 4: False}
+
+
 def test_fingerprints_of_short_and_very_long_lines(spark):
     lines = ["One", "two words", prose(3, 500), " ".join(f"w{number}" for number in range(40_000))]
     found = line_fingerprints(table(spark, "doc_id bigint, text string", [(0, "\n".join([*lines, "...", ""]))]))
