@@ -4,28 +4,40 @@ A sequence, padded at both ends, is cut into overlapping grams of ``q`` words, a
 So similar sequences have a known least number of grams in common. With all grams in one order, rarest first, the
 first that two of them share must leave room for that many. Only such leading grams become buckets, and a sequence
 that shares too few grams with the whole corpus has none. Hashes that collide add candidates and never lose one.
+
+Most grams occur once, and a shuffled row for each would cost more than all other work. So a mention of a gram is
+packed into one number, and these travel in lists, one for each cell of gram hashes. Sorting a list shows what recurs.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starphrase.llm.corpus import computed_once
 from starphrase.operators.distribution import tasks_for
-from starphrase.operators.joins import broadcast_if_small, join_salted
+from starphrase.operators.joins import broadcast_if_small, hottest, join_salted
+from starphrase.settings import ADAPTIVE, FUSED_STAGES, LISTS_IN_MEMORY, SHUFFLE_PARTITIONS, scoped_settings
 from starphrase.workspace import Scratch
 
 # Any length finds the same pairs. In a large corpus, unrelated sequences share many of their shorter grams by chance.
 GRAM_WORDS = 4
-# Gram hashes have this many bits more than it takes to number the grams. Further ones would only swell the shuffle.
+# Bucket names have this many bits more than it takes to number the grams. Further ones would only swell the shuffle.
 SPARE_BITS = 8
 # A large corpus has its grams counted in several passes, so that only a part of them is on disk at a time.
 GRAMS_PER_PASS = 30_000_000
 MAX_PASSES = 2
-GRAMS_PER_TASK = 320_000
+GRAMS_PER_TASK = 1_000_000
+CELLS_PER_TASK = 10
+# A gram is frequent if a sample of one node in SAMPLE_STEP mentions it this often.
+SAMPLE_STEP = 512
+FREQUENT_IN_SAMPLE = 32
+# Spark's generated ids count the rows of a partition in so many low bits, and the partitions above them.
+ROW_BITS = 33
 # Nodes are hashed to this many bits, which leaves room to add the hashes up.
 HOLDER_BITS = 36
 PARITY_LANES = 16
@@ -36,7 +48,8 @@ def edit_candidates(nodes: DataFrame, scratch: Scratch, min_similarity: float) -
     """The nodes that may be similar to another: ``node``, ``copies``, a ``sketch`` and their ``buckets``.
 
     Args:
-        nodes: a stored table of ``node``, ``copies``, the ``length`` in words and the words' ``hashes``.
+        nodes: a stored table of ``node`` (a row number or a generated id), ``copies``, the ``length`` in words and
+            the words' ``hashes``. The words of one partition must fit in a task's memory.
     """
     gram_words = max(q for q in range(1, GRAM_WORDS + 1) if q * (1 - min_similarity) <= 1)
     # With this much padding a gram is always left unspoilt. More would add very frequent grams of a single word.
@@ -45,13 +58,8 @@ def edit_candidates(nodes: DataFrame, scratch: Scratch, min_similarity: float) -
     n_needed = F.ceil(n_grams - F.col("length") * (gram_words * (1 - min_similarity)) - ROUNDING)
     needs = nodes.select("node", F.greatest(n_needed, F.lit(1)).cast("int").alias("n_needed"))
     with Scratch(nodes.sparkSession, "grams") as own:
-        # A node's grams are scattered over the files, so gathering them ahead of the shuffle saves nothing.
-        shared = _shared_grams(nodes, gram_words, padding, n_grams, own).repartition("node")
-        gathered = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-        n_leading = F.size("buckets") - F.col("n_needed") + 1
-        hopeful = gathered.join(needs.hint("shuffle_hash"), "node").where(n_leading > 0)
-        leading = F.explode(F.array_distinct(F.slice(F.sort_array("buckets"), 1, n_leading))).alias("bucket")
-        members = _without_covered_buckets(own.store(hopeful.select("node", leading)), own)
+        shared = _shared_grams(_Mentions.of(nodes, gram_words, padding, n_grams), own)
+        members = _without_covered_buckets(own.store(_leading(shared, needs)), own)
         listed = _with_overlaps_united(members, own).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
         listed = own.store(listed)
         found = nodes.join(broadcast_if_small(listed.select("node")), "node")
@@ -74,32 +82,107 @@ def _sketches(nodes: DataFrame) -> DataFrame:
     return bits.groupBy("node").agg(F.max("copies").alias("copies"), sketch.alias("sketch"))
 
 
-def _shared_grams(nodes: DataFrame, gram_words: int, padding: int, n_grams: Column, scratch: Scratch) -> DataFrame:
-    """Every mention of a gram that recurs: its ``node``, and a ``bucket`` that is less for rarer grams.
+@dataclass(frozen=True)
+class _Mentions:
+    """The ``rows`` of ``node`` and ``gram``, their ``total``, and how the two are packed into one number.
 
-    A bucket is named after the nodes that have the gram, so the many grams of one shared passage make one bucket.
+    The node takes the low bits, without the gap that generated ids have. The rest keep their part of the gram's hash.
     """
-    total = nodes.agg(F.sum(n_grams)).first()[0] or 1
-    n_passes = min(MAX_PASSES, math.ceil(total / GRAMS_PER_PASS))
-    tasks = max(tasks_for(nodes.sparkSession, total // n_passes), total // n_passes // GRAMS_PER_TASK)
-    n_bits = total.bit_length() + SPARE_BITS
-
-    starts = F.explode(F.sequence(F.lit(-padding), n_grams - padding - 1)).alias("start")
-    words = [F.coalesce(F.get("hashes", F.col("start") + step), F.lit(0)) for step in range(gram_words)]
-    gram = F.shiftrightunsigned(F.xxhash64(*words), 64 - n_bits)
-    mentions = nodes.where(F.col("node").isNotNull()).select("*", starts).select("node", gram.alias("gram"))
 
-    holders = F.shiftrightunsigned(F.xxhash64("holders"), 64 - n_bits)
-    bucket = (F.shiftleft(F.floor(4 * F.log2("count")), n_bits) + holders).alias("bucket")
-    totals = [F.count("*").alias("count"), F.sum(F.shiftright(F.xxhash64("node"), 64 - HOLDER_BITS)).alias("holders")]
+    rows: DataFrame
+    total: int
+    n_partitions: int
+    node_bits: int
+
+    @classmethod
+    def of(cls, nodes: DataFrame, gram_words: int, padding: int, n_grams: Column) -> _Mentions:
+        sizes = nodes.agg(F.sum(n_grams), F.max("node"), F.max(F.col("node").bitwiseAND(2**ROW_BITS - 1))).first()
+        total, last_node, last_row = (size or 1 for size in sizes)
+        n_partitions = (last_node >> ROW_BITS) + 1
+        starts = F.explode(F.sequence(F.lit(-padding), n_grams - padding - 1)).alias("start")
+        words = [F.coalesce(F.get("hashes", F.col("start") + step), F.lit(0)) for step in range(gram_words)]
+        rows = nodes.select("*", starts).select("node", F.xxhash64(*words).alias("gram"))
+        return cls(rows, total, n_partitions, ((last_row + 1) * n_partitions).bit_length())
+
+    def packed(self) -> Column:
+        node = F.col("node").bitwiseAND(2**ROW_BITS - 1) * self.n_partitions + F.shiftright("node", ROW_BITS)
+        return F.col("gram").bitwiseAND(-(2**self.node_bits)).bitwiseOR(node)
+
+    def node(self, part: Column) -> Column:
+        """The node that the low bits of a packed mention stand for."""
+        row = F.call_function("div", part, F.lit(self.n_partitions))
+        return F.shiftleft(part % self.n_partitions, ROW_BITS) + row
+
+    def is_same_gram(self, packed: Column, other: Column) -> Column:
+        return F.shiftright(packed.bitwiseXOR(other), self.node_bits).eqNullSafe(0)
+
+    def bucket(self, count: Column, holders: Column) -> Column:
+        """Named after the nodes that have the gram, so the many grams of one shared passage make one bucket."""
+        n_bits = self.total.bit_length() + SPARE_BITS
+        name = F.shiftrightunsigned(F.xxhash64(holders), 64 - n_bits)
+        return (F.shiftleft(F.floor(4 * F.log2(count)), n_bits) + name).alias("bucket")
+
+
+def _shared_grams(mentions: _Mentions, scratch: Scratch) -> DataFrame:
+    """The grams that recur: a ``node``, a ``bucket`` that is less for rarer grams, and a ``count`` of mentions.
+
+    A frequent gram would swell its cell. A sample proves that it recurs, so all its mentions get their bucket by
+    broadcast. The sample only decides which way a gram takes.
+    """
+    sample = mentions.rows.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_STEP)) == 0)
+    holders = F.sum(F.shiftright(F.xxhash64("node"), 64 - HOLDER_BITS)).alias("holders")
+    counted = sample.groupBy("gram").agg(F.count("*").alias("count"), holders)
+    bucket = mentions.bucket(F.col("count") * SAMPLE_STEP, F.col("holders"))
+    frequent = scratch.store(counted.where(F.col("count") >= FREQUENT_IN_SAMPLE).select("gram", "count", bucket))
+    if frequent.isEmpty():
+        return _recurring(mentions, scratch)
+    hot = hottest(frequent, "count")
+    others = _recurring(replace(mentions, rows=mentions.rows.join(hot, "gram", "left_anti")), scratch)
+    return others.unionByName(scratch.store(mentions.rows.join(hot, "gram").groupBy("node", "bucket").count()))
+
+
+def _recurring(mentions: _Mentions, scratch: Scratch) -> DataFrame:
+    """``node``, ``bucket`` and ``count`` of the mentions that stand beside one of the same gram in a sorted cell."""
+    spark = mentions.rows.sparkSession
+    n_passes = min(MAX_PASSES, math.ceil(mentions.total / GRAMS_PER_PASS))
+    tasks = max(tasks_for(spark, mentions.total // n_passes), mentions.total // n_passes // GRAMS_PER_TASK)
+    n_cells = n_passes * tasks * CELLS_PER_TASK
+    celled = mentions.rows.select(F.pmod("gram", F.lit(n_cells)).alias("cell"), mentions.packed().alias("packed"))
+
+    def reaches(offset: Column | int) -> Column:
+        return mentions.is_same_gram(F.col("packed"), F.get("sorted", F.col("place") + offset))
 
     def shared(number: int) -> DataFrame:
-        # Most grams occur once, so counting ahead of the shuffle saves nothing. One shuffle serves count and join.
-        part = mentions.where(F.col("gram") % n_passes == number).repartition(tasks, "gram")
-        named = part.groupBy("gram").agg(*totals).where(F.col("count") > 1).select("gram", bucket)
-        return scratch.store(part.join(named.hint("shuffle_hash"), "gram").drop("gram"))
-
-    return reduce(DataFrame.unionByName, map(shared, range(n_passes)))
+        cells = celled.where(F.col("cell") % n_passes == number).groupBy("cell")
+        cells = cells.agg(F.collect_list("packed").alias("packed")).select(computed_once(sorted=F.sort_array("packed")))
+        placed = cells.select("sorted", F.posexplode("sorted").alias("place", "packed"))
+        starts = placed.where(reaches(1) & ~reaches(-1))
+        # A gram's mentions end before the first power of four that they do not reach.
+        bound = F.coalesce(*[F.when(~reaches(4**power), 4**power) for power in range(1, 10)], F.size("sorted"))
+        runs = starts.withColumn("size", F.explode(F.sequence(F.lit(2), bound)))
+        runs = runs.where(reaches(F.col("size") - 1) & ~reaches(F.col("size")))
+        runs = runs.select(computed_once(run=F.slice("sorted", F.col("place") + 1, F.col("size"))))
+        holders = F.transform("run", lambda packed: packed.bitwiseAND(2**mentions.node_bits - 1))
+        # The grams of one passage are scattered over the cells, so counting them ahead of the shuffle saves nothing.
+        counted = runs.select(holders.alias("holders")).repartition(tasks, "holders").groupBy("holders").count()
+        named = counted.select("*", mentions.bucket(F.size("holders"), F.col("holders")))
+        held = named.select("bucket", "count", F.explode("holders").alias("part"))
+        return scratch.store(held.select(mentions.node(F.col("part")).alias("node"), "bucket", "count"))
+
+    # Tasks that are never merged can keep their lists in memory. In a fused stage, the rows of a list do not copy it.
+    settings = {SHUFFLE_PARTITIONS: tasks, ADAPTIVE: False, LISTS_IN_MEMORY: n_cells + 1, FUSED_STAGES: True}
+    with scoped_settings(spark, settings):
+        return reduce(DataFrame.unionByName, map(shared, range(n_passes)))
+
+
+def _leading(shared: DataFrame, needs: DataFrame) -> DataFrame:
+    """Each ``node`` in every ``bucket`` that, with its commoner ones, holds the ``n_needed`` mentions."""
+    shared = shared.repartition("node")
+    totals = shared.groupBy("node").agg(F.sum("count").alias("total"))
+    hopeful = totals.join(needs.hint("shuffle_hash"), "node").where(F.col("total") >= F.col("n_needed"))
+    n_left = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bucket")))
+    ranked = shared.join(hopeful.hint("shuffle_hash"), "node").withColumn("n_left", n_left)
+    return ranked.where(F.col("n_left") >= F.col("n_needed")).select("node", "bucket").distinct()
 
 
 def _without_covered_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -9,6 +9,7 @@ in few bits agree on whole blocks of them (Manku, Jain and Das Sarma, 2007), so
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -19,10 +20,15 @@ from pyspark.sql import functions as F
 from starphrase.llm.corpus import attach, computed_once, texts_of
 from starphrase.llm.edit_candidates import ROUNDING, edit_candidates, highest_similarity
 from starphrase.llm.linking import later_occurrences
+from starphrase.operators.distribution import tasks_for
 from starphrase.workspace import Scratch, keep
 
-# The letters a-z are listed first because they are quicker to test than a Unicode category.
-WORD = r"[a-z\p{L}\p{N}\p{M}]++"
+LETTER = r"[\p{L}\p{N}\p{M}]"
+# Listed Latin-1 letters are looked up in a table, which is much quicker than testing Unicode categories.
+LISTED_LETTER = f"[{''.join(filter(str.isalnum, map(chr, range(256))))}]"
+# Words with single spaces between them. A match costs more than its letters do, so one takes many words.
+WORD_RUN = f"{LETTER}{LISTED_LETTER}*(?: {LISTED_LETTER}+| ?{LETTER}+)*+"
+TEXT_BYTES_PER_TASK = 2**24
 BITS = 64
 # A line of fewer bytes has fewer than 2**14 words, so 16-bit counters are wide enough for it.
 LONG_LINE_BYTES = 2**15 - 1
@@ -58,10 +64,10 @@ def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity
         if max_distance is None:
             lines, matcher = _hashed_lines(texts), _EditMatcher(texts, BITS, min_similarity)
             candidates = partial(edit_candidates, min_similarity=min_similarity)
+            later = later_occurrences(lines, matcher, scratch, candidates, _tasks_by_size(texts))
         else:
             lines, matcher = scratch.store(line_fingerprints(texts)), _LineMatcher(texts, max_distance, min_similarity)
-            candidates = None
-        later = later_occurrences(lines, matcher, scratch, candidates)
+            later = later_occurrences(lines, matcher, scratch)
         removals = later.groupBy("doc_id").agg(F.collect_list("place").alias("removed"))
         removals = keep(removals, "removed-lines")
 
@@ -109,22 +115,33 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
     Reading only ``doc_id`` and ``place`` splits no line into words, so the table need not be stored.
     """
-    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text")).where(F.col("text").rlike(WORD))
-    return lines.withColumn("words", _words(F.col("text"))).select(
+    lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text")).where(F.col("text").rlike(LETTER))
+    hashed = lines.withColumn("text", _normalised(F.col("text"))).select(
         "doc_id",
         "place",
-        F.struct(F.xxhash64("words").alias("low"), F.xxhash64(F.lit(1), "words").alias("high")).alias("digest"),
-        F.size("words").alias("length"),
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        F.struct(F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high")).alias("digest"),
+        F.transform(F.split("text", " "), lambda word: F.hash(word)).alias("hashes"),
     )
+    return hashed.withColumn("length", F.size("hashes"))
+
+
+def _tasks_by_size(texts: DataFrame) -> int:
+    """Among how many tasks to share the lines so that the words of each fit in its memory."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(tasks_for(texts.sparkSession, n_bytes // 2**10, 2**8), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _normalised(line: Column) -> Column:
+    """The lower-cased words with a space between each two."""
+    return F.concat_ws(" ", F.regexp_extract_all(F.lower(line), F.lit(WORD_RUN), 0))
+
+
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    return F.array_remove(F.split(_normalised(line), " "), "")
 
 
 @dataclass(frozen=True)

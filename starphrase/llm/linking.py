@@ -26,7 +26,8 @@ from starphrase.llm.prefix_filter import leading_tokens
 from starphrase.operators.distribution import tasks_for
 from starphrase.operators.graph import connected_components
 from starphrase.operators.joins import hottest, join_lookup, join_salted, measure
-from starphrase.workspace import Scratch, materialize, materialize_with_totals
+from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
+from starphrase.workspace import Scratch, materialize, materialize_with_totals, temporary_results
 
 # A bucket is crowded if a sample of one node in SAMPLE_STEP puts this many in it.
 SAMPLE_STEP = 64
@@ -67,6 +68,7 @@ def later_occurrences(
     matcher: Matcher,
     scratch: Scratch,
     candidates: Callable[[DataFrame, Scratch], DataFrame] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
 
@@ -74,15 +76,25 @@ def later_occurrences(
         occurrences: ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal units), ``sketch``
             and whatever else the matcher's buckets need. The first two are read twice, and the others once.
         candidates: for buckets that depend on the whole corpus. Of the distinct units, each with its ``node`` and
-            ``copies``, it returns those that may have a link, and supplies their ``sketch`` and buckets itself.
+            ``copies``, it stores in the scratch those that may have a link, with their ``sketch`` and buckets.
+        partitions: in how many partitions ``candidates`` gets the distinct units, if that matters to it.
     """
     where = ["doc_id", "place"]
     first = F.min(F.struct(*where, *occurrences.drop("digest", *where).columns)).alias("first")
     folded = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    nodes = scratch.store(folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node")))
+    numbered = folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node"))
+    if candidates:
+        # A checkpoint copies long lists whole, whereas Parquet would encode and decode them value by value.
+        with temporary_results():
+            layout = {SHUFFLE_PARTITIONS: partitions, ADAPTIVE: False} if partitions else {}
+            with scoped_settings(occurrences.sparkSession, layout):
+                units = materialize(numbered)
+            nodes, hopeful = scratch.store(units.select(*where, "node")), candidates(units, scratch)
+    else:
+        nodes = hopeful = scratch.store(numbered)
     copies = occurrences.select(*where).join(nodes, where, "left_anti")
 
-    members = measure(_members_with_partner(candidates(nodes, scratch) if candidates else nodes, matcher, scratch))
+    members = measure(_members_with_partner(hopeful, matcher, scratch))
     if not members.n_rows:
         return copies
     tasks = tasks_for(occurrences.sparkSession, members.n_rows, CHECKS_PER_TASK)

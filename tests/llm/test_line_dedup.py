@@ -125,6 +125,38 @@ def test_outlines_spare_the_full_check_but_never_decide_for_a_link(spark, monkey
     assert similar(pairs.where("doc_id > 2")) == {3: False, 4: False}
 
 
+def test_candidate_search_shuffles_far_fewer_rows_than_there_are_words(spark):
+    lines = [[f"w{number}p{place}" for place in range(500)] for number in range(100)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "candidates")
+    try:
+        assert candidates_of(spark, [*lines, lines[7][20:]]) == {7, 100}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup("candidates") for stage in tracker.getJobInfo(job).stageIds}
+    attempts = [core.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    assert 0 < sum(attempt.shuffleWriteRecords() for attempt in attempts) < sum(map(len, lines)) / 10
+
+
+def test_frequent_and_rare_runs_of_words_count_together(spark, monkeypatch):
+    for name, value in {"SAMPLE_STEP": 2, "FREQUENT_IN_SAMPLE": 8, "ROW_BITS": 3}.items():
+        monkeypatch.setattr(f"starphrase.llm.edit_candidates.{name}", value)
+    common = [f"c{place}" for place in range(9)]
+    lines = [[*common, *[f"w{number}p{place}" for place in range(41)]] for number in range(60)]
+    # Every fifth word is changed, so the two lines have hardly a run to spare, and the first ones are frequent.
+    near_copy = ["new" if place % 5 == 4 else word for place, word in enumerate(lines[37])]
+    assert candidates_of(spark, [*lines, near_copy]) == {37, 60}
+
+
+def test_words_are_split_alike_in_every_script(spark):
+    lines = [" a  b ,c. ", "½ µm²ª_x×y÷z", "abcЖук жукabc 𝒜b e\u0301 \u0301", "a\tb\xa0c\xadd", "...", ""]
+    lines += [joint.join(map(chr, range(0x180))) for joint in ("", " ")]
+    rows = table(spark, "text string", [(line,) for line in lines])
+    assert dict(rows.select("text", line_dedup._words(F.col("text"))).collect()) == {n: words_of(n) for n in lines}
+
+
 def test_fingerprints_of_short_and_very_long_lines(spark):
     lines = ["One", "two words", prose(3, 500), " ".join(f"w{number}" for number in range(40_000))]
     found = line_fingerprints(table(spark, "doc_id bigint, text string", [(0, "\n".join([*lines, "...", ""]))]))
