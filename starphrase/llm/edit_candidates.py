@@ -7,12 +7,13 @@ that shares too few grams with the whole corpus has none. Hashes that collide ad
 
 Most grams occur once, and a shuffled row for each would cost more than all other work. So a mention of a gram is
 packed into one number, and these travel in lists, one for each cell of gram hashes. Sorting a list shows what recurs.
+The number also tells about how long the sequence is, so a gram counts only where a sequence of like length has it too.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,9 @@ FREQUENT_IN_SAMPLE = 32
 ROW_BITS = 33
 # Nodes are hashed to this many bits, which leaves room to add the hashes up.
 HOLDER_BITS = 36
+# Lengths are graded by their logarithm, with so many grades to a doubling. The last grade takes all longer ones.
+GRADES_PER_DOUBLING = 16
+GRADE_BITS = 8
 PARITY_LANES = 16
 ROUNDING = 1e-6
 
@@ -51,138 +55,219 @@ def edit_candidates(nodes: DataFrame, scratch: Scratch, min_similarity: float) -
         nodes: a stored table of ``node`` (a row number or a generated id), ``copies``, the ``length`` in words and
             the words' ``hashes``. The words of one partition must fit in a task's memory.
     """
-    gram_words = max(q for q in range(1, GRAM_WORDS + 1) if q * (1 - min_similarity) <= 1)
-    # With this much padding a gram is always left unspoilt. More would add very frequent grams of a single word.
-    padding = min(gram_words - 1, math.ceil(gram_words / 2))
-    n_grams = F.col("length") + (2 * padding - gram_words + 1)
-    n_needed = F.ceil(n_grams - F.col("length") * (gram_words * (1 - min_similarity)) - ROUNDING)
-    needs = nodes.select("node", F.greatest(n_needed, F.lit(1)).cast("int").alias("n_needed"))
+    mentions = _Mentions.of(nodes, _Grams(min_similarity))
     with Scratch(nodes.sparkSession, "grams") as own:
-        shared = _shared_grams(_Mentions.of(nodes, gram_words, padding, n_grams), own)
-        members = _without_covered_buckets(own.store(_leading(shared, needs)), own)
+        shared = _shared_grams(mentions, _frequent_grams(mentions, own), own)
+        members = _without_covered_buckets(own.store(_leading(shared, mentions)), own)
         listed = _with_overlaps_united(members, own).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
         listed = own.store(listed)
         found = nodes.join(broadcast_if_small(listed.select("node")), "node")
         return scratch.store(_sketches(found).join(listed, "node"))
 
 
-def highest_similarity(sketch: Column, other: Column) -> Column:
-    """A bound on the edit similarity: a changed word flips two parities at most, and an added or lost word one."""
+def may_reach(sketch: Column, other: Column, min_similarity: float) -> Column:
+    """Whether two sketches allow an edit similarity. The cheaper bounds are tried first.
+
+    A changed word leaves two words without a match, and an added or lost word one. Each of those flips one parity
+    and moves one balance by one. Parities tell varied texts apart, and balances those that repeat a few words.
+    """
     longer, gap = F.greatest(sketch["length"], other["length"]), F.abs(sketch["length"] - other["length"])
     flipped = sum(F.bit_count(sketch[f"lane_{n}"].bitwiseXOR(other[f"lane_{n}"])) for n in range(PARITY_LANES))
-    return (longer - F.greatest(gap, (flipped + gap) / 2)) / longer
+    moves = F.zip_with(sketch["balances"], other["balances"], lambda a, b: F.abs(a - b))
+    moved = F.aggregate(moves, F.lit(0).cast("bigint"), lambda total, move: total + move)
+
+    def allows(n_edits: Column) -> Column:
+        return (longer - n_edits) / longer >= min_similarity
+
+    return allows(gap) & allows((flipped + gap) / 2) & allows((moved + gap) / 2)
 
 
 def _sketches(nodes: DataFrame) -> DataFrame:
-    """The length, and for each class of word hashes a bit that says whether an odd number of words fall in it."""
+    """The length, and for each class of word hashes a bit that says whether an odd number of words fall in it.
+
+    Each lane of 64 classes also has a balance: the words in one half of its classes less those in the other.
+    """
     words = nodes.select("node", "copies", "length", F.explode("hashes").alias("word"))
-    bits = words.selectExpr("*", f"pmod(word >> 6, {PARITY_LANES}) AS lane", "shiftleft(1L, word & 63) AS bit")
+    bits = words.selectExpr(
+        "*", f"pmod(word >> 6, {PARITY_LANES}) AS lane", "shiftleft(1L, word & 63) AS bit", "(word & 2) - 1 AS side"
+    )
     lanes = [F.expr(f"bit_xor(IF(lane = {lane}, bit, 0L))").alias(f"lane_{lane}") for lane in range(PARITY_LANES)]
-    sketch = F.struct(F.max("length").alias("length"), *lanes)
+    balances = [F.expr(f"int(sum(IF(lane = {lane}, side, 0)))") for lane in range(PARITY_LANES)]
+    sketch = F.struct(F.max("length").alias("length"), *lanes, F.array(*balances).alias("balances"))
     return bits.groupBy("node").agg(F.max("copies").alias("copies"), sketch.alias("sketch"))
 
 
+@dataclass(frozen=True)
+class _Grams:
+    """How sequences are cut into grams for an edit similarity, and what similar ones then have in common."""
+
+    min_similarity: float
+
+    @property
+    def n_words(self) -> int:
+        return max(q for q in range(1, GRAM_WORDS + 1) if q * (1 - self.min_similarity) <= 1)
+
+    @property
+    def padding(self) -> int:
+        """With this much a gram is always left unspoilt. More would add very frequent grams of a single word."""
+        return min(self.n_words - 1, math.ceil(self.n_words / 2))
+
+    @property
+    def grades_apart(self) -> int:
+        """By how much the length grades of similar sequences can differ."""
+        return math.ceil(-GRADES_PER_DOUBLING * math.log2(self.min_similarity) + ROUNDING)
+
+    def count(self, length: Column) -> Column:
+        return length + (2 * self.padding - self.n_words + 1)
+
+    def n_needed(self, length: Column) -> Column:
+        """How many grams a sequence of at least this length shares with every similar one."""
+        n_spoilt = length * (self.n_words * (1 - self.min_similarity))
+        return F.greatest(F.ceil(self.count(length) - n_spoilt - ROUNDING), F.lit(1))
+
+
 @dataclass(frozen=True)
 class _Mentions:
-    """The ``rows`` of ``node`` and ``gram``, their ``total``, and how the two are packed into one number.
+    """The ``rows`` of every gram of every node, their ``total``, and how one is packed into a number.
 
-    The node takes the low bits, without the gap that generated ids have. The rest keep their part of the gram's hash.
+    A row has the ``node``, hashes of the ``gram`` and of its ``opening`` words, and the ``holder``: the node's length
+    grade, followed by the node without the gap that generated ids have. The holder takes the low bits of a packed
+    mention. The rest, its key, keep their part of the gram's hash.
     """
 
     rows: DataFrame
+    grams: _Grams
     total: int
     n_partitions: int
     node_bits: int
 
     @classmethod
-    def of(cls, nodes: DataFrame, gram_words: int, padding: int, n_grams: Column) -> _Mentions:
-        sizes = nodes.agg(F.sum(n_grams), F.max("node"), F.max(F.col("node").bitwiseAND(2**ROW_BITS - 1))).first()
+    def of(cls, nodes: DataFrame, grams: _Grams) -> _Mentions:
+        n_grams, row = grams.count(F.col("length")), F.col("node").bitwiseAND(2**ROW_BITS - 1)
+        sizes = nodes.agg(F.sum(n_grams), F.max("node"), F.max(row)).first()
         total, last_node, last_row = (size or 1 for size in sizes)
         n_partitions = (last_node >> ROW_BITS) + 1
-        starts = F.explode(F.sequence(F.lit(-padding), n_grams - padding - 1)).alias("start")
-        words = [F.coalesce(F.get("hashes", F.col("start") + step), F.lit(0)) for step in range(gram_words)]
-        rows = nodes.select("*", starts).select("node", F.xxhash64(*words).alias("gram"))
-        return cls(rows, total, n_partitions, ((last_row + 1) * n_partitions).bit_length())
+        node_bits = ((last_row + 1) * n_partitions).bit_length()
+        grade = F.least(F.floor(GRADES_PER_DOUBLING * F.log2("length")), F.lit(2**GRADE_BITS - 1))
+        holder = F.shiftleft(grade, node_bits) + row * n_partitions + F.shiftright("node", ROW_BITS)
+
+        starts = F.explode(F.sequence(F.lit(-grams.padding), n_grams - grams.padding - 1)).alias("start")
+        words = [F.coalesce(F.get("hashes", F.col("start") + step), F.lit(0)) for step in range(grams.n_words)]
+        rows = nodes.select("*", computed_once(holder=holder)).select("*", starts)
+        rows = rows.select("node", "holder", F.xxhash64(*words).alias("gram"), F.hash(*words[:2]).alias("opening"))
+        return cls(rows, grams, total, n_partitions, node_bits)
+
+    def key(self, gram: Column) -> Column:
+        return gram.bitwiseAND(-(2 ** (self.node_bits + GRADE_BITS)))
 
-    def packed(self) -> Column:
-        node = F.col("node").bitwiseAND(2**ROW_BITS - 1) * self.n_partitions + F.shiftright("node", ROW_BITS)
-        return F.col("gram").bitwiseAND(-(2**self.node_bits)).bitwiseOR(node)
+    def holder(self, packed: Column) -> Column:
+        return packed.bitwiseAND(2 ** (self.node_bits + GRADE_BITS) - 1)
 
-    def node(self, part: Column) -> Column:
-        """The node that the low bits of a packed mention stand for."""
+    def node(self, holder: Column) -> Column:
+        part = holder.bitwiseAND(2**self.node_bits - 1)
         row = F.call_function("div", part, F.lit(self.n_partitions))
         return F.shiftleft(part % self.n_partitions, ROW_BITS) + row
 
+    def least_length(self, holder: Column) -> Column:
+        return F.ceil(F.pow(2.0, F.shiftright(holder, self.node_bits) / GRADES_PER_DOUBLING) - ROUNDING)
+
+    def is_like_in_length(self, holder: Column, other: Column) -> Column:
+        apart = F.abs(F.shiftright(holder, self.node_bits) - F.shiftright(other, self.node_bits))
+        return apart <= self.grams.grades_apart
+
     def is_same_gram(self, packed: Column, other: Column) -> Column:
-        return F.shiftright(packed.bitwiseXOR(other), self.node_bits).eqNullSafe(0)
+        return self.key(packed.bitwiseXOR(other)).eqNullSafe(0)
 
     def bucket(self, count: Column, holders: Column) -> Column:
         """Named after the nodes that have the gram, so the many grams of one shared passage make one bucket."""
         n_bits = self.total.bit_length() + SPARE_BITS
         name = F.shiftrightunsigned(F.xxhash64(holders), 64 - n_bits)
-        return (F.shiftleft(F.floor(4 * F.log2(count)), n_bits) + name).alias("bucket")
-
+        return F.shiftleft(F.floor(4 * F.log2(count)), n_bits) + name
 
-def _shared_grams(mentions: _Mentions, scratch: Scratch) -> DataFrame:
-    """The grams that recur: a ``node``, a ``bucket`` that is less for rarer grams, and a ``count`` of mentions.
 
-    A frequent gram would swell its cell. A sample proves that it recurs, so all its mentions get their bucket by
-    broadcast. The sample only decides which way a gram takes.
-    """
+def _frequent_grams(mentions: _Mentions, scratch: Scratch) -> DataFrame:
+    """The ``key`` and the ``known`` bucket of grams that a sample proves to be frequent, marked for broadcast."""
     sample = mentions.rows.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_STEP)) == 0)
     holders = F.sum(F.shiftright(F.xxhash64("node"), 64 - HOLDER_BITS)).alias("holders")
-    counted = sample.groupBy("gram").agg(F.count("*").alias("count"), holders)
-    bucket = mentions.bucket(F.col("count") * SAMPLE_STEP, F.col("holders"))
-    frequent = scratch.store(counted.where(F.col("count") >= FREQUENT_IN_SAMPLE).select("gram", "count", bucket))
-    if frequent.isEmpty():
-        return _recurring(mentions, scratch)
-    hot = hottest(frequent, "count")
-    others = _recurring(replace(mentions, rows=mentions.rows.join(hot, "gram", "left_anti")), scratch)
-    return others.unionByName(scratch.store(mentions.rows.join(hot, "gram").groupBy("node", "bucket").count()))
-
-
-def _recurring(mentions: _Mentions, scratch: Scratch) -> DataFrame:
-    """``node``, ``bucket`` and ``count`` of the mentions that stand beside one of the same gram in a sorted cell."""
+    counted = sample.groupBy(mentions.key(F.col("gram")).alias("key")).agg(F.count("*").alias("count"), holders)
+    known = mentions.bucket(F.col("count") * SAMPLE_STEP, F.col("holders")).alias("known")
+    frequent = counted.where(F.col("count") >= FREQUENT_IN_SAMPLE).select("key", "count", known)
+    return hottest(scratch.store(frequent), "count")
+
+
+def _shared_grams(mentions: _Mentions, frequent: DataFrame, scratch: Scratch) -> DataFrame:
+    """The grams that recur: a ``holder``, a ``bucket`` that is less for rarer grams, and a ``count`` of mentions.
+
+    A frequent gram would swell its cell. As its bucket is known, its mentions are dealt by node over further cells,
+    which have negative numbers. So the sample only decides which way a gram takes.
+    """
     spark = mentions.rows.sparkSession
     n_passes = min(MAX_PASSES, math.ceil(mentions.total / GRAMS_PER_PASS))
     tasks = max(tasks_for(spark, mentions.total // n_passes), mentions.total // n_passes // GRAMS_PER_TASK)
-    n_cells = n_passes * tasks * CELLS_PER_TASK
-    celled = mentions.rows.select(F.pmod("gram", F.lit(n_cells)).alias("cell"), mentions.packed().alias("packed"))
-
-    def reaches(offset: Column | int) -> Column:
-        return mentions.is_same_gram(F.col("packed"), F.get("sorted", F.col("place") + offset))
+    n_cells = tasks * CELLS_PER_TASK
+    by_gram, by_node = (F.pmod(value, F.lit(n_cells)) for value in (F.col("gram"), F.xxhash64("holder")))
+    cell = F.when(F.isnull("known"), by_gram).otherwise(-1 - by_node).alias("cell")
 
     def shared(number: int) -> DataFrame:
-        cells = celled.where(F.col("cell") % n_passes == number).groupBy("cell")
-        cells = cells.agg(F.collect_list("packed").alias("packed")).select(computed_once(sorted=F.sort_array("packed")))
-        placed = cells.select("sorted", F.posexplode("sorted").alias("place", "packed"))
-        starts = placed.where(reaches(1) & ~reaches(-1))
-        # A gram's mentions end before the first power of four that they do not reach.
-        bound = F.coalesce(*[F.when(~reaches(4**power), 4**power) for power in range(1, 10)], F.size("sorted"))
-        runs = starts.withColumn("size", F.explode(F.sequence(F.lit(2), bound)))
-        runs = runs.where(reaches(F.col("size") - 1) & ~reaches(F.col("size")))
-        runs = runs.select(computed_once(run=F.slice("sorted", F.col("place") + 1, F.col("size"))))
-        holders = F.transform("run", lambda packed: packed.bitwiseAND(2**mentions.node_bits - 1))
+        rows = mentions.rows.where(F.pmod("opening", F.lit(n_passes)) == number)
+        rows = rows.withColumn("key", mentions.key(F.col("gram"))).join(frequent, "key", "left")
+        cells = rows.select(cell, F.col("key").bitwiseOR(F.col("holder")).alias("packed")).groupBy("cell")
+        runs = _runs(cells.agg(F.collect_list("packed").alias("packed")), mentions).join(frequent, "key", "left")
         # The grams of one passage are scattered over the cells, so counting them ahead of the shuffle saves nothing.
-        counted = runs.select(holders.alias("holders")).repartition(tasks, "holders").groupBy("holders").count()
-        named = counted.select("*", mentions.bucket(F.size("holders"), F.col("holders")))
-        held = named.select("bucket", "count", F.explode("holders").alias("part"))
-        return scratch.store(held.select(mentions.node(F.col("part")).alias("node"), "bucket", "count"))
+        counted = runs.repartition(tasks, "holders").groupBy("holders", "known").count()
+        return scratch.store(_holdings(counted, mentions))
 
     # Tasks that are never merged can keep their lists in memory. In a fused stage, the rows of a list do not copy it.
-    settings = {SHUFFLE_PARTITIONS: tasks, ADAPTIVE: False, LISTS_IN_MEMORY: n_cells + 1, FUSED_STAGES: True}
+    settings = {SHUFFLE_PARTITIONS: tasks, ADAPTIVE: False, LISTS_IN_MEMORY: 2 * n_cells + 1, FUSED_STAGES: True}
     with scoped_settings(spark, settings):
         return reduce(DataFrame.unionByName, map(shared, range(n_passes)))
 
 
-def _leading(shared: DataFrame, needs: DataFrame) -> DataFrame:
-    """Each ``node`` in every ``bucket`` that, with its commoner ones, holds the ``n_needed`` mentions."""
-    shared = shared.repartition("node")
-    totals = shared.groupBy("node").agg(F.sum("count").alias("total"))
-    hopeful = totals.join(needs.hint("shuffle_hash"), "node").where(F.col("total") >= F.col("n_needed"))
-    n_left = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("bucket")))
-    ranked = shared.join(hopeful.hint("shuffle_hash"), "node").withColumn("n_left", n_left)
-    return ranked.where(F.col("n_left") >= F.col("n_needed")).select("node", "bucket").distinct()
+def _runs(cells: DataFrame, mentions: _Mentions) -> DataFrame:
+    """The ``key`` and sorted ``holders`` of each gram of a cell that is frequent or recurs there."""
+
+    def beside(offset: Column | int) -> Column:
+        return F.get("sorted", F.col("place") + offset)
+
+    def reaches(offset: Column | int) -> Column:
+        return mentions.is_same_gram(F.col("packed"), beside(offset))
+
+    cells = cells.select("cell", computed_once(sorted=F.sort_array("packed")))
+    placed = cells.select("*", F.posexplode("sorted").alias("place", "packed"))
+    # Most grams that recur by chance do so once, and in a node of quite another length.
+    recurs = reaches(1) & (reaches(2) | mentions.is_like_in_length(F.col("packed"), beside(1)))
+    starts = placed.where((recurs | (F.col("cell") < 0)) & ~reaches(-1))
+    # A gram's mentions end before the first power of four that they do not reach.
+    bound = F.coalesce(*[F.when(~reaches(4**power), 4**power) for power in range(1, 10)], F.size("sorted"))
+    runs = starts.withColumn("size", F.explode(F.sequence(F.lit(1), bound)))
+    runs = runs.where(reaches(F.col("size") - 1) & ~reaches(F.col("size")))
+    runs = runs.select("packed", computed_once(run=F.slice("sorted", F.col("place") + 1, F.col("size"))))
+    return runs.select(mentions.key(F.col("packed")).alias("key"), F.transform("run", mentions.holder).alias("holders"))
+
+
+def _holdings(counted: DataFrame, mentions: _Mentions) -> DataFrame:
+    """``holder``, ``bucket`` and ``count`` for the ``holders`` that may have one of like length to share it with.
+
+    A holder that repeats a gram gets just two rows, whose counts add up to the distance between the two.
+    """
+    holder, place = F.col("holder"), F.col("place")
+    bucket = F.coalesce("known", mentions.bucket(F.size("holders"), F.col("holders")))
+    named = counted.select("*", computed_once(bucket=bucket))
+    held = named.select("*", F.posexplode("holders").alias("place", "holder"))
+    neighbours = [F.get("holders", place + step) for step in (-1, 1)]
+    is_first, is_last = (~holder.eqNullSafe(neighbour) for neighbour in neighbours)
+    like_previous, like_next = (mentions.is_like_in_length(holder, neighbour) for neighbour in neighbours)
+    times = F.when(is_last, place + 1).otherwise(0) - F.when(is_first, place).otherwise(0)
+    held = held.where((is_first | is_last) & (F.isnotnull("known") | like_previous | like_next))
+    return held.select("holder", "bucket", (F.col("count") * times).alias("count"))
+
+
+def _leading(shared: DataFrame, mentions: _Mentions) -> DataFrame:
+    """Each ``node`` in every ``bucket`` that, with its commoner ones, holds the mentions that the node needs."""
+    n_left = F.sum("count").over(Window.partitionBy("holder").orderBy(F.desc("bucket")))
+    n_needed = mentions.grams.n_needed(mentions.least_length(F.col("holder")))
+    leading = shared.withColumn("n_left", n_left).where(F.col("n_left") >= n_needed).select("holder", "bucket")
+    return leading.distinct().select(mentions.node(F.col("holder")).alias("node"), "bucket")
 
 
 def _without_covered_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -10,6 +10,7 @@ in few bits agree on whole blocks of them (Manku, Jain and Das Sarma, 2007), so
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -18,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starphrase.llm.corpus import attach, computed_once, texts_of
-from starphrase.llm.edit_candidates import ROUNDING, edit_candidates, highest_similarity
-from starphrase.llm.linking import later_occurrences
+from starphrase.llm.edit_candidates import ROUNDING, edit_candidates, may_reach
+from starphrase.llm.linking import first_occurrences
 from starphrase.operators.distribution import tasks_for
+from starphrase.operators.joins import narrow_to_changes
+from starphrase.settings import PARQUET_DICTIONARIES, scoped_settings
 from starphrase.workspace import Scratch, keep
 
 LETTER = r"[\p{L}\p{N}\p{M}]"
@@ -37,6 +40,8 @@ CHANCE_BUCKET_SIZE = 128
 MAX_KEY_BLOCKS = 4
 FIRST_SYMBOL = 0xE000
 OUTLINE_SYMBOLS = 128
+# Beyond this many words, comparing them in place is much cheaper than the edit distance of their outlines.
+SHORT_LINE_WORDS = 100
 
 
 def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = 0.8) -> DataFrame:
@@ -60,25 +65,28 @@ def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity
     if max_distance is None and min_similarity <= 0:
         raise ValueError("min_similarity must be above 0, or every line would repeat the first")
     spark, texts = docs.sparkSession, texts_of(docs)
-    with Scratch(spark, "lines") as scratch:
+    # The tables set aside hold hashes and ids, for which building dictionaries would be wasted work.
+    with Scratch(spark, "lines") as scratch, scoped_settings(spark, {PARQUET_DICTIONARIES: False}):
         if max_distance is None:
             lines, matcher = _hashed_lines(texts), _EditMatcher(texts, BITS, min_similarity)
             candidates = partial(edit_candidates, min_similarity=min_similarity)
-            later = later_occurrences(lines, matcher, scratch, candidates, _tasks_by_size(texts))
+            firsts = first_occurrences(lines, matcher, scratch, candidates, _tasks_by_size(texts))
         else:
             lines, matcher = scratch.store(line_fingerprints(texts)), _LineMatcher(texts, max_distance, min_similarity)
-            later = later_occurrences(lines, matcher, scratch)
-        removals = later.groupBy("doc_id").agg(F.collect_list("place").alias("removed"))
-        removals = keep(removals, "removed-lines")
-
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    split = attach(texts, removals, "left").select("doc_id", computed_once(lines=_lines(), removed=removed))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    return split.select(
+            firsts = first_occurrences(lines, matcher, scratch)
+        # A document's lines are scattered, so listing them ahead of the shuffle saves nothing.
+        listed = firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("firsts"))
+        listed = keep(listed, "first-lines")
+
+    places = F.coalesce("firsts", F.array().cast("array<int>"))
+    split = attach(texts, listed, "left").select("doc_id", computed_once(lines=_lines(), firsts=places))
+    others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "firsts")
+    wordless = F.filter(others, lambda place: ~F.col("lines")[place].rlike(LETTER))
+    return split.withColumn("kept", F.sort_array(F.concat("firsts", wordless))).select(
         "doc_id",
-        F.array_join(F.transform(kept, lambda place: F.col("lines")[place]), "\n").alias("text"),
+        F.concat_ws("\n", F.transform("kept", lambda place: F.col("lines")[place])).alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
-        F.size("removed").cast("bigint").alias("n_removed"),
+        (F.size("lines") - F.size("kept")).cast("bigint").alias("n_removed"),
     )
 
 
@@ -111,10 +119,7 @@ def _simhashes(lines: DataFrame, counter_bits: int) -> DataFrame:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest``, ``length`` and its words' ``hashes``.
-
-    Reading only ``doc_id`` and ``place`` splits no line into words, so the table need not be stored.
-    """
+    """Each line that has a word: ``doc_id``, ``place``, a 128-bit ``digest``, ``length`` and its words' ``hashes``."""
     lines = texts.select("doc_id", F.posexplode(_lines()).alias("place", "text")).where(F.col("text").rlike(LETTER))
     hashed = lines.withColumn("text", _normalised(F.col("text"))).select(
         "doc_id",
@@ -144,6 +149,11 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(_normalised(line), " "), "")
 
 
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The result of ``body`` for a costly value, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 @dataclass(frozen=True)
 class _LineMatcher:
     texts: DataFrame
@@ -168,7 +178,8 @@ class _LineMatcher:
         return F.bit_count(sketch.bitwiseXOR(other)) <= self.max_distance
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
-        split = attach(self.texts, wanted).select("doc_id", "units", computed_once(lines=_lines()))
+        texts, wanted = narrow_to_changes(self.texts, wanted, ["doc_id"])
+        split = attach(texts, wanted).select("doc_id", "units", computed_once(lines=_lines()))
         units = split.select("doc_id", "lines", F.inline("units"))
         return units.withColumn("content", _words(F.col("lines")[F.col("place")])).drop("lines")
 
@@ -178,26 +189,42 @@ class _LineMatcher:
     def is_similar(self, content: Column, other: Column) -> Column:
         """Bounds that take linear time settle most pairs before the edit distance is needed."""
         longer = F.greatest(F.size(content), F.size(other))
-        shorter = F.least(F.size(content), F.size(other))
-        forward = F.zip_with(content, other, lambda a, b: a.eqNullSafe(b))
-        backward = F.zip_with(F.reverse(content), F.reverse(other), lambda a, b: a.eqNullSafe(b))
-        in_place = F.size(F.array_remove(forward, False))
-        at_ends = F.least(F.array_position(forward, False) + F.array_position(backward, False) - 2, shorter)
 
-        def symbol(word: Column) -> Column:
-            return F.lpad(F.hex(FIRST_SYMBOL + F.array_position(content, word)), 8, "0")
+        def symbol(word: Column, vocabulary: Column) -> Column:
+            return F.lpad(F.hex(FIRST_SYMBOL + F.array_position(vocabulary, word)), 8, "0")
 
-        def spelled(words: Column) -> Column:
+        def spelled(words: Column, vocabulary: Column) -> Column:
             # One character for each word, so that the built-in edit distance counts words.
-            return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32")
+            symbols = F.transform(words, lambda word: symbol(word, vocabulary))
+            return F.decode(F.unhex(F.array_join(symbols, "")), "UTF-32")
+
+        def distance(vocabulary: Column) -> Column:
+            return self._distance(spelled(content, vocabulary), spelled(other, vocabulary), longer)
 
-        def is_enough(n_kept: Column) -> Column:
-            return n_kept / longer >= self.min_similarity
+        def is_close(n_edits: Column) -> Column:
+            return (n_edits >= 0) & ((longer - n_edits) / longer >= self.min_similarity)
 
-        distance = F.levenshtein(spelled(content), spelled(other))
         at_most = F.least(*[F.size(a) - F.size(F.array_except(a, b)) for a, b in ((content, other), (other, content))])
-        is_close = is_enough(at_most) & is_enough(longer - distance)
-        return is_enough(shorter) & (is_enough(in_place) | is_enough(at_ends) | is_close)
+        is_far = at_most / longer < self.min_similarity
+        settled = F.when(self._is_plainly_similar(content, other), True).when(is_far, False)
+        return settled.otherwise(_using(_using(F.array_distinct(content), distance), is_close))
+
+    def _is_plainly_similar(self, words: Column, other: Column) -> Column:
+        """Whether enough words stand in the same places, or before the first and after the last difference."""
+        longer, shorter = F.greatest(F.size(words), F.size(other)), F.least(F.size(words), F.size(other))
+        backward = F.zip_with(F.reverse(words), F.reverse(other), lambda a, b: a.eqNullSafe(b))
+
+        def is_enough(forward: Column) -> Column:
+            in_place = F.size(F.array_remove(forward, False))
+            at_ends = F.least(F.array_position(forward, False) + F.array_position(backward, False) - 2, shorter)
+            return (in_place / longer >= self.min_similarity) | (at_ends / longer >= self.min_similarity)
+
+        return _using(F.zip_with(words, other, lambda a, b: a.eqNullSafe(b)), is_enough)
+
+    def _distance(self, symbols: Column, other: Column, longer: Column) -> Column:
+        """The edit distance of two strings, or -1 if it is beyond what similar lines can have."""
+        most_edits = F.floor(longer * max(0.0, 1 - self.min_similarity) + ROUNDING).cast("int")
+        return F.call_function("levenshtein", symbols, other, most_edits)
 
     def may_be_similar(self, length: Column, n_own: Column, n_other: Column) -> Column:
         n_kept = length - n_own
@@ -211,7 +238,7 @@ class _EditMatcher(_LineMatcher):
         return F.col("buckets")
 
     def is_near(self, sketch: Column, other: Column) -> Column:
-        return highest_similarity(sketch, other) >= self.min_similarity
+        return may_reach(sketch, other, self.min_similarity)
 
     def with_content(self, wanted: DataFrame) -> DataFrame:
         """The ``words`` as 64-bit hashes, which compare faster than strings, and an ``outline`` of a byte for each."""
@@ -226,7 +253,8 @@ class _EditMatcher(_LineMatcher):
 
     def is_similar(self, content: Column, other: Column) -> Column:
         """Outlines are never further apart than their words, so only pairs with close outlines need the full check."""
-        longer = F.greatest(F.size(content["words"]), F.size(other["words"]))
-        most_edits = F.floor(longer * max(0.0, 1 - self.min_similarity) + ROUNDING).cast("int")
-        is_close = F.call_function("levenshtein", content["outline"], other["outline"], most_edits) >= 0
-        return F.when(is_close, super().is_similar(content["words"], other["words"])).otherwise(False)
+        words = content["words"], other["words"]
+        longer = F.greatest(*map(F.size, words))
+        is_plain = F.when(longer > SHORT_LINE_WORDS, self._is_plainly_similar(*words))
+        is_close = self._distance(content["outline"], other["outline"], longer) >= 0
+        return F.when(is_plain, True).when(is_close, super().is_similar(*words)).otherwise(False)

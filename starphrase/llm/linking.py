@@ -26,7 +26,7 @@ from starphrase.llm.prefix_filter import leading_tokens
 from starphrase.operators.distribution import tasks_for
 from starphrase.operators.graph import connected_components
 from starphrase.operators.joins import hottest, join_lookup, join_salted, measure
-from starphrase.settings import ADAPTIVE, SHUFFLE_PARTITIONS, scoped_settings
+from starphrase.settings import ADAPTIVE, RELEASE_SHUFFLES, SHUFFLE_PARTITIONS, scoped_settings, unless_set
 from starphrase.workspace import Scratch, materialize, materialize_with_totals, temporary_results
 
 # A bucket is crowded if a sample of one node in SAMPLE_STEP puts this many in it.
@@ -39,6 +39,7 @@ TANGLED_NODES = 64
 WORTH_SPLITTING = 1024
 TILE_NODES = 128
 CHECKS_PER_TASK = 1000
+WHERE = ["doc_id", "place"]
 
 
 class Matcher(Protocol):
@@ -63,41 +64,60 @@ class Matcher(Protocol):
         """Whether that check can hold if ``n_own`` of ``length`` tokens, and ``n_other`` there, have no match."""
 
 
-def later_occurrences(
+def later_occurrences(occurrences: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
+
+    Args:
+        occurrences: ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal units), ``sketch``
+            and whatever else the matcher's buckets need. The first two are read twice, and the others once.
+    """
+    nodes = scratch.store(_distinct_units(occurrences))
+    copies = occurrences.select(*WHERE).join(nodes, WHERE, "left_anti")
+    return copies.unionByName(_near_copies(nodes, nodes, matcher, scratch))
+
+
+def first_occurrences(
     occurrences: DataFrame,
     matcher: Matcher,
     scratch: Scratch,
     candidates: Callable[[DataFrame, Scratch], DataFrame] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``doc_id`` and ``place`` of every occurrence but the first of its group, which is the least by those two.
+    """``doc_id`` and ``place`` of the occurrences that ``later_occurrences`` leaves out. They are read only once.
 
     Args:
-        occurrences: ``doc_id``, ``place`` (unique in its document), ``digest`` (equal for equal units), ``sketch``
-            and whatever else the matcher's buckets need. The first two are read twice, and the others once.
         candidates: for buckets that depend on the whole corpus. Of the distinct units, each with its ``node`` and
             ``copies``, it stores in the scratch those that may have a link, with their ``sketch`` and buckets.
         partitions: in how many partitions ``candidates`` gets the distinct units, if that matters to it.
     """
-    where = ["doc_id", "place"]
-    first = F.min(F.struct(*where, *occurrences.drop("digest", *where).columns)).alias("first")
-    folded = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
-    numbered = folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node"))
+    spark = occurrences.sparkSession
     if candidates:
         # A checkpoint copies long lists whole, whereas Parquet would encode and decode them value by value.
         with temporary_results():
             layout = {SHUFFLE_PARTITIONS: partitions, ADAPTIVE: False} if partitions else {}
-            with scoped_settings(occurrences.sparkSession, layout):
-                units = materialize(numbered)
-            nodes, hopeful = scratch.store(units.select(*where, "node")), candidates(units, scratch)
+            # Spark frees the shuffle behind a checkpoint only if it was told to when the table was defined.
+            with scoped_settings(spark, layout | unless_set(spark, {RELEASE_SHUFFLES: True})):
+                units = materialize(_distinct_units(occurrences))
+            nodes, hopeful = scratch.store(units.select(*WHERE, "node")), candidates(units, scratch)
     else:
-        nodes = hopeful = scratch.store(numbered)
-    copies = occurrences.select(*where).join(nodes, where, "left_anti")
+        nodes = hopeful = scratch.store(_distinct_units(occurrences))
+    return nodes.select(*WHERE).join(_near_copies(nodes, hopeful, matcher, scratch), WHERE, "left_anti")
+
+
+def _distinct_units(occurrences: DataFrame) -> DataFrame:
+    """The first occurrence of each digest, with its number of ``copies`` and a ``node`` to name it."""
+    first = F.min(F.struct(*WHERE, *occurrences.drop("digest", *WHERE).columns)).alias("first")
+    # Spark sorts the rows by their keys, which is much quicker if those start with a plain number.
+    folded = occurrences.groupBy(F.xxhash64("digest"), "digest").agg(first, F.count("*").alias("copies"))
+    return folded.select("first.*", "copies", F.monotonically_increasing_id().alias("node"))
+
 
+def _near_copies(nodes: DataFrame, hopeful: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``place`` of the nodes that links among the hopeful ones connect to an earlier node."""
     members = measure(_members_with_partner(hopeful, matcher, scratch))
     if not members.n_rows:
-        return copies
-    tasks = tasks_for(occurrences.sparkSession, members.n_rows, CHECKS_PER_TASK)
+        return nodes.select(*WHERE).limit(0)
+    tasks = tasks_for(nodes.sparkSession, members.n_rows, CHECKS_PER_TASK)
     placed = materialize(_with_neighbours(members.rows.coalesce(tasks), tasks).coalesce(tasks))
     contents = scratch.store(matcher.with_content(_wanted_units(placed, nodes)))
 
@@ -106,9 +126,9 @@ def later_occurrences(
     unsettled = _unsettled(placed, components, contents, matcher, scratch, tasks)
     components = _merged(components, _remaining_links(unsettled, matcher), tasks)
 
-    linked = components.join(contents.select("node", *where), "node")
-    firsts = linked.groupBy("component").agg(F.min(F.struct(*where)).alias("first")).select("first.*")
-    return copies.unionByName(linked.select(*where).join(firsts, where, "left_anti"))
+    linked = components.join(contents.select("node", *WHERE), "node")
+    firsts = linked.groupBy("component").agg(F.min(F.struct(*WHERE)).alias("first")).select("first.*")
+    return linked.select(*WHERE).join(firsts, WHERE, "left_anti")
 
 
 def _members_with_partner(nodes: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:

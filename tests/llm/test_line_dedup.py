@@ -1,7 +1,10 @@
 """Fuzzy line deduplication against a comparison of all pairs of lines."""
 
 import random
+import time
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 import regex
@@ -150,6 +153,61 @@ def test_frequent_and_rare_runs_of_words_count_together(spark, monkeypatch):
     assert candidates_of(spark, [*lines, near_copy]) == {37, 60}
 
 
+def test_an_excerpt_is_a_candidate_only_if_it_is_about_as_long_as_its_line(spark):
+    lines = [[f"w{length}p{place}" for place in range(length)] for length in [*range(5, 330), 70_000]]
+    assert len(candidates_of(spark, [*lines, *[line[len(line) // 5 :] for line in lines]])) == 2 * len(lines)
+    assert candidates_of(spark, [*lines, *[line[: len(line) // 2] for line in lines]]) == set()
+
+
+def test_sketches_tell_apart_lines_that_repeat_a_few_words(spark):
+    lines = ["ha " * count + "ho " * (1000 - count) for count in (600, 400, 398, 100)]
+    docs = table(spark, "doc_id bigint, text string", [*enumerate(lines)])
+    nodes = line_dedup._hashed_lines(docs).selectExpr("doc_id AS node", "1 AS copies", "length", "hashes")
+    is_near = line_dedup._EditMatcher(docs, 64, 0.8).is_near(F.col("sketch"), F.col("other"))
+    with Scratch(spark, "test") as scratch:
+        found = edit_candidates(scratch.store(nodes), scratch, 0.8)
+        pairs = found.crossJoin(found.where("node = 0").select(F.col("sketch").alias("other")))
+        assert dict(pairs.select("node", is_near).collect()) == {0: True, 1: True, 2: False, 3: False}
+
+
+def test_repetitive_lines_equal_brute_force_when_some_runs_are_frequent(spark, monkeypatch):
+    for name, value in {"SAMPLE_STEP": 2, "FREQUENT_IN_SAMPLE": 30, "GRAMS_PER_PASS": 1000}.items():
+        monkeypatch.setattr(f"starphrase.llm.edit_candidates.{name}", value)
+    chance, longest = random.Random(2), [12] * 90 + [60] * 40
+    lines = [[f"{word} " * chance.randint(1, most) for word in chance.sample("abcde", 3)] for most in longest]
+    texts = dict(enumerate(map("".join, lines)))
+    result = by_id(dedup_lines(table(spark, "doc_id bigint, text string", [*texts.items()])))
+    assert {doc_id: row.text for doc_id, row in result.items()} == brute_force(texts)
+    assert 10 < sum(row.n_removed for row in result.values()) < 100
+
+
+def test_the_shuffled_lines_leave_the_disk_before_the_search_for_candidates(spark, monkeypatch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        sizes = {}
+        for path in [path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")]:
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    def bytes_added():
+        return sum(size for path, size in shuffle_files().items() if path not in before)
+
+    def watched(*arguments, **options):
+        deadline = time.monotonic() + 10
+        while bytes_added() >= n_words and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(bytes_added())
+        return edit_candidates(*arguments, **options)
+
+    lines = [" ".join(f"w{number}p{place}" for place in range(500)) for number in range(100)]
+    before, left, n_words = shuffle_files(), [], 500 * len(lines)
+    monkeypatch.setattr(line_dedup, "edit_candidates", watched)
+    dedup_lines(table(spark, "doc_id bigint, text string", [*enumerate(lines)]))
+    assert left[0] < n_words
+
+
 def test_words_are_split_alike_in_every_script(spark):
     lines = [" a  b ,c. ", "½ µm²ª_x×y÷z", "abcЖук жукabc 𝒜b e\u0301 \u0301", "a\tb\xa0c\xadd", "...", ""]
     lines += [joint.join(map(chr, range(0x180))) for joint in ("", " ")]
