@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starphrase.operators.joins import measure
@@ -32,14 +32,19 @@ def fetched_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _current(feed, columns, ["review_id"], "delivery_id", is_fetched=True)
 
 
-def without_hot_ids(reviews: DataFrame) -> DataFrame:
-    """The stored rows that have an id, fit to be shuffled by it: of very many versions only the current one stays."""
+def without_hot_ids(reviews: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows that have an id, fit to be shuffled by it: of very many versions only the current one stays.
+
+    The number of all the given rows is returned with them, since the search for such ids counts them anyway.
+    """
+    seen = Observation()
+    counts = reviews.groupBy("review_id").count().observe(seen, F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"))
+    hot = measure(drop_incomplete(counts, ["review_id"]).where(F.col("count") > MANY_VERSIONS).select("review_id"))
     reviews = drop_incomplete(reviews, ["review_id"])
-    hot = measure(reviews.groupBy("review_id").count().where(F.col("count") > MANY_VERSIONS).select("review_id"))
-    if not hot.n_rows:
-        return reviews
-    few, many = (reviews.join(hot.join_side(), "review_id", how) for how in ("left_anti", "left_semi"))
-    return few.unionByName(first_per_group(many, ["review_id"], _newest_first("unique_id")))
+    if hot.n_rows:
+        few, many = (reviews.join(hot.join_side(), "review_id", how) for how in ("left_anti", "left_semi"))
+        reviews = few.unionByName(first_per_group(many, ["review_id"], _newest_first("unique_id")))
+    return reviews, seen.get["n_rows"]
 
 
 def _current(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], row_id: str, is_fetched: bool) -> DataFrame:

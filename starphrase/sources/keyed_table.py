@@ -19,7 +19,7 @@ from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,7 @@ class KeyedTable:
         self._compact_after = compact_after
         self._bucket_by = list(bucket_by or keys)
         self._written: dict[str, filesystem.NewFolder] = {}
+        self._sizes: dict[int, int] = {}
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, if there is one."""
@@ -79,8 +80,13 @@ class KeyedTable:
         return self._merge(version, version.chains).drop(WRITTEN)
 
     def size(self) -> int:
-        """The rows in the newest version's files, superseded ones included. Only the files' footers are read."""
+        """The rows in the newest version's files, superseded ones included.
+
+        Only the files' footers are read, and not even those if this object counted the rows as it wrote them.
+        """
         version = self._required()
+        if version.number in self._sizes:
+            return self._sizes[version.number]
         return self._scan(version, [(name, key) for key, chain in version.chains.items() for name in chain]).count()
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
@@ -121,7 +127,9 @@ class KeyedTable:
             dealt = rows.withColumn(PART, self._bucket(n_parts).cast("int")).repartitionById(n_parts, PART)
             folded = fold(dealt, [PART, *self._keys]).drop(PART)
             marked = folded.withColumns({WRITTEN: F.lit(version), DELETED: F.lit(False)})
-            self._write(marked, version, before, is_dealt=True)
+            seen = Observation()
+            self._write(marked.observe(seen, F.count("*").alias("n_rows")), version, before, is_dealt=True)
+            self._sizes[version] = seen.get["n_rows"]
 
     def upsert(self, rows: DataFrame, version: int, delete_where: Column | None = None) -> None:
         """Insert or replace one row per key at ``version``, unless that version is finished already.

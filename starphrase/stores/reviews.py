@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starphrase.operators.joins import measure
@@ -14,6 +14,7 @@ from starphrase.workspace import Scratch
 FIELDS = ("app_name", "author_id", "content", "score", "thumbs_up", "app_version", "posted_at")
 # From this many fetched reviews per stored row, writing the table anew costs less than writing and reading changes.
 REWRITE_SHARE = 0.1
+LOADED_VERSION = 0
 
 
 class ReviewStore:
@@ -31,28 +32,34 @@ class ReviewStore:
         """Fill an empty store. Rows without a ``review_id`` cannot be matched and go to the quarantine."""
         if self._table.latest_version() is None:
             replace_table(reviews.where(F.col("review_id").isNull()), self.quarantine_path)
-            self._table.replace_folded(without_hot_ids(reviews), reviews.count(), _loaded, 0)
+            rows, n_rows = without_hot_ids(reviews)
+            self._table.replace_folded(rows, n_rows, _loaded, LOADED_VERSION)
 
     def merge(self, feed: DataFrame) -> int:
         """Merge fetched reviews into a loaded store, and return how many of its rows changed."""
         with Scratch(feed.sparkSession, "feed") as scratch:
-            fetched = scratch.store(fetched_versions(feed, FIELDS))
-            n_fetched, n_stored = fetched.count(), self._table.size()
+            seen = Observation()
+            fetched = scratch.store(fetched_versions(feed, FIELDS).observe(seen, F.count("*").alias("n_rows")))
+            n_fetched, n_stored = seen.get["n_rows"], self._table.size()
             if n_fetched < REWRITE_SHARE * n_stored:
                 return self._write_changes(fetched)
-            return self._rewrite(fetched, n_fetched + n_stored)
+            return self._rewrite(fetched, n_fetched, n_stored)
 
     def read(self) -> DataFrame:
         """What the store holds."""
         return self._table.read().select("review_id", "outcome", *FIELDS)
 
-    def _rewrite(self, fetched: DataFrame, n_rows: int) -> int:
-        stored = self._table.read()
-        states = stored.select("review_id", F.struct("recency", "outcome").alias("stored"))
-        n_changed = fetched.join(states, "review_id", "left").where(_is_change()).count()
+    def _rewrite(self, fetched: DataFrame, n_fetched: int, n_stored: int) -> int:
+        stored, version = self._table.read(), self._table.latest_version()
+        if version == LOADED_VERSION:
+            # Every outcome is still "unchanged", so each fetched review adds a row or changes an outcome.
+            n_changed = n_fetched
+        else:
+            states = stored.select("review_id", F.struct("recency", "outcome").alias("stored"))
+            n_changed = fetched.join(states, "review_id", "left").where(_is_change()).count()
         if n_changed:
             rivals = stored.unionByName(fetched.withColumn("outcome", F.lit("fetched")))
-            self._table.replace_folded(rivals, n_rows, _merged, self._table.latest_version() + 1)
+            self._table.replace_folded(rivals, n_fetched + n_stored, _merged, version + 1)
         return n_changed
 
     def _write_changes(self, fetched: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starphrase.settings import STORE_BUCKETS, scoped_settings
 from starphrase.sources.keyed_table import KeyedTable
+from starphrase.sources.tables import replace_table
 from starphrase.stores.monthly_counts import MonthlyCountStore
 from starphrase.stores.phrase_counts import PhraseCountStore
 from starphrase.stores.reviews import ReviewStore
@@ -116,6 +118,45 @@ def test_a_large_feed_is_merged_in_one_shuffle_and_read_in_none(spark, tmp_path,
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_loading_and_the_first_merge_scan_no_table_just_to_count_it(spark, tmp_path, monkeypatch):
+    stored = replace_table(reviews(spark, STORED), f"{tmp_path}/reviews")
+    frame_type, scans = type(stored), Counter()
+
+    def noted(action):
+        return lambda rows: scans.update(rows.inputFiles()) or action(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noted(frame_type.write.fget)))
+    for action in ("count", "checkpoint"):
+        monkeypatch.setattr(frame_type, action, noted(getattr(frame_type, action)))
+    store = ReviewStore(spark, f"{tmp_path}/store")
+    store.load(stored)
+    assert store.merge(feed(spark, FETCHED)) == 3
+    # The input is read for the quarantine, for its ids and to be loaded; whatever the store wrote is read once.
+    assert {scans.pop(path) for path in stored.inputFiles()} == {3}
+    assert set(scans.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    ("stored", "fetched", "n_changed", "n_current", "n_quarantined"),
+    [
+        ([], [], 0, 0, 0),
+        ([], FETCHED, 3, 3, 0),
+        (STORED, [], 0, 3, 1),
+        (STORED[3:] * 3, FETCHED + STORED[3:], 3, 3, 3),
+        (STORED * 3, FETCHED * 2, 3, 4, 3),
+    ],
+)
+def test_empty_tables_and_null_or_repeated_ids_are_counted_rightly(
+    spark, tmp_path, monkeypatch, stored, fetched, n_changed, n_current, n_quarantined
+):
+    monkeypatch.setattr("starphrase.operators.versions.MANY_VERSIONS", 2)
+    store = ReviewStore(spark, str(tmp_path))
+    store.load(reviews(spark, stored))
+    assert [store.merge(feed(spark, fetched)) for _ in range(2)] == [n_changed, 0]
+    assert store.read().count() == n_current
+    assert spark.read.parquet(store.quarantine_path).count() == n_quarantined
+
+
 @pytest.mark.parametrize("shares", [(0, 0, 0), (9, 9, 9), (9, 0, 9)])
 def test_rewriting_and_writing_changes_give_the_same_reviews(spark, tmp_path, monkeypatch, shares):
     monkeypatch.setattr("starphrase.operators.versions.MANY_VERSIONS", 2)
