top_ngrams_by_rating: drop hopeless long phrases before the shuffle

Symptom: Ranking phrases of one to four words shuffled 284 MB for 0.06 GB of reviews.
Evidence: 8.1 of the 10.8 million shuffled rows were partial counts of three- and four-word phrases, of which only 500 are reported.
Fix: Count words and bigrams first, then only the longer phrases made of a rating's 1,000 leading bigrams; no phrase outnumbers its bigrams, so a rating is counted again only if another bigram could change its ranking.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 629 s, shuffle 2.26 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 4829 -> 1696 s, shuffle 10.01 -> 2.13 GB, spill 8.23 -> 0.00 GB, read 1.94 -> 2.27 GB, longest task 125 -> 24 s, peak JVM execution memory of a task 1409 -> 369 MB; with hot keys, at 1 GB of input CPU 933 -> 648 s, shuffle 2.26 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.40 GB, longest task 60 -> 20 s, peak JVM execution memory of a task 872 -> 201 MB.

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starphrase.functions.ratings import STARS
+from starphrase.functions.ratings import STARS, per_rating
 from starphrase.functions.text import bigrams, is_countable, sliding_window, tokenize
-from starphrase.operators.joins import join_null_safe
+from starphrase.operators.joins import join_null_safe, measure
 from starphrase.operators.phrases import count_phrases, remove_stopwords, top_phrases, with_tokens
 from starphrase.operators.ranking import top_k, top_n_per_group
-from starphrase.operators.reviews import drop_short_text, rated
+from starphrase.operators.reviews import drop_incomplete, drop_short_text, rated
 from starphrase.operators.terms import TermSet
+from starphrase.workspace import Scratch, materialize
 
 GLOBAL_REPORT_ROWS = 1000
 APP_REPORT_RANKS = 10
 APP_GROUP = ("app_name", "rating")
+# The longest ranking that Spark cuts before its shuffle by default. It affects the cost, never the result.
+LEADING_BIGRAMS = 1000
 
 
 def global_order() -> list[Column]:
@@ -57,22 +62,22 @@ def tokenized_reviews(reviews: DataFrame, stop: TermSet) -> DataFrame:
 
 
 def top_ngrams(reviews: DataFrame, stop: TermSet, max_tokens: int = 4, n: int = 50) -> DataFrame:
-    """The ``n`` most frequent phrases of every star rating and length, all lengths counted in one pass."""
-    window = [f"token_{offset}" for offset in range(max_tokens)]
-    phrases = [F.col(window[0])]
-    for token in window[1:]:
-        phrases.append(F.concat(phrases[-1], F.lit(" "), token))
-    counts = (
-        with_tokens(rated(reviews, STARS), stop)
-        .select("rating", sliding_window("tokens", window))
-        .select("rating", F.posexplode(F.array(*phrases)).alias("offset", "phrase"))
-        .withColumn("n", F.col("offset") + 1)
-        .where(F.col("phrase").isNotNull() & ((F.col("n") != 2) | is_countable("phrase")))
-        .groupBy("rating", "n", "phrase")
-        .count()
-    )
-    ranked = top_n_per_group(counts, ["rating", "n"], [F.desc("count"), "phrase"], n)
-    return ranked.select("rating", "n", "rank", "phrase", "count")
+    """The ``n`` most frequent phrases of every star rating and length, with their exact counts.
+
+    Words and bigrams are all counted. The bigrams then rule out most longer phrases before those are shuffled.
+    """
+    tokenized = with_tokens(rated(reviews, STARS), stop)
+    texts = materialize(tokenized.select("rating", F.array_join("tokens", " ").alias("text")))
+    lengths = range(1, max_tokens + 1)
+    short = _count_ngrams(texts, lengths[:2])
+    if max_tokens <= 2:
+        return _rank_ngrams(short, n)
+    with Scratch(reviews.sparkSession, "short_phrases") as scratch:
+        short = scratch.store(short)
+        leading = materialize(_rank_ngrams(short, max(n, LEADING_BIGRAMS)))
+        is_bigram = F.col("n") == 2
+        long = _top_long_ngrams(texts, lengths[2:], n, short.where(is_bigram), leading.where(is_bigram))
+    return leading.where(F.col("rank") <= n).unionByName(long)
 
 
 def result_cardinality(counts: DataFrame) -> DataFrame:
@@ -133,3 +138,59 @@ def changed_counts(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     both = old.unionByName(new, allowMissingColumns=True).fillna(0, ["old_count", "new_count"])
     totals = both.groupBy("rating", "bigram").agg(*[F.sum(name).alias(name) for name in ("old_count", "new_count")])
     return totals.where(F.col("old_count") != F.col("new_count"))
+
+
+def _top_long_ngrams(texts: DataFrame, lengths: range, n: int, all_bigrams: DataFrame, leading: DataFrame) -> DataFrame:
+    """Rank phrases of three tokens or more, given the counts of all bigrams and the ranks of the leading ones.
+
+    No phrase is more frequent than a bigram within it. So at first only phrases made of leading bigrams are counted,
+    and the last one ranked sets a floor that any other phrase, and each of its bigrams, would have to reach. If
+    further bigrams may reach it, the rating is counted again with all those that do.
+    """
+    allowed = leading.where(F.col("rank") <= LEADING_BIGRAMS)
+    ranked = materialize(_rank_ngrams(_count_ngrams(texts, lengths, allowed), n))
+    last_ranked = {(row.rating, row.n): row["count"] for row in ranked.where(F.col("rank") == n).collect()}
+    floors = {rating: min(last_ranked.get((rating, length), 1) for length in lengths) for rating in STARS}
+    last_allowed = allowed.where(F.col("rank") == LEADING_BIGRAMS).collect()
+    unsettled = [row.rating for row in last_allowed if row["count"] >= floors[row.rating]]
+    if not unsettled:
+        return ranked
+    is_unsettled = F.col("rating").isin(unsettled)
+    needed = measure(all_bigrams.where(is_unsettled & (F.col("count") >= per_rating(floors))))
+    again = _count_ngrams(texts.where(is_unsettled), lengths, needed.rows if needed.is_small else None)
+    return ranked.where(~is_unsettled).unionByName(_rank_ngrams(again, n))
+
+
+def _count_ngrams(texts: DataFrame, lengths: range, allowed: DataFrame | None = None) -> DataFrame:
+    """Occurrences per rating of the phrases of some lengths, in texts of tokens joined by spaces.
+
+    Args:
+        allowed: a small table of bigrams per rating. A phrase that holds any other countable bigram is left out.
+    """
+    window = [f"token_{offset}" for offset in range(lengths[-1])]
+    tokenized = texts.where(F.col("text") != "").select("rating", F.split("text", " ").alias("tokens"))
+    places = tokenized.select("rating", sliding_window("tokens", window))
+    if allowed is not None:
+        # Only hashes are broadcast. A collision lets more phrases through, and those too are counted in full.
+        hashes = allowed.select(F.xxhash64("rating", "phrase").alias("hash")).distinct()
+        # A window ends at its first bigram that is not allowed, and is dropped if it is then too short.
+        for previous, token in pairwise(window):
+            paired = places.withColumn("bigram", F.concat(previous, F.lit(" "), token))
+            met = paired.join(F.broadcast(hashes), F.xxhash64("rating", "bigram") == F.col("hash"), "left")
+            places = met.withColumn(token, F.when(F.col("hash").isNotNull() | ~is_countable("bigram"), F.col(token)))
+            places = drop_incomplete(places, window[: lengths[0]]).select("rating", *window)
+    phrases = [F.col(window[0])]
+    for token in window[1:]:
+        phrases.append(F.concat(phrases[-1], F.lit(" "), token))
+    return (
+        places.select("rating", F.posexplode(F.array(*phrases[lengths[0] - 1 :])).alias("offset", "phrase"))
+        .withColumn("n", F.col("offset") + lengths[0])
+        .where(F.col("phrase").isNotNull() & ((F.col("n") != 2) | is_countable("phrase")))
+        .groupBy("rating", "n", "phrase")
+        .count()
+    )
+
+
+def _rank_ngrams(counts: DataFrame, n: int) -> DataFrame:
+    ranked = top_n_per_group(counts, ["rating", "n"], [F.desc("count"), "phrase"], n)
+    return ranked.select("rating", "n", "rank", "phrase", "count")
