@@ -5,10 +5,14 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starphrase.analyses import counts
+from starphrase.operators import distribution
 from starphrase.operators.terms import TermSet
+from starphrase.plans import reports
 from starphrase.settings import BROADCAST_BYTES, scoped_settings
+from starphrase.sources.reports import APP_REPORT, read_report_csv
 from tests.comparison import assert_same_rows
 from tests.sample_data import review, reviews, word
 
@@ -82,3 +86,59 @@ def test_long_phrases_of_rare_bigrams_are_not_counted(spark, monkeypatch):
 @pytest.mark.parametrize("texts", [[], [None, "", "the"]])
 def test_reviews_without_tokens_have_no_top_ngrams(spark, texts):
     assert counts.top_ngrams(reviews(spark, map(review, texts)), STOP).collect() == []
+
+
+def scattered_dataset(spark, rows, folder):
+    reviews(spark, rows).repartition(4).write.parquet(f"{folder}/reviews")
+    return f"{folder}/reviews"
+
+
+@pytest.fixture
+def tiny_groups_are_gathered(monkeypatch):
+    monkeypatch.setattr(distribution, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(distribution, "MIN_SCATTER", 1)
+
+
+@pytest.mark.parametrize(("rows", "n_placed"), [(mixed_reviews(), 100), (mixed_reviews(), 2), ([], 100)])
+def test_app_report_equals_a_full_count(spark, tmp_path, monkeypatch, tiny_groups_are_gathered, rows, n_placed):
+    monkeypatch.setattr(distribution, "HOT_KEYS", n_placed)
+    path = reports.write_app_report(spark, scattered_dataset(spark, rows, tmp_path), str(tmp_path), STOP, n=3)
+    with_app = [row for row in rows if row["app_name"] is not None]
+    expected = ranked_by_hand(with_app, lambda row: (row["app_name"], row["score"] and int(row["score"])), 2, 3)
+    assert_same_rows(read_report_csv(spark, path, APP_REPORT).collect(), expected)
+
+
+def test_gathered_groups_give_the_same_report_when_stop_words_are_joined(
+    spark, nothing_is_small, tiny_groups_are_gathered
+):
+    rows, joined = reviews(spark, mixed_reviews()), TermSet.from_table(spark.range(1), F.lit("the"))
+    gathered = counts.app_report(counts.counts_by_app(rows, joined, leading=3), 3)
+    assert_same_rows(gathered.collect(), counts.app_report(counts.counts_by_app(rows, STOP), 3).collect())
+
+
+def test_app_report_cuts_its_counts_before_it_shuffles_them(spark, tmp_path, monkeypatch, capsys):
+    dataset = scattered_dataset(spark, [review(f"slow {word(n)}", app=word(n % 3)) for n in range(90)], tmp_path)
+    monkeypatch.setattr(distribution, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(reports, "write_report_csv", lambda report, *_: report.explain())
+    reports.write_app_report(spark, dataset, str(tmp_path), STOP)
+    plan = capsys.readouterr().out
+    after_counting = re.findall("Exchange|WindowGroupLimit", plan.partition("partial_count")[0])
+    assert after_counting[-1] == "WindowGroupLimit"
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_hot_group_is_shared_among_tasks_even_if_its_texts_are_equal(spark, tiny_groups_are_gathered):
+    number = F.col("id")
+    rows = spark.range(8000, numPartitions=10).select(
+        F.when(number % 2 == 1, number % 97).alias("app"), F.when(number % 10 > 0, number).alias("text")
+    )
+    placed, n_tasks = distribution.assign_groups(rows, ["app"], by="text")
+    loads = [row["count"] for row in placed.groupBy(distribution.TASK).count().collect()]
+    assert sum(loads) == 8000 and max(loads) <= 4 * 8000 / n_tasks
+    assert placed.where(distribution.IS_SPLIT).select("app").distinct().collect() == [(None,)]
+
+
+@pytest.mark.parametrize(("n_rows", "app"), [(800_000, "id div 70000"), (800, "id % 11")])
+def test_groups_that_lie_together_and_small_tables_are_not_gathered(spark, n_rows, app):
+    rows = spark.range(n_rows, numPartitions=8).withColumn("app", F.expr(app))
+    assert distribution.assign_groups(rows, ["app"], by="id") is None
